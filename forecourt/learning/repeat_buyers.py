@@ -61,3 +61,10 @@ def score_repeat_buyers(sales: DataFrame, cutoff: datetime, months: int = 6) ->
     terms = [F.col("features")[place] * float(by) for place, by in enumerate(model.coefficients)]
     log_odds = sum(terms, F.lit(model.intercept))
     return customers.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
+
+
+def repeat_buyer_model(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Score how likely each customer is to buy again within six months, beside whether they did."""
+    return score_repeat_buyers(read_table(spark, data_dir, "vendas"), cutoff)
