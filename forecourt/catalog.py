@@ -30,6 +30,9 @@ LANDING_COLUMNS = {
 LANDING_TABLES = tuple(LANDING_COLUMNS)
 MASTER_TABLES = tuple(table for table in LANDING_TABLES if table != "vendas")
 
+# The tables that are edited every day, and that the source therefore exports.
+EXPORTED_TABLES = ("vendas", "clientes", "vendedores")
+
 # The master tables that a sale points at, by the part they play in it.
 SALE_LINKS = {
     "vehicle": "veiculos",

@@ -10,6 +10,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    """Name all definitions: those of jobs, and the parts that they share."""
+    return {file.stem for file in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str, *arguments: str) -> str:
     """Return `<name>.sql` with the arguments put for `$1`, `$2` and so on, and includes expanded."""
     (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")

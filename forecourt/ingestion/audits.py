@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.catalog import LANDING_TABLES, landing_key
+from forecourt.catalog import EXPORTED_TABLES, LANDING_TABLES, landing_key
 from forecourt.ingestion.load import loaded_warehouse
 from forecourt.operators.compare import differing_keys
 from forecourt.operators.sketches import distinct_sketches
@@ -11,8 +11,6 @@ from forecourt.runtime.frames import local_frame, union_all
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import FolderSource, read_tables
 
-EXPORTED_TABLES = ("vendas", "clientes", "vendedores")
-
 
 def compare_with_source(landed: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """List the keys on which a landing table and its source disagree, and the `kind` of each."""

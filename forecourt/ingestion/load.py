@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.catalog import CREATED_AT, LANDING_TABLES, UPDATED_AT, landing_key
 from forecourt.ingestion.marks import Marks, marks_by_table
-from forecourt.operators.merge import BeforePublish, conform, upsert
+from forecourt.operators.merge import BeforePublish, conform, gather, upsert
 from forecourt.runtime.frames import local_frame
 from forecourt.runtime.threads import attempt_each
 from forecourt.sources.files import FolderSource, read_table, require_columns
@@ -62,7 +62,9 @@ def load_table(
     if landed is not None:
         require_columns(landed, batch.columns, f"The landing table {name}")
         batch = conform(batch, landed.schema)
-    load = Load(marks.rows, upsert(table, batch, [key], before_publish))
+    if marks.max_updated_at:
+        batch = gather(batch, key)
+    load = Load(marks.rows, upsert(table, batch, [key], before_publish=before_publish))
     log.info("%s: %d rows loaded", name, load.rows_loaded)
     return load
 

@@ -1,17 +1,29 @@
-"""Repairs for what loading by high-water mark leaves wrong: deletes, late commits and repeats."""
+"""Repairs for what loading by high-water mark leaves wrong: deletes, late rows and repeats."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.catalog import EXPORTED_TABLES, landing_key
 from forecourt.functions import change_time
+from forecourt.ingestion.audits import compare_with_source
 from forecourt.ingestion.load import loaded_warehouse
 from forecourt.operators.copies import COPIES, collapse_copies, expand_copies, repeated_keys
 from forecourt.operators.joins import lookup
 from forecourt.operators.latest import latest_per_key
-from forecourt.operators.merge import append_rows, delete_by_keys, rows_with_keys, without_keys
-from forecourt.runtime.scratch import pin
+from forecourt.operators.merge import (
+    append_rows,
+    conform,
+    delete_by_keys,
+    gather,
+    rows_with_keys,
+    upsert,
+    without_keys,
+)
+from forecourt.runtime.frames import union_all
+from forecourt.runtime.scratch import pin, pin_and_measure
+from forecourt.runtime.threads import run_each
 from forecourt.sources.files import FolderSource
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
@@ -29,7 +41,19 @@ def purge_deleted(table: Table, source: DataFrame, key: str) -> int:
 
 def backfill_missing(table: Table, source: DataFrame, key: str) -> DataFrame:
     """Append the source rows whose key was never landed, and return them as stored."""
-    return append_rows(table, without_keys(source, table.read().select(key)))
+    missing = source.select(key).join(table.read().select(key).distinct(), key, "left_anti")
+    return append_rows(table, gather(lookup(source, missing, key, "left_semi"), key))
+
+
+def resync(table: Table, source: DataFrame, key: str) -> DataFrame:
+    """Make every keyed row equal to the source in one merge, and return the keys that differed."""
+    landed = table.read()
+    differing, found = pin_and_measure(compare_with_source(landed, source, key), keys=F.count("*"))
+    if found["keys"]:
+        keys = differing.selectExpr(f"key_value AS {key}")
+        fresh = conform(lookup(source, keys, key, "left_semi"), landed.schema)
+        upsert(table, gather(fresh, key), [key], deletes=keys)
+    return differing
 
 
 def deduplicate(table: Table, discards: Table, key: str) -> DataFrame:
@@ -72,6 +96,27 @@ def backfill_missing_sales(
     return backfill_missing(table, FolderSource(spark, data_dir).read("vendas"), "id_vendas")
 
 
+def resync_landing_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Bring sales, customers and sellers fully in line with the source, whatever their marks say.
+
+    This is the remedy for backdated edits, and for edits hidden by a mark in the future. Only files
+    that hold a differing key are rewritten. Returns the number of keys repaired by table and kind.
+    """
+    warehouse = Warehouse(spark, warehouse_dir).seed(data_dir, EXPORTED_TABLES)
+    source = FolderSource(spark, data_dir)
+
+    def repair(name: str) -> DataFrame:
+        repaired = resync(warehouse.table(name), source.read(name), landing_key(name))
+        return repaired.withColumn("table_name", F.lit(name))
+
+    repairs = union_all(run_each(spark, repair, EXPORTED_TABLES).values())
+    return repairs.groupBy("table_name", "kind").agg(
+        F.expr("count(*) AS keys_repaired"), F.expr("sum(landed_rows) AS rows_removed")
+    )
+
+
 def deduplicate_landing_sales(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,5 @@
--- The keys on which the landing table $1 still disagrees with its source after a load.
-WITH landed AS (SELECT * FROM ${loaded $1 source_$1} WHERE id_$1 IS NOT NULL),
+-- How each key of the landed rows $2 disagrees with the source of the table $1, if it does.
+WITH landed AS (SELECT * FROM $2 WHERE id_$1 IS NOT NULL),
 stale AS (SELECT * FROM landed EXCEPT SELECT * FROM source_$1),
 counts AS (
     SELECT id_$1 AS key_value, count(l.id_$1) AS landed_rows, count(s.id_$1) AS source_rows

@@ -33,6 +33,7 @@ from forecourt.ingestion.repairs import (
     backfill_missing_sales,
     deduplicate_landing_sales,
     purge_deleted_sales,
+    resync_landing_tables,
 )
 from forecourt.ingestion.replay import replay_daily_loads
 from forecourt.learning.forecast import monthly_sales_forecast
@@ -57,7 +58,11 @@ from forecourt.models.dimensions import (
     dim_states,
     dim_vehicles,
 )
-from forecourt.models.history import customer_dimension_changes, customer_history
+from forecourt.models.history import (
+    customer_dimension_changes,
+    customer_history,
+    sales_with_customer_as_of,
+)
 from forecourt.models.stage import (
     stage_cities,
     stage_customers,
@@ -149,6 +154,7 @@ __all__ = [
     "relationship_violations",
     "repeat_buyer_model",
     "replay_daily_loads",
+    "resync_landing_tables",
     "revenue_restatements",
     "sale_price_model",
     "sales_by_city",
@@ -159,6 +165,7 @@ __all__ = [
     "sales_by_seller",
     "sales_by_state",
     "sales_by_vehicle",
+    "sales_with_customer_as_of",
     "stage_cities",
     "stage_customers",
     "stage_dealerships",

@@ -1,12 +1,12 @@
 """Tables that reporting tools read directly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, LANDING_TABLES
 from forecourt.functions import month_start
 from forecourt.marts.labels import GEOGRAPHY, flatten
-from forecourt.marts.measures import ADDENDS, sale_sums, with_measures
+from forecourt.marts.measures import ADDENDS, further_sums, sale_sums, with_measures
 from forecourt.models.dimensions import with_star_names
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star, stages_and_dimensions
@@ -17,23 +17,57 @@ from forecourt.sources.warehouse import Warehouse
 _FILTERS = {"by_month": "mes_venda", "by_state": "estado_id", "by_type": "tipo"}
 
 
+def _buyer_flags() -> dict[int, Column]:
+    """Flag, for each `grouping_id`, the one cell in each group in which a customer is counted.
+
+    That is the customer's first cell in an order that keeps the group together. Every subset of
+    three columns starts one of their three rotations, so three orders serve all eight subsets.
+    """
+    columns = list(_FILTERS.values())
+    flags = {}
+    for turn in range(len(columns)):
+        order = columns[turn:] + columns[:turn]
+        previous = F.lag(F.struct(*order)).over(Window.partitionBy("cliente_id").orderBy(*order))
+        is_first, left_out = previous.isNull(), 0b111
+        flags[left_out] = is_first
+        for column in order:
+            is_first |= ~previous[column].eqNullSafe(F.col(column))
+            left_out -= 0b100 >> columns.index(column)
+            flags[left_out] = is_first
+    return dict(sorted(flags.items()))
+
+
 def filter_cube(models: Models) -> DataFrame:
     """Give the measures and the exact number of buyers for every setting of the three filters.
 
-    Buyers cannot be added up across months, states or types, which is why each combination is kept.
+    A distinct count under a cube would shuffle the sales eight times over. Counting each customer
+    in only one cell of a group makes buyers add up, so the cube is taken of the cells instead.
     The `by_` flags tell a filter that is off from one that is set to a null value.
     """
     labels = {
         "veiculo_id": flatten(models, ["veiculos"], "tipo"),
         "concessionaria_id": flatten(models, GEOGRAPHY, "estado_id"),
     }
+    cell = list(_FILTERS.values())
     sales = join_counted(models[FACT], labels).withColumn("mes_venda", month_start("data_venda"))
-    cube = sales.cube(*_FILTERS.values()).agg(
+    # After this a customer has one row per cell at most, which bounds the windows over them.
+    visits = sales.groupBy("cliente_id", *cell).agg(*sale_sums(sales))
+    flags = {f"first_{number}": flag for number, flag in _buyer_flags().items()}
+    cells = (
+        visits.withColumns(flags)
+        .groupBy(*cell)
+        .agg(
+            *further_sums(visits),
+            *(F.expr(f"count_if({flag} AND cliente_id IS NOT NULL) AS {flag}") for flag in flags),
+        )
+    )
+    buyers = ", ".join(f"sum({flag})" for flag in flags)
+    cube = cells.cube(*cell).agg(
         *(F.expr(f"grouping({column}) = 0 AS {flag}") for flag, column in _FILTERS.items()),
-        *sale_sums(sales),
-        F.expr("count(DISTINCT cliente_id) AS buyers"),
+        *further_sums(cells),
+        F.expr(f"array({buyers})[int(grouping_id())] AS buyers"),
     )
-    return with_measures(cube.select(*_FILTERS, *_FILTERS.values(), *ADDENDS, "buyers"))
+    return with_measures(cube.select(*_FILTERS, *cell, *ADDENDS, "buyers"))
 
 
 def wide_sales(models: Models) -> DataFrame:

@@ -14,20 +14,23 @@ from forecourt.operators.joins import lookup
 ADDENDS = ("quantidade_vendas", "faturamento", "priced_sales")
 
 
+def _weighted(rows: DataFrame, column: str) -> str:
+    return f"{column} * {COPIES}" if COPIES in rows.columns else column
+
+
 def sale_sums(fact: DataFrame) -> list[Column]:
     """Aggregate fact rows into the `ADDENDS`. Sales count by id, and the average by amount."""
     copies = weight(fact)
-    amount = f"valor_venda * {copies}" if COPIES in fact.columns else "valor_venda"
     return [
         F.expr(f"sum(nvl2(venda_id, {copies}, 0)) AS quantidade_vendas"),
-        F.expr(f"sum({amount}) AS faturamento"),
+        F.expr(f"sum({_weighted(fact, 'valor_venda')}) AS faturamento"),
         F.expr(f"sum(nvl2(valor_venda, {copies}, 0)) AS priced_sales"),
     ]
 
 
 def further_sums(totals: DataFrame) -> list[Column]:
     """Aggregate rows that already hold the `ADDENDS`."""
-    return [F.expr(f"sum({name} * {weight(totals)}) AS {name}") for name in ADDENDS]
+    return [F.expr(f"sum({_weighted(totals, name)}) AS {name}") for name in ADDENDS]
 
 
 def with_measures(totals: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.catalog import STAR_KEYS
-from forecourt.models.stage import stage_view
+from forecourt.models.stage import stage, stage_view
 from forecourt.sources.warehouse import Warehouse
 
 # Staged columns, other than ids, that have another name in their dimension.
@@ -19,7 +19,14 @@ def with_star_names(table: str, staged: DataFrame) -> DataFrame:
     return staged.withColumnsRenamed({**STAR_KEYS, **_LABELS.get(table, {})})
 
 
-def _rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: str) -> DataFrame:
+def star_rows(table: str, landed: DataFrame, *carried: str) -> DataFrame:
+    """Clean landed rows and name their columns as the star schema does."""
+    return with_star_names(table, stage(table, landed, *carried))
+
+
+def _rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: str
+) -> DataFrame:
     rows = with_star_names(table, stage_view(spark, data_dir, table))
     return Warehouse(spark, warehouse_dir).table(f"dim_{table}").replace(rows)
 

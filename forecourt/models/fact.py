@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from forecourt.catalog import SALE_LINKS, UPDATED_AT, star_key
 from forecourt.functions import changed_since, wall_clock
-from forecourt.models.dimensions import with_star_names
-from forecourt.models.stage import stage
-from forecourt.operators.copies import join_counted, join_expanded, repeated_keys, sized_together
+from forecourt.models.dimensions import star_rows
+from forecourt.operators.copies import join_counted, join_expanded, repeated_keys
 from forecourt.operators.merge import BeforePublish, cluster_by_key, upsert
-from forecourt.runtime.sizing import fits_broadcast, is_small
+from forecourt.runtime.sizing import fits_broadcast, is_small, pin_together
 from forecourt.sources.table import Table
 
 Models = Mapping[str, DataFrame]
@@ -28,10 +27,6 @@ KEY = star_key("vendas")
 EARLIEST_BOUND = datetime(1900, 1, 1)
 
 
-def _sales(landed_sales: DataFrame) -> DataFrame:
-    return with_star_names("vendas", stage("vendas", landed_sales))
-
-
 def _repeated_dimension_keys(dimensions: Models) -> dict[str, DataFrame]:
     return {
         star_key(table): repeated_keys(dimensions[f"dim_{table}"], star_key(table))
@@ -41,13 +36,14 @@ def _repeated_dimension_keys(dimensions: Models) -> dict[str, DataFrame]:
 
 def counted_fact(landed_sales: DataFrame, dimensions: Models) -> DataFrame:
     """Return the fact as one counted row per landed sale, which is all that aggregates need."""
-    return join_counted(_sales(landed_sales), _repeated_dimension_keys(dimensions), "left")
+    sales = star_rows("vendas", landed_sales)
+    return join_counted(sales, _repeated_dimension_keys(dimensions), "left")
 
 
 def fact_rows(landed_sales: DataFrame, dimensions: Models) -> DataFrame:
     """Return the fact as it is stored, with neighbouring sale ids kept together."""
-    sales = _sales(landed_sales)
-    repeated = sized_together(sales, _repeated_dimension_keys(dimensions))
+    sales = star_rows("vendas", landed_sales)
+    repeated = pin_together(sales, _repeated_dimension_keys(dimensions))
     rows = join_expanded(sales, repeated, "left").select(*sales.columns)
     order_kept = is_small(rows) or all(map(fits_broadcast, repeated.values()))
     return rows if order_kept else cluster_by_key(rows, KEY)
@@ -72,5 +68,5 @@ def refresh_fact(
         return table.replace(reshape(fact_rows(landed_sales, dimensions)))
     bound = table.read().agg(F.max(UPDATED_AT)).first()[0] or EARLIEST_BOUND
     recent = landed_sales.where(changed_since(wall_clock(bound))).where("id_vendas IS NOT NULL")
-    upsert(table, reshape(fact_rows(recent, dimensions)), [KEY], before_publish)
+    upsert(table, reshape(fact_rows(recent, dimensions)), [KEY], before_publish=before_publish)
     return table.read()

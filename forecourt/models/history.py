@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import change_time
 from forecourt.ingestion.marks import Marks
-from forecourt.models.dimensions import with_star_names
-from forecourt.models.stage import stage
-from forecourt.operators.joins import hot_keys, lookup
+from forecourt.models.dimensions import star_rows
+from forecourt.operators.as_of import as_of_join
+from forecourt.operators.joins import lookup
 from forecourt.operators.latest import latest_per_key
-from forecourt.operators.running import cut_into_slices, highest, lowest, running, total
-from forecourt.runtime.sizing import is_small
+from forecourt.operators.running import (
+    cut_into_slices,
+    has_large_group,
+    highest,
+    lowest,
+    running,
+    total,
+)
 from forecourt.sources.files import FolderSource, read_table, read_tables
 from forecourt.sources.warehouse import Warehouse
 
@@ -24,7 +30,7 @@ def overwritten_attributes(landed: DataFrame, incoming: DataFrame) -> DataFrame:
 
     def attributes(rows: DataFrame, side: str) -> DataFrame:
         as_text = (f"CAST({name} AS STRING) AS {side}_{name}" for name in CLEAN_ATTRIBUTES)
-        return with_star_names("clientes", stage("clientes", rows)).selectExpr("cliente_id", *as_text)
+        return star_rows("clientes", rows).selectExpr("cliente_id", *as_text)
 
     pairs = ", ".join(f"'{name}', old_{name}, new_{name}" for name in CLEAN_ATTRIBUTES)
     stacked = f"stack({len(CLEAN_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)"
@@ -48,7 +54,7 @@ def customer_versions(landed: DataFrame, changes: DataFrame) -> DataFrame:
         .dropna(subset=[KEY, "valid_from"])
     )
     group, order = [KEY], ["valid_from"]
-    has_long_histories = not is_small(seen) and bool(hot_keys(seen, F.col(KEY)))
+    has_long_histories = has_large_group(seen, KEY)
 
     def in_order(rows: DataFrame) -> DataFrame:
         rows = rows.select(KEY, "valid_from", "image")
@@ -82,3 +88,16 @@ def customer_history(
     landed, changes = read_tables(spark, data_dir, ["clientes", "feed_clientes"]).values()
     table = Warehouse(spark, warehouse_dir).table("history_clientes")
     return table.replace(customer_versions(landed, changes))
+
+
+def sales_with_customer_as_of(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the customer history, and give each sale its customer as they were when it was made.
+
+    The dimension would show today's name, address and home dealership for every past sale. A sale
+    that has no date, or is older than all known versions of its customer, gets nulls.
+    """
+    sales = read_table(spark, data_dir, "vendas").select("id_vendas", KEY, "data_venda")
+    versions = customer_history(spark, data_dir, warehouse_dir).drop("valid_to")
+    return as_of_join(sales, versions, KEY, "data_venda", "valid_from")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.runtime.frames import union_all
-from forecourt.runtime.sizing import is_small, sized
-from forecourt.runtime.threads import run_each
+from forecourt.runtime.sizing import is_small, pin_together
 
 COPIES = "_copies"
 
@@ -53,31 +52,26 @@ def expand_copies(rows: DataFrame, spread: bool = True) -> DataFrame:
     return blocks.selectExpr("*", copies).drop(COPIES, "_made", "_copy")
 
 
-def sized_together(rows: DataFrame, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
-    """Establish the sizes of several tables that `rows` will be joined to, side by side."""
-    if is_small(rows, *tables.values()):
-        return tables
-    return run_each(rows.sparkSession, lambda key: sized(tables[key]), tables)
-
-
 def join_counted(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join counted tables, each on the column of `rows` that names it, multiplying the counts."""
     joined, factors = rows, []
-    for key, table in sized_together(rows, tables).items():
+    for key, table in pin_together(rows, tables).items():
         factors.append(f"{COPIES}_{key}")
         joined = lookup(joined, table.withColumnRenamed(COPIES, factors[-1]), key, how, rows)
     product = " * ".join([weight(rows), *(f"coalesce({factor}, 1)" for factor in factors)])
     return joined.withColumn(COPIES, F.expr(product)).drop(*factors)
 
 
-def join_expanded(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def join_expanded(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
     """Join plain rows to counted tables and make every copy, as joins to the full tables would.
 
     The result is shuffled only if the counts are large enough to overload a task.
     """
     if is_small(rows, *tables.values()):
         return expand_copies(join_counted(rows, tables, how), spread=False)
-    tables = sized_together(rows, tables)
+    tables = pin_together(rows, tables)
     maxima = union_all(table.agg(F.max(COPIES)) for table in tables.values())
     most = prod(count or 1 for (count,) in maxima.collect())
     return expand_copies(join_counted(rows, tables, how), spread=most > _BLOCK)

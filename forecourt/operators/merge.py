@@ -96,6 +96,14 @@ def cluster_by_key(rows: DataFrame, key: str) -> DataFrame:
     return origins.repartitionByRange(key, "_origin").drop("_origin").sortWithinPartitions(key)
 
 
+def gather(batch: DataFrame, key: str) -> DataFrame:
+    """Collect a thin batch from the many splits of its source, so that it fills whole files."""
+    if is_small(batch):
+        return batch
+    runs = batch.withColumn("_run", F.shiftright(F.col(key).cast("bigint"), _KEY_RUN_BITS))
+    return runs.hint("rebalance", "_run").drop("_run")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that have one of the keys. If that takes a shuffle, restore the key order."""
     distinct = keys.distinct() if is_small(rows, keys) else sized(keys.distinct())
@@ -114,13 +122,19 @@ def _remove_keys(table: Table, stored: Snapshot, keys: DataFrame) -> Snapshot:
 
 
 def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], before_publish: BeforePublish | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    deletes: DataFrame | None = None,
+    before_publish: BeforePublish | None = None,
 ) -> int:
     """Replace all stored rows of the batch's keys by the batch, and return the batch's size.
 
     The table takes the batch's columns and types, and is created if it is missing. The batch is
     computed once, so a source that changes meanwhile does no harm. An empty batch leaves no trace.
-    `before_publish` sees the finished change first, and can stop it by raising.
+    `deletes` holds further keys to remove in the same step. `before_publish` sees the finished
+    change first, and can stop it by raising.
     """
     before = table.snapshot() if table.exists() else Snapshot(table.spark, rows.schema)
     keyless = F.expr(f"count_if({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
@@ -129,12 +143,14 @@ def upsert(
         batch.folder.remove()
         raise NullKeyError(f"{batch.measures['keyless']} rows for {table.path} have a null key.")
     same_columns = before.schema.simpleString() == rows.schema.simpleString()
-    if not batch.rows and before.version and same_columns:
+    if not batch.rows and before.version and same_columns and deletes is None:
         batch.folder.remove()
         return 0
 
-    synced = _sync_schema(table, before, rows.schema)
-    kept = _remove_keys(table, synced, batch.snapshot.read().select(*keys))
+    outgoing = batch.snapshot.read().select(*keys)
+    if deletes is not None:
+        outgoing = outgoing.unionByName(deletes)
+    kept = _remove_keys(table, _sync_schema(table, before, rows.schema), outgoing)
     after = replace(kept, paths=[*kept.paths, *batch.snapshot.paths])
     if before_publish:
         before_publish(Change(before, after, batch.snapshot))
@@ -194,4 +210,4 @@ def file_changes(before: Snapshot, after: Snapshot) -> tuple[DataFrame, DataFram
     Rows that were only carried over are in both, so sums over the two differ by the real change.
     """
     old, new = before.files(), after.files()
-    return after.only(new - old).read(), before.only(old - new).read()
+    return after.only(new - old).read(), conform(before.only(old - new).read(), after.schema)

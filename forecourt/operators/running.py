@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import hot_keys
 from forecourt.runtime.scratch import pin
+from forecourt.runtime.sizing import is_small
 
 _SLICE = "_slice"
 _WHOLE = "_whole"
@@ -49,6 +51,11 @@ def cut_into_slices(
     return pin(ranges.withColumns({_SLICE: F.spark_partition_id(), _WHOLE: F.lit(0)}))
 
 
+def has_large_group(rows: DataFrame, key: str) -> bool:
+    """Tell whether some value of `key` has so many rows that they need `cut_into_slices`."""
+    return not is_small(rows) and bool(hot_keys(rows, F.col(key)))
+
+
 def running(
     rows: DataFrame,
     group: Sequence[str],

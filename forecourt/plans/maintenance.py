@@ -1,0 +1,26 @@
+"""Housekeeping for tables that have been merged into for a long time."""
+
+from forecourt.operators.merge import cluster_by_key
+from forecourt.runtime.sizing import is_small
+from forecourt.sources.table import Table
+
+
+def compact(table: Table) -> None:
+    """Rewrite a table in the order of its first column, so that merges touch few files again."""
+    stored = table.snapshot()
+    rows = stored.read()
+    packed = rows.hint("rebalance") if is_small(rows) else cluster_by_key(rows, rows.columns[0])
+    table.replace(packed, **stored.notes)
+
+
+def unused_files(table: Table, keep: int) -> list[str]:
+    """List the data files that none of the newest `keep` versions reads. Nothing is removed.
+
+    Files that a write in progress may yet publish are not listed.
+    """
+    if keep < 1:
+        raise ValueError("The newest version must be kept.")
+    newest = table.snapshot()
+    kept = range(newest.version, max(newest.version - keep, 0), -1)
+    used = set().union(*(table.snapshot(version).files() for version in kept))
+    return sorted(table.files_written_up_to(newest.version) - used)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.catalog import SALE_LINKS, landing_key
 from forecourt.functions import to_money
 from forecourt.models.star import FACT_INPUTS
-from forecourt.operators.copies import COPIES, repeated_keys, sized_together
+from forecourt.operators.copies import COPIES, repeated_keys
 from forecourt.operators.joins import lookup
 from forecourt.runtime.scratch import pin
+from forecourt.runtime.sizing import pin_together
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import read_tables
 from forecourt.sources.warehouse import Warehouse
@@ -34,7 +35,7 @@ def with_reasons(
         broken[role] = f"known_{role} IS NULL"
 
     judged = sales
-    for key, table in sized_together(sales, tables).items():
+    for key, table in pin_together(sales, tables).items():
         judged = lookup(judged, table, key, "left", keys_like=sales)
     names = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in broken.items())
     return judged.select(*sales.columns, F.expr(f"nullif(concat_ws(',', {names}), '') AS reasons"))

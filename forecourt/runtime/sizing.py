@@ -4,9 +4,12 @@ They all compare with `spark.sql.autoBroadcastJoinThreshold`. With that set to -
 small, and every job takes the path that it takes on the largest tables.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from forecourt.runtime.scratch import pin
+from forecourt.runtime.threads import run_each
 
 
 def _limit(rows: DataFrame) -> int:
@@ -29,16 +32,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _limit(rows)
 
 
+def _is_stored(rows: DataFrame) -> bool:
+    """Tell whether the rows are read straight from a table, at most with other columns."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """Return the same rows, pinned if only computing them can tell whether they fit a broadcast.
 
     Spark takes a filtered or aggregated table to be as large as its input, although for instance
     the repeated keys of a huge dimension are usually very few.
     """
-    already_stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
-    return rows if already_stored or fits_broadcast(rows) else pin(rows)
+    return rows if _is_stored(rows) or fits_broadcast(rows) else pin(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Return the same rows, pinned unless they are cheaper to compute again than to write."""
-    return rows if is_small(rows) else pin(rows)
+    return rows if is_small(rows) or _is_stored(rows) else pin(rows)
+
+
+def pin_together(rows: DataFrame, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """Make the tables that `rows` will be joined to `reusable` and `sized`, side by side."""
+    if is_small(rows, *tables.values()):
+        return tables
+    return run_each(rows.sparkSession, lambda name: sized(reusable(tables[name])), tables)

@@ -125,6 +125,16 @@ class Table:
         self.publish(snapshot)
         return snapshot.read()
 
+    def files_written_up_to(self, version: int) -> set[str]:
+        """List the data files written for this or an earlier version, published or not."""
+        folders = [
+            filesystem.escape_glob(f"{self.path}/data/{name}")
+            for name in filesystem.list_names(self.spark, f"{self.path}/data")
+            if int(name.partition("-")[0]) <= version
+        ]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return {filesystem.from_uri(uri) for uri in reader.load(folders).inputFiles()}
+
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty first version, unless the table exists."""
         if not self.exists():

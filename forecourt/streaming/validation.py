@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import SALE_LINKS
-from forecourt.models.dimensions import with_star_names
-from forecourt.models.stage import stage
+from forecourt.models.dimensions import star_rows
 from forecourt.operators.joins import lookup
 from forecourt.operators.merge import upsert, upsert_latest
 from forecourt.quality.quarantine import with_reasons
@@ -20,7 +19,7 @@ from forecourt.streaming.feeds import catch_up, change_order, read_feed
 
 
 def _as_fact(changes: DataFrame) -> DataFrame:
-    return with_star_names("vendas", stage("vendas", changes, "change_id"))
+    return star_rows("vendas", changes, "change_id")
 
 
 def apply_validated(
@@ -59,6 +58,11 @@ def stream_validated_fact(
     )
 
 
+def _keep_first_arrivals(table: Table, arrivals: DataFrame, *keys: str) -> None:
+    earliness = F.expr("-unix_date(file_date) AS earliness")
+    upsert_latest(table, arrivals.select(*keys, "file_date"), keys, [earliness])
+
+
 def waiting_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Match first arrivals, keeping the sales whose customer came on a later day or not at all."""
     arrivals = lookup(
@@ -99,10 +103,9 @@ def stream_sales_before_customer(
     customers.create_if_missing(customer_feed.schema)
 
     def apply(arrivals: DataFrame) -> None:
-        earliest = [F.expr("-unix_date(file_date) AS earliness")]
         new = pin(lookup(arrivals, landed, "id_clientes", "left_anti"))
-        upsert_latest(customers, new.where("id_vendas IS NULL").drop("id_vendas"), ["id_clientes"], earliest)
-        upsert_latest(sales, new.where("id_vendas IS NOT NULL"), ["id_vendas", "id_clientes"], earliest)
+        _keep_first_arrivals(customers, new.where("id_vendas IS NULL"), "id_clientes")
+        _keep_first_arrivals(sales, new.where("id_vendas IS NOT NULL"), "id_vendas", "id_clientes")
 
     both = sale_feed.unionByName(customer_feed, allowMissingColumns=True)
     catch_up(both, warehouse.checkpoint("sales_before_customer"), apply)

@@ -1,13 +1,20 @@
-"""Helpers for writing small tables and comparing results."""
+"""Helpers for changing settings and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.sources.table import Snapshot, Table
 
 # With these settings no table counts as small, so jobs take the paths meant for the largest data.
 LARGE_SCALE = {
@@ -70,9 +77,41 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """Compare a result's columns, types and rows with those that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan as `explain("formatted")` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def busiest_share(rows: DataFrame) -> float:
+    """Return the share of the rows that lies in their largest partition."""
+    sizes = Counter(partition for (partition,) in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+class Crash(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def crash_on_publishing(name: str) -> Iterator[None]:
+    """Make the block fail just before a new version of the named table would become visible."""
+    publish = Table.publish
+
+    def failing(table: Table, snapshot: Snapshot) -> None:
+        if table.path.endswith(f"/{name}") and snapshot.paths:
+            raise Crash(f"crashed before publishing {name}")
+        publish(table, snapshot)
+
+    with patch.object(Table, "publish", failing), pytest.raises(Exception, match="crashed before"):
+        yield
