@@ -25,7 +25,7 @@ _WHOLE_RANGE = "ALL"
 _NO_TYPE = "NONE"
 
 # The whole range draws a customer as much as this many purchases of one type do.
-_CURIOSITY = 1.5
+CURIOSITY = 1.5
 
 
 def _purchases(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def recommend_vehicles(sales: DataFrame, vehicles: DataFrame, offers: int = 5) -
     """Give each customer the best-scoring vehicles that others have bought and they have not."""
     purchases = _purchases(sales, vehicles)
     loyalty = f"if(shelf = '{_WHOLE_RANGE}', 0, owned * shelf_share)"
-    score = f"({loyalty} + {_CURIOSITY} * range_share) / (all_owned + {_CURIOSITY})"
+    score = f"({loyalty} + {CURIOSITY} * range_share) / (all_owned + {CURIOSITY})"
     pair = ["id_clientes", "id_veiculos"]
     scored = lookup(_visits(purchases, offers), _shelves(purchases), ["shelf", "position"])
     owned = purchases.where(F.col("shelf") == _WHOLE_RANGE)
