@@ -61,8 +61,9 @@ def rolling_buyers(sketches: DataFrame) -> DataFrame:
 
 def price_bands(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Estimate quantiles of the amounts paid for each vehicle type and year."""
+    amount = to_money("valor_pago").alias("amount")
     amounts = sales.dropna(subset=["valor_pago", "data_venda"]).select(
-        "id_veiculos", F.expr("year(data_venda) AS sale_year"), to_money("valor_pago").alias("amount")
+        "id_veiculos", F.year("data_venda").alias("sale_year"), amount
     )
     bands = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
@@ -84,8 +85,8 @@ def approx_rolling_buyers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store monthly buyer sketches per dealership, and estimate trailing-year buyers from them."""
-    table = Warehouse(spark, warehouse_dir).table("buyer_sketches")
-    return rolling_buyers(table.replace(monthly_buyer_sketches(read_table(spark, data_dir, "vendas"))))
+    sketches = monthly_buyer_sketches(read_table(spark, data_dir, "vendas"))
+    return rolling_buyers(Warehouse(spark, warehouse_dir).table("buyer_sketches").replace(sketches))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import change_time, month_start, to_money, to_total
-from forecourt.operators.joins import lookup
+from forecourt.operators.keys import KeySet
 from forecourt.operators.latest import latest_per_key
 from forecourt.sources.files import read_tables
 
@@ -22,7 +22,7 @@ def _figures(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def _landed_versions(landed: DataFrame) -> DataFrame:
-    """Treat all landed rows of a sale as its first version, with a share in each of their months."""
+    """Treat all landed rows of a sale as its first version, with one share per calendar month."""
     months = _figures(landed).groupBy(KEY, "mes_venda").agg(
         F.expr("max(changed_at) AS changed_at"),
         F.expr("count(*) AS sales"),
@@ -45,10 +45,11 @@ def restatements(landed: DataFrame, changes: DataFrame) -> DataFrame:
     daily = daily.selectExpr(
         KEY, "file_date", *order, "array(struct(mes_venda, 1L AS sales, revenue)) AS shares"
     )
-    corrected = lookup(landed, changes.select(KEY).distinct(), KEY, "left_semi")
+    corrected = KeySet(changes.select(KEY)).rows_in(landed)
     versions = daily.unionByName(_landed_versions(corrected), allowMissingColumns=True)
 
-    earlier = Window.partitionBy(KEY).orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(KEY).orderBy("file_date")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
     successions = (
         versions.withColumn("rank", F.struct(*order))
         .withColumn("old", F.max(F.struct("rank", "shares")).over(earlier))
@@ -60,7 +61,7 @@ def restatements(landed: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("file_date", "mes_venda")
         .agg(
             F.expr("sum(sign * sales) AS sales_delta"),
-            to_total(F.expr("sum(sign * revenue)")).alias("revenue_delta"),
+            to_total("sum(sign * revenue)").alias("revenue_delta"),
         )
         .where("sales_delta <> 0 OR revenue_delta <> 0")
     )

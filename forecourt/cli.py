@@ -1,27 +1,30 @@
 """The command line: `python -m forecourt --help`."""
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import jobs
 from forecourt.catalog import LANDING_TABLES
-from forecourt.ingestion.load import IngestionError, Source, ingest, load_report
+from forecourt.errors import WarehouseError
+from forecourt.ingestion.load import Source, ingest, load_report
+from forecourt.ingestion.marks import Guard
+from forecourt.ingestion.repairs import resync_tables
+from forecourt.marts.sales import DAILY_MARTS
 from forecourt.plans.build import Build, build
 from forecourt.plans.daily import run_day
 from forecourt.plans.maintenance import compact, unused_files
-from forecourt.sources.database import DatabaseSource
-from forecourt.sources.files import ColumnError, FolderSource, read_tables
-from forecourt.sources.table import MissingTableError
+from forecourt.plans.views import publish_views
+from forecourt.runtime.session import session_builder
+from forecourt.sources.database import DatabaseSource, DatabaseTarget
+from forecourt.sources.files import FolderSource, read_tables
 from forecourt.sources.warehouse import Warehouse
 
-Arguments = argparse.Namespace
-
 # How the command line spells each type of job option.
 _OPTION_TYPES = {
     bool: {"action": "store_true"},
@@ -31,120 +34,179 @@ _OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat},
 }
 
+_BUILD_SWITCHES = {
+    "full_refresh": "rebuild the fact instead of merging into it",
+    "gated": "skip what depends on a failed check, and exit with 1",
+    "incremental_marts": "update the marts from only the fact's changed files",
+}
+
 
-def _source(spark: SparkSession, arguments: Arguments) -> Source:
+def _source(spark: SparkSession, arguments: Namespace) -> Source:
     if arguments.database:
         return DatabaseSource.from_environment(spark)
     return FolderSource(spark, arguments.source)
 
 
-def _finish_build(outcome: Build, arguments: Arguments) -> int:
+def _guard(arguments: Namespace) -> Guard:
+    return Guard(arguments.not_after, timedelta(days=arguments.lookback_days))
+
+
+def _build_options(arguments: Namespace) -> dict[str, bool]:
+    return {name: getattr(arguments, name) for name in _BUILD_SWITCHES}
+
+
+def _finish_build(outcome: Build, arguments: Namespace) -> int:
     outcome.report().show(len(outcome.layers), truncate=False)
     return int(arguments.gated and outcome.failed)
 
 
-def _day(spark: SparkSession, arguments: Arguments) -> int:
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
+def _day(spark: SparkSession, arguments: Namespace) -> int:
     """Load the landing tables, build the models and run the checks."""
-    outcome = run_day(
-        _source(spark, arguments),
-        Warehouse(spark, arguments.warehouse),
-        full_refresh=arguments.full_refresh,
-        gated=arguments.gated,
-    )
+    source, warehouse = _source(spark, arguments), Warehouse(spark, arguments.warehouse)
+    outcome = run_day(source, warehouse, _guard(arguments), **_build_options(arguments))
     return _finish_build(outcome, arguments)
 
 
-def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Load what is new or changed into the landing tables."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    loads = ingest(_source(spark, arguments), warehouse, arguments.tables)
+    loads = ingest(_source(spark, arguments), warehouse, arguments.tables, _guard(arguments))
     load_report(warehouse, loads).show(truncate=False)
 
 
-def _build(spark: SparkSession, arguments: Arguments) -> int:
+def _build(spark: SparkSession, arguments: Namespace) -> int:
     """Build and check the models from the warehouse's landing tables."""
-    outcome = build(
-        read_tables(spark, arguments.warehouse, LANDING_TABLES),
-        Warehouse(spark, arguments.warehouse),
-        full_refresh=arguments.full_refresh,
-        gated=arguments.gated,
-    )
+    landing = read_tables(spark, arguments.warehouse, LANDING_TABLES)
+    outcome = build(landing, Warehouse(spark, arguments.warehouse), **_build_options(arguments))
     return _finish_build(outcome, arguments)
 
 
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
+def _resync(spark: SparkSession, arguments: Namespace) -> None:
+    """Compare whole landing tables with the source, and repair every difference."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    resync_tables(_source(spark, arguments), warehouse, arguments.tables).show(100, truncate=False)
+
+
+def _run(spark: SparkSession, arguments: Namespace) -> None:
+    """Run one job by name."""
+    job = getattr(jobs, arguments.job)
+    _, *names = inspect.signature(job).parameters
+    _deliver(job(spark, **{name: getattr(arguments, name) for name in names}), arguments)
+
+
+def _sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Run Spark SQL over the stored tables and the stage views."""
+    publish_views(Warehouse(spark, arguments.warehouse))
+    _deliver(spark.sql(arguments.query), arguments)
+
+
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the copies of stored tables in the database at FORECOURT_TARGET_URL."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    target = DatabaseTarget.from_environment(spark)
+    for name in arguments.tables:
+        print(f"{name}: {target.write(name, warehouse.read(name))} rows")
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a table in key order."""
     compact(Warehouse(spark, arguments.warehouse).table(arguments.table))
 
 
-def _unused_files(spark: SparkSession, arguments: Arguments) -> None:
+def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
     """Print the files of a table that its newest versions do not need."""
     table = Warehouse(spark, arguments.warehouse).table(arguments.table)
     for path in unused_files(table, arguments.keep):
         print(path)
 
 
-def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """Run one job by name."""
-    job = getattr(jobs, arguments.job)
-    _, *names = inspect.signature(job).parameters
-    result = job(spark, **{name: getattr(arguments, name) for name in names})
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=False)
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
-def _add_described(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_described(commands, name: str, function: Callable) -> ArgumentParser:
     text = inspect.getdoc(function)
     return commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
 
 
+def _offer_source(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of exported source tables")
+    origin.add_argument("--database", action="store_true", help="read FORECOURT_SOURCE_URL")
+
+
+def _offer_guard(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--not-after", type=datetime.fromisoformat, help="later change times do not move the mark")
+    add("--lookback-days", type=float, default=0, help="also take changes this far before the mark")
+
+
+def _offer_landing_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", nargs="+", choices=LANDING_TABLES, default=LANDING_TABLES)
+
+
+def _offer_build_switches(parser: ArgumentParser) -> None:
+    for name, text in _BUILD_SWITCHES.items():
+        parser.add_argument(_flag(name), action="store_true", help=text)
+
+
+def _offer_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the result to, instead of showing it")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
 def _add_job(commands, name: str) -> None:
     """Offer a job's own parameters as options."""
     job = getattr(jobs, name)
     parser = _add_described(commands, name, job)
     parser.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
-    parser.add_argument("--output", help="new folder to write the result to, instead of showing it")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    _offer_output(parser)
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name == "warehouse_dir":
             parser.add_argument("--warehouse", dest="warehouse_dir", help="where to keep tables")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             parser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                _flag(parameter.name),
                 default=parameter.default,
                 help="default: %(default)s",
                 **_OPTION_TYPES[parameter.annotation],
             )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description="Run the sales warehouse.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="forecourt", description="Run the sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
-    parsers = {}
-    for action in (_day, _ingest, _build, _run, _compact, _unused_files):
-        name = action.__name__.strip("_").replace("_", "-")
-        parsers[action] = _add_described(commands, name, action)
-        parsers[action].set_defaults(action=action)
-
-    for action in (_day, _ingest, _build, _compact, _unused_files):
-        parsers[action].add_argument("--warehouse", required=True, help="folder of stored tables")
-    for action in (_day, _ingest):
-        origin = parsers[action].add_mutually_exclusive_group(required=True)
-        origin.add_argument("--source", help="folder of exported source tables")
-        origin.add_argument("--database", action="store_true", help="read FORECOURT_JDBC_URL")
-    for action in (_day, _build):
-        add = parsers[action].add_argument
-        add("--full-refresh", action="store_true", help="rebuild the fact instead of merging")
-        add("--gated", action="store_true", help="skip what depends on a failed check, and exit 1")
-    for action in (_compact, _unused_files):
-        parsers[action].add_argument("table")
-    parsers[_ingest].add_argument(
-        "--tables", nargs="+", choices=LANDING_TABLES, default=LANDING_TABLES
-    )
-    parsers[_unused_files].add_argument("--keep", type=int, default=7, help="versions to keep")
-    named = parsers[_run].add_subparsers(dest="job", metavar="JOB", required=True)
+
+    def command(name: str, action: Callable, *offers: Callable) -> ArgumentParser:
+        added = _add_described(commands, name, action)
+        added.set_defaults(action=action)
+        added.add_argument("--warehouse", required=True, help="folder of stored tables")
+        for offer in offers:
+            offer(added)
+        return added
+
+    command("day", _day, _offer_source, _offer_guard, _offer_build_switches)
+    command("ingest", _ingest, _offer_source, _offer_guard, _offer_landing_tables)
+    command("build", _build, _offer_build_switches)
+    command("resync", _resync, _offer_source, _offer_landing_tables)
+    command("sql", _sql, _offer_output).add_argument("query")
+    marts = [mart.name for mart in DAILY_MARTS]
+    command("export", _export).add_argument("--tables", nargs="+", default=marts)
+    command("compact", _compact).add_argument("table")
+    unused = command("unused-files", _unused_files)
+    unused.add_argument("table")
+    unused.add_argument("--keep", type=int, default=7, help="versions to keep")
+
+    run = _add_described(commands, "run", _run)
+    run.set_defaults(action=_run)
+    named = run.add_subparsers(dest="job", metavar="JOB", required=True)
     for name in jobs.__all__:
         _add_job(named, name)
     return parser
@@ -155,9 +217,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("forecourt").config("spark.ui.enabled", "false")
     try:
-        return arguments.action(builder.getOrCreate(), arguments) or 0
-    except (ColumnError, IngestionError, MissingTableError) as error:
+        return arguments.action(session_builder().getOrCreate(), arguments) or 0
+    except WarehouseError as error:
         print(f"forecourt: {error}", file=sys.stderr)
         return 1

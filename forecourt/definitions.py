@@ -16,7 +16,7 @@ def defined_names() -> set[str]:
 
 
 def sql_definition(name: str, *arguments: str) -> str:
-    """Return `<name>.sql` with the arguments put for `$1`, `$2` and so on, and includes expanded."""
+    """Return `<name>.sql` with arguments put for `$1`, `$2` and so on, and includes expanded."""
     (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
     sql = file.read_text(encoding="utf-8")
     for place, argument in enumerate(arguments, start=1):

@@ -8,7 +8,14 @@ from forecourt.functions.dates import (
     month_start,
     wall_clock,
 )
-from forecourt.functions.money import ratio, to_money, to_total
+from forecourt.functions.money import (
+    from_money_parts,
+    money_parts,
+    money_sum,
+    ratio,
+    to_money,
+    to_total,
+)
 from forecourt.functions.text import comparable_text, title_case
 
 __all__ = [
@@ -16,6 +23,9 @@ __all__ = [
     "changed_since",
     "comparable_text",
     "epoch_micros",
+    "from_money_parts",
+    "money_parts",
+    "money_sum",
     "month_number",
     "month_start",
     "ratio",

@@ -1,28 +1,43 @@
-"""Exact money arithmetic that behaves the same whether or not ANSI mode is on."""
+"""Exact money arithmetic. An amount that does not fit raises, whether or not ANSI mode is on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _cast_or_fail(amount: str, target: str) -> Column:
+    complaint = f"raise_error(concat('The amount ', string({amount}), ' does not fit {target}.'))"
+    return F.expr(f"coalesce(try_cast({amount} AS {target}), nvl2({amount}, {complaint}, NULL))")
 
 
-def _cast_or_fail(amount: Column, target: str) -> Column:
-    complaint = F.format_string(f"The amount %s does not fit {target}.", amount.cast("string"))
-    return F.coalesce(amount.try_cast(target), F.when(amount.isNotNull(), F.raise_error(complaint)))
+def to_money(amount: str) -> Column:
+    """Round a price or payment, given as SQL, to cents with halves away from zero."""
+    return _cast_or_fail(amount, "decimal(10,2)")
 
 
-def to_money(amount: Column | str) -> Column:
-    """Round a price or payment to cents, halves away from zero. One that is too large raises."""
-    return _cast_or_fail(_column(amount), "decimal(10,2)")
+def to_total(amount: str) -> Column:
+    """Give a sum of amounts, given as SQL, the type of all revenue columns."""
+    return _cast_or_fail(amount, "decimal(20,2)")
 
 
-def to_total(amount: Column | str) -> Column:
-    """Give a sum of amounts the type of all revenue columns. One that is too large raises."""
-    return _cast_or_fail(_column(amount), "decimal(20,2)")
+def money_parts(amount: str) -> tuple[str, str]:
+    """Return the SQL for the whole units and the remaining cents of an amount from `to_money`.
 
+    Spark adds decimals of this size as objects. The two parts are plain integers that add faster,
+    and unlike a count of cents alone they have room for any total.
+    """
+    return f"bigint({amount})", f"(bigint({amount} * 100) % 100)"
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """Divide as doubles; null where the divisor is null or zero."""
-    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+
+def from_money_parts(units: str, cents: str) -> Column:
+    """Put sums of `money_parts` together again."""
+    return to_total(f"{units} + {cents} * 0.01")
+
+
+def money_sum(amount: str, times: str = "1") -> Column:
+    """Add up amounts from `to_money`, each taken a number of `times`; null if there are none."""
+    return from_money_parts(*(f"sum({part} * {times})" for part in money_parts(amount)))
+
+
+def ratio(part: str, whole: str) -> Column:
+    """Divide two values, given as SQL, as doubles; null where the divisor is null or zero."""
+    return F.expr(f"try_divide(double({part}), double({whole}))")

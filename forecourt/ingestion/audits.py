@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.catalog import EXPORTED_TABLES, LANDING_TABLES, landing_key
 from forecourt.ingestion.load import loaded_warehouse
 from forecourt.operators.compare import differing_keys
-from forecourt.operators.sketches import distinct_sketches
+from forecourt.operators.sketches import column_sketches
 from forecourt.runtime.frames import local_frame, union_all
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import FolderSource, read_tables
@@ -14,7 +14,7 @@ from forecourt.sources.files import FolderSource, read_tables
 
 def compare_with_source(landed: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """List the keys on which a landing table and its source disagree, and the `kind` of each."""
-    stale = F.expr("bool_or(in_right = 0) AS stale")
+    stale = F.expr("min(fingerprint) <> max(fingerprint) AS stale")
     return differing_keys(landed.select(*source.columns), source, key, stale).selectExpr(
         f"{key} AS key_value",
         "left_rows AS landed_rows",
@@ -41,18 +41,16 @@ def missed_changes(
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Count the rows and nulls and estimate the distinct values of every column, in one scan."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        hashes = ", ".join(f"nvl2(`{column}`, xxhash64(`{column}`), NULL)" for column in rows.columns)
-        return rows.select(
-            F.lit(name).alias("table_name"), F.expr(f"posexplode(array({hashes})) AS (place, value)")
-        )
-
-    values = union_all(cells(name, rows) for name, rows in tables.items())
-    nulls = F.expr("count_if(value IS NULL)")
-    summaries = distinct_sketches(values, ["table_name", "place"], "value", nulls=nulls)
+    parts = union_all(
+        column_sketches(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
+    )
+    summaries = parts.groupBy("table_name", "place").agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("sum(rows - filled) AS nulls"),
+        F.expr("hll_union_agg(sketch) AS sketch"),
+    )
     columns = local_frame(
-        values.sparkSession,
+        parts.sparkSession,
         [(name, *column) for name, rows in tables.items() for column in enumerate(rows.columns)],
         "table_name string, place int, column_name string",
     )

@@ -3,13 +3,22 @@
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.catalog import CREATED_AT, LANDING_TABLES, UPDATED_AT, landing_key
-from forecourt.ingestion.marks import Marks, marks_by_table
+from forecourt.catalog import CREATED_AT, EXPORTED_TABLES, LANDING_TABLES, UPDATED_AT, landing_key
+from forecourt.errors import WarehouseError
+from forecourt.ingestion.marks import (
+    LAST_LOAD,
+    NO_GUARD,
+    Guard,
+    Marks,
+    keys_and_times,
+    marks_by_table,
+)
+from forecourt.operators.keys import count_distinct_keys
 from forecourt.operators.merge import BeforePublish, conform, gather, upsert
 from forecourt.runtime.frames import local_frame
 from forecourt.runtime.threads import attempt_each
@@ -37,7 +46,7 @@ class Load:
     rows_loaded: int
 
 
-class IngestionError(RuntimeError):
+class IngestionError(WarehouseError):
     """Some tables failed to load. They are unchanged, and all the others are up to date."""
 
     def __init__(self, failures: Mapping[str, BaseException], loads: Mapping[str, Load]):
@@ -47,7 +56,11 @@ class IngestionError(RuntimeError):
 
 
 def load_table(
-    source: Source, warehouse: Warehouse, name: str, before_publish: BeforePublish | None = None
+    source: Source,
+    warehouse: Warehouse,
+    name: str,
+    guard: Guard = NO_GUARD,
+    before_publish: BeforePublish | None = None,
 ) -> Load:
     """Bring one landing table up to date, creating it from the whole source if it is missing.
 
@@ -56,7 +69,7 @@ def load_table(
     """
     table, key = warehouse.table(name), landing_key(name)
     landed = table.read() if table.exists() else None
-    marks = Marks() if landed is None else Marks.of(landed, key)
+    marks = Marks() if landed is None else Marks.of(landed, key, guard)
     batch = source.extract(name, marks.selects(key), marks.known_up_to)
     require_columns(batch, (key, CREATED_AT, UPDATED_AT), f"The source of {name}")
     if landed is not None:
@@ -73,6 +86,7 @@ def ingest(
     source: Source,
     warehouse: Warehouse,
     names: Iterable[str] = LANDING_TABLES,
+    guard: Guard = NO_GUARD,
     audits: Mapping[str, BeforePublish] | None = None,
 ) -> dict[str, Load]:
     """Load tables side by side. Failures are raised together once the other tables are done.
@@ -81,7 +95,7 @@ def ingest(
     """
 
     def load(name: str) -> Load:
-        return load_table(source, warehouse, name, (audits or {}).get(name))
+        return load_table(source, warehouse, name, guard, (audits or {}).get(name))
 
     attempts = attempt_each(warehouse.spark, load, names)
     failures = {name: error for name, attempt in attempts.items() if (error := attempt.exception())}
@@ -125,6 +139,25 @@ def daily_ingestion(
     return load_report(warehouse, ingest(FolderSource(spark, data_dir), warehouse))
 
 
+def daily_ingestion_guarded(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    last_load: datetime = LAST_LOAD,
+    lookback_days: int = 7,
+) -> DataFrame:
+    """Load sales, customers and sellers, including edits that a plain time mark would hide.
+
+    Landed change times after `last_load` cannot be true and are ignored, and the load reaches back
+    before the mark that is left. Reports each load as `daily_ingestion` does.
+    """
+    warehouse = Warehouse(spark, warehouse_dir).seed(data_dir, EXPORTED_TABLES)
+    guard = Guard(last_load, timedelta(days=lookback_days))
+    loads = ingest(FolderSource(spark, data_dir), warehouse, EXPORTED_TABLES, guard)
+    return load_report(warehouse, loads)
+
+
 def initial_ingestion(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -137,10 +170,9 @@ def initial_ingestion(
         [(name, ",".join(stored[name].columns), load.rows_loaded) for name, load in loads.items()],
         "table_name string, column_names string, rows_loaded bigint",
     )
-    marks = marks_by_table(stored, distinct_keys=F.count_distinct("id"))
-    return described.join(marks, "table_name").select(
-        *described.columns, "distinct_keys", "max_id", "max_updated_at"
-    )
+    keys = count_distinct_keys(keys_and_times(stored), "id", ["table_name"])
+    marks = marks_by_table(stored).drop("row_count")
+    return described.join(keys, "table_name", "left").fillna(0).join(marks, "table_name")
 
 
 def load_sales_incremental(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,22 @@ from forecourt.sources.files import read_tables
 LAST_LOAD = datetime(2025, 1, 1)
 
 
+@dataclass(frozen=True)
+class Guard:
+    """How far a load distrusts change times.
+
+    Times later than `not_after` do not move the time mark, so a mistyped year hides no edits. The
+    mark is set back by `lookback`, which catches rows that were committed some time after their
+    change. Taking a row again does no harm, so the only cost is a larger batch.
+    """
+
+    not_after: datetime | None = None
+    lookback: timedelta = timedelta(0)
+
+
+NO_GUARD = Guard()
+
+
 @dataclass(frozen=True)
 class Marks:
     """A table's size, largest key and latest change time. The two marks are independent."""
@@ -25,9 +41,13 @@ class Marks:
     max_updated_at: datetime | None = None
 
     @classmethod
-    def of(cls, landed: DataFrame, key: str) -> "Marks":
+    def of(cls, landed: DataFrame, key: str, guard: Guard = NO_GUARD) -> "Marks":
         """Read the marks off a table."""
-        return cls(*landed.agg(F.count("*"), F.max(key), F.max(change_time())).first())
+        trusted = change_time()
+        if guard.not_after:
+            trusted = F.when(trusted <= wall_clock(guard.not_after), trusted)
+        rows, max_id, latest = landed.agg(F.count("*"), F.max(key), F.max(trusted)).first()
+        return cls(rows, max_id, latest - guard.lookback if latest else None)
 
     @property
     def known_up_to(self) -> int:

@@ -1,6 +1,7 @@
 """Repairs for what loading by high-water mark leaves wrong: deletes, late rows and repeats."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from forecourt.catalog import EXPORTED_TABLES, landing_key
 from forecourt.functions import change_time
 from forecourt.ingestion.audits import compare_with_source
-from forecourt.ingestion.load import loaded_warehouse
-from forecourt.operators.copies import COPIES, collapse_copies, expand_copies, repeated_keys
+from forecourt.ingestion.load import Source, loaded_warehouse
+from forecourt.operators.copies import COPIES, collapse_copies, expand_copies
 from forecourt.operators.joins import lookup
+from forecourt.operators.keys import KeySet, keys_not_in, repeated_keys
 from forecourt.operators.latest import latest_per_key
 from forecourt.operators.merge import (
     append_rows,
     conform,
     delete_by_keys,
     gather,
-    rows_with_keys,
     upsert,
     without_keys,
 )
@@ -33,16 +34,15 @@ log = logging.getLogger(__name__)
 
 def purge_deleted(table: Table, source: DataFrame, key: str) -> int:
     """Remove the landed rows whose key the source no longer has, and return their number."""
-    landed_keys = table.read().select(key).dropna().distinct()
-    removed = delete_by_keys(table, landed_keys.join(source.select(key), key, "left_anti"))
+    removed = delete_by_keys(table, keys_not_in(table.read(), source, key))
     log.info("%s: %d rows purged", table.path, removed)
     return removed
 
 
 def backfill_missing(table: Table, source: DataFrame, key: str) -> DataFrame:
     """Append the source rows whose key was never landed, and return them as stored."""
-    missing = source.select(key).join(table.read().select(key).distinct(), key, "left_anti")
-    return append_rows(table, gather(lookup(source, missing, key, "left_semi"), key))
+    missing = KeySet(keys_not_in(source, table.read(), key))
+    return append_rows(table, gather(missing.rows_in(source), key))
 
 
 def resync(table: Table, source: DataFrame, key: str) -> DataFrame:
@@ -51,11 +51,24 @@ def resync(table: Table, source: DataFrame, key: str) -> DataFrame:
     differing, found = pin_and_measure(compare_with_source(landed, source, key), keys=F.count("*"))
     if found["keys"]:
         keys = differing.selectExpr(f"key_value AS {key}")
-        fresh = conform(lookup(source, keys, key, "left_semi"), landed.schema)
+        fresh = conform(KeySet(keys).rows_in(source), landed.schema)
         upsert(table, gather(fresh, key), [key], deletes=keys)
     return differing
 
 
+def resync_tables(source: Source, warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """Resync landing tables side by side, and count the keys repaired by table and kind."""
+
+    def repair(name: str) -> DataFrame:
+        repaired = resync(warehouse.table(name), source.read(name), landing_key(name))
+        return repaired.withColumn("table_name", F.lit(name))
+
+    repairs = union_all(run_each(warehouse.spark, repair, names).values())
+    return repairs.groupBy("table_name", "kind").agg(
+        F.expr("count(*) AS keys_repaired"), F.expr("sum(landed_rows) AS rows_removed")
+    )
+
+
 def deduplicate(table: Table, discards: Table, key: str) -> DataFrame:
     """Keep each key's latest row, and move the others and those without a key to `discards`.
 
@@ -65,7 +78,8 @@ def deduplicate(table: Table, discards: Table, key: str) -> DataFrame:
     stored = table.snapshot()
     landed = stored.read()
     repeated = pin(repeated_keys(landed, key))
-    contested = pin(collapse_copies(rows_with_keys(stored, repeated.select(key)), *landed.columns))
+    contested_keys = KeySet(repeated.select(key))
+    contested = pin(collapse_copies(contested_keys.rows_in(landed), *landed.columns))
     winners = latest_per_key(contested.drop(COPIES), [key], [change_time()])
 
     if not discards.exists() or discards.snapshot().notes.get("taken_from") != stored.version:
@@ -74,7 +88,7 @@ def deduplicate(table: Table, discards: Table, key: str) -> DataFrame:
         keyless = landed.where(F.isnull(key))
         append_rows(discards, losers.unionByName(keyless), taken_from=stored.version)
 
-    uncontested = without_keys(landed.where(F.isnotnull(key)), repeated.select(key))
+    uncontested = without_keys(landed.where(F.isnotnull(key)), contested_keys)
     table.replace(uncontested.unionByName(winners))
     return repeated
 
@@ -105,16 +119,7 @@ def resync_landing_tables(
     that hold a differing key are rewritten. Returns the number of keys repaired by table and kind.
     """
     warehouse = Warehouse(spark, warehouse_dir).seed(data_dir, EXPORTED_TABLES)
-    source = FolderSource(spark, data_dir)
-
-    def repair(name: str) -> DataFrame:
-        repaired = resync(warehouse.table(name), source.read(name), landing_key(name))
-        return repaired.withColumn("table_name", F.lit(name))
-
-    repairs = union_all(run_each(spark, repair, EXPORTED_TABLES).values())
-    return repairs.groupBy("table_name", "kind").agg(
-        F.expr("count(*) AS keys_repaired"), F.expr("sum(landed_rows) AS rows_removed")
-    )
+    return resync_tables(FolderSource(spark, data_dir), warehouse, EXPORTED_TABLES)
 
 
 def deduplicate_landing_sales(

@@ -112,6 +112,6 @@ def replay_loads(table: Table, changes: DataFrame, key: str) -> DataFrame:
 def replay_daily_loads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Put a backlog of sales change files through the daily load, and show what each day accepts."""
+    """Put a backlog of sales change files through the daily load; show what each day accepts."""
     table = Warehouse(spark, warehouse_dir).seed(data_dir, ["vendas"]).table("vendas")
     return replay_loads(table, read_table(spark, data_dir, "feed_vendas"), "id_vendas")

@@ -23,6 +23,7 @@ from forecourt.analytics.restatements import revenue_restatements
 from forecourt.ingestion.audits import landing_profile, missed_changes
 from forecourt.ingestion.load import (
     daily_ingestion,
+    daily_ingestion_guarded,
     extract_sales_incremental,
     initial_ingestion,
     load_customers_incremental,
@@ -80,6 +81,7 @@ from forecourt.plans.fact_upkeep import (
     fact_sales_incremental,
     fact_sales_schema_sync,
     sales_by_month_refresh,
+    sales_by_seller_refresh,
 )
 from forecourt.quality.identity import customer_identity_clusters
 from forecourt.quality.quarantine import quarantine_sales
@@ -115,6 +117,7 @@ __all__ = [
     "customer_revenue_concentration",
     "customer_segments",
     "daily_ingestion",
+    "daily_ingestion_guarded",
     "daily_ingestion_resume",
     "daily_run",
     "dashboard_cube",
@@ -163,6 +166,7 @@ __all__ = [
     "sales_by_month",
     "sales_by_month_refresh",
     "sales_by_seller",
+    "sales_by_seller_refresh",
     "sales_by_state",
     "sales_by_vehicle",
     "sales_with_customer_as_of",

@@ -58,8 +58,9 @@ def forecast_units(
         F.expr(f"sum(units) / {history} AS baseline_units"),
         F.expr(f"sum(units * pow(2, step / {_HALF_LIFE})) AS weighted_units"),
     )
+    rates = F.posexplode(F.lit(per_weighted_unit.tolist())).alias("step", "rate")
     return (
-        dealerships.select("*", F.posexplode(F.lit(per_weighted_unit.tolist())).alias("step", "rate"))
+        dealerships.select("*", rates)
         .join(units.where("step >= 0"), ["concessionaria_id", "step"], "left")
         .select(
             "concessionaria_id",

@@ -1,8 +1,8 @@
 """Which vehicles to offer a customer next.
 
 Vehicles stand on *shelves* in order of their number of buyers: one shelf per type, and one for the
-whole range. A customer is taken to go to a type's shelf as often as they have before, or else to the
-whole range, and to pick from it as all buyers do. The score is the chance of that pick.
+whole range. A customer is taken to go to a type's shelf as often as they have before, or else to
+the whole range, and to pick from it as all buyers do. The score is the chance of that pick.
 
 A customer's best offers are always at the front of those shelves, behind at most the vehicles that
 they own. Only that many are scored, so the work grows with purchases and not with the catalog.

@@ -1,7 +1,7 @@
 """Which customers will buy again.
 
-The model is trained on the same question asked one period earlier, when its answer is already known,
-and is then applied to the customers as they stand at the cutoff.
+The model is trained on the same question asked one period earlier, when its answer is already
+known, and is then applied to the customers as they stand at the cutoff.
 """
 
 from datetime import datetime

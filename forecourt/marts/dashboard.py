@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, LANDING_TABLES
-from forecourt.functions import month_start
 from forecourt.marts.labels import GEOGRAPHY, flatten
-from forecourt.marts.measures import ADDENDS, further_sums, sale_sums, with_measures
+from forecourt.marts.measures import ADDENDS, further_sums, sale_sums, with_measures, with_month
 from forecourt.models.dimensions import with_star_names
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star, stages_and_dimensions
@@ -49,7 +48,7 @@ def filter_cube(models: Models) -> DataFrame:
         "concessionaria_id": flatten(models, GEOGRAPHY, "estado_id"),
     }
     cell = list(_FILTERS.values())
-    sales = join_counted(models[FACT], labels).withColumn("mes_venda", month_start("data_venda"))
+    sales = with_month(join_counted(models[FACT], labels))
     # After this a customer has one row per cell at most, which bounds the windows over them.
     visits = sales.groupBy("cliente_id", *cell).agg(*sale_sums(sales))
     flags = {f"first_{number}": flag for number, flag in _buyer_flags().items()}
@@ -57,14 +56,14 @@ def filter_cube(models: Models) -> DataFrame:
         visits.withColumns(flags)
         .groupBy(*cell)
         .agg(
-            *further_sums(visits),
+            *further_sums(),
             *(F.expr(f"count_if({flag} AND cliente_id IS NOT NULL) AS {flag}") for flag in flags),
         )
     )
     buyers = ", ".join(f"sum({flag})" for flag in flags)
     cube = cells.cube(*cell).agg(
         *(F.expr(f"grouping({column}) = 0 AS {flag}") for flag, column in _FILTERS.items()),
-        *further_sums(cells),
+        *further_sums(),
         F.expr(f"array({buyers})[int(grouping_id())] AS buyers"),
     )
     return with_measures(cube.select(*_FILTERS, *cell, *ADDENDS, "buyers"))

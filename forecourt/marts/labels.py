@@ -13,9 +13,7 @@ GEOGRAPHY = ("concessionarias", "cidades", "estados")
 EMPLOYMENT = ("vendedores", "concessionarias")
 
 
-def flatten(
-    models: Models, chain: Sequence[str], *columns: str, how: str = "inner"
-) -> DataFrame:
+def flatten(models: Models, chain: Sequence[str], *columns: str, how: str = "inner") -> DataFrame:
     """Follow a chain of dimensions, giving the first one's key and the `columns` met on the way.
 
     The count says in how many ways a row is reached. An inner chain drops members that do not get

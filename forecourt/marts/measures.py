@@ -1,51 +1,46 @@
 """The measures that all marts share: sales count, revenue and average amount.
 
-Marts add the fact up by key before they join any dimension, so a hot key shrinks to one row per task
-and labels are only joined to totals. The average is taken last, from the sum and its own count.
+Until the last step they are carried as `ADDENDS`: integers that can be added up further, multiplied
+or taken back. The average is then computed from the sum and its own count.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions import ratio, to_total
-from forecourt.operators.copies import COPIES, weight
-from forecourt.operators.joins import lookup
+from forecourt.functions import from_money_parts, money_parts, month_start, ratio
+from forecourt.operators.copies import weight
 
-ADDENDS = ("quantidade_vendas", "faturamento", "priced_sales")
+ADDENDS = ("quantidade_vendas", "revenue_units", "revenue_cents", "priced_sales")
+MONTH = "mes_venda"
 
 
-def _weighted(rows: DataFrame, column: str) -> str:
-    return f"{column} * {COPIES}" if COPIES in rows.columns else column
+def with_month(fact: DataFrame) -> DataFrame:
+    """Add the calendar month of each sale. Undated sales have a null month."""
+    return fact.withColumn(MONTH, month_start("data_venda"))
 
 
 def sale_sums(fact: DataFrame) -> list[Column]:
     """Aggregate fact rows into the `ADDENDS`. Sales count by id, and the average by amount."""
+    terms = ("nvl2(venda_id, 1, 0)", *money_parts("valor_venda"), "nvl2(valor_venda, 1, 0)")
     copies = weight(fact)
     return [
-        F.expr(f"sum(nvl2(venda_id, {copies}, 0)) AS quantidade_vendas"),
-        F.expr(f"sum({_weighted(fact, 'valor_venda')}) AS faturamento"),
-        F.expr(f"sum(nvl2(valor_venda, {copies}, 0)) AS priced_sales"),
+        F.expr(f"sum({term} * {copies}) AS {name}")
+        for name, term in zip(ADDENDS, terms, strict=True)
     ]
 
 
-def further_sums(totals: DataFrame) -> list[Column]:
+def further_sums() -> list[Column]:
     """Aggregate rows that already hold the `ADDENDS`."""
-    return [F.expr(f"sum({_weighted(totals, name)}) AS {name}") for name in ADDENDS]
+    return [F.expr(f"sum({name}) AS {name}") for name in ADDENDS]
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
-    """Turn the `ADDENDS` into `quantidade_vendas`, `faturamento` and `faturamento_medio`."""
-    average = ratio("faturamento", "priced_sales")
-    measures = totals.withColumns({"faturamento": to_total("faturamento"), "priced_sales": average})
-    return measures.withColumnRenamed("priced_sales", "faturamento_medio")
-
-
-def labelled_totals(fact: DataFrame, key: str, labels: DataFrame) -> DataFrame:
-    """Add the fact up by `key` and join counted labels. Keys without labels drop out."""
-    return lookup(labels, fact.groupBy(key).agg(*sale_sums(fact)), key)
-
-
-def mart(totals: DataFrame, **columns: str) -> DataFrame:
-    """Give the measures per combination of columns, each passed as `output_name=column`."""
-    groups = [F.expr(f"{column} AS {name}") for name, column in columns.items()]
-    return with_measures(totals.groupBy(*groups).agg(*further_sums(totals)))
+    """Put `quantidade_vendas`, `faturamento` and `faturamento_medio` in place of the `ADDENDS`."""
+    revenue = from_money_parts("if(priced_sales > 0, revenue_units, NULL)", "revenue_cents")
+    first = totals.columns.index(ADDENDS[0])
+    return totals.withColumn("faturamento", revenue).select(
+        *totals.columns[: first + 1],
+        "faturamento",
+        ratio("faturamento", "priced_sales").alias("faturamento_medio"),
+        *totals.columns[first + len(ADDENDS) :],
+    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT
 from forecourt.functions import ratio
-from forecourt.marts.labels import GEOGRAPHY, flatten
-from forecourt.marts.measures import further_sums, labelled_totals, mart, with_measures
+from forecourt.marts.labels import GEOGRAPHY
+from forecourt.marts.mart import Mart
+from forecourt.marts.measures import further_sums, with_measures
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star
 from forecourt.operators.joins import lookup
@@ -14,34 +15,19 @@ from forecourt.runtime.scratch import pin
 
 _IDS = ("estado_id", "cidade_id", "concessionaria_id")
 
-
-def _located_totals(models: Models, *columns: str) -> DataFrame:
-    return labelled_totals(models[FACT], "concessionaria_id", flatten(models, GEOGRAPHY, *columns))
-
-
-def city_figures(models: Models) -> DataFrame:
-    """Give the measures for each city of a known state."""
-    totals = _located_totals(models, "cidade_id", "nome_cidade")
-    return mart(totals, id="cidade_id", cidade="nome_cidade")
-
-
-def state_figures(models: Models) -> DataFrame:
-    """Give the measures for each state."""
-    totals = _located_totals(models, "estado_id", "nome_estado")
-    return mart(totals, id="estado_id", estado="nome_estado")
+BY_CITY = Mart("analise_vendas_cidade", GEOGRAPHY, {"id": "cidade_id", "cidade": "nome_cidade"})
+BY_STATE = Mart("analise_vendas_estado", GEOGRAPHY, {"id": "estado_id", "estado": "nome_estado"})
+BY_PLACE = Mart("analise_vendas_regional", GEOGRAPHY, {column: column for column in _IDS})
 
 
 def drill_down(models: Models) -> DataFrame:
     """Give the measures for the network, its states, their cities and those cities' dealerships."""
-    totals = _located_totals(models, "estado_id", "cidade_id")
-    regions = pin(
-        totals.groupingSets([_IDS[:1], _IDS[:2], _IDS], *_IDS).agg(*further_sums(totals))
-    )
+    places = BY_PLACE.label(BY_PLACE.totals(models[FACT]), models)
+    regions = pin(places.groupingSets([_IDS[:1], _IDS[:2], _IDS], *_IDS).agg(*further_sums()))
     # An aggregate without groups has its row even if nothing was sold, which a rollup's does not.
-    network = regions.where("cidade_id IS NULL").agg(*further_sums(regions))
-    levels = regions.unionByName(
-        network.fillna(0, ["quantidade_vendas"]), allowMissingColumns=True
-    ).withColumn("path", F.array_compact(F.array(*_IDS)))
+    network = regions.where("cidade_id IS NULL").agg(*further_sums()).fillna(0)
+    levels = with_measures(regions.unionByName(network, allowMissingColumns=True))
+    levels = levels.withColumn("path", F.array_compact(F.array(*_IDS)))
 
     parents = levels.where("concessionaria_id IS NULL").selectExpr(
         "path AS parent", "faturamento AS parent_revenue"
@@ -49,7 +35,7 @@ def drill_down(models: Models) -> DataFrame:
     children = levels.selectExpr(
         "*", "if(size(path) > 0, slice(path, 1, size(path) - 1), NULL) AS parent"
     )
-    return with_measures(lookup(children, parents, "parent", "left")).select(
+    return lookup(children, parents, "parent", "left").select(
         F.expr("elt(size(path) + 1, 'total', 'state', 'city', 'dealership') AS level"),
         *_IDS,
         "quantidade_vendas",
@@ -60,13 +46,13 @@ def drill_down(models: Models) -> DataFrame:
 
 
 def sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give sales count, revenue and average amount per city."""
-    return city_figures(read_star(spark, data_dir))
+    """Give sales count, revenue and average amount per city of a known state."""
+    return BY_CITY.compute(read_star(spark, data_dir))
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales count, revenue and average amount per state."""
-    return state_figures(read_star(spark, data_dir))
+    return BY_STATE.compute(read_star(spark, data_dir))
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,73 +4,50 @@ The monthly mart counts every fact row. The others leave out sales whose dimensi
 their totals can differ; `mart_reconciliation` says by how much.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT
-from forecourt.functions import month_start
-from forecourt.marts.labels import EMPLOYMENT, GEOGRAPHY, flatten
-from forecourt.marts.measures import (
-    ADDENDS,
-    further_sums,
-    labelled_totals,
-    mart,
-    sale_sums,
-    with_measures,
-)
+from forecourt.marts.labels import EMPLOYMENT, GEOGRAPHY
+from forecourt.marts.mart import Mart
+from forecourt.marts.measures import MONTH, further_sums, sale_sums, with_measures
 from forecourt.models.fact import Models
 from forecourt.models.star import FACT_INPUTS, read_star
-from forecourt.operators.copies import COPIES
-from forecourt.operators.joins import lookup
 from forecourt.sources.warehouse import Warehouse
 
+BY_DEALERSHIP = Mart(
+    "analise_vendas_concessionaria",
+    GEOGRAPHY,
+    {
+        "id": "concessionaria_id",
+        "concessionaria": "concessionaria",
+        "cidade": "nome_cidade",
+        "estado": "nome_estado",
+    },
+)
+BY_MONTH = Mart("analise_vendas_temporal")
+BY_VEHICLE = Mart(
+    "analise_vendas_veiculo",
+    ("veiculos",),
+    {
+        "id": "veiculo_id",
+        "veiculo": "nome_veiculo",
+        "tipo": "tipo",
+        "valor_sugerido": "valor_sugerido",
+    },
+)
+# Sellers are labelled with where they work now, not with where they sold.
+BY_SELLER = Mart(
+    "analise_vendas_vendedor",
+    EMPLOYMENT,
+    {"id": "vendedor_id", "vendedor": "nome_vendedor", "concessionaria": "concessionaria"},
+)
+BY_CUSTOMER = Mart(
+    "analise_vendas_cliente", ("clientes",), {"id": "cliente_id", "cliente": "nome_cliente"}
+)
 
-def dealership_mart(models: Models) -> DataFrame:
-    """Give the measures for the dealership where each sale was made, with its city and state."""
-    labels = flatten(models, GEOGRAPHY, "concessionaria", "nome_cidade", "nome_estado")
-    return mart(
-        labelled_totals(models[FACT], "concessionaria_id", labels),
-        id="concessionaria_id",
-        concessionaria="concessionaria",
-        cidade="nome_cidade",
-        estado="nome_estado",
-    )
-
-
-def monthly_totals(fact: DataFrame) -> DataFrame:
-    """Add fact rows up by calendar month. Undated sales form one null month."""
-    return fact.groupBy(month_start("data_venda").alias("mes_venda")).agg(*sale_sums(fact))
-
-
-def monthly_mart(models: Models) -> DataFrame:
-    """Give the measures for each calendar month that has sales."""
-    return with_measures(monthly_totals(models[FACT]))
-
-
-def vehicle_mart(models: Models) -> DataFrame:
-    """Give the measures for each vehicle, with its type and list price."""
-    labels = flatten(models, ["veiculos"], "nome_veiculo", "tipo", "valor_sugerido")
-    return mart(
-        labelled_totals(models[FACT], "veiculo_id", labels),
-        id="veiculo_id",
-        veiculo="nome_veiculo",
-        tipo="tipo",
-        valor_sugerido="valor_sugerido",
-    )
-
-
-def seller_mart(models: Models) -> DataFrame:
-    """Give the measures for each seller, labelled with where they work now, not where they sold."""
-    labels = flatten(models, EMPLOYMENT, "nome_vendedor", "concessionaria")
-    return mart(
-        labelled_totals(models[FACT], "vendedor_id", labels),
-        id="vendedor_id",
-        vendedor="nome_vendedor",
-        concessionaria="concessionaria",
-    )
+# The marts that every warehouse build replaces.
+DAILY_MARTS = (BY_DEALERSHIP, BY_MONTH, BY_VEHICLE, BY_SELLER)
 
 
 def customer_mart(models: Models) -> DataFrame:
@@ -82,41 +59,12 @@ def customer_mart(models: Models) -> DataFrame:
         F.expr("max(data_venda) AS last_sale"),
     )
     totals = visits.groupBy("cliente_id").agg(
-        *further_sums(visits),
+        *further_sums(),
         F.expr("min(first_sale) AS first_sale"),
         F.expr("max(last_sale) AS last_sale"),
         F.expr("count(concessionaria_id) AS dealerships"),
     )
-    named = lookup(flatten(models, ["clientes"], "nome_cliente"), totals, "cliente_id")
-    return with_measures(
-        named.selectExpr(
-            "cliente_id AS id",
-            "nome_cliente AS cliente",
-            *(f"{name} * {COPIES} AS {name}" for name in ADDENDS),
-            "first_sale",
-            "last_sale",
-            "dealerships",
-        )
-    )
-
-
-@dataclass(frozen=True)
-class Mart:
-    """A stored mart: its table, how it is computed, and the chain of dimensions that it joins."""
-
-    name: str
-    compute: Callable[[Models], DataFrame]
-    chain: tuple[str, ...] = ()
-
-
-BY_DEALERSHIP = Mart("analise_vendas_concessionaria", dealership_mart, GEOGRAPHY)
-BY_MONTH = Mart("analise_vendas_temporal", monthly_mart)
-BY_VEHICLE = Mart("analise_vendas_veiculo", vehicle_mart, ("veiculos",))
-BY_SELLER = Mart("analise_vendas_vendedor", seller_mart, EMPLOYMENT)
-BY_CUSTOMER = Mart("analise_vendas_cliente", customer_mart, ("clientes",))
-
-# The marts that every warehouse build replaces.
-DAILY_MARTS = (BY_DEALERSHIP, BY_MONTH, BY_VEHICLE, BY_SELLER)
+    return with_measures(BY_CUSTOMER.label(totals, models))
 
 
 def by_revenue(rows: DataFrame) -> DataFrame:
@@ -126,44 +74,45 @@ def by_revenue(rows: DataFrame) -> DataFrame:
 
 def by_month(rows: DataFrame) -> DataFrame:
     """Order a monthly mart for display, undated sales last."""
-    return rows.orderBy(F.asc_nulls_last("mes_venda"))
+    return rows.orderBy(F.asc_nulls_last(MONTH))
 
 
-def _rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None, which: Mart) -> DataFrame:
-    models = read_star(spark, data_dir, {*FACT_INPUTS, *which.chain})
-    return Warehouse(spark, warehouse_dir).table(which.name).replace(which.compute(models))
+def _rebuild(warehouse: Warehouse, data_dir: str, mart: Mart) -> DataFrame:
+    models = read_star(warehouse.spark, data_dir, {*FACT_INPUTS, *mart.chain})
+    return warehouse.table(mart.name).replace(mart.compute(models))
 
 
 def sales_by_dealership(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the mart of sales per dealership, and return it by revenue."""
-    return by_revenue(_rebuild(spark, data_dir, warehouse_dir, BY_DEALERSHIP))
+    """Rebuild the mart of sales per dealership, with city and state, and return it by revenue."""
+    return by_revenue(_rebuild(Warehouse(spark, warehouse_dir), data_dir, BY_DEALERSHIP))
 
 
 def sales_by_month(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the mart of sales per calendar month, and return it oldest first."""
-    return by_month(_rebuild(spark, data_dir, warehouse_dir, BY_MONTH))
+    return by_month(_rebuild(Warehouse(spark, warehouse_dir), data_dir, BY_MONTH))
 
 
 def sales_by_vehicle(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the mart of sales per vehicle, and return it by revenue."""
-    return by_revenue(_rebuild(spark, data_dir, warehouse_dir, BY_VEHICLE))
+    """Rebuild the mart of sales per vehicle, with type and list price, and return it by revenue."""
+    return by_revenue(_rebuild(Warehouse(spark, warehouse_dir), data_dir, BY_VEHICLE))
 
 
 def sales_by_seller(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the mart of sales per seller, and return it by revenue."""
-    return by_revenue(_rebuild(spark, data_dir, warehouse_dir, BY_SELLER))
+    """Rebuild the mart of sales per seller, with their employer, and return it by revenue."""
+    return by_revenue(_rebuild(Warehouse(spark, warehouse_dir), data_dir, BY_SELLER))
 
 
 def sales_by_customer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the mart of purchases per customer."""
-    return _rebuild(spark, data_dir, warehouse_dir, BY_CUSTOMER)
+    """Rebuild the mart of purchases per customer, with the first and last of them."""
+    table = Warehouse(spark, warehouse_dir).table(BY_CUSTOMER.name)
+    return table.replace(customer_mart(read_star(spark, data_dir, FACT_INPUTS)))

@@ -1,6 +1,2 @@
-WITH sellers AS (
-    SELECT vendedor_id AS id, nome_vendedor AS vendedor, concessionaria
-    FROM ${dim_sellers} JOIN ${dim_dealerships} USING (concessionaria_id)
-),
-sales AS (SELECT * FROM ${fact_sales_full} JOIN sellers ON id = vendedor_id)
-SELECT * FROM ${measures sales id,vendedor,concessionaria} ORDER BY faturamento DESC NULLS FIRST
+WITH fact AS ${fact_sales_full}
+SELECT * FROM ${seller_measures fact} ORDER BY faturamento DESC NULLS FIRST

@@ -1,4 +1,4 @@
-"""Dimensions: the staged master tables under star-schema names, rebuilt in full, without history."""
+"""Dimensions: the staged master tables under star-schema names, rebuilt in full each time."""
 
 from pyspark.sql import DataFrame, SparkSession
 

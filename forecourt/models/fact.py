@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.catalog import SALE_LINKS, UPDATED_AT, star_key
 from forecourt.functions import changed_since, wall_clock
 from forecourt.models.dimensions import star_rows
-from forecourt.operators.copies import join_counted, join_expanded, repeated_keys
+from forecourt.operators.copies import join_counted, join_expanded
+from forecourt.operators.keys import repeated_keys
 from forecourt.operators.merge import BeforePublish, cluster_by_key, upsert
 from forecourt.runtime.sizing import fits_broadcast, is_small, pin_together
 from forecourt.sources.table import Table

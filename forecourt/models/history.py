@@ -60,7 +60,9 @@ def customer_versions(landed: DataFrame, changes: DataFrame) -> DataFrame:
         rows = rows.select(KEY, "valid_from", "image")
         return cut_into_slices(rows, group, order) if has_long_histories else rows
 
-    images = latest_per_key(seen, [KEY, "valid_from"], ["change_id"])
+    # Unless some customer has to be split up, this one shuffle serves all the steps below.
+    gathered = seen if has_long_histories else seen.repartition(KEY)
+    images = latest_per_key(gathered, [KEY, "valid_from"], ["change_id"])
     images = in_order(images.withColumn("image", F.struct(*RAW_ATTRIBUTES)))
     images = running(images, group, order, {"previous": highest(F.struct("valid_from", "image"))})
     starts = in_order(images.where("previous.image IS DISTINCT FROM image"))
@@ -84,7 +86,7 @@ def customer_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild `history_clientes`, every version of every customer, from landed rows and changes."""
+    """Rebuild `history_clientes`, all versions of each customer, from landed rows and changes."""
     landed, changes = read_tables(spark, data_dir, ["clientes", "feed_clientes"]).values()
     table = Warehouse(spark, warehouse_dir).table("history_clientes")
     return table.replace(customer_versions(landed, changes))

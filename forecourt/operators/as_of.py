@@ -20,7 +20,7 @@ def as_of_join(
     timeline = (
         versions.select(key, F.col(valid_from).alias(time), version.alias("_version"))
         .unionByName(events.where(placed), allowMissingColumns=True)
-        # A version precedes the events of its instant, and those can be sliced by where they came from.
+        # A version precedes the events of its instant, which are sliced by where they came from.
         .withColumn("_turn", F.when(F.isnull("_version"), F.spark_partition_id()).otherwise(-1))
     )
     order = [time, "_turn"]

@@ -1,14 +1,14 @@
 """Not-null, uniqueness and foreign-key checks over named models. Counted rows are understood."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.copies import weight
-from forecourt.operators.joins import lookup
+from forecourt.operators.copies import COPIES, weight
+from forecourt.operators.keys import repeated_keys
 from forecourt.runtime.frames import local_frame, union_all
 
 NOT_NULL = "not_null"
@@ -26,55 +26,75 @@ class Check:
     parent: str | None = None
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Return the child rows whose non-null value is not found in the parent."""
-    known = parent.select(column).distinct()
-    return lookup(child.where(F.isnotnull(column)), known, column, "left_anti")
+_Models = Mapping[str, DataFrame]
+_Numbered = Mapping[int, Check]
 
 
-def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Scan each model once, giving a row for each value that bears on a check."""
+def _repeats(models: _Models, checks: _Numbered) -> DataFrame:
+    """Give one failure for each value that occurs more than once."""
+    values = union_all(
+        models[check.model].selectExpr(
+            f"{number} AS number",
+            f"`{check.column}` AS value",
+            f"{weight(models[check.model])} AS {COPIES}",
+        )
+        for number, check in checks.items()
+    )
+    return repeated_keys(values, "value", ["number"]).selectExpr("number", "1L AS failures")
+
+
+def _evidence(models: _Models, checks: _Numbered) -> Iterator[DataFrame]:
+    """Scan each model once, giving a row for each null, reference and parent key."""
     entries = defaultdict(list)
-    for number, check in enumerate(checks):
+    for number, check in checks.items():
         column = f"`{check.column}`"
         if check.kind == NOT_NULL:
-            entries[check.model].append(f"{column} IS NULL, {number}, NULL, false")
+            entries[check.model].append((f"{column} IS NULL", f"{number}, NULL, false"))
         else:
-            entries[check.model].append(f"{column} IS NOT NULL, {number}, {column}, false")
-        if check.kind == RELATIONSHIP:
-            entries[check.parent].append(f"{column} IS NOT NULL, {number}, {column}, true")
-    scans = [
-        models[name].selectExpr(
-            f"stack({len(rows)}, {', '.join(rows)}) AS (applies, number, value, in_parent)",
+            entries[check.model].append((f"{column} IS NOT NULL", f"{number}, {column}, false"))
+            entries[check.parent].append((f"{column} IS NOT NULL", f"{number}, {column}, true"))
+    for name, found in entries.items():
+        # Stated first, the tests reach Parquet, which then skips the row groups without a null.
+        rows = models[name].where(" OR ".join(test for test, _ in found))
+        stacked = ", ".join(f"{test}, {values}" for test, values in found)
+        yield rows.selectExpr(
+            f"stack({len(found)}, {stacked}) AS (applies, number, value, in_parent)",
             f"{weight(models[name])} AS rows",
         )
-        for name, rows in entries.items()
-    ]
-    return union_all(scans).where("applies")
 
 
-def count_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Run all checks with one scan per model and one shuffle of pre-counted key values.
+def _nulls_and_orphans(models: _Models, checks: _Numbered) -> DataFrame:
+    """Count the rows of each value that is null or has no parent."""
+    return (
+        union_all(_evidence(models, checks))
+        .where("applies")
+        .groupBy("number", "value")
+        .agg(F.expr("if(bool_or(in_parent), 0, sum(rows)) AS failures"))
+        .drop("value")
+    )
+
+
+def count_failures(models: _Models, checks: Sequence[Check]) -> DataFrame:
+    """Run all checks in one query that shuffles only pre-counted values, and joins no model.
 
     Returns one row per check. `failures` counts null rows, values that repeat, or rows without a
-    parent. The key columns of one model must have the same type.
+    parent. The columns of all uniqueness and relationship checks must have the same type.
     """
-    tallies = (
-        _evidence(models, checks)
-        .groupBy("number", "value")
-        .agg(F.expr("sum(rows) AS rows"), F.expr("bool_or(in_parent) AS in_parent"))
-        .groupBy("number")
-        .agg(
-            F.expr("count_if(rows > 1) AS repeated_values"),
-            F.expr("sum(if(in_parent, 0, rows)) AS offending_rows"),
-        )
-    )
+    numbered = dict(enumerate(checks))
+    unique = {number: check for number, check in numbered.items() if check.kind == UNIQUE}
+    others = {number: check for number, check in numbered.items() if check.kind != UNIQUE}
+    finders = ((_repeats, unique), (_nulls_and_orphans, others))
+    found = union_all(find(models, some) for find, some in finders if some)
+    tallies = found.groupBy("number").agg(F.expr("sum(failures) AS failures"))
     listed = local_frame(
-        tallies.sparkSession,
-        [(number, check.model, check.column, check.kind) for number, check in enumerate(checks)],
+        found.sparkSession,
+        [(number, check.model, check.column, check.kind) for number, check in numbered.items()],
         "number int, model string, column_name string, check_name string",
     )
-    failures = f"coalesce(if(check_name = '{UNIQUE}', repeated_values, offending_rows), 0)"
     return listed.join(tallies, "number", "left").selectExpr(
-        "model", "column_name", "check_name", f"{failures} AS failures", f"{failures} = 0 AS passed"
+        "model",
+        "column_name",
+        "check_name",
+        "coalesce(failures, 0) AS failures",
+        "coalesce(failures, 0) = 0 AS passed",
     )

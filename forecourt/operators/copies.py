@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.runtime.frames import union_all
-from forecourt.runtime.sizing import is_small, pin_together
+from forecourt.runtime.sizing import is_small, pin_together, shuffle_partitions
 
 COPIES = "_copies"
 
 # The most copies of one row that are made in one place.
-_BLOCK = 10_000
+_PORTION = 10_000
 
 
 def weight(rows: DataFrame) -> str:
@@ -30,26 +30,19 @@ def collapse_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr(f"sum({weight(rows)}) AS {COPIES}"))
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Return the non-null values of `key` that occur more than once, counted."""
-    return collapse_copies(rows.where(F.isnotnull(key)), key).where(f"{COPIES} > 1")
+def _expand_in_place(rows: DataFrame, copies: str = COPIES) -> DataFrame:
+    repeated = rows.selectExpr("*", f"explode(array_repeat(0, int({copies}))) AS _copy")
+    return repeated.drop(COPIES, "_copy")
 
 
-def expand_copies(rows: DataFrame, spread: bool = True) -> DataFrame:
-    """Turn counted rows back into plain ones.
-
-    With `spread`, blocks of copies are shuffled first so that no task makes all copies of a row.
-    """
-    if COPIES not in rows.columns:
-        return rows
-    blocks = rows.where(f"{COPIES} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {COPIES} - 1, {_BLOCK}L)) AS _made"
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Turn counted rows back into plain ones, shuffling portions so that no task makes them all."""
+    portions = rows.where(f"{COPIES} > 0").selectExpr(
+        "*", f"explode(sequence(0L, {COPIES} - 1, {_PORTION}L)) AS _made"
     )
-    if spread and not is_small(rows):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(partitions, *blocks.columns)
-    copies = f"explode(array_repeat(0, int(least({_BLOCK}, {COPIES} - _made)))) AS _copy"
-    return blocks.selectExpr("*", copies).drop(COPIES, "_made", "_copy")
+    if not is_small(rows):
+        portions = portions.repartition(shuffle_partitions(rows), *portions.columns)
+    return _expand_in_place(portions, f"least({_PORTION}, {COPIES} - _made)").drop("_made")
 
 
 def join_counted(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -67,11 +60,14 @@ def join_expanded(
 ) -> DataFrame:
     """Join plain rows to counted tables and make every copy, as joins to the full tables would.
 
-    The result is shuffled only if the counts are large enough to overload a task.
+    Only rows with enough copies to overload a task are shuffled for that.
     """
     if is_small(rows, *tables.values()):
-        return expand_copies(join_counted(rows, tables, how), spread=False)
+        return expand_copies(join_counted(rows, tables, how))
     tables = pin_together(rows, tables)
+    counted = join_counted(rows, tables, how)
     maxima = union_all(table.agg(F.max(COPIES)) for table in tables.values())
-    most = prod(count or 1 for (count,) in maxima.collect())
-    return expand_copies(join_counted(rows, tables, how), spread=most > _BLOCK)
+    if prod(most or 1 for (most,) in maxima.collect()) <= _PORTION:
+        return _expand_in_place(counted)
+    few = F.col(COPIES) <= _PORTION
+    return _expand_in_place(counted.where(few)).unionByName(expand_copies(counted.where(~few)))

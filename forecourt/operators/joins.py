@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forecourt.runtime.sizing import fits_broadcast, input_bytes, is_small, sized
+from forecourt.runtime.sizing import (
+    fits_broadcast,
+    input_bytes,
+    is_small,
+    shuffle_partitions,
+    sized,
+)
 
 # A key is hot if it would fill half of a shuffle partition by itself.
 _HOT_KEYS_PER_PARTITION = 2
@@ -16,16 +22,12 @@ _LEAST_SAMPLED_ROWS = 50
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: Column) -> list:
     """List the values of `key` that are too frequent for one task: at most two per partition.
 
     They are found in a sample, so they may steer where rows go but never what a result holds.
     """
-    partitions = _partitions(rows)
+    partitions = shuffle_partitions(rows)
     most = partitions * _HOT_KEYS_PER_PARTITION
     fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
     fraction = min(max(fraction, _LEAST_SAMPLE_FRACTION), 1.0)
@@ -40,12 +42,15 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, keys_like: DataFrame
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, keys_like: DataFrame, unique: bool
 ) -> DataFrame:
-    """Scatter each side's hot keys over all partitions, and repeat their partners to meet them."""
+    """Scatter each side's hot keys over all partitions, and repeat their partners to meet them.
+
+    A table whose keys are known to be `unique` is not searched for hot ones.
+    """
     common = rows.select(*on).unionByName(table.select(*on)).schema
     key = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in common))
-    partitions = _partitions(rows)
+    partitions = shuffle_partitions(rows)
 
     # Unlike a random number, the input partition is the same when a lost task is run again.
     def scattered(hot: list[int]) -> Column:
@@ -55,7 +60,7 @@ def _salted_join(
         return F.explode(F.sequence(F.lit(0), F.when(key.isin(hot), partitions - 1).otherwise(0)))
 
     hot_in_rows = hot_keys(keys_like, key)
-    hot_in_table = [] if how in _FILTERING_JOINS else hot_keys(table.dropna(subset=on), key)
+    hot_in_table = [] if unique else hot_keys(table.dropna(subset=on), key)
     salts = []
     if hot_in_rows:
         rows = rows.withColumn("_row_salt", scattered(hot_in_rows))
@@ -93,4 +98,15 @@ def lookup(
     table = sized(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    return _salted_join(rows, table, on, how, rows if keys_like is None else keys_like)
+    keys_like = rows if keys_like is None else keys_like
+    return _salted_join(rows, table, on, how, keys_like, unique=how in _FILTERING_JOINS)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
+    """Inner-join an aggregate by `key`, on the partitions that the aggregate has made anyway.
+
+    Unlike `lookup` this does not compute the totals beforehand to learn their size.
+    """
+    if is_small(keys_like):
+        return rows.join(totals, key)
+    return _salted_join(rows, totals, [key], "inner", keys_like, unique=True)

@@ -5,23 +5,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
-from forecourt.operators.joins import lookup
+from forecourt.errors import NullKeyError
+from forecourt.operators.keys import KeySet
 from forecourt.operators.latest import latest_per_key
 from forecourt.runtime.filesystem import from_uri
 from forecourt.runtime.scratch import pin_and_measure
-from forecourt.runtime.sizing import fits_broadcast, is_small, sized
+from forecourt.runtime.sizing import is_small
 from forecourt.sources.table import Snapshot, Table
 
-# Files are matched with a batch by runs of 1,024 consecutive keys rather than key by key.
+# A batch is spread over its files in runs of 1,024 consecutive keys.
 _KEY_RUN_BITS = 10
 
 
-class NullKeyError(ValueError):
-    """A batch holds rows without a key, which could neither replace nor be replaced."""
-
-
 @dataclass(frozen=True)
 class Change:
     """A merge that is fully written but not yet visible."""
@@ -70,22 +67,18 @@ def _sync_schema(table: Table, stored: Snapshot, schema: StructType) -> Snapshot
     return replace(stored, schema=schema, paths=paths, notes=notes)
 
 
-def files_holding(stored: Snapshot, keys: DataFrame) -> Snapshot:
+def files_holding(stored: Snapshot, keys: KeySet) -> Snapshot:
     """Narrow a snapshot to the files that may hold one of the keys, going by their first column."""
     if not stored.paths or is_small(rows := stored.read()):
         return stored
-    key = keys.schema[0]
-    whole_number = isinstance(key.dataType, IntegralType)
-    run = (F.shiftright(key.name, _KEY_RUN_BITS) if whole_number else F.col(key.name)).alias("run")
-    lowest, highest = (keys.agg(bound(key.name)).scalar() for bound in (F.min, F.max))
-    held = rows.where(F.col(key.name).between(lowest, highest)).select(run, "_metadata.file_path")
-    hits = held.distinct().join(keys.select(run).distinct(), "run", "left_semi")
-    return stored.only({from_uri(uri) for (uri,) in hits.select("file_path").distinct().collect()})
+    files = keys.places_near(rows.select(keys.first, "_metadata.file_path"), "file_path")
+    return stored.only({from_uri(uri) for (uri,) in files.collect()})
 
 
 def rows_with_keys(stored: Snapshot, keys: DataFrame) -> DataFrame:
     """Read the stored rows that have one of the keys."""
-    return lookup(files_holding(stored, keys).read(), keys.distinct(), keys.columns, "left_semi")
+    wanted = KeySet(keys)
+    return wanted.rows_in(files_holding(stored, wanted).read())
 
 
 def cluster_by_key(rows: DataFrame, key: str) -> DataFrame:
@@ -104,20 +97,20 @@ def gather(batch: DataFrame, key: str) -> DataFrame:
     return runs.hint("rebalance", "_run").drop("_run")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: KeySet) -> DataFrame:
     """Drop the rows that have one of the keys. If that takes a shuffle, restore the key order."""
-    distinct = keys.distinct() if is_small(rows, keys) else sized(keys.distinct())
-    kept = lookup(rows, distinct, keys.columns, "left_anti").select(*rows.columns)
-    return kept if fits_broadcast(distinct) else cluster_by_key(kept, keys.columns[0])
+    kept = keys.rows_not_in(rows)
+    return kept if keys.fits_broadcast else cluster_by_key(kept, keys.first)
 
 
 def _remove_keys(table: Table, stored: Snapshot, keys: DataFrame) -> Snapshot:
     """Write the touched files again without the keys, and list them beside the untouched ones."""
-    touched = files_holding(stored, keys)
+    outgoing = KeySet(keys)
+    touched = files_holding(stored, outgoing)
     if not touched.paths:
         return stored
     untouched = [] if touched is stored else sorted(stored.files() - set(touched.paths))
-    kept = table.stage(without_keys(touched.read(), keys))
+    kept = table.stage(without_keys(touched.read(), outgoing))
     return replace(stored, paths=[*untouched, *kept.snapshot.paths])
 
 
@@ -189,7 +182,7 @@ def delete_by_keys(table: Table, keys: DataFrame) -> int:
     after = _remove_keys(table, before, keys)
     table.publish(after)
     added, removed = file_changes(before, after)
-    return removed.count() - added.count()
+    return removed.read().count() - added.read().count()
 
 
 def append_rows(table: Table, rows: DataFrame, **notes) -> DataFrame:
@@ -204,10 +197,10 @@ def append_rows(table: Table, rows: DataFrame, **notes) -> DataFrame:
     return batch.snapshot.read()
 
 
-def file_changes(before: Snapshot, after: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """Read the files that were added and those that were removed between two snapshots.
+def file_changes(before: Snapshot, after: Snapshot) -> tuple[Snapshot, Snapshot]:
+    """Return the files that were added and those that were removed between two snapshots.
 
     Rows that were only carried over are in both, so sums over the two differ by the real change.
     """
     old, new = before.files(), after.files()
-    return after.only(new - old).read(), conform(before.only(old - new).read(), after.schema)
+    return after.only(new - old), before.only(old - new)

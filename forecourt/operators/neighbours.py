@@ -7,10 +7,10 @@ pairs quadratic in its size, so there the neighbours are counted without being l
 - An event is entered as a *point* in every cell that contains it.
 - The time within reach of an id's events is tiled with as few cells as possible, its *cover*.
 
-A point and a cover share exactly one cell if they are within reach, and none otherwise. So a running
-count in id order within each cell gives the answer. That counts events rather than ids, which is
-the same thing only for ids with a single event. Two ids that both have several different events are
-therefore still compared directly.
+A point and a cover share exactly one cell if they are within reach, and none otherwise. So a
+running count in id order within each cell gives the answer. That counts events rather than ids,
+which is the same thing only for ids with a single event. Two ids that both have several different
+events are therefore still compared directly.
 """
 
 from collections.abc import Sequence
@@ -30,9 +30,8 @@ def _period(time: str, reach: int) -> str:
 
 
 def _compare(events: DataFrame, group: list[str], reach: int) -> DataFrame:
-    others = events.selectExpr(
-        *group, "id AS other", "at AS other_at", "explode(sequence(period - 1, period + 1)) AS period"
-    )
+    adjoining = "explode(sequence(period - 1, period + 1)) AS period"
+    others = events.selectExpr(*group, "id AS other", "at AS other_at", adjoining)
     return (
         lookup(events, others, [*group, "period"])
         .where(f"other < id AND abs(at - other_at) <= {reach}")

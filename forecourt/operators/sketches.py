@@ -18,44 +18,53 @@ def _lane() -> Column:
     return (F.spark_partition_id() % _LANES).alias("lane")
 
 
-def distinct_sketches(
-    rows: DataFrame, keys: Sequence[str], value: str, **counts: Column
-) -> DataFrame:
-    """Return, for each of a few large groups, its `rows` and a HyperLogLog `sketch` of `value`.
-
-    `counts` are further aggregates that can be added up.
-    """
-    counts = {"rows": F.count("*"), **counts}
+def distinct_sketches(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Return, for each of a few large groups, its `rows` and a HyperLogLog `sketch` of `value`."""
     lanes = (
         rows.select(*keys, value, _lane())
         .groupBy(*keys, "lane")
-        .agg(
-            F.hll_sketch_agg(value, REGISTER_BITS).alias("sketch"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
+        .agg(F.expr("count(*) AS rows"), F.hll_sketch_agg(value, REGISTER_BITS).alias("sketch"))
     )
     return lanes.groupBy(*keys).agg(
-        F.hll_union_agg("sketch").alias("sketch"), *(F.sum(name).alias(name) for name in counts)
+        F.expr("sum(rows) AS rows"), F.expr("hll_union_agg(sketch) AS sketch")
+    )
+
+
+def column_sketches(rows: DataFrame) -> DataFrame:
+    """Summarize every column in one scan, as a few rows each that are still to be merged.
+
+    They hold the column's `place`, its `rows`, those that are `filled` and a HyperLogLog `sketch`.
+    """
+    summaries = ", ".join(
+        f"named_struct('place', {place}, 'filled', count(`{name}`), 'sketch',"
+        f" hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {REGISTER_BITS}))"
+        for place, name in enumerate(rows.columns)
+    )
+    return (
+        rows.select("*", _lane())
+        .groupBy("lane")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr("rows", "inline(summaries)")
     )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Find in one pass the values that fill at least `share` of a column's non-null rows.
 
-    The sketch misjudges no count by more than a quarter of that share. Reporting from three quarters
-    of it therefore misses no such value, and admits none that holds less than half as much.
+    The sketch misjudges no count by more than a quarter of that share. Reporting from three
+    quarters of it therefore misses no such value, and admits none that holds under half as much.
     """
     tracked, most = ceil(16 / share), ceil(2 / share)
-    values = rows.select(*columns, _lane()).unpivot("lane", list(columns), "column_name", "value")
-    lanes = (
-        values.where("value IS NOT NULL")
+    accumulated = F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    merged = (
+        rows.select(*columns, _lane())
+        .unpivot("lane", list(columns), "column_name", "value")
+        .where("value IS NOT NULL")
         .groupBy("column_name", "lane")
-        .agg(
-            F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
-        )
-    )
-    merged = lanes.groupBy("column_name").agg(
-        F.expr("sum(rows) AS total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        .agg(F.expr("count(*) AS rows"), accumulated)
+        .groupBy("column_name")
+        .agg(F.expr("sum(rows) AS total_rows"), combined)
     )
     return merged.selectExpr(
         "column_name",

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, LANDING_TABLES, MASTER_TABLES, SALE_LINKS
-from forecourt.marts.sales import DAILY_MARTS, Mart
+from forecourt.marts.mart import Mart
+from forecourt.marts.refresh import refresh_mart
+from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.dimensions import with_star_names
 from forecourt.models.fact import Models, refresh_fact
 from forecourt.models.stage import publish_stage
@@ -104,18 +106,23 @@ class Build:
         )
 
 
-def _steps(landing: Models, warehouse: Warehouse, full_refresh: bool) -> dict[str, Step]:
+def _steps(
+    landing: Models, warehouse: Warehouse, full_refresh: bool, incremental_marts: bool
+) -> dict[str, Step]:
     def stage(table: str, _: Models) -> DataFrame:
         return publish_stage(table, landing[table])
 
     def dimension(table: str, models: Models) -> DataFrame:
-        return warehouse.table(f"dim_{table}").replace(with_star_names(table, models[f"stg_{table}"]))
+        rows = with_star_names(table, models[f"stg_{table}"])
+        return warehouse.table(f"dim_{table}").replace(rows)
 
     def fact(models: Models) -> DataFrame:
         table = warehouse.table(FACT)
         return refresh_fact(table, landing["vendas"], models, full_refresh=full_refresh)
 
     def mart(which: Mart, models: Models) -> DataFrame:
+        if incremental_marts:
+            return refresh_mart(warehouse, which, models)
         return warehouse.table(which.name).replace(which.compute(models))
 
     steps = {f"stg_{table}": Step("stage", [], partial(stage, table)) for table in LANDING_TABLES}
@@ -130,15 +137,21 @@ def _steps(landing: Models, warehouse: Warehouse, full_refresh: bool) -> dict[st
 
 
 def build(
-    landing: Models, warehouse: Warehouse, *, full_refresh: bool = False, gated: bool = False
+    landing: Models,
+    warehouse: Warehouse,
+    *,
+    full_refresh: bool = False,
+    gated: bool = False,
+    incremental_marts: bool = False,
 ) -> Build:
     """Build all models from the landing tables and check them. A stored fact is merged into.
 
     A `gated` build checks each layer before the next, and skips every model that reads one that has
     not passed; whatever is stored of a skipped model stays as it is. Otherwise failures stop
-    nothing, so all checks share one pass at the end.
+    nothing, so all checks share one pass at the end. With `incremental_marts` the marts come out
+    the same, but read only the fact's files that have changed since they last did.
     """
-    steps = _steps(landing, warehouse, full_refresh)
+    steps = _steps(landing, warehouse, full_refresh, incremental_marts)
     outcome = Build(warehouse.spark, {model: step.layer for model, step in steps.items()})
     for layer in LAYERS:
         ready = [

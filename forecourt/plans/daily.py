@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.catalog import LANDING_TABLES
 from forecourt.ingestion.load import IngestionError, Source, ingest, load_report
-from forecourt.ingestion.marks import marks_by_table
+from forecourt.ingestion.marks import NO_GUARD, Guard, marks_by_table
 from forecourt.marts.sales import BY_DEALERSHIP, by_revenue
 from forecourt.operators.merge import Change
 from forecourt.plans.build import Build, build
@@ -16,16 +16,16 @@ CHECK_RESULTS = "check_results"
 
 
 def run_day(
-    source: Source, warehouse: Warehouse, *, full_refresh: bool = False, gated: bool = False
+    source: Source, warehouse: Warehouse, guard: Guard = NO_GUARD, **build_options: bool
 ) -> Build:
     """Load the landing tables, build the models, and store the checks' results.
 
     Every step works out what is left to do from the stored tables, and each table changes all at
     once. After a stop at any point it is therefore enough to run the day again.
     """
-    ingest(source, warehouse)
+    ingest(source, warehouse, guard=guard)
     landing = read_tables(warehouse.spark, warehouse.root, LANDING_TABLES)
-    outcome = build(landing, warehouse, full_refresh=full_refresh, gated=gated)
+    outcome = build(landing, warehouse, **build_options)
     warehouse.table(CHECK_RESULTS).replace(outcome.check_results())
     return outcome
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT
-from forecourt.functions import month_start, to_total
+from forecourt.functions import money_sum, month_start
 from forecourt.ingestion.load import load_table
-from forecourt.marts.refresh import Months, in_months, refresh_months
-from forecourt.marts.sales import BY_MONTH
+from forecourt.marts.refresh import Months, in_months, refresh_mart, refresh_months
+from forecourt.marts.sales import BY_MONTH, BY_SELLER, by_revenue
 from forecourt.models.fact import KEY, refresh_fact
 from forecourt.models.star import FACT_INPUTS, stages_and_dimensions
 from forecourt.operators.compare import differing_keys
@@ -22,11 +22,11 @@ class FactUpkeep:
         self.warehouse = warehouse.seed(data_dir, FACT_INPUTS)
         self.table = warehouse.table(FACT)
         self._source = FolderSource(warehouse.spark, data_dir)
-        self._dimensions = stages_and_dimensions(warehouse.read_all(FACT_INPUTS[1:]))
+        self.dimensions = stages_and_dimensions(warehouse.read_all(FACT_INPUTS[1:]))
 
     def refresh(self, **options) -> DataFrame:
         """Bring the fact in line with the landed sales; see `refresh_fact` for the options."""
-        return refresh_fact(self.table, self.warehouse.read("vendas"), self._dimensions, **options)
+        return refresh_fact(self.table, self.warehouse.read("vendas"), self.dimensions, **options)
 
     def stored(self) -> DataFrame:
         """Return the stored fact, building it first if there is none."""
@@ -52,8 +52,8 @@ def anonymous_monthly_layout(fact: DataFrame) -> DataFrame:
 def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """List the sales whose rows differ between two facts, with their rows and amounts in each."""
     amounts = [
-        to_total(F.expr(f"sum(valor_venda * nullif({count}, 0))")).alias(name)
-        for name, count in (("valor_before", "in_left"), ("valor_after", "in_right"))
+        money_sum("if(in_left, valor_venda, NULL)").alias("valor_before"),
+        money_sum("if(in_left, NULL, valor_venda)").alias("valor_after"),
     ]
     return differing_keys(old, new, KEY, *amounts).withColumnsRenamed(
         {"left_rows": "rows_before", "right_rows": "rows_after"}
@@ -106,3 +106,18 @@ def sales_by_month_refresh(
     months: Months = set()
     upkeep.load_and_merge(before_publish=lambda merge: months.update(refresh_months(mart, merge)))
     return mart.read().withColumn("refreshed", in_months("mes_venda", months))
+
+
+def sales_by_seller_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the day's sales, and update the seller mart from only the fact files that changed.
+
+    Nearly every seller is touched each day, so unlike months they cannot be recomputed one by one.
+    """
+    upkeep = FactUpkeep(Warehouse(spark, warehouse_dir), data_dir)
+    if not upkeep.table.exists():
+        upkeep.refresh()
+        refresh_mart(upkeep.warehouse, BY_SELLER, upkeep.dimensions)
+    upkeep.load_and_merge()
+    return by_revenue(refresh_mart(upkeep.warehouse, BY_SELLER, upkeep.dimensions))

@@ -1,5 +1,6 @@
 """Housekeeping for tables that have been merged into for a long time."""
 
+from forecourt.errors import SettingError
 from forecourt.operators.merge import cluster_by_key
 from forecourt.runtime.sizing import is_small
 from forecourt.sources.table import Table
@@ -19,7 +20,7 @@ def unused_files(table: Table, keep: int) -> list[str]:
     Files that a write in progress may yet publish are not listed.
     """
     if keep < 1:
-        raise ValueError("The newest version must be kept.")
+        raise SettingError("The newest version must be kept.")
     newest = table.snapshot()
     kept = range(newest.version, max(newest.version - keep, 0), -1)
     used = set().union(*(table.snapshot(version).files() for version in kept))

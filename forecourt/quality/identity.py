@@ -21,8 +21,8 @@ def _links(customers: DataFrame) -> DataFrame:
         comparable_text("endereco").alias("address"),
         "id_concessionarias",
     )
-    places = "stack(2, 'address', address, 'dealership', string(id_concessionarias)) AS (kind, place)"
-    traits = pin(cleaned).selectExpr("id", "name", places).dropna()
+    places = "stack(2, 'address', address, 'dealership', string(id_concessionarias))"
+    traits = pin(cleaned).selectExpr("id", "name", f"{places} AS (kind, place)").dropna()
     trait = ["name", "kind", "place"]
     shared = (
         traits.groupBy(*trait)

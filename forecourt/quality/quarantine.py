@@ -8,35 +8,39 @@ from pyspark.sql import functions as F
 from forecourt.catalog import SALE_LINKS, landing_key
 from forecourt.functions import to_money
 from forecourt.models.star import FACT_INPUTS
-from forecourt.operators.copies import COPIES, repeated_keys
-from forecourt.operators.joins import lookup
+from forecourt.operators.keys import KeySet, repeated_keys
 from forecourt.runtime.scratch import pin
-from forecourt.runtime.sizing import pin_together
+from forecourt.runtime.sizing import is_small
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import read_tables
 from forecourt.sources.warehouse import Warehouse
 
 
+def master_keys(spark: SparkSession, masters: Mapping[str, DataFrame]) -> dict[str, KeySet]:
+    """Gather the known vehicles, dealerships, sellers and customers, by their part in a sale."""
+
+    def known(role: str) -> KeySet:
+        table = SALE_LINKS[role]
+        return KeySet(masters[table].select(landing_key(table)))
+
+    return run_each(spark, known, SALE_LINKS)
+
+
 def with_reasons(
-    sales: DataFrame, masters: Mapping[str, DataFrame], check_ids: bool = True
+    sales: DataFrame, known: Mapping[str, KeySet], repeated: KeySet | None = None
 ) -> DataFrame:
     """Add `reasons`: the rules that a sale breaks, joined by commas, or null if it breaks none.
 
-    `null_id` and `repeated_id` concern its own key. `vehicle`, `dealership`, `seller` and `customer`
-    mean that the id is null or not in that master table. No sale is dropped or multiplied.
+    `null_id` and `repeated_id` concern its own key. `vehicle`, `dealership`, `seller` and
+    `customer` mean that the id is null or not known. No sale is dropped or multiplied.
     """
-    tables, broken = {}, {}
-    if check_ids:
-        tables["id_vendas"] = repeated_keys(sales, "id_vendas")
-        broken = {"null_id": "id_vendas IS NULL", "repeated_id": f"{COPIES} IS NOT NULL"}
-    for role, table in SALE_LINKS.items():
-        key = landing_key(table)
-        tables[key] = masters[table].selectExpr(key, f"true AS known_{role}").distinct()
-        broken[role] = f"known_{role} IS NULL"
-
-    judged = sales
-    for key, table in pin_together(sales, tables).items():
-        judged = lookup(judged, table, key, "left", keys_like=sales)
+    judged, broken = sales, {"null_id": "id_vendas IS NULL"}
+    if repeated is not None:
+        judged = repeated.flag(judged, "is_repeated")
+        broken["repeated_id"] = "is_repeated"
+    for role, keys in known.items():
+        judged = keys.flag(judged, f"known_{role}", keys_like=sales)
+        broken[role] = f"NOT known_{role}"
     names = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in broken.items())
     return judged.select(*sales.columns, F.expr(f"nullif(concat_ws(',', {names}), '') AS reasons"))
 
@@ -44,9 +48,14 @@ def with_reasons(
 def quarantine_sales(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split the landed sales into `accepted_vendas` and `quarantine_vendas`, and list each verdict."""
+    """Split the landed sales into `accepted_vendas` and `quarantine_vendas`; list each verdict."""
     landing = read_tables(spark, data_dir, FACT_INPUTS)
-    judged = pin(with_reasons(landing["vendas"], landing))
+    known = master_keys(spark, landing)
+    repeated = KeySet(repeated_keys(landing["vendas"], "id_vendas").select("id_vendas"))
+    judged = with_reasons(landing["vendas"], known, repeated)
+    # Judging many sales once for each table is cheaper than writing them twice, unless it shuffles.
+    if is_small(judged) or not all(keys.fits_broadcast for keys in (repeated, *known.values())):
+        judged = pin(judged)
     parts = {
         "accepted_vendas": judged.where("reasons IS NULL").drop("reasons"),
         "quarantine_vendas": judged.where("reasons IS NOT NULL"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, star_key
-from forecourt.functions import to_total
+from forecourt.functions import money_sum, to_total
 from forecourt.marts.labels import flatten
 from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.fact import Models
@@ -37,7 +37,7 @@ def reconcile(models: Models) -> DataFrame:
         models[FACT]
         .selectExpr(f"stack({len(chains)}, {entry_keys}) AS (model, key, takes_all)", "*")
         .groupBy("model", "key", "takes_all", COPIES)
-        .agg(F.expr("count(*) AS sales"), F.expr("sum(valor_venda) AS amount"))
+        .agg(F.expr("count(*) AS sales"), money_sum("valor_venda").alias("amount"))
     )
     ways = union_all(
         flatten(models, chain).toDF("key", "ways").withColumn("model", F.lit(model))

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.catalog import FACT
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star
-from forecourt.operators.checks import NOT_NULL, RELATIONSHIP, count_failures, orphan_rows
-from forecourt.operators.copies import COPIES, collapse_copies, expand_copies, weight
+from forecourt.operators.checks import NOT_NULL, RELATIONSHIP, Check, count_failures
+from forecourt.operators.copies import COPIES, expand_copies, weight
+from forecourt.operators.keys import KeySet, repeated_keys
 from forecourt.quality.rules import CHECKS, MODEL_KEYS
 from forecourt.runtime.frames import union_all
+from forecourt.runtime.threads import run_each
 
 
 def null_values(models: Models) -> DataFrame:
@@ -39,25 +42,28 @@ def repeated_values(models: Models) -> DataFrame:
         )
         for model, key in MODEL_KEYS.items()
     )
-    counted = collapse_copies(keys.dropna(), "model", "column_name", "key_value")
-    return counted.where(f"{COPIES} > 1").withColumnRenamed(COPIES, "n_rows")
+    repeated = repeated_keys(keys, "key_value", ["model", "column_name"])
+    return repeated.withColumnRenamed(COPIES, "n_rows")
 
 
 def missing_parents(models: Models) -> DataFrame:
     """List each row whose non-null foreign key is not in the dimension that it points at."""
-    found = union_all(
-        orphan_rows(models[check.model], models[check.parent], check.column).selectExpr(
-            f"'{check.model}' AS model",
-            f"'{check.column}' AS column_name",
-            f"'{check.parent}' AS parent_model",
-            f"{MODEL_KEYS[check.model]} AS row_key",
-            f"{check.column} AS missing_value",
-            f"{weight(models[check.model])} AS {COPIES}",
+    links = [check for check in CHECKS if check.kind == RELATIONSHIP]
+    parents = {link.parent: models[link.parent].select(link.column) for link in links}
+    known = run_each(models[FACT].sparkSession, lambda name: KeySet(parents[name]), parents)
+
+    def orphans(link: Check) -> DataFrame:
+        children = models[link.model].where(f"{link.column} IS NOT NULL")
+        return known[link.parent].rows_not_in(children).selectExpr(
+            f"'{link.model}' AS model",
+            f"'{link.column}' AS column_name",
+            f"'{link.parent}' AS parent_model",
+            f"{MODEL_KEYS[link.model]} AS row_key",
+            f"{link.column} AS missing_value",
+            f"{weight(children)} AS {COPIES}",
         )
-        for check in CHECKS
-        if check.kind == RELATIONSHIP
-    )
-    return expand_copies(found)
+
+    return expand_copies(union_all(map(orphans, links)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

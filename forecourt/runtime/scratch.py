@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forecourt.errors import SettingError
 from forecourt.runtime.filesystem import OwnFolder, escape_glob
 
 
@@ -14,7 +15,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        raise SettingError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
     return context.getCheckpointDir()
 

@@ -16,6 +16,11 @@ def _limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the number of partitions that a shuffle of the rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Return the stored size of the largest table that the rows are computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,19 +7,25 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
 def attempt_each(
-    spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Future[Result]]:
+    spark: SparkSession, work: Callable[[Name], Result], names: Iterable[Name]
+) -> dict[Name, Future[Result]]:
     """Run `work` for every name and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor() as pool:
         return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
 
 
 def run_each(
-    spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
+    spark: SparkSession, work: Callable[[Name], Result], names: Iterable[Name]
+) -> dict[Name, Result]:
     """Run `work` for every name and return the results, or raise the first failure."""
     return {name: attempt.result() for name, attempt in attempt_each(spark, work, names).items()}
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps and return their results in order, or raise the first failure."""
+    return list(run_each(spark, lambda step: step(), steps).values())

@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import LANDING_COLUMNS, landing_key
+from forecourt.errors import ColumnError, MissingTableError
 from forecourt.runtime import filesystem
 from forecourt.runtime.threads import run_each
-from forecourt.sources.table import MissingTableError, Table
-
-
-class ColumnError(ValueError):
-    """A table lacks columns that a job needs."""
+from forecourt.sources.table import Table
 
 
 def require_columns(rows: DataFrame, needed: Iterable[str], description: str) -> None:

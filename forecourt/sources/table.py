@@ -17,13 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.errors import MissingTableError
 from forecourt.runtime import filesystem
 
 
-class MissingTableError(LookupError):
-    """A table that a job needs does not exist."""
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A fixed set of Parquet paths, read under one schema.
@@ -110,7 +107,7 @@ class Table:
         return Staged(snapshot, folder, measured["rows"], measured)
 
     def publish(self, snapshot: Snapshot) -> None:
-        """Make a snapshot the next version; raises `FileExistsError` if another writer was first."""
+        """Make a snapshot the next version; raise `FileExistsError` if another writer was first."""
         listing = {
             "schema": snapshot.schema.jsonValue(),
             "paths": [path.removeprefix(f"{self.path}/") for path in snapshot.paths],

@@ -23,6 +23,11 @@ class Warehouse:
         """Return a table by name, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}")
 
+    def table_names(self) -> list[str]:
+        """List the tables that have been published."""
+        folders = sorted(filesystem.list_names(self.spark, self.root))
+        return [name for name in folders if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         """Read the newest version of a table."""
         return self.table(name).read()
@@ -48,8 +53,8 @@ class Warehouse:
                 return
             rows = read_table(self.spark, data_dir, name)
             files = sorted(map(filesystem.from_uri, rows.inputFiles()))
-            values_in_paths = any(f"/{column}=" in file for file in files for column in rows.columns)
-            if self.is_trial and not values_in_paths:
+            partitioned = any(f"/{column}=" in file for file in files for column in rows.columns)
+            if self.is_trial and not partitioned:
                 table.publish(Snapshot(self.spark, rows.schema, files))
             else:
                 table.replace(rows)

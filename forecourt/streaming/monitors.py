@@ -1,4 +1,4 @@
-"""Running counts on the sales feed itself. Spark's state remembers every `change_id` it has seen."""
+"""Running counts on the sales feed itself. Spark's state remembers every `change_id`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def daily_ledger(feed: DataFrame) -> DataFrame:
 def sliding_activity(feed: DataFrame) -> DataFrame:
     """Count each dealership's entries and corrections in day-long windows, one every six hours."""
     changes = (
-        feed.select("change_id", "id_concessionarias", "data_atualizacao", change_time().alias("at"))
+        feed.withColumn("at", change_time())
+        .select("change_id", "id_concessionarias", "data_atualizacao", "at")
         .dropna(subset=["id_concessionarias", "at"])
         .dropDuplicates(["change_id"])
     )
@@ -73,7 +74,7 @@ def stream_dealership_activity(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep sliding counts of each dealership's new sales and corrections, to spot bursts of edits."""
+    """Keep sliding counts of each dealership's new sales and corrections, to spot bursts."""
     warehouse = Warehouse(spark, warehouse_dir)
     activity = sliding_activity(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
     table = warehouse.table("dealership_activity")

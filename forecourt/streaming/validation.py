@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from forecourt.catalog import SALE_LINKS
 from forecourt.models.dimensions import star_rows
 from forecourt.operators.joins import lookup
+from forecourt.operators.keys import KeySet
 from forecourt.operators.merge import upsert, upsert_latest
-from forecourt.quality.quarantine import with_reasons
+from forecourt.quality.quarantine import master_keys, with_reasons
 from forecourt.runtime.scratch import pin
-from forecourt.runtime.threads import run_each
+from forecourt.runtime.threads import run_each, run_together
 from forecourt.sources.files import FolderSource, read_table
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
@@ -23,12 +24,16 @@ def _as_fact(changes: DataFrame) -> DataFrame:
 
 
 def apply_validated(
-    fact: Table, quarantine: Table, changes: DataFrame, masters: Mapping[str, DataFrame]
+    fact: Table, quarantine: Table, changes: DataFrame, known: Mapping[str, KeySet]
 ) -> None:
     """Merge the changes whose four ids are known into the fact, and quarantine the others once."""
-    judged = pin(with_reasons(changes, masters, check_ids=False))
-    upsert(quarantine, judged.where("reasons IS NOT NULL").distinct(), ["change_id"])
-    upsert_latest(fact, _as_fact(judged.where("reasons IS NULL")), ["venda_id"], change_order())
+    judged = pin(with_reasons(changes, known))
+    valid, invalid = judged.where("reasons IS NULL"), judged.where("reasons IS NOT NULL")
+    run_together(
+        fact.spark,
+        lambda: upsert_latest(fact, _as_fact(valid), ["venda_id"], change_order()),
+        lambda: upsert(quarantine, invalid.distinct(), ["change_id"]),
+    )
 
 
 def stream_validated_fact(
@@ -41,14 +46,15 @@ def stream_validated_fact(
     """Keep a fact of each sale's latest valid change, and return it with the changes rejected."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact, quarantine = warehouse.table("validated_fact"), warehouse.table("quarantine_changes")
-    masters = run_each(spark, FolderSource(spark, data_dir).read, SALE_LINKS.values())
     feed = read_feed(spark, data_dir, "feed_vendas", files_per_batch)
+    masters = run_each(spark, FolderSource(spark, data_dir).read, SALE_LINKS.values())
+    known = master_keys(spark, masters)
     fact.create_if_missing(_as_fact(feed).schema)
     quarantine.create_if_missing(feed.selectExpr("*", "string(NULL) AS reasons").schema)
     catch_up(
         feed,
         warehouse.checkpoint("validated_fact"),
-        lambda changes: apply_validated(fact, quarantine, changes, masters),
+        lambda changes: apply_validated(fact, quarantine, changes, known),
     )
     rejected = quarantine.read().groupBy(F.expr("id_vendas AS venda_id")).count()
     return (
@@ -94,7 +100,7 @@ def stream_sales_before_customer(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     sales, customers = warehouse.table("arrivals_vendas"), warehouse.table("arrivals_clientes")
-    landed = read_table(spark, data_dir, "clientes").select("id_clientes").distinct()
+    landed = KeySet(read_table(spark, data_dir, "clientes").select("id_clientes"))
     sale_feed = read_feed(spark, data_dir, "feed_vendas", files_per_batch)
     sale_feed = sale_feed.select("id_vendas", "id_clientes", "file_date").dropna()
     customer_feed = read_feed(spark, data_dir, "feed_clientes", files_per_batch)
@@ -103,9 +109,13 @@ def stream_sales_before_customer(
     customers.create_if_missing(customer_feed.schema)
 
     def apply(arrivals: DataFrame) -> None:
-        new = pin(lookup(arrivals, landed, "id_clientes", "left_anti"))
-        _keep_first_arrivals(customers, new.where("id_vendas IS NULL"), "id_clientes")
-        _keep_first_arrivals(sales, new.where("id_vendas IS NOT NULL"), "id_vendas", "id_clientes")
+        new = pin(landed.rows_not_in(arrivals))
+        is_sale = F.isnotnull("id_vendas")
+        run_together(
+            spark,
+            lambda: _keep_first_arrivals(sales, new.where(is_sale), "id_vendas", "id_clientes"),
+            lambda: _keep_first_arrivals(customers, new.where(~is_sale), "id_clientes"),
+        )
 
     both = sale_feed.unionByName(customer_feed, allowMissingColumns=True)
     catch_up(both, warehouse.checkpoint("sales_before_customer"), apply)

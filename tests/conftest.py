@@ -1,23 +1,27 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
 
+from forecourt.runtime.session import session_builder
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from tests.support import LARGE_SCALE, settings
 
+# On tables this small the JVM's optimizing compiler takes more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving exposes any expression that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -54,3 +58,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def table(warehouse) -> Table:
     return warehouse.table("things")
+
+
+@pytest.fixture
+def database_url(spark) -> str:
+    """A new database in the memory of Spark's own JVM, which needs no server."""
+    jvm, url = spark._jvm, f"jdbc:derby:memory:{uuid4().hex}"
+    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return url

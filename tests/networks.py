@@ -94,7 +94,12 @@ def worked_network() -> Network:
     masters = _masters(
         estados=[(1, "são paulo", "sp"), (2, "Paraná", "pr")],
         cidades=[(1, "SÃO PAULO", 1), (2, "embu-guaçu", 1), (3, "curitiba", 2), (4, "órfã", 99)],
-        concessionarias=[(1, "loja centro", 1), (2, "LOJA SUL", 2), (3, "vazia", 3), (4, "órfã", 4)],
+        concessionarias=[
+            (1, "loja centro", 1),
+            (2, "LOJA SUL", 2),
+            (3, "vazia", 3),
+            (4, "órfã", 4),
+        ],
         vendedores=[(1, "ana-maria silva", 1), (2, "JOÃO D'ÁVILA", 2), (3, "sem vendas", 3)],
         clientes=[(1, " carla souza", "  Rua A, 1  ", 1), (2, "DAVI LIMA", "\tRua B ", 2)],
         veiculos=[
@@ -182,7 +187,8 @@ def tangled_network(seed: int) -> Network:
 
     sizes = {"vendas": 90, "clientes": 12}
     network = {
-        name: with_copies([row(name) for _ in range(sizes.get(name, 6))]) for name in LANDING_COLUMNS
+        name: with_copies([row(name) for _ in range(sizes.get(name, 6))])
+        for name in LANDING_COLUMNS
     }
     keys = {"vendas": range(-2, 60), "clientes": range(-1, 12), "vendedores": range(-1, 6)}
     for name in EXPORTED_TABLES:

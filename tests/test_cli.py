@@ -1,7 +1,10 @@
+from decimal import Decimal
+
 import pytest
 
 from forecourt.cli import main
-from tests.networks import clean_network, worked_network, write_network
+from forecourt.sources.database import DatabaseSource
+from tests.networks import clean_network, sale, worked_network, write_network
 from tests.support import assert_same_rows
 
 
@@ -19,6 +22,26 @@ def test_a_day_from_nothing_and_a_report_on_its_warehouse(spark, warehouse, tmp_
     assert set(capsys.readouterr().out.split()) == warehouse.table("vendas").snapshot(1).files()
 
 
+def test_repairing_querying_and_exporting(spark, warehouse, tmp_path, database_url, monkeypatch):
+    stored = ["--warehouse", warehouse.root]
+    sales = [*stored, "--tables", "vendas"]
+    before = write_network(tmp_path / "before", {"vendas": [sale(1), sale(2)]})
+    after = write_network(tmp_path / "after", {"vendas": [sale(1, "7.005")]})
+    assert main(["ingest", "--source", before, "--lookback-days", "1", *sales]) == 0
+    assert main(["resync", "--source", after, *sales]) == 0
+
+    query = "SELECT valor_pago, valor_venda FROM vendas JOIN stg_vendas USING (id_vendas)"
+    assert main(["sql", query, "--output", str(tmp_path / "answer"), *stored]) == 0
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert_same_rows(answer, [(Decimal("7.005"), Decimal("7.01"))])
+
+    monkeypatch.setenv("FORECOURT_TARGET_URL", database_url)
+    monkeypatch.setenv("FORECOURT_TARGET_SCHEMA", "reports")
+    assert main(["export", *sales]) == 0
+    copy = DatabaseSource(spark, database_url, "reports").read("vendas")
+    assert_same_rows(copy, [sale(1, "7.005")])
+
+
 def test_a_gated_build_fails_on_bad_data(warehouse, tmp_path):
     source = write_network(tmp_path / "source", worked_network())
     assert main(["ingest", "--source", source, "--warehouse", warehouse.root]) == 0

@@ -13,6 +13,7 @@ from forecourt.functions import (
     changed_since,
     comparable_text,
     epoch_micros,
+    money_sum,
     month_start,
     ratio,
     title_case,
@@ -70,6 +71,24 @@ def test_money_that_does_not_fit_fails(spark, ansi):
             evaluate(spark, to_money, "decimal(12,3)", [Decimal("99999999.995")])
 
 
+def test_money_sums_are_exact_beyond_a_64_bit_count_of_cents(spark):
+    groups = {
+        "large": [("99999999.99", 9_000_000_000), ("0.01", 1)],
+        "signs": [("-100.99", 3), ("0.50", 1), ("-0.01", 1), (None, 5)],
+    }
+    rows = [
+        (name, amount and Decimal(amount), times)
+        for name, terms in groups.items()
+        for amount, times in terms
+    ]
+    frame = local_frame(spark, [*rows, ("none", None, 1)], "name string, paid dec(10,2), n long")
+    assert dict(tuples(frame.groupBy("name").agg(money_sum("paid", "n")))) == {
+        "large": Decimal("899999999910000000.01"),
+        "signs": Decimal("-302.48"),
+        "none": None,
+    }
+
+
 def test_ratio_is_null_without_a_divisor(spark):
     rows = local_frame(spark, [(1, 4), (1, 0), (1, None)], "part int, whole int")
     assert tuples(rows.select(ratio("part", "whole"))) == [(0.25,), (None,), (None,)]

@@ -1,14 +1,15 @@
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
+from forecourt.errors import ColumnError, NullKeyError
 from forecourt.ingestion.audits import compare_with_source
 from forecourt.ingestion.load import IngestionError, ingest, load_table
-from forecourt.ingestion.marks import Marks
+from forecourt.ingestion.marks import Guard, Marks
 from forecourt.ingestion.repairs import backfill_missing, deduplicate, purge_deleted, resync
 from forecourt.jobs import extract_sales_incremental, replay_daily_loads
-from forecourt.operators.merge import NullKeyError
-from forecourt.sources.files import ColumnError, FolderSource
+from forecourt.sources.files import FolderSource, read_tables
 from tests.networks import (
     at,
     sale,
@@ -72,6 +73,24 @@ def test_without_a_time_mark_everything_is_taken(start, warehouse, landed):
     assert amounts(warehouse) == {-1: 100, 0: 100, 5: 100, **({9: 1} if landed else {})}
 
 
+def test_a_guard_recovers_edits_that_the_time_mark_hides(start, warehouse):
+    mistyped = sale(4, updated="2042-02-01")
+    edits = [
+        sale(1, "1", updated="2024-02-02"),
+        sale(2, "2", updated="2024-01-31"),
+        sale(3, "3", updated="2024-01-30 23:59:59.999999"),
+    ]
+    source = start([sale(1), sale(2), sale(3), mistyped], [*edits, mistyped])
+    today = at("2024-02-03")
+    for guard, expected in (
+        (Guard(), [100, 100, 100]),
+        (Guard(today), [1, 100, 100]),
+        (Guard(today, timedelta(days=2)), [1, 2, 100]),
+    ):
+        load_table(source, warehouse, "vendas", guard)
+        assert amounts(warehouse) == dict(enumerate([*expected, 100], start=1))
+
+
 def test_one_failing_table_does_not_stop_the_others(start, warehouse):
     source = start([sale(1)], [sale(2), sale(None)])
     with pytest.raises(IngestionError) as raised:
@@ -100,7 +119,8 @@ def test_repairs_remove_each_kind_of_difference(source, warehouse):
     table, truth = warehouse.table("vendas"), source.read("vendas")
 
     def differences():
-        return {key: kind for key, _, kind in compare_with_source(table.read(), truth, KEY).collect()}
+        found = compare_with_source(table.read(), truth, KEY)
+        return {key: kind for key, _, kind in tuples(found)}
 
     load_table(source, warehouse, "vendas")
     assert differences() == {2: "stale", 3: "deleted_at_source", 5: "never_loaded"}
@@ -186,6 +206,6 @@ def test_a_replay_equals_loading_day_by_day(spark, warehouse, tmp_path, network)
 
 def test_a_replay_of_typical_files_equals_loading_day_by_day(spark, data_root, large_scale):
     data_dir = data_root / "sf0.001"
-    tables = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("vendas", "feed_vendas"))
+    tables = read_tables(spark, str(data_dir), ["vendas", "feed_vendas"]).values()
     report, _ = load_day_by_day(*map(tuples, tables))
     assert_same_rows(replay_daily_loads(spark, str(data_dir)), report)

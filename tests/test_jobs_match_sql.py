@@ -29,8 +29,9 @@ def case(request, spark, data_root, tmp_path_factory):
         return plan_of(result), result.toArrow()
 
     own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["job"] for test in own_tests}
     with settings(spark, options):
-        return data_dir, attempt_each(spark, run, {test.callspec.params["job"] for test in own_tests})
+        return data_dir, attempt_each(spark, run, selected)
 
 
 @pytest.mark.parametrize("job", DEFINED_JOBS)

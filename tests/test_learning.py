@@ -40,7 +40,8 @@ OUTPUTS = {
            known AS (
                SELECT id, sum(sold) / 30 AS mean,
                       unnest(range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS ahead
-               FROM units WHERE month BETWEEN '2022-01-01' AND '2024-06-01' AND sold > 0 GROUP BY id)
+               FROM units WHERE month BETWEEN '2022-01-01' AND '2024-06-01' AND sold > 0
+               GROUP BY id)
            SELECT known.id, ahead, coalesce(sold, 0), mean
            FROM known LEFT JOIN units ON units.id = known.id AND month = ahead""",
     ),
@@ -79,7 +80,11 @@ def typical(data_root):
 def any_network(request, data_root, tmp_path_factory):
     if request.param == "typical":
         return str(data_root / "sf0.001")
-    networks = {"tangled": tangled_network(9), "one customer": clean_network(), "empty": empty_network()}
+    networks = {
+        "tangled": tangled_network(9),
+        "one customer": clean_network(),
+        "empty": empty_network(),
+    }
     return write_network(tmp_path_factory.mktemp("network"), networks[request.param])
 
 

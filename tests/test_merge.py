@@ -3,14 +3,10 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
-from forecourt.operators.merge import (
-    NullKeyError,
-    append_rows,
-    delete_by_keys,
-    upsert,
-    upsert_latest,
-)
+from forecourt.errors import NullKeyError
+from forecourt.operators.merge import append_rows, delete_by_keys, upsert, upsert_latest
 from forecourt.runtime.frames import local_frame
 from tests.support import assert_same_rows, crash_on_publishing
 
@@ -58,6 +54,19 @@ def test_a_crash_before_publishing_changes_nothing(table, things):
     assert_same_rows(table.read(), STORED)
 
 
+def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, table, things):
+    def unreliable(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose for the test")
+
+    table.replace(things(*STORED))
+    batch = spark.range(2, 30_002, numPartitions=2).selectExpr("id", "'new' AS value")
+    assert upsert(table, batch.mapInArrow(unreliable, batch.schema), ["id"]) == 30_000
+    counts = table.read().groupBy("value").count()
+    assert_same_rows(counts, [("a", 1), ("b", 1), ("d", 1), ("new", 30_000)])
+
+
 def test_only_files_that_hold_a_key_are_rewritten(spark, table, things, large_scale):
     table.replace(spark.range(40_960, numPartitions=10).selectExpr("id", "'old' AS value"))
     before = table.snapshot().files()
@@ -81,7 +90,8 @@ def test_appending_matches_columns_by_name(table, things):
 def test_adding_dropping_and_widening_rewrite_no_other_file(spark, table, large_scale):
     table.replace(local_frame(spark, [(1, Decimal("1.50"), 7)], "id long, paid dec(10,2), old int"))
     before = table.snapshot().files()
-    batch = local_frame(spark, [(5000, Decimal(10**11), "n")], "id long, paid dec(14,2), new string")
+    reshaped = "id long, paid dec(14,2), new string"
+    batch = local_frame(spark, [(5000, Decimal(10**11), "n")], reshaped)
     upsert(table, batch, ["id"])
     assert table.read().dtypes == batch.dtypes
     assert_same_rows(table.read(), [(1, Decimal("1.50"), None), (5000, Decimal(10**11), "n")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.components import component_roots
 from forecourt.operators.copies import COPIES, collapse_copies, expand_copies, join_expanded
-from forecourt.operators.joins import hot_keys, lookup
+from forecourt.operators.joins import hot_keys, join_totals, lookup
 from forecourt.operators.median import middle_amounts
 from forecourt.operators.neighbours import lower_neighbours
 from forecourt.operators.running import cut_into_slices, highest, lowest, running, total
@@ -47,6 +47,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_scale):
         assert busiest_share(rows.join(table, "key", "left")) > 0.5
         assert busiest_share(lookup(rows, table, "key", "left")) < 0.2
         assert busiest_share(lookup(table, rows, "key", "left")) < 0.2
+        assert busiest_share(join_totals(rows, table.groupBy("key").count(), "key", rows)) < 0.2
 
 
 def test_copies_are_all_made_and_not_by_one_task(spark, large_scale):
@@ -58,12 +59,21 @@ def test_copies_are_all_made_and_not_by_one_task(spark, large_scale):
 
 def test_joining_counted_rows_equals_joining_the_rows(spark, any_scale):
     rows = local_frame(spark, [(1, 1), (1, 2), (2, None), (3, 1)], "a int, b int")
-    ones, others = local_frame(spark, zip([1, 1, 2, None]), "a int"), spark.range(3).selectExpr("1 b")
+    ones = local_frame(spark, zip([1, 1, 2, None]), "a int")
+    others = spark.range(3).selectExpr("1 b")
     counted = {"a": collapse_copies(ones, "a"), "b": collapse_copies(others, "b")}
     expected = rows.join(ones, "a", "left").join(others, "b", "left")
     assert_same_rows(join_expanded(rows, counted, "left"), expected)
 
 
+def test_only_rows_with_very_many_copies_are_spread(spark, large_scale):
+    rows = spark.range(4).toDF("key")
+    counts = local_frame(spark, [(1, 250_001), (2, 10_000)], f"key bigint, {COPIES} bigint")
+    joined = join_expanded(rows, {"key": counts}, "left")
+    assert_same_rows(joined.groupBy("key").count(), [(0, 1), (1, 250_001), (2, 10_000), (3, 1)])
+    assert busiest_share(joined) < 0.5
+
+
 @pytest.mark.parametrize("group", [[], ["group"]])
 @pytest.mark.parametrize("backwards", [False, True])
 def test_sliced_running_aggregates_equal_a_window(spark, large_scale, group, backwards):
@@ -137,9 +147,9 @@ def test_components_of_chains_stars_and_cycles(spark):
 
 @pytest.mark.parametrize("crowd", [0, 100, 10_000])
 def test_lower_neighbours_equal_comparing_all_pairs(spark, large_scale, crowd):
-    draw, reach = random.Random(6), 37
+    draw, reach, groups = random.Random(6), 37, [0, 0, 0, 1, 2]
     events = [
-        (draw.choice([0, 0, 0, 1, 2]), draw.randrange(250), draw.choice([5, draw.randint(-150, 150)]))
+        (draw.choice(groups), draw.randrange(250), draw.choice([5, draw.randint(-150, 150)]))
         for _ in range(400)
     ]
     expected = defaultdict(set)

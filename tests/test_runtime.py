@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from forecourt.errors import SettingError
 from forecourt.runtime.scratch import pin, scratch_folder
 from forecourt.runtime.sizing import fits_broadcast, is_small, sized
 from forecourt.runtime.threads import attempt_each
@@ -17,7 +18,7 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(SettingError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 

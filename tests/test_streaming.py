@@ -6,6 +6,7 @@ import pytest
 
 from forecourt import jobs
 from forecourt.definitions import sql_definition
+from forecourt.errors import MissingTableError
 from tests.networks import FEEDS, at, sale, tangled_network, write_network, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, crash_on_publishing
 
@@ -29,8 +30,8 @@ def test_order_batches_and_restarts_do_not_matter(spark, warehouse, tmp_path, na
 
     def deliver(part):
         for feed, changes in feeds.items():
-            again = changes[:5]
-            write_rows(folder / f"{feed}.parquet" / f"{part}.parquet", feed, changes[part::3] + again)
+            with_repeats = changes[part::3] + changes[:5]
+            write_rows(folder / f"{feed}.parquet" / f"{part}.parquet", feed, with_repeats)
 
     def run():
         return getattr(jobs, name)(spark, str(folder), warehouse.root, files_per_batch=1)
@@ -44,6 +45,11 @@ def test_order_batches_and_restarts_do_not_matter(spark, warehouse, tmp_path, na
     assert_matches_sql(run(), sql_definition(name), folder)
 
 
+def test_a_missing_feed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="feed_vendas"):
+        jobs.stream_load_ledger(spark, str(tmp_path))
+
+
 def change(number, *row):
     return (number, at("2024-03-01").date(), *row)
 
@@ -60,7 +66,7 @@ def test_finished_files_are_not_read_again(spark, warehouse, tmp_path):
     assert_same_rows(jobs.stream_upsert_sales(spark, data_dir, warehouse.root), [sale(1), sale(2)])
 
 
-def test_corrections_can_empty_a_month_of_sales_or_of_amounts(spark, warehouse, tmp_path, any_scale):
+def test_corrections_can_empty_a_month_of_sales_or_amounts(spark, warehouse, tmp_path, any_scale):
     landed = [sale(1, sold="2024-01-10"), sale(5000, sold="2024-02-10")]
     data_dir = write_network(tmp_path / "data", {"vendas": landed})
     inbox = tmp_path / "data" / "feed_vendas.parquet"

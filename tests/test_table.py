@@ -3,10 +3,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.errors import ColumnError, MissingTableError
 from forecourt.operators.merge import upsert
 from forecourt.plans.maintenance import compact, unused_files
-from forecourt.sources.files import ColumnError, read_table
-from forecourt.sources.table import MissingTableError, Table
+from forecourt.sources.files import read_table
+from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import clean_network, write_network
 from tests.support import assert_same_rows
@@ -28,7 +29,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(100).select(F.expr("if(id < 99, id, raise_error('broken row')) id")))
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('broken row')) id"))
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
@@ -73,7 +74,8 @@ def test_a_landing_table_must_have_its_columns(spark, tmp_path):
 def test_compacting_orders_the_files_by_key(spark, table, large_scale):
     table.replace(spark.range(1000).repartition(10), origin="test")
     compact(table)
-    spans = sorted(table.read().groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).collect())
+    files = table.read().groupBy("_metadata.file_path")
+    spans = sorted(files.agg(F.min("id"), F.max("id")).collect())
     assert all(earlier[2] < later[1] for earlier, later in zip(spans, spans[1:]))
     assert_same_rows(table.read(), zip(range(1000)))
     assert table.snapshot().notes == {"origin": "test"}

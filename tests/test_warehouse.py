@@ -7,12 +7,12 @@ import pytest
 
 from forecourt import jobs
 from forecourt.catalog import FACT, LANDING_TABLES
+from forecourt.errors import MissingTableError
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
 from forecourt.plans.build import build
 from forecourt.quality.rules import CHECKS
 from forecourt.sources.files import read_tables
-from forecourt.sources.table import MissingTableError
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import (
     at,
@@ -192,4 +192,5 @@ def test_a_new_export_has_no_stale_month(spark, worked, warehouse, tmp_path):
         return sorted(Path(file).parent.name for file in files)
 
     assert folders(worked) == ["mes=2024-01", "mes=2024-02", "mes=unknown"]
-    assert folders(write_network(tmp_path, {**clean_network(), "vendas": [sale(1)]})) == ["mes=2024-01"]
+    one_sale = write_network(tmp_path, {**clean_network(), "vendas": [sale(1)]})
+    assert folders(one_sale) == ["mes=2024-01"]
