@@ -197,4 +197,4 @@ def extract_sales_incremental(
     marks = Marks.of(read_table(spark, data_dir, "vendas"), key)
     batch = FolderSource(spark, data_dir).extract("vendas", marks.selects(key), marks.known_up_to)
     table = Warehouse(spark, warehouse_dir).table("extract_vendas")
-    return table.replace(batch.withColumn("reason", marks.reason(key))).orderBy(key)
+    return table.replace(gather(batch, key).withColumn("reason", marks.reason(key))).orderBy(key)

@@ -21,11 +21,13 @@ def with_month(fact: DataFrame) -> DataFrame:
 
 def sale_sums(fact: DataFrame) -> list[Column]:
     """Aggregate fact rows into the `ADDENDS`. Sales count by id, and the average by amount."""
-    terms = ("nvl2(venda_id, 1, 0)", *money_parts("valor_venda"), "nvl2(valor_venda, 1, 0)")
     copies = weight(fact)
+    units, cents = money_parts("valor_venda")
     return [
-        F.expr(f"sum({term} * {copies}) AS {name}")
-        for name, term in zip(ADDENDS, terms, strict=True)
+        F.expr(f"sum(nvl2(venda_id, {copies}, 0)) AS quantidade_vendas"),
+        F.expr(f"sum({units} * {copies}) AS revenue_units"),
+        F.expr(f"sum({cents} * {copies}) AS revenue_cents"),
+        F.expr(f"sum(nvl2(valor_venda, {copies}, 0)) AS priced_sales"),
     ]
 
 

@@ -3,13 +3,16 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.copies import COPIES, weight
-from forecourt.operators.keys import repeated_keys
+from forecourt.operators.keys import KeySet, repeated_keys
 from forecourt.runtime.frames import local_frame, union_all
+from forecourt.runtime.sizing import is_small
+from forecourt.runtime.threads import run_each
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -26,6 +29,15 @@ class Check:
     parent: str | None = None
 
 
+class _Entry(NamedTuple):
+    """What a model's rows contribute to one check, as SQL values."""
+
+    applies: str
+    number: int
+    value: str = "NULL"
+    in_parent: bool = False
+
+
 _Models = Mapping[str, DataFrame]
 _Numbered = Mapping[int, Check]
 
@@ -43,22 +55,47 @@ def _repeats(models: _Models, checks: _Numbered) -> DataFrame:
     return repeated_keys(values, "value", ["number"]).selectExpr("number", "1L AS failures")
 
 
+def _broadcast_parents(models: _Models, checks: _Numbered) -> dict[Check, KeySet]:
+    """Gather the parent keys of large children, where those keys can be sent to every task."""
+    parents = {
+        check: (check.parent, check.column)
+        for check in checks.values()
+        if check.kind == RELATIONSHIP and not is_small(models[check.model])
+    }
+
+    def keys_of(parent: tuple[str, str]) -> KeySet:
+        name, column = parent
+        return KeySet(models[name].select(column))
+
+    spark = next(iter(models.values())).sparkSession
+    keys = run_each(spark, keys_of, set(parents.values()))
+    return {check: keys[parent] for check, parent in parents.items() if keys[parent].fits_broadcast}
+
+
 def _evidence(models: _Models, checks: _Numbered) -> Iterator[DataFrame]:
-    """Scan each model once, giving a row for each null, reference and parent key."""
-    entries = defaultdict(list)
+    """Scan each model once, giving a row for each null and for each reference that is in doubt.
+
+    Broadcast parent keys settle a reference on the spot. Other parents give their keys as rows too.
+    """
+    models, entries = dict(models), defaultdict(list)
+    known = _broadcast_parents(models, checks)
     for number, check in checks.items():
         column = f"`{check.column}`"
+        filled = f"{column} IS NOT NULL"
         if check.kind == NOT_NULL:
-            entries[check.model].append((f"{column} IS NULL", f"{number}, NULL, false"))
+            entries[check.model].append(_Entry(f"NOT {filled}", number))
+        elif check in known:
+            models[check.model] = known[check].flag(models[check.model], f"known_{number}")
+            entries[check.model].append(_Entry(f"{filled} AND NOT known_{number}", number))
         else:
-            entries[check.model].append((f"{column} IS NOT NULL", f"{number}, {column}, false"))
-            entries[check.parent].append((f"{column} IS NOT NULL", f"{number}, {column}, true"))
-    for name, found in entries.items():
+            entries[check.model].append(_Entry(filled, number, column))
+            entries[check.parent].append(_Entry(filled, number, column, in_parent=True))
+    for name, own in entries.items():
         # Stated first, the tests reach Parquet, which then skips the row groups without a null.
-        rows = models[name].where(" OR ".join(test for test, _ in found))
-        stacked = ", ".join(f"{test}, {values}" for test, values in found)
+        rows = models[name].where(" OR ".join(entry.applies for entry in own))
+        stacked = ", ".join(str(part) for entry in own for part in entry)
         yield rows.selectExpr(
-            f"stack({len(found)}, {stacked}) AS (applies, number, value, in_parent)",
+            f"stack({len(own)}, {stacked}) AS ({', '.join(_Entry._fields)})",
             f"{weight(models[name])} AS rows",
         )
 
@@ -75,7 +112,7 @@ def _nulls_and_orphans(models: _Models, checks: _Numbered) -> DataFrame:
 
 
 def count_failures(models: _Models, checks: Sequence[Check]) -> DataFrame:
-    """Run all checks in one query that shuffles only pre-counted values, and joins no model.
+    """Run all checks in one query that shuffles nothing but pre-counted values.
 
     Returns one row per check. `failures` counts null rows, values that repeat, or rows without a
     parent. The columns of all uniqueness and relationship checks must have the same type.

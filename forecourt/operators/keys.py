@@ -23,11 +23,13 @@ def _is_whole_number(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, IntegralType)
 
 
-def _block(key: str) -> str:
+def block_of(key: str) -> str:
+    """Return the SQL for the number of the block of 64 that a whole-number key lies in."""
     return f"shiftright(bigint({key}), 6)"
 
 
-def _bit(key: str) -> str:
+def bit_of(key: str) -> str:
+    """Return the SQL for the bit that stands for a key within its block."""
     return f"shiftleft(1L, int(bigint({key}) & 63))"
 
 
@@ -40,8 +42,8 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self.first, *self._others = keys.columns
         self._packed = _is_whole_number(keys, self.first)
-        self._block = _block(self.first) if self._packed else self.first
-        self._bit = _bit(self.first) if self._packed else "1L"
+        self._block = block_of(self.first) if self._packed else self.first
+        self._bit = bit_of(self.first) if self._packed else "1L"
         self._blocks = reusable(
             self._placed(keys.dropna())
             .groupBy("_block", *self._others)
@@ -91,8 +93,8 @@ class KeySet:
 
 def keys_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Return the distinct non-null values of a whole-number column that only `rows` has."""
-    own = rows.selectExpr(f"{_block(key)} AS block", f"{_bit(key)} AS own", "0L AS other")
-    other = others.selectExpr(f"{_block(key)} AS block", "0L AS own", f"{_bit(key)} AS other")
+    own = rows.selectExpr(f"{block_of(key)} AS block", f"{bit_of(key)} AS own", "0L AS other")
+    other = others.selectExpr(f"{block_of(key)} AS block", "0L AS own", f"{bit_of(key)} AS other")
     return (
         own.unionByName(other)
         .groupBy("block")
@@ -106,7 +108,7 @@ def keys_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 def count_distinct_keys(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """Count each group's distinct non-null values of a whole-number column, as `distinct_keys`."""
-    blocks = rows.groupBy(*by, F.expr(_block(key))).agg(F.expr(f"bit_or({_bit(key)}) AS members"))
+    blocks = rows.groupBy(*by, F.expr(block_of(key))).agg(F.expr(f"bit_or({bit_of(key)}) AS members"))
     return blocks.groupBy(*by).agg(F.expr("coalesce(sum(bit_count(members)), 0) AS distinct_keys"))
 
 
@@ -115,8 +117,9 @@ def repeated_keys(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFram
     keyed = rows.where(f"{key} IS NOT NULL")
     if is_small(rows) or not _is_whole_number(rows, key):
         return collapse_copies(keyed, *by, key).where(f"{COPIES} > 1")
+    # Doubles count exactly up to 9e15, and are added without the costly check for overflow.
     counts = ", ".join(
-        f"sum(if(({key} & {_COUNTED_KEYS - 1}) = {place}, {weight(rows)}, 0))"
+        f"bigint(sum(if(({key} & {_COUNTED_KEYS - 1}) = {place}, double({weight(rows)}), 0D)))"
         for place in range(_COUNTED_KEYS)
     )
     return (

@@ -1,7 +1,8 @@
 """Changing a stored table by key, rewriting only the files that may hold those keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def _sync_schema(table: Table, stored: Snapshot, schema: StructType) -> Snapshot
 
 def files_holding(stored: Snapshot, keys: KeySet) -> Snapshot:
     """Narrow a snapshot to the files that may hold one of the keys, going by their first column."""
-    if not stored.paths or is_small(rows := stored.read()):
+    rows = stored.read()
+    if is_small(rows):
         return stored
     files = keys.places_near(rows.select(keys.first, "_metadata.file_path"), "file_path")
     return stored.only({from_uri(uri) for (uri,) in files.collect()})
@@ -77,6 +79,8 @@ def files_holding(stored: Snapshot, keys: KeySet) -> Snapshot:
 
 def rows_with_keys(stored: Snapshot, keys: DataFrame) -> DataFrame:
     """Read the stored rows that have one of the keys."""
+    if not stored.paths:
+        return stored.read()
     wanted = KeySet(keys)
     return wanted.rows_in(files_holding(stored, wanted).read())
 
@@ -105,6 +109,8 @@ def without_keys(rows: DataFrame, keys: KeySet) -> DataFrame:
 
 def _remove_keys(table: Table, stored: Snapshot, keys: DataFrame) -> Snapshot:
     """Write the touched files again without the keys, and list them beside the untouched ones."""
+    if not stored.paths:
+        return stored
     outgoing = KeySet(keys)
     touched = files_holding(stored, outgoing)
     if not touched.paths:
@@ -120,14 +126,15 @@ def upsert(
     keys: Sequence[str],
     *,
     deletes: DataFrame | None = None,
+    notes: Mapping[str, Any] | None = None,
     before_publish: BeforePublish | None = None,
 ) -> int:
     """Replace all stored rows of the batch's keys by the batch, and return the batch's size.
 
     The table takes the batch's columns and types, and is created if it is missing. The batch is
     computed once, so a source that changes meanwhile does no harm. An empty batch leaves no trace.
-    `deletes` holds further keys to remove in the same step. `before_publish` sees the finished
-    change first, and can stop it by raising.
+    `deletes` holds further keys to remove, and `notes` facts to store, in the same step.
+    `before_publish` sees the finished change first, and can stop it by raising.
     """
     before = table.snapshot() if table.exists() else Snapshot(table.spark, rows.schema)
     keyless = F.expr(f"count_if({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
@@ -144,7 +151,7 @@ def upsert(
     if deletes is not None:
         outgoing = outgoing.unionByName(deletes)
     kept = _remove_keys(table, _sync_schema(table, before, rows.schema), outgoing)
-    after = replace(kept, paths=[*kept.paths, *batch.snapshot.paths])
+    after = kept.plus(batch.snapshot, notes or {})
     if before_publish:
         before_publish(Change(before, after, batch.snapshot))
     table.publish(after)
@@ -185,18 +192,25 @@ def delete_by_keys(table: Table, keys: DataFrame) -> int:
     return removed.read().count() - added.read().count()
 
 
-def append_rows(table: Table, rows: DataFrame, **notes) -> DataFrame:
+def append_rows(table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
     """Add rows to a table, matching columns by name, and return them as read back."""
     stored = table.snapshot() if table.exists() else Snapshot(table.spark, rows.schema)
     batch = table.stage(conform(rows, stored.schema))
     if not batch.rows and stored.version:
         batch.folder.remove()
         return stored.only(set()).read()
-    paths = [*stored.paths, *batch.snapshot.paths]
-    table.publish(replace(stored, paths=paths, notes={**stored.notes, **notes}))
+    table.publish(stored.plus(batch.snapshot, notes))
     return batch.snapshot.read()
 
 
+def append_unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """Add once each the rows whose key the table lacks. Rows of one key must be equal."""
+    if table.exists():
+        keys = rows.select(key)
+        rows = KeySet(rows_with_keys(table.snapshot(), keys).select(key)).rows_not_in(rows)
+    return append_rows(table, rows.distinct())
+
+
 def file_changes(before: Snapshot, after: Snapshot) -> tuple[Snapshot, Snapshot]:
     """Return the files that were added and those that were removed between two snapshots.
 

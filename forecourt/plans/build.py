@@ -18,7 +18,7 @@ from forecourt.models.stage import publish_stage
 from forecourt.operators.checks import Check, count_failures
 from forecourt.quality.rules import CHECKS
 from forecourt.runtime.frames import local_frame, union_all
-from forecourt.runtime.threads import run_each
+from forecourt.runtime.threads import run_each, run_together
 from forecourt.sources.files import read_tables
 from forecourt.sources.warehouse import Warehouse
 
@@ -148,21 +148,26 @@ def build(
 
     A `gated` build checks each layer before the next, and skips every model that reads one that has
     not passed; whatever is stored of a skipped model stays as it is. Otherwise failures stop
-    nothing, so all checks share one pass at the end. With `incremental_marts` the marts come out
-    the same, but read only the fact's files that have changed since they last did.
+    nothing, so the checks share one pass while the marts are built. With `incremental_marts` those
+    come out the same, but read only the fact's files that have changed since they last did.
     """
     steps = _steps(landing, warehouse, full_refresh, incremental_marts)
     outcome = Build(warehouse.spark, {model: step.layer for model, step in steps.items()})
-    for layer in LAYERS:
-        ready = [
-            model
-            for model, step in steps.items()
-            if step.layer == layer and all(outcome.status(read) == "passed" for read in step.reads)
-        ]
+
+    def is_ready(step: Step) -> bool:
+        return not gated or all(outcome.status(model) == "passed" for model in step.reads)
+
+    def make(layer: str) -> None:
+        ready = [model for model, step in steps.items() if step.layer == layer and is_ready(step)]
         made = run_each(warehouse.spark, lambda model: steps[model].make(outcome.models), ready)
         outcome.models.update(made)
+
+    *star_layers, marts = LAYERS
+    for layer in star_layers:
+        make(layer)
         if gated:
             outcome.run_due_checks()
+    run_together(warehouse.spark, partial(make, marts), outcome.run_due_checks)
     outcome.run_due_checks()
     return outcome
 

@@ -1,5 +1,7 @@
 """Runs that build the stored fact, merge a day's sales into it, reshape it or refresh it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from forecourt.marts.sales import BY_MONTH, BY_SELLER, by_revenue
 from forecourt.models.fact import KEY, refresh_fact
 from forecourt.models.star import FACT_INPUTS, stages_and_dimensions
 from forecourt.operators.compare import differing_keys
+from forecourt.runtime.threads import run_together
 from forecourt.sources.files import FolderSource
 from forecourt.sources.warehouse import Warehouse
 
@@ -34,8 +37,11 @@ class FactUpkeep:
 
     def load_and_merge(self, **options) -> DataFrame:
         """Load the day's sales and merge them into the fact as it stood before the load."""
-        self.stored()
-        load_table(self._source, self.warehouse, "vendas")
+        steps = [partial(load_table, self._source, self.warehouse, "vendas")]
+        if not self.table.exists():
+            before = self.warehouse.read("vendas")
+            steps.append(partial(refresh_fact, self.table, before, self.dimensions))
+        run_together(self.warehouse.spark, *steps)
         return self.refresh(**options)
 
 

@@ -47,6 +47,10 @@ class Snapshot:
         """Narrow the snapshot to some of its files."""
         return replace(self, paths=sorted(files))
 
+    def plus(self, other: "Snapshot", notes: Mapping[str, Any]) -> "Snapshot":
+        """Add another snapshot's paths, and some notes."""
+        return replace(self, paths=[*self.paths, *other.paths], notes={**self.notes, **notes})
+
 
 @dataclass(frozen=True)
 class Staged:

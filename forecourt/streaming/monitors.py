@@ -1,56 +1,106 @@
-"""Running counts on the sales feed itself. Spark's state remembers every `change_id`."""
+"""Running counts on the sales feed itself, in which every `change_id` counts once.
+
+A stream's `dropDuplicates` would send all copies of a change to one task, and keep a row of state
+for every change. Both jobs here use aggregates instead, which merge copies before the shuffle.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import SALE_LINKS, landing_key
 from forecourt.functions import change_time
-from forecourt.operators.merge import upsert
+from forecourt.operators.copies import COPIES, weight
+from forecourt.operators.keys import bit_of, block_of
+from forecourt.operators.merge import (
+    append_unseen,
+    cluster_by_key,
+    file_changes,
+    rows_with_keys,
+    upsert,
+)
+from forecourt.runtime.sizing import reusable
+from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feeds import catch_up, read_feed
 
+# The ledger's counts of distinct changes, and which changes each of them takes.
+_LEDGER_COUNTS = {
+    "changes": "true",
+    "late_changes": "date(changed_at) < file_date",
+    "untimed_changes": "changed_at IS NULL",
+    "null_references": " OR ".join(f"{landing_key(name)} IS NULL" for name in SALE_LINKS.values()),
+}
 
-def daily_ledger(feed: DataFrame) -> DataFrame:
-    """Count each day's delivered rows, and its distinct changes by what is wrong with them."""
-    missing_id = " OR ".join(f"{landing_key(table)} IS NULL" for table in SALE_LINKS.values())
-    described = feed.select(
-        "change_id", "file_date", change_time().alias("changed_at"), F.expr(f"{missing_id} AS gap")
-    )
-    changes = described.dropDuplicates(["change_id"])
+_WINDOW = ["window_start", "concessionaria_id"]
+
+
+def delivered_changes(feed: DataFrame) -> DataFrame:
+    """Note each day's changes as bits in blocks of 64 ids. A copy only sets its bit again."""
+    bit = bit_of("change_id")
+    noted = (f"bit_or(if({test}, {bit}, 0)) AS {name}" for name, test in _LEDGER_COUNTS.items())
     return (
-        changes.unionByName(feed.select("file_date"), allowMissingColumns=True)
-        .groupBy("file_date")
+        feed.withColumn("changed_at", change_time())
+        .groupBy("file_date", F.expr(f"{block_of('change_id')} AS block"))
         .agg(
-            F.expr("count_if(change_id IS NULL) AS rows_received"),
-            F.expr("count(change_id) AS changes"),
-            F.expr("count_if(date(changed_at) < file_date) AS late_changes"),
-            F.expr("count(change_id) - count(changed_at) AS untimed_changes"),
-            F.expr("count_if(gap) AS null_references"),
+            F.expr("count(*) AS rows_received"),
+            *map(F.expr, noted),
             F.expr("max(changed_at) AS newest_change"),
         )
     )
 
 
-def sliding_activity(feed: DataFrame) -> DataFrame:
-    """Count each dealership's entries and corrections in day-long windows, one every six hours."""
-    changes = (
-        feed.withColumn("at", change_time())
-        .select("change_id", "id_concessionarias", "data_atualizacao", "at")
-        .dropna(subset=["id_concessionarias", "at"])
-        .dropDuplicates(["change_id"])
-    )
-    counts = changes.groupBy("id_concessionarias", F.window("at", "24 hours", "6 hours")).agg(
-        F.expr("count_if(data_atualizacao IS NULL) AS entries"),
-        F.expr("count(data_atualizacao) AS corrections"),
+def daily_ledger(delivered: DataFrame) -> DataFrame:
+    """Count each day's rows and distinct changes in `delivered_changes`."""
+    return delivered.groupBy("file_date").agg(
+        F.expr("sum(rows_received) AS rows_received"),
+        *(F.expr(f"sum(bit_count({name})) AS {name}") for name in _LEDGER_COUNTS),
+        F.expr("max(newest_change) AS newest_change"),
     )
-    return counts.selectExpr(
-        "id_concessionarias AS concessionaria_id",
-        "window.start AS window_start",
-        "entries",
-        "corrections",
+
+
+def dealership_changes(feed: DataFrame) -> DataFrame:
+    """Reduce changes to where and when they were made, leaving out those that do not say."""
+    return feed.select(
+        "change_id",
+        F.col("id_concessionarias").alias("concessionaria_id"),
+        change_time().alias("changed_at"),
+        F.expr("data_atualizacao IS NOT NULL AS is_correction"),
+    ).dropna()
+
+
+def sliding_activity(changes: DataFrame) -> DataFrame:
+    """Count `dealership_changes` by kind in day-long windows, one every six hours."""
+    return (
+        changes.withColumn("window", F.window("changed_at", "24 hours", "6 hours"))
+        .groupBy("concessionaria_id", F.col("window.start").alias("window_start"))
+        .agg(
+            F.expr(f"sum(if(is_correction, 0, {weight(changes)})) AS entries"),
+            F.expr(f"sum(if(is_correction, {weight(changes)}, 0)) AS corrections"),
+        )
     )
 
 
+def follow_activity(counts: Table, journal: Table) -> None:
+    """Add to the stored windows what a journal of changes has gained since they last saw it."""
+    stored, now = counts.snapshot(), journal.snapshot()
+    seen = stored.notes.get("journal_version")
+    added, removed = file_changes(journal.snapshot(seen) if seen else now.only(set()), now)
+    if not added.paths:
+        return
+    # Files leave a journal only when it is compacted, and their rows then come back in others.
+    gained = added.read().withColumn(COPIES, F.lit(1))
+    windows = sliding_activity(gained.unionByName(removed.read().withColumn(COPIES, F.lit(-1))))
+    if stored.paths:
+        windows = reusable(windows)
+        windows = (
+            windows.unionByName(rows_with_keys(stored, windows.select(*_WINDOW)))
+            .groupBy("concessionaria_id", "window_start")
+            .agg(F.expr("sum(entries) AS entries"), F.expr("sum(corrections) AS corrections"))
+        )
+    in_time_order = cluster_by_key(windows, "window_start")
+    upsert(counts, in_time_order, _WINDOW, notes={"journal_version": now.version})
+
+
 def stream_load_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -60,10 +110,15 @@ def stream_load_ledger(
 ) -> DataFrame:
     """Keep a ledger of each day's sales files: volume, redeliveries, lateness and missing ids."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ledger = daily_ledger(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
+    delivered = delivered_changes(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
     table = warehouse.table("load_ledger")
-    table.create_if_missing(ledger.schema)
-    catch_up(ledger, warehouse.checkpoint("load_ledger"), table.replace, "complete")
+    table.create_if_missing(daily_ledger(delivered).schema)
+    catch_up(
+        delivered,
+        warehouse.checkpoint("load_ledger"),
+        lambda blocks: table.replace(daily_ledger(blocks)),
+        "complete",
+    )
     return table.read()
 
 
@@ -76,13 +131,13 @@ def stream_dealership_activity(
 ) -> DataFrame:
     """Keep sliding counts of each dealership's new sales and corrections, to spot bursts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    activity = sliding_activity(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
-    table = warehouse.table("dealership_activity")
-    table.create_if_missing(activity.schema)
-    catch_up(
-        activity,
-        warehouse.checkpoint("dealership_activity"),
-        lambda windows: upsert(table, windows, ["window_start", "concessionaria_id"]),
-        "update",
-    )
-    return table.read()
+    changes = dealership_changes(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
+    journal, counts = warehouse.table("dealership_changes"), warehouse.table("dealership_activity")
+    counts.create_if_missing(sliding_activity(changes).schema)
+
+    def apply(batch: DataFrame) -> None:
+        append_unseen(journal, batch, "change_id")
+        follow_activity(counts, journal)
+
+    catch_up(changes, warehouse.checkpoint("dealership_activity"), apply)
+    return counts.read()

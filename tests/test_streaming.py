@@ -7,6 +7,7 @@ import pytest
 from forecourt import jobs
 from forecourt.definitions import sql_definition
 from forecourt.errors import MissingTableError
+from forecourt.plans.maintenance import compact
 from tests.networks import FEEDS, at, sale, tangled_network, write_network, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, crash_on_publishing
 
@@ -66,6 +67,15 @@ def test_finished_files_are_not_read_again(spark, warehouse, tmp_path):
     assert_same_rows(jobs.stream_upsert_sales(spark, data_dir, warehouse.root), [sale(1), sale(2)])
 
 
+def test_a_compacted_journal_counts_no_change_twice(spark, warehouse, tmp_path, large_scale):
+    feed, folder = tangled_network(seed=7)["feed_vendas"], tmp_path / "data"
+    for part, changes in enumerate((feed[:80], feed[60:])):
+        write_rows(folder / "feed_vendas.parquet" / f"{part}.parquet", "feed_vendas", changes)
+        counts = jobs.stream_dealership_activity(spark, str(folder), warehouse.root)
+        compact(warehouse.table("dealership_changes"))
+    assert_matches_sql(counts, sql_definition("stream_dealership_activity"), folder)
+
+
 def test_corrections_can_empty_a_month_of_sales_or_amounts(spark, warehouse, tmp_path, any_scale):
     landed = [sale(1, sold="2024-01-10"), sale(5000, sold="2024-02-10")]
     data_dir = write_network(tmp_path / "data", {"vendas": landed})

@@ -7,6 +7,7 @@ import pytest
 
 from forecourt import jobs
 from forecourt.catalog import FACT, LANDING_TABLES
+from forecourt.definitions import sql_definition
 from forecourt.errors import MissingTableError
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
@@ -90,6 +91,14 @@ def test_a_build_finds_exactly_the_worked_faults(spark, land, warehouse):
     )
 
 
+def test_checks_agree_when_parent_keys_are_broadcast_to_large_children(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        report = jobs.quality_report(spark, data_dir)
+        assert "_members" in plan_of(report)
+        assert_matches_sql(report, sql_definition("quality_report"), data_dir)
+
+
 def test_a_build_names_a_missing_landing_table(spark, tmp_path):
     network = {name: rows for name, rows in clean_network().items() if name != "cidades"}
     with pytest.raises(MissingTableError, match="cidades"):
