@@ -10,6 +10,7 @@ from forecourt.models.dimensions import with_star_names
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star, stages_and_dimensions
 from forecourt.operators.copies import join_counted, join_expanded
+from forecourt.runtime.sizing import is_small, pin_together
 from forecourt.sources.files import read_tables
 from forecourt.sources.warehouse import Warehouse
 
@@ -70,7 +71,12 @@ def filter_cube(models: Models) -> DataFrame:
 
 
 def wide_sales(models: Models) -> DataFrame:
-    """Give every staged sale all of its labels. Unknown ones stay null and keep the sale."""
+    """Give every staged sale all of its labels, with the sales of a month in the same partitions.
+
+    Unknown labels stay null and keep the sale. Those that can be broadcast are joined after the
+    months are gathered, so that their text is not shuffled.
+    """
+    month = "concat(lpad(year(data_venda), 4, '0'), '-', lpad(month(data_venda), 2, '0'))"
     places = ("concessionaria", "nome_cidade", "nome_estado")
     labels = {
         "cliente_id": flatten(models, ["clientes"], "nome_cliente"),
@@ -78,10 +84,15 @@ def wide_sales(models: Models) -> DataFrame:
         "concessionaria_id": flatten(models, GEOGRAPHY, *places, how="left"),
         "veiculo_id": flatten(models, ["veiculos"], "nome_veiculo", "tipo", "valor_sugerido"),
     }
-    sales = with_star_names("vendas", models["stg_vendas"])
-    month = "concat(lpad(year(data_venda), 4, '0'), '-', lpad(month(data_venda), 2, '0'))"
-    narrow = sales.select("venda_id", "data_venda", "valor_venda", *labels)
-    return join_expanded(narrow, labels, "left").selectExpr(
+    sales = with_star_names("vendas", models["stg_vendas"]).selectExpr(
+        "venda_id", "data_venda", "valor_venda", *labels, f"coalesce({month}, 'unknown') AS mes"
+    )
+    labels = pin_together(sales, labels)
+    large = {key: table for key, table in labels.items() if not is_small(table)}
+    small = {key: table for key, table in labels.items() if key not in large}
+    # Rebalancing splits a large month over several tasks and gives a small one a single file.
+    by_month = join_expanded(sales, large, "left").hint("rebalance", "mes")
+    return join_expanded(by_month, small, "left").selectExpr(
         "venda_id",
         "data_venda",
         "valor_venda",
@@ -93,7 +104,7 @@ def wide_sales(models: Models) -> DataFrame:
         "concessionaria",
         "nome_cidade AS cidade",
         "nome_estado AS estado",
-        f"coalesce({month}, 'unknown') AS mes",
+        "mes",
     )
 
 
@@ -111,5 +122,4 @@ def dashboard_extract(
     """Export every sale with its labels, one folder per month. Each export replaces the last."""
     rows = wide_sales(stages_and_dimensions(read_tables(spark, data_dir, LANDING_TABLES)))
     table = Warehouse(spark, warehouse_dir).table("dashboard_extract")
-    # Rebalancing splits a large month over several tasks and gives a small one a single file.
-    return table.replace(rows.hint("rebalance", "mes"), partition_by=["mes"])
+    return table.replace(rows, partition_by=["mes"])

@@ -62,6 +62,8 @@ def join_expanded(
 
     Only rows with enough copies to overload a task are shuffled for that.
     """
+    if not tables:
+        return rows
     if is_small(rows, *tables.values()):
         return expand_copies(join_counted(rows, tables, how))
     tables = pin_together(rows, tables)

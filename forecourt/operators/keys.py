@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from forecourt.operators.copies import COPIES, collapse_copies, weight
 from forecourt.operators.joins import lookup
-from forecourt.runtime.sizing import fits_broadcast, is_small, reusable
+from forecourt.runtime.sizing import fits_broadcast, is_small, reusable, sized
 
 # To count rather than just note its keys, a block needs a column for each, so it has fewer.
 _COUNTED_KEYS = 16
@@ -44,11 +44,8 @@ class KeySet:
         self._packed = _is_whole_number(keys, self.first)
         self._block = block_of(self.first) if self._packed else self.first
         self._bit = bit_of(self.first) if self._packed else "1L"
-        self._blocks = reusable(
-            self._placed(keys.dropna())
-            .groupBy("_block", *self._others)
-            .agg(F.expr(f"bit_or({self._bit}) AS _members"))
-        )
+        blocks = self._placed(keys.dropna()).groupBy("_block", *self._others)
+        self._blocks = sized(reusable(blocks.agg(F.expr(f"bit_or({self._bit}) AS _members"))))
 
     @property
     def fits_broadcast(self) -> bool:

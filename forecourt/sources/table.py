@@ -11,6 +11,7 @@ A table has one writer at a time. Earlier versions are kept and stay readable.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,10 +36,14 @@ class Snapshot:
     version: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """Read the rows. Columns that an older file lacks are null."""
+    @cached_property
+    def _rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(filesystem.escape_glob, self.paths))
 
+    def read(self) -> DataFrame:
+        """Read the rows, listing the files only once. Columns that an older file lacks are null."""
+        return self._rows
+
     def files(self) -> set[str]:
         """List the data files behind the paths."""
         return {filesystem.from_uri(uri) for uri in self.read().inputFiles()}
