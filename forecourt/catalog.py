@@ -6,7 +6,8 @@ Table and column names are Portuguese, as in the operational database that they
 CREATED_AT = "data_inclusao"
 UPDATED_AT = "data_atualizacao"
 
-# The columns that the models need from each landing table, before the two audit times.
+# The columns that the models need from each landing table, before the two audit times. A table
+# comes after those that it points at.
 _BUSINESS_COLUMNS = {
     "estados": ("id_estados", "estado", "sigla"),
     "cidades": ("id_cidades", "cidade", "id_estados"),

@@ -18,7 +18,7 @@ from forecourt.ingestion.repairs import resync_tables
 from forecourt.marts.sales import DAILY_MARTS
 from forecourt.plans.build import Build, build
 from forecourt.plans.daily import run_day
-from forecourt.plans.maintenance import compact, unused_files
+from forecourt.plans.maintenance import compact, restore, unused_files
 from forecourt.plans.views import publish_views
 from forecourt.runtime.session import session_builder
 from forecourt.sources.database import DatabaseSource, DatabaseTarget
@@ -120,6 +120,11 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
     compact(Warehouse(spark, arguments.warehouse).table(arguments.table))
 
 
+def _restore(spark: SparkSession, arguments: Namespace) -> None:
+    """Put a table back as it was at an earlier version."""
+    restore(Warehouse(spark, arguments.warehouse).table(arguments.table), arguments.version)
+
+
 def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
     """Print the files of a table that its newest versions do not need."""
     table = Warehouse(spark, arguments.warehouse).table(arguments.table)
@@ -152,6 +157,10 @@ def _offer_landing_tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", nargs="+", choices=LANDING_TABLES, default=LANDING_TABLES)
 
 
+def _offer_table(parser: ArgumentParser) -> None:
+    parser.add_argument("table")
+
+
 def _offer_build_switches(parser: ArgumentParser) -> None:
     for name, text in _BUILD_SWITCHES.items():
         parser.add_argument(_flag(name), action="store_true", help=text)
@@ -199,9 +208,10 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, _offer_output).add_argument("query")
     marts = [mart.name for mart in DAILY_MARTS]
     command("export", _export).add_argument("--tables", nargs="+", default=marts)
-    command("compact", _compact).add_argument("table")
-    unused = command("unused-files", _unused_files)
-    unused.add_argument("table")
+    command("compact", _compact, _offer_table)
+    earlier = command("restore", _restore, _offer_table)
+    earlier.add_argument("--version", type=int, help="default: the one before the newest")
+    unused = command("unused-files", _unused_files, _offer_table)
     unused.add_argument("--keep", type=int, default=7, help="versions to keep")
 
     run = _add_described(commands, "run", _run)

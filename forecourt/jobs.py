@@ -83,6 +83,7 @@ from forecourt.plans.fact_upkeep import (
     sales_by_month_refresh,
     sales_by_seller_refresh,
 )
+from forecourt.plans.trusted import build_warehouse_trusted
 from forecourt.quality.identity import customer_identity_clusters
 from forecourt.quality.quarantine import quarantine_sales
 from forecourt.quality.reconciliation import mart_reconciliation
@@ -109,6 +110,7 @@ __all__ = [
     "backfill_missing_sales",
     "build_warehouse",
     "build_warehouse_gated",
+    "build_warehouse_trusted",
     "cross_dealership_sales",
     "customer_cohorts",
     "customer_dimension_changes",

@@ -73,9 +73,9 @@ def _broadcast_parents(models: _Models, checks: _Numbered) -> dict[Check, KeySet
 
 
 def _evidence(models: _Models, checks: _Numbered) -> Iterator[DataFrame]:
-    """Scan each model once, giving a row for each null and for each reference that is in doubt.
+    """Scan each model once, giving a row for each null and for each foreign key that is in doubt.
 
-    Broadcast parent keys settle a reference on the spot. Other parents give their keys as rows too.
+    Broadcast parent keys settle the doubt on the spot. Other parents give their keys as rows too.
     """
     models, entries = dict(models), defaultdict(list)
     known = _broadcast_parents(models, checks)

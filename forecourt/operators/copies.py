@@ -41,7 +41,9 @@ def expand_copies(rows: DataFrame) -> DataFrame:
         "*", f"explode(sequence(0L, {COPIES} - 1, {_PORTION}L)) AS _made"
     )
     if not is_small(rows):
-        portions = portions.repartition(shuffle_partitions(rows), *portions.columns)
+        # Without their origin, equal rows would all be sent to the same task.
+        origins = portions.withColumn("_origin", F.spark_partition_id())
+        portions = origins.repartition(shuffle_partitions(rows), *origins.columns).drop("_origin")
     return _expand_in_place(portions, f"least({_PORTION}, {COPIES} - _made)").drop("_made")
 
 

@@ -55,19 +55,19 @@ class KeySet:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self._block} AS _block")
 
-    def _tested(self, rows: DataFrame, name: str, how: str, keys_like: DataFrame) -> DataFrame:
-        on = ["_block", *self._others]
-        joined = lookup(self._placed(rows), self._blocks, on, how, self._placed(keys_like))
+    def _test(self, rows: DataFrame, name: str, how: str, keys_like: DataFrame | None) -> DataFrame:
+        like = None if keys_like is None else self._placed(keys_like)
+        joined = lookup(self._placed(rows), self._blocks, ["_block", *self._others], how, like)
         found = F.expr(f"coalesce(_members & {self._bit}, 0) <> 0 AS {name}")
         return joined.select(*rows.columns, found)
 
     def flag(self, rows: DataFrame, name: str, keys_like: DataFrame | None = None) -> DataFrame:
         """Add a column that says whether a row's key is in the set; `keys_like` as in `lookup`."""
-        return self._tested(rows, name, "left", rows if keys_like is None else keys_like)
+        return self._test(rows, name, "left", keys_like)
 
-    def rows_in(self, rows: DataFrame) -> DataFrame:
+    def rows_in(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """Keep the rows whose key is in the set, as a semi join does."""
-        return self._tested(rows, "_in_set", "inner", rows).where("_in_set").drop("_in_set")
+        return self._test(rows, "_in_set", "inner", keys_like).where("_in_set").drop("_in_set")
 
     def rows_not_in(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is null or not in the set, as an anti join does."""
@@ -105,7 +105,8 @@ def keys_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 def count_distinct_keys(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """Count each group's distinct non-null values of a whole-number column, as `distinct_keys`."""
-    blocks = rows.groupBy(*by, F.expr(block_of(key))).agg(F.expr(f"bit_or({bit_of(key)}) AS members"))
+    members = F.expr(f"bit_or({bit_of(key)}) AS members")
+    blocks = rows.groupBy(*by, F.expr(block_of(key))).agg(members)
     return blocks.groupBy(*by).agg(F.expr("coalesce(sum(bit_count(members)), 0) AS distinct_keys"))
 
 

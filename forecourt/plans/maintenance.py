@@ -1,4 +1,6 @@
-"""Housekeeping for tables that have been merged into for a long time."""
+"""Housekeeping for stored tables."""
+
+from dataclasses import replace
 
 from forecourt.errors import SettingError
 from forecourt.operators.merge import cluster_by_key
@@ -14,6 +16,15 @@ def compact(table: Table) -> None:
     table.replace(packed, **stored.notes)
 
 
+def restore(table: Table, version: int | None = None) -> None:
+    """Undo a bad load or repair by publishing an earlier version again, by default the previous."""
+    newest = table.snapshot().version
+    wanted = newest - 1 if version is None else version
+    if not 0 < wanted < newest:
+        raise SettingError(f"{table.path} has no earlier version {wanted}.")
+    table.publish(replace(table.snapshot(wanted), version=newest))
+
+
 def unused_files(table: Table, keep: int) -> list[str]:
     """List the data files that none of the newest `keep` versions reads. Nothing is removed.
 

@@ -2,6 +2,9 @@
 
 They all compare with `spark.sql.autoBroadcastJoinThreshold`. With that set to -1 nothing counts as
 small, and every job takes the path that it takes on the largest tables.
+
+PySpark has no call for the sizes that `explain("cost")` prints, so this module, and no other, reads
+them off the query's plan.
 """
 
 from collections.abc import Mapping

@@ -57,6 +57,11 @@ def test_copies_are_all_made_and_not_by_one_task(spark, large_scale):
     assert busiest_share(expanded) < 0.5
 
 
+def test_equal_counted_rows_are_not_expanded_by_one_task(spark, large_scale):
+    equal = spark.range(6400, numPartitions=64).selectExpr("1 AS key", f"2L AS {COPIES}")
+    assert busiest_share(expand_copies(equal)) < 0.5
+
+
 def test_joining_counted_rows_equals_joining_the_rows(spark, any_scale):
     rows = local_frame(spark, [(1, 1), (1, 2), (2, None), (3, 1)], "a int, b int")
     ones = local_frame(spark, zip([1, 1, 2, None]), "a int")

@@ -3,9 +3,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.errors import ColumnError, MissingTableError
+from forecourt.errors import ColumnError, MissingTableError, SettingError
 from forecourt.operators.merge import upsert
-from forecourt.plans.maintenance import compact, unused_files
+from forecourt.plans.maintenance import compact, restore, unused_files
 from forecourt.sources.files import read_table
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
@@ -81,6 +81,17 @@ def test_compacting_orders_the_files_by_key(spark, table, large_scale):
     assert table.snapshot().notes == {"origin": "test"}
 
 
+def test_restoring_undoes_a_merge_and_can_be_undone(spark, table):
+    table.replace(spark.range(2))
+    with pytest.raises(SettingError, match="no earlier version"):
+        restore(table)
+    upsert(table, spark.range(5), ["id"])
+    restore(table)
+    assert table.read().count() == 2
+    restore(table, 2)
+    assert table.read().count() == 5 and table.version() == 4
+
+
 def test_unused_files_spares_kept_versions_and_writes_in_progress(spark, table):
     abandoned = table.stage(spark.range(1)).snapshot
     for size in (1, 2, 3):

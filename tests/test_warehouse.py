@@ -9,6 +9,7 @@ from forecourt import jobs
 from forecourt.catalog import FACT, LANDING_TABLES
 from forecourt.definitions import sql_definition
 from forecourt.errors import MissingTableError
+from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
 from forecourt.plans.build import build
@@ -23,7 +24,14 @@ from tests.networks import (
     worked_source_sales,
     write_network,
 )
-from tests.support import assert_same_rows, crash_on_publishing, plan_of, settings, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_publishing,
+    plan_of,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -127,6 +135,17 @@ def test_a_relationship_is_not_checked_against_a_skipped_parent(land, warehouse)
     assert sum(check.model == "dim_cidades" for check in outcome.failures) == 3
 
 
+def test_the_trusted_marts_all_add_up_to_the_same_total(spark, data_root, warehouse):
+    report = jobs.build_warehouse_trusted(spark, str(data_root / "sf0.001"), warehouse.root)
+    assert set(tuples(report.select("status"))) == {("passed",)}
+    trusted = Warehouse(spark, f"{warehouse.root}/trusted")
+    expected = trusted.read(FACT).selectExpr("count(*)", "sum(valor_venda)").first()
+    assert expected[0] > 0
+    for mart in DAILY_MARTS:
+        totals = trusted.read(mart.name).selectExpr("sum(quantidade_vendas)", "sum(faturamento)")
+        assert_same_rows(totals, [expected])
+
+
 def test_a_merge_goes_by_time_alone_until_a_full_refresh(spark, worked, warehouse):
     merged = jobs.fact_sales_incremental(spark, worked, warehouse.root)
     amounts = dict(tuples(merged.select("venda_id", "valor_venda")))
