@@ -19,7 +19,8 @@ from forecourt.marts.sales import DAILY_MARTS
 from forecourt.plans.build import Build, build
 from forecourt.plans.daily import run_day
 from forecourt.plans.maintenance import compact, restore, unused_files
-from forecourt.plans.views import publish_views
+from forecourt.plans.views import check_stored_models, publish_views
+from forecourt.runtime.scratch import pin
 from forecourt.runtime.session import session_builder
 from forecourt.sources.database import DatabaseSource, DatabaseTarget
 from forecourt.sources.files import FolderSource, read_tables
@@ -88,6 +89,13 @@ def _build(spark: SparkSession, arguments: Namespace) -> int:
     return _finish_build(outcome, arguments)
 
 
+def _check(spark: SparkSession, arguments: Namespace) -> int:
+    """Show the checks that the stored models fail, and exit with 1 if there are any."""
+    failed = pin(check_stored_models(Warehouse(spark, arguments.warehouse))).where("NOT passed")
+    failed.drop("passed").show(failed.count(), truncate=False)
+    return int(not failed.isEmpty())
+
+
 def _resync(spark: SparkSession, arguments: Namespace) -> None:
     """Compare whole landing tables with the source, and repair every difference."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -204,6 +212,7 @@ def _parser() -> ArgumentParser:
     command("day", _day, _offer_source, _offer_guard, _offer_build_switches)
     command("ingest", _ingest, _offer_source, _offer_guard, _offer_landing_tables)
     command("build", _build, _offer_build_switches)
+    command("check", _check)
     command("resync", _resync, _offer_source, _offer_landing_tables)
     command("sql", _sql, _offer_output).add_argument("query")
     marts = [mart.name for mart in DAILY_MARTS]

@@ -4,6 +4,7 @@ from forecourt.functions.dates import (
     change_time,
     changed_since,
     epoch_micros,
+    latest_wall_clock,
     month_number,
     month_start,
     wall_clock,
@@ -24,6 +25,7 @@ __all__ = [
     "comparable_text",
     "epoch_micros",
     "from_money_parts",
+    "latest_wall_clock",
     "money_parts",
     "money_sum",
     "month_number",

@@ -1,4 +1,4 @@
-"""Calendar and audit-time expressions. None of them depends on the session time zone."""
+"""Calendar and audit-time expressions. On zone-less times, none depends on the session's zone."""
 
 from datetime import datetime
 
@@ -13,6 +13,14 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def latest_wall_clock(moment: Column | str) -> Column:
+    """Aggregate to the latest time in the form that `wall_clock` takes back.
+
+    A zoned time would reach Python in the machine's zone, but be read back in the session's.
+    """
+    return F.max(moment).cast("timestamp_ntz")
+
+
 def change_time() -> Column:
     """When a row last changed: its update time, even if that is earlier, else its creation time."""
     return F.coalesce(UPDATED_AT, CREATED_AT)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import LANDING_TABLES, landing_key
-from forecourt.functions import change_time, changed_since, wall_clock
+from forecourt.functions import change_time, changed_since, latest_wall_clock, wall_clock
 from forecourt.runtime.frames import local_frame, union_all
 from forecourt.runtime.scratch import pin
 from forecourt.sources.files import read_tables
@@ -46,7 +46,8 @@ class Marks:
         trusted = change_time()
         if guard.not_after:
             trusted = F.when(trusted <= wall_clock(guard.not_after), trusted)
-        rows, max_id, latest = landed.agg(F.count("*"), F.max(key), F.max(trusted)).first()
+        found = landed.agg(F.count("*"), F.max(key), latest_wall_clock(trusted))
+        rows, max_id, latest = found.first()
         return cls(rows, max_id, latest - guard.lookback if latest else None)
 
     @property
@@ -119,6 +120,7 @@ def landing_watermarks(
             rows_in_future=F.count_if(F.col("changed_at") > wall_clock(last_load)),
         )
     )
+    # One row per landing table, and so small enough to broadcast.
     time_marks = marks.selectExpr("table_name", "max_updated_at AS changed_at")
     on_mark = (
         keys_and_times(tables)

@@ -36,6 +36,7 @@ def _later(one, other):
 
 
 def _days(offered: DataFrame, marks: Marks, key: str) -> Iterator[_Day]:
+    """Work out each day's marks in turn, from one collected row of maxima per calendar day."""
     maxima = offered.groupBy("file_date").agg(F.count("*"), F.max(key), F.max(change_time()))
     for file_date, rows, top_key, top_time in sorted(maxima.collect()):
         if marks.max_id is None and top_key <= marks.known_up_to:
@@ -51,6 +52,7 @@ def _days(offered: DataFrame, marks: Marks, key: str) -> Iterator[_Day]:
 
 
 def _accepted(offered: DataFrame, days: list[_Day], key: str) -> DataFrame:
+    """Keep the rows that their day's marks select. One row per calendar day is broadcast."""
     starts = local_frame(
         offered.sparkSession,
         [(day.file_date, day.before.known_up_to, day.before.max_updated_at) for day in days],

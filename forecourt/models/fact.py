@@ -9,10 +9,9 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.catalog import SALE_LINKS, UPDATED_AT, star_key
-from forecourt.functions import changed_since, wall_clock
+from forecourt.functions import changed_since, latest_wall_clock, wall_clock
 from forecourt.models.dimensions import star_rows
 from forecourt.operators.copies import join_counted, join_expanded
 from forecourt.operators.keys import repeated_keys
@@ -67,7 +66,7 @@ def refresh_fact(
     """
     if full_refresh or not table.exists():
         return table.replace(reshape(fact_rows(landed_sales, dimensions)))
-    bound = table.read().agg(F.max(UPDATED_AT)).first()[0] or EARLIEST_BOUND
+    bound = table.read().agg(latest_wall_clock(UPDATED_AT)).first()[0] or EARLIEST_BOUND
     recent = landed_sales.where(changed_since(wall_clock(bound))).where("id_vendas IS NOT NULL")
     upsert(table, reshape(fact_rows(recent, dimensions)), [KEY], before_publish=before_publish)
     return table.read()

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from forecourt.operators.copies import COPIES, weight
 from forecourt.operators.keys import KeySet, repeated_keys
@@ -115,13 +116,16 @@ def count_failures(models: _Models, checks: Sequence[Check]) -> DataFrame:
     """Run all checks in one query that shuffles nothing but pre-counted values.
 
     Returns one row per check. `failures` counts null rows, values that repeat, or rows without a
-    parent. The columns of all uniqueness and relationship checks must have the same type.
+    parent.
     """
     numbered = dict(enumerate(checks))
-    unique = {number: check for number, check in numbered.items() if check.kind == UNIQUE}
-    others = {number: check for number, check in numbered.items() if check.kind != UNIQUE}
-    finders = ((_repeats, unique), (_nulls_and_orphans, others))
-    found = union_all(find(models, some) for find, some in finders if some)
+    # Only values of one type can share a shuffle. Not-null checks have none, and go with the ids.
+    batches = defaultdict(dict)
+    for number, check in numbered.items():
+        find = _repeats if check.kind == UNIQUE else _nulls_and_orphans
+        values = models[check.model].schema[check.column].dataType
+        batches[find, LongType() if check.kind == NOT_NULL else values][number] = check
+    found = union_all(find(models, batch) for (find, _), batch in batches.items())
     tallies = found.groupBy("number").agg(F.expr("sum(failures) AS failures"))
     listed = local_frame(
         found.sparkSession,

@@ -1,13 +1,29 @@
-"""Opening a warehouse to Spark SQL."""
+"""Querying and checking a warehouse as it is stored."""
+
+from pyspark.sql import DataFrame
 
 from forecourt.catalog import LANDING_TABLES
+from forecourt.errors import MissingTableError
 from forecourt.models.stage import publish_stage
+from forecourt.operators.checks import count_failures
+from forecourt.quality.rules import CHECKS, MODEL_KEYS
 from forecourt.sources.warehouse import Warehouse
 
 
-def publish_views(warehouse: Warehouse) -> None:
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Give the session a view of every stored table as it is now, and the stage views."""
-    for name, rows in warehouse.read_all(warehouse.table_names()).items():
+    views = warehouse.read_all(warehouse.table_names())
+    if not views:
+        raise MissingTableError(f"There are no tables in {warehouse.root}.")
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-        if name in LANDING_TABLES:
-            publish_stage(name, rows)
+    landed = [name for name in LANDING_TABLES if name in views]
+    return views | {f"stg_{name}": publish_stage(name, views[name]) for name in landed}
+
+
+def check_stored_models(warehouse: Warehouse) -> DataFrame:
+    """Run all checks on the models as they are stored, without building any."""
+    models = publish_views(warehouse)
+    if missing := [model for model in MODEL_KEYS if model not in models]:
+        raise MissingTableError(f"{warehouse.root} lacks the models: {', '.join(missing)}.")
+    return count_failures(models, CHECKS)

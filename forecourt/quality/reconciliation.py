@@ -30,7 +30,7 @@ def reconcile(models: Models) -> DataFrame:
     """
     chains = {FACT: (), **{mart.name: mart.chain for mart in DAILY_MARTS}}
     entry_keys = ", ".join(
-        f"'{model}', {star_key(chain[0]) if chain else 'NULL'}, {not chain}"
+        f"'{model}', bigint({star_key(chain[0]) if chain else 'NULL'}), {not chain}"
         for model, chain in chains.items()
     )
     sales = (

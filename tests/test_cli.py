@@ -12,6 +12,12 @@ def test_a_day_from_nothing_and_a_report_on_its_warehouse(spark, warehouse, tmp_
     source, output = write_network(tmp_path / "source", clean_network()), str(tmp_path / "idle")
     assert main(["day", "--source", source, "--warehouse", warehouse.root, "--gated"]) == 0
     assert capsys.readouterr().out.count("passed") == 18
+    assert main(["check", "--warehouse", warehouse.root]) == 0
+    warehouse.table("dim_estados").replace(warehouse.read("dim_estados").limit(0))
+    assert main(["check", "--warehouse", warehouse.root]) == 1
+    assert "dim_cidades" in capsys.readouterr().out
+    assert main(["restore", "dim_estados", "--warehouse", warehouse.root]) == 0
+    assert warehouse.read("dim_estados").count() == 1
 
     report = ["run", "members_without_sales", "--data", warehouse.root, "--since", "2024-06-01"]
     assert main([*report, "--output", output]) == 0

@@ -73,6 +73,13 @@ def test_without_a_time_mark_everything_is_taken(start, warehouse, landed):
     assert amounts(warehouse) == {-1: 100, 0: 100, 5: 100, **({9: 1} if landed else {})}
 
 
+def test_a_mark_on_zoned_times_selects_the_rows_that_set_it(source, warehouse):
+    times = ("data_inclusao", "data_atualizacao")
+    landed = warehouse.read("vendas")
+    zoned = landed.withColumns({name: landed[name].cast("timestamp") for name in times})
+    assert tuples(zoned.where(Marks.of(zoned, KEY).selects(KEY)).select(KEY)) == [(6,)]
+
+
 def test_a_guard_recovers_edits_that_the_time_mark_hides(start, warehouse):
     mistyped = sale(4, updated="2042-02-01")
     edits = [

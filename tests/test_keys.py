@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from forecourt.operators.checks import NOT_NULL, RELATIONSHIP, UNIQUE, Check, count_failures
 from forecourt.operators.compare import differing_keys
 from forecourt.operators.copies import COPIES
 from forecourt.operators.keys import KeySet, count_distinct_keys, keys_not_in, repeated_keys
@@ -98,3 +99,22 @@ def test_differences_that_a_careless_fingerprint_would_miss(spark):
     )
     expected = [(key, *map(len, cases[key])) for key in cases.keys() - {"same", None}]
     assert_same_rows(differing_keys(left, right, "key"), expected)
+
+
+def test_checks_may_mix_text_and_number_keys(spark, any_scale):
+    schema = "code string, number int"
+    models = {
+        "parent": local_frame(spark, [("a", 1), ("a", 2), ("b", 2), (None, 3), (None, 3)], schema),
+        "child": local_frame(spark, [("a", 9), ("z", 1), ("z", None), (None, 1), ("", 1)], schema),
+    }
+    expected = {
+        Check("parent", "code", UNIQUE): 1,
+        Check("parent", "number", UNIQUE): 2,
+        Check("child", "code", NOT_NULL): 1,
+        Check("child", "code", RELATIONSHIP, "parent"): 3,
+        Check("child", "number", RELATIONSHIP, "parent"): 1,
+    }
+    assert_same_rows(
+        count_failures(models, list(expected)).drop("passed"),
+        [(check.model, check.column, check.kind, count) for check, count in expected.items()],
+    )

@@ -13,8 +13,9 @@ from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
 from forecourt.plans.build import build
+from forecourt.plans.daily import run_day
 from forecourt.quality.rules import CHECKS
-from forecourt.sources.files import read_tables
+from forecourt.sources.files import FolderSource, read_tables
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import (
     at,
@@ -176,6 +177,27 @@ def test_many_sales_are_not_shuffled_when_few_dimension_keys_repeat(spark, land,
         assert fact.count() == 2 * 100_001
 
 
+def test_days_work_on_the_column_types_that_databases_often_have(spark, warehouse, tmp_path):
+    def export(name, sales):
+        plain = write_network(tmp_path / name / "plain", {**worked_network(), "vendas": sales})
+        for table, rows in read_tables(spark, plain, LANDING_TABLES).items():
+            types = {"bigint": "int", "timestamp_ntz": "timestamp", "decimal(12,3)": "dec(38,18)"}
+            wanted = {column: types.get(kind, kind) for column, kind in rows.dtypes}
+            if "id_clientes" in wanted:
+                wanted["id_clientes"] = "bigint"
+            retyped = rows.withColumns({c: rows[c].cast(kind) for c, kind in wanted.items()})
+            retyped.write.parquet(str(tmp_path / name / f"{table}.parquet"))
+        return FolderSource(spark, str(tmp_path / name))
+
+    run_day(export("first", worked_network()["vendas"]), warehouse)
+    just_after = sale(1, "110", updated="2024-03-01 00:00:01")
+    just_before = sale(2, "999", updated="2024-02-29 23:59:59")
+    outcome = run_day(export("second", [just_after, just_before]), warehouse)
+    amounts = dict(tuples(outcome.models[FACT].select("venda_id", "valor_venda")))
+    assert amounts == {1: 110, 2: 200, 3: None, 4: 50, 6: 80}
+    assert sum(outcome.failures.values()) == 6
+
+
 def stored_tables(warehouse):
     names = [folder.name for folder in Path(warehouse.root).iterdir()]
     return {name: tuples(rows) for name, rows in warehouse.read_all(names).items()}
