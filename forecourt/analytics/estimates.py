@@ -1,11 +1,13 @@
 """Figures estimated from sketches, which shuffle small summaries in place of the sales."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.network import dealership_states
 from forecourt.catalog import SALE_LINKS, landing_key
-from forecourt.functions import month_number, month_start, to_money
+from forecourt.functions import month_number, month_start, to_money, wall_clock
 from forecourt.marts.labels import GEOGRAPHY
 from forecourt.operators.joins import lookup
 from forecourt.operators.sketches import REGISTER_BITS, distinct_sketches, frequent_values
@@ -82,11 +84,24 @@ def approx_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_buyers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Store monthly buyer sketches per dealership, and estimate trailing-year buyers from them."""
-    sketches = monthly_buyer_sketches(read_table(spark, data_dir, "vendas"))
-    return rolling_buyers(Warehouse(spark, warehouse_dir).table("buyer_sketches").replace(sketches))
+    """Store monthly buyer sketches per dealership, and estimate trailing-year buyers from them.
+
+    With `since`, the stored sketches of earlier months are kept and their sales are not read.
+    """
+    sales = read_table(spark, data_dir, "vendas")
+    table = Warehouse(spark, warehouse_dir).table("buyer_sketches")
+    if since is None or not table.exists():
+        return rolling_buyers(table.replace(monthly_buyer_sketches(sales)))
+    first_month = month_start(wall_clock(since))
+    kept = table.read().where(F.col("mes_venda") < first_month)
+    fresh = monthly_buyer_sketches(sales.where(F.col("data_venda") >= first_month))
+    return rolling_buyers(table.replace(kept.unionByName(fresh)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ _OPTION_TYPES = {
     int | None: {"type": int},
     float: {"type": float},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
 }
 
 _BUILD_SWITCHES = {

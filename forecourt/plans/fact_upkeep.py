@@ -14,7 +14,7 @@ from forecourt.models.fact import KEY, refresh_fact
 from forecourt.models.star import FACT_INPUTS, stages_and_dimensions
 from forecourt.operators.compare import differing_keys
 from forecourt.runtime.threads import run_together
-from forecourt.sources.files import FolderSource
+from forecourt.sources.files import FolderSource, read_tables
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -70,7 +70,9 @@ def fact_sales_full(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build `fct_vendas` in full, replacing any earlier one, and return it."""
-    return FactUpkeep(Warehouse(spark, warehouse_dir), data_dir).refresh(full_refresh=True)
+    landing = read_tables(spark, data_dir, FACT_INPUTS)
+    table = Warehouse(spark, warehouse_dir).table(FACT)
+    return refresh_fact(table, landing["vendas"], stages_and_dimensions(landing), full_refresh=True)
 
 
 def fact_sales_incremental(

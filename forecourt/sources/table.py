@@ -9,6 +9,7 @@ A table has one writer at a time. Earlier versions are kept and stay readable.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from forecourt.errors import MissingTableError
 from forecourt.runtime import filesystem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -127,8 +130,10 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the whole table, and return its rows as read back."""
-        snapshot = replace(self.stage(rows, partition_by).snapshot, notes=notes)
+        staged = self.stage(rows, partition_by)
+        snapshot = replace(staged.snapshot, notes=notes)
         self.publish(snapshot)
+        log.info("%s: %d rows stored", staged.folder.path, staged.rows)
         return snapshot.read()
 
     def files_written_up_to(self, version: int) -> set[str]:

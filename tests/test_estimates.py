@@ -9,7 +9,7 @@ from forecourt import jobs
 from forecourt.catalog import LANDING_TABLES
 from forecourt.definitions import expand_includes
 from forecourt.operators.sketches import frequent_values
-from tests.networks import empty_network, tangled_network, write_network
+from tests.networks import at, empty_network, sale, tangled_network, write_network
 from tests.support import run_sql, tuples
 
 
@@ -71,6 +71,19 @@ def test_rolling_buyers(spark, data_dir):
     assert keyed(jobs.approx_rolling_buyers(spark, data_dir)) == expected
 
 
+def test_rolling_buyers_need_only_the_recent_sales_again(spark, warehouse, tmp_path):
+    def run(name, sales, **options):
+        data_dir = write_network(tmp_path / name, {"vendas": sales})
+        return keyed(jobs.approx_rolling_buyers(spark, data_dir, warehouse.root, **options))
+
+    february = [sale(3, customer=2, sold="2024-02-01"), sale(4, customer=3, sold="2024-02-20")]
+    run("before", [sale(1, customer=1), sale(2, customer=2), february[0]])
+    assert run("after", february, since=at("2024-02-15")) == {
+        (1, at("2024-01-01")): (2, 2, 2),
+        (1, at("2024-02-01")): (2, 2, 3),
+    }
+
+
 def test_price_quantiles(spark, data_dir):
     groups = exact(
         """SELECT tipo, year(data_venda), list(valor_venda ORDER BY valor_venda)
