@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import jobs
 from forecourt.catalog import LANDING_TABLES
 from forecourt.errors import WarehouseError
-from forecourt.ingestion.load import Source, ingest, load_report
+from forecourt.ingestion.load import Source, ingest, load_report, mirrors
 from forecourt.ingestion.marks import Guard
 from forecourt.ingestion.repairs import resync_tables
 from forecourt.marts.sales import DAILY_MARTS
@@ -78,8 +78,9 @@ def _day(spark: SparkSession, arguments: Namespace) -> int:
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Load what is new or changed into the landing tables."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    loads = ingest(_source(spark, arguments), warehouse, arguments.tables, _guard(arguments))
+    warehouse, names = Warehouse(spark, arguments.warehouse), arguments.tables
+    copies = mirrors(DatabaseTarget.from_environment(spark), names) if arguments.mirror else None
+    loads = ingest(_source(spark, arguments), warehouse, names, _guard(arguments), copies)
     load_report(warehouse, loads).show(truncate=False)
 
 
@@ -211,7 +212,8 @@ def _parser() -> ArgumentParser:
         return added
 
     command("day", _day, _offer_source, _offer_guard, _offer_build_switches)
-    command("ingest", _ingest, _offer_source, _offer_guard, _offer_landing_tables)
+    load = command("ingest", _ingest, _offer_source, _offer_guard, _offer_landing_tables)
+    load.add_argument("--mirror", action="store_true", help="also load FORECOURT_TARGET_URL")
     command("build", _build, _offer_build_switches)
     command("check", _check)
     command("resync", _resync, _offer_source, _offer_landing_tables)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,10 @@ from forecourt.ingestion.marks import (
     marks_by_table,
 )
 from forecourt.operators.keys import count_distinct_keys
-from forecourt.operators.merge import BeforePublish, conform, gather, upsert
+from forecourt.operators.merge import BeforePublish, Change, conform, gather, upsert
 from forecourt.runtime.frames import local_frame
 from forecourt.runtime.threads import attempt_each
+from forecourt.sources.database import DatabaseTarget
 from forecourt.sources.files import FolderSource, read_table, require_columns
 from forecourt.sources.warehouse import Warehouse
 
@@ -87,15 +89,15 @@ def ingest(
     warehouse: Warehouse,
     names: Iterable[str] = LANDING_TABLES,
     guard: Guard = NO_GUARD,
-    audits: Mapping[str, BeforePublish] | None = None,
+    before_publish: Mapping[str, BeforePublish] | None = None,
 ) -> dict[str, Load]:
     """Load tables side by side. Failures are raised together once the other tables are done.
 
-    `audits` may name a function per table, which sees its load before readers do and can stop it.
+    `before_publish` may name a function per table, which sees its load first and can stop it.
     """
 
     def load(name: str) -> Load:
-        return load_table(source, warehouse, name, guard, (audits or {}).get(name))
+        return load_table(source, warehouse, name, guard, (before_publish or {}).get(name))
 
     attempts = attempt_each(warehouse.spark, load, names)
     failures = {name: error for name, attempt in attempts.items() if (error := attempt.exception())}
@@ -105,6 +107,18 @@ def ingest(
     return loads
 
 
+def mirrors(target: DatabaseTarget, names: Iterable[str]) -> dict[str, BeforePublish]:
+    """Make `ingest` replace each batch's keys in a database too, before the landing table changes.
+
+    If the database refuses, the marks stay where they are and the next load sends the batch again.
+    """
+
+    def send(name: str, change: Change) -> None:
+        target.write(name, change.batch.read(), landing_key(name))
+
+    return {name: partial(send, name) for name in names}
+
+
 def load_report(warehouse: Warehouse, loads: Mapping[str, Load]) -> DataFrame:
     """Describe each load by the rows it took and replaced, and by the stored table it left."""
     counts = local_frame(

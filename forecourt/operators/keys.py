@@ -76,15 +76,15 @@ class KeySet:
     def places_near(self, rows: DataFrame, place: str) -> DataFrame:
         """Return the distinct `place` values of the rows that share a block with a key of the set.
 
-        The range of the keys is stated as well, which lets Parquet skip the row groups outside it.
+        The range of whole-number keys is stated as well, so Parquet skips the row groups outside
+        it. That takes literals: Spark does not push down a pair of subqueries.
         """
-        ends = ("min(_block)", "max(_block)")
         if self._packed:
-            ends = ("shiftleft(min(_block), 6)", "shiftleft(max(_block), 6) + 63")
-        lowest, highest = (self._blocks.selectExpr(end).scalar() for end in ends)
-        in_range = self._placed(rows.where(F.col(self.first).between(lowest, highest)))
+            ends = self._blocks.selectExpr("min(_block)", "max(_block)").first()
+            first, last = (end or 0 for end in ends)
+            rows = rows.where(F.col(self.first).between(first * 64, last * 64 + 63))
         wanted = self._blocks.select("_block").distinct() if self._others else self._blocks
-        held = in_range.select("_block", place).distinct()
+        held = self._placed(rows).select("_block", place).distinct()
         return held.join(wanted, "_block", "left_semi").select(place).distinct()
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.runtime.scratch import pin
 
-# A decimal(10,2) falls into one of 200,000 bands of 100,000 possible values each, which bounds
-# both windows below however many rows a group has.
+# A decimal(10,2) falls into one of 200,000 bands of at most 200,000 possible values each, which
+# bounds both windows below however many rows a group has.
 _BAND_WIDTH = 1000
 
 
@@ -17,8 +17,8 @@ def middle_amounts(rows: DataFrame, key: str, amount: str) -> DataFrame:
     The two are equal for an odd count, and their mean is the median. A histogram first tells which
     bands hold them, and only those bands are then counted value by value. Nulls are left out.
     """
-    banded = rows.dropna(subset=[key, amount]).select(
-        key, F.col(amount).alias("value"), F.floor(F.col(amount) / _BAND_WIDTH).alias("band")
+    banded = rows.dropna(subset=[key, amount]).selectExpr(
+        key, f"{amount} AS value", f"bigint({amount}) div {_BAND_WIDTH} AS band"
     )
     by_key = Window.partitionBy(key)
     middle_bands = pin(

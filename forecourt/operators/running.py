@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import hot_keys
 from forecourt.runtime.scratch import pin
-from forecourt.runtime.sizing import is_small
 
 _SLICE = "_slice"
 _WHOLE = "_whole"
@@ -53,7 +52,7 @@ def cut_into_slices(
 
 def has_large_group(rows: DataFrame, key: str) -> bool:
     """Tell whether some value of `key` has so many rows that they need `cut_into_slices`."""
-    return not is_small(rows) and bool(hot_keys(rows, F.col(key)))
+    return bool(hot_keys(rows, F.col(key)))
 
 
 def running(

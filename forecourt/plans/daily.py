@@ -60,7 +60,7 @@ def daily_ingestion_resume(
     source = FolderSource(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir).seed(data_dir, LANDING_TABLES)
     try:
-        ingest(source, warehouse, audits={"vendas": _stop})
+        ingest(source, warehouse, before_publish={"vendas": _stop})
     except IngestionError as error:
         if not all(isinstance(failure, DrillStop) for failure in error.failures.values()):
             raise

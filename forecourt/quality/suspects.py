@@ -34,15 +34,17 @@ def find_price_outliers(sales: DataFrame, factor: int = 2, least_amounts: int =
         .selectExpr("id_veiculos", "(lower_middle + upper_middle) * 0.5 AS median")
         .where("median > 0")
     )
-    amount, median = F.col("valor_venda"), F.col("median")
-    direction = F.when(amount * factor < median, "low").when(amount > median * factor, "high")
+    # Amounts are whole cents, so limits rounded inwards to cents select the same sales.
+    limits = medians.selectExpr(
+        "id_veiculos",
+        "double(median) AS median_amount",
+        f"CAST(ceil(median / {factor}, 2) AS DECIMAL(18,2)) AS least",
+        f"CAST(floor(median * {factor}, 2) AS DECIMAL(18,2)) AS most",
+    )
+    direction = "CASE WHEN valor_venda < least THEN 'low' WHEN valor_venda > most THEN 'high' END"
     return (
-        lookup(amounts, medians, "id_veiculos")
-        .select(
-            *amounts.columns,
-            median.cast("double").alias("median_amount"),
-            direction.alias("direction"),
-        )
+        lookup(amounts, limits, "id_veiculos")
+        .selectExpr(*amounts.columns, "median_amount", f"{direction} AS direction")
         .where("direction IS NOT NULL")
     )
 

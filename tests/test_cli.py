@@ -47,6 +47,11 @@ def test_repairing_querying_and_exporting(spark, warehouse, tmp_path, database_u
     copy = DatabaseSource(spark, database_url, "reports").read("vendas")
     assert_same_rows(copy, [sale(1, "7.005")])
 
+    changed = [sale(1, "8", updated="2024-03-01"), sale(3)]
+    later = write_network(tmp_path / "later", {"vendas": changed})
+    assert main(["ingest", "--source", later, "--mirror", *sales]) == 0
+    assert_same_rows(DatabaseSource(spark, database_url, "reports").read("vendas"), changed)
+
 
 def test_a_gated_build_fails_on_bad_data(warehouse, tmp_path):
     source = write_network(tmp_path / "source", worked_network())

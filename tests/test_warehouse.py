@@ -236,6 +236,24 @@ def test_a_monthly_refresh_survives_a_crash(spark, warehouse, tmp_path, crashing
     )
 
 
+def test_outliers_start_one_cent_beyond_half_and_twice_the_median(spark, tmp_path):
+    amounts = {
+        1: ["49.99", "50", "100", "200", "200.01"],
+        2: ["50", "50.01", "100", "100.01", "200.01", "200.02"],
+    }
+    sales = [sale(0, paid, vehicle=vehicle) for vehicle in amounts for paid in amounts[vehicle]]
+    found = jobs.price_outliers(spark, write_network(tmp_path, {"vendas": sales}))
+    assert_same_rows(
+        found.drop("id_vendas"),
+        [
+            (1, Decimal("49.99"), 100.0, "low"),
+            (1, Decimal("200.01"), 100.0, "high"),
+            (2, Decimal("50.00"), 100.005, "low"),
+            (2, Decimal("200.02"), 100.005, "high"),
+        ],
+    )
+
+
 def test_a_new_export_has_no_stale_month(spark, worked, warehouse, tmp_path):
     def folders(data_dir):
         files = jobs.dashboard_extract(spark, data_dir, warehouse.root).inputFiles()
