@@ -92,7 +92,7 @@ def approx_rolling_buyers(
 ) -> DataFrame:
     """Store monthly buyer sketches per dealership, and estimate trailing-year buyers from them.
 
-    With `since`, the stored sketches of earlier months are kept and their sales are not read.
+    With `since`, the stored sketches of earlier months are kept, and those sales not needed.
     """
     sales = read_table(spark, data_dir, "vendas")
     table = Warehouse(spark, warehouse_dir).table("buyer_sketches")

@@ -16,14 +16,14 @@ from forecourt.ingestion.load import Source, ingest, load_report, mirrors
 from forecourt.ingestion.marks import Guard
 from forecourt.ingestion.repairs import resync_tables
 from forecourt.marts.sales import DAILY_MARTS
-from forecourt.plans.build import Build, build
+from forecourt.plans.build import Build, build_from_own_tables
 from forecourt.plans.daily import run_day
 from forecourt.plans.maintenance import compact, restore, unused_files
 from forecourt.plans.views import check_stored_models, publish_views
 from forecourt.runtime.scratch import pin
 from forecourt.runtime.session import session_builder
 from forecourt.sources.database import DatabaseSource, DatabaseTarget
-from forecourt.sources.files import FolderSource, read_tables
+from forecourt.sources.files import FolderSource
 from forecourt.sources.warehouse import Warehouse
 
 # How the command line spells each type of job option.
@@ -86,9 +86,8 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def _build(spark: SparkSession, arguments: Namespace) -> int:
     """Build and check the models from the warehouse's landing tables."""
-    landing = read_tables(spark, arguments.warehouse, LANDING_TABLES)
-    outcome = build(landing, Warehouse(spark, arguments.warehouse), **_build_options(arguments))
-    return _finish_build(outcome, arguments)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    return _finish_build(build_from_own_tables(warehouse, **_build_options(arguments)), arguments)
 
 
 def _check(spark: SparkSession, arguments: Namespace) -> int:

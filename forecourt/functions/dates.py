@@ -27,7 +27,7 @@ def change_time() -> Column:
 
 
 def changed_since(bound: Column) -> Column:
-    """Test `change_time() >= bound`, spelled out so that Parquet and JDBC can push it down."""
+    """Test `change_time() >= bound`, spelled out so that Spark can hand it to a database."""
     updated = F.col(UPDATED_AT)
     return (updated >= bound) | (updated.isNull() & (F.col(CREATED_AT) >= bound))
 
@@ -42,7 +42,7 @@ def month_number(moment: Column | str) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
-def epoch_micros(column: str) -> Column:
-    """Count the wall-clock microseconds from 1970 to a zone-less timestamp."""
-    elapsed = f"`{column}` - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+def epoch_micros(moment: str) -> Column:
+    """Count the wall-clock microseconds from 1970 to a zone-less timestamp, given as SQL."""
+    elapsed = f"{moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     return F.expr(f"CAST(CAST({elapsed} AS DECIMAL(19,6)) * 1000000 AS BIGINT)")

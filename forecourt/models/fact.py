@@ -10,14 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from forecourt.catalog import SALE_LINKS, UPDATED_AT, star_key
+from forecourt.catalog import CREATED_AT, SALE_LINKS, UPDATED_AT, star_key
 from forecourt.functions import changed_since, latest_wall_clock, wall_clock
 from forecourt.models.dimensions import star_rows
 from forecourt.operators.copies import join_counted, join_expanded
 from forecourt.operators.keys import repeated_keys
 from forecourt.operators.merge import BeforePublish, cluster_by_key, upsert
 from forecourt.runtime.sizing import fits_broadcast, is_small, pin_together
-from forecourt.sources.table import Table
+from forecourt.sources.table import Snapshot, Table
 
 Models = Mapping[str, DataFrame]
 
@@ -54,6 +54,7 @@ def refresh_fact(
     landed_sales: DataFrame,
     dimensions: Models,
     *,
+    stored_sales: Snapshot | None = None,
     full_refresh: bool = False,
     reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     before_publish: BeforePublish | None = None,
@@ -62,11 +63,14 @@ def refresh_fact(
 
     Recent means changed at or after the fact's latest change. Unlike the landing load this ignores
     keys, so a new sale with an old or null change time stays out until a full refresh. `reshape`
-    changes the fact's columns, and the stored table follows.
+    changes the fact's columns, and the stored table follows. Given the `stored_sales` that the
+    landed ones are read from, a merge reads only their folders that can hold recent sales.
     """
     if full_refresh or not table.exists():
         return table.replace(reshape(fact_rows(landed_sales, dimensions)))
     bound = table.read().agg(latest_wall_clock(UPDATED_AT)).first()[0] or EARLIEST_BOUND
+    if stored_sales:
+        landed_sales = stored_sales.reaching(bound, CREATED_AT, UPDATED_AT).read()
     recent = landed_sales.where(changed_since(wall_clock(bound))).where("id_vendas IS NOT NULL")
     upsert(table, reshape(fact_rows(recent, dimensions)), [KEY], before_publish=before_publish)
     return table.read()

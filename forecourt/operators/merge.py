@@ -115,9 +115,9 @@ def _remove_keys(table: Table, stored: Snapshot, keys: DataFrame) -> Snapshot:
     touched = files_holding(stored, outgoing)
     if not touched.paths:
         return stored
-    untouched = [] if touched is stored else sorted(stored.files() - set(touched.paths))
+    untouched = set() if touched is stored else stored.files() - set(touched.paths)
     kept = table.stage(without_keys(touched.read(), outgoing))
-    return replace(stored, paths=[*untouched, *kept.snapshot.paths])
+    return stored.only(untouched).plus(kept.snapshot)
 
 
 def upsert(
@@ -151,7 +151,7 @@ def upsert(
     if deletes is not None:
         outgoing = outgoing.unionByName(deletes)
     kept = _remove_keys(table, _sync_schema(table, before, rows.schema), outgoing)
-    after = kept.plus(batch.snapshot, notes or {})
+    after = kept.plus(batch.snapshot, **(notes or {}))
     if before_publish:
         before_publish(Change(before, after, batch.snapshot))
     table.publish(after)
@@ -199,7 +199,7 @@ def append_rows(table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
     if not batch.rows and stored.version:
         batch.folder.remove()
         return stored.only(set()).read()
-    table.publish(stored.plus(batch.snapshot, notes))
+    table.publish(stored.plus(batch.snapshot, **notes))
     return batch.snapshot.read()
 
 

@@ -20,6 +20,7 @@ from forecourt.quality.rules import CHECKS
 from forecourt.runtime.frames import local_frame, union_all
 from forecourt.runtime.threads import run_each, run_together
 from forecourt.sources.files import read_tables
+from forecourt.sources.table import Snapshot
 from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,7 +108,7 @@ class Build:
 
 
 def _steps(
-    landing: Models, warehouse: Warehouse, full_refresh: bool, incremental_marts: bool
+    landing: Models, warehouse: Warehouse, incremental_marts: bool, **fact_options
 ) -> dict[str, Step]:
     def stage(table: str, _: Models) -> DataFrame:
         return publish_stage(table, landing[table])
@@ -117,8 +118,7 @@ def _steps(
         return warehouse.table(f"dim_{table}").replace(rows)
 
     def fact(models: Models) -> DataFrame:
-        table = warehouse.table(FACT)
-        return refresh_fact(table, landing["vendas"], models, full_refresh=full_refresh)
+        return refresh_fact(warehouse.table(FACT), landing["vendas"], models, **fact_options)
 
     def mart(which: Mart, models: Models) -> DataFrame:
         if incremental_marts:
@@ -143,6 +143,7 @@ def build(
     full_refresh: bool = False,
     gated: bool = False,
     incremental_marts: bool = False,
+    stored_sales: Snapshot | None = None,
 ) -> Build:
     """Build all models from the landing tables and check them. A stored fact is merged into.
 
@@ -151,7 +152,9 @@ def build(
     nothing, so the checks share one pass while the marts are built. With `incremental_marts` those
     come out the same, but read only the fact's files that have changed since they last did.
     """
-    steps = _steps(landing, warehouse, full_refresh, incremental_marts)
+    steps = _steps(
+        landing, warehouse, incremental_marts, full_refresh=full_refresh, stored_sales=stored_sales
+    )
     outcome = Build(warehouse.spark, {model: step.layer for model, step in steps.items()})
 
     def is_ready(step: Step) -> bool:
@@ -172,6 +175,12 @@ def build(
     return outcome
 
 
+def build_from_own_tables(warehouse: Warehouse, **options: bool) -> Build:
+    """Build from the warehouse's landing tables, of which a merge need read only recent folders."""
+    landing = read_tables(warehouse.spark, warehouse.root, LANDING_TABLES)
+    return build(landing, warehouse, stored_sales=warehouse.table("vendas").snapshot(), **options)
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,

@@ -7,9 +7,9 @@ from forecourt.ingestion.load import IngestionError, Source, ingest, load_report
 from forecourt.ingestion.marks import NO_GUARD, Guard, marks_by_table
 from forecourt.marts.sales import BY_DEALERSHIP, by_revenue
 from forecourt.operators.merge import Change
-from forecourt.plans.build import Build, build
+from forecourt.plans.build import Build, build_from_own_tables
 from forecourt.plans.fact_upkeep import FactUpkeep
-from forecourt.sources.files import FolderSource, read_tables
+from forecourt.sources.files import FolderSource
 from forecourt.sources.warehouse import Warehouse
 
 CHECK_RESULTS = "check_results"
@@ -24,8 +24,7 @@ def run_day(
     once. After a stop at any point it is therefore enough to run the day again.
     """
     ingest(source, warehouse, guard=guard)
-    landing = read_tables(warehouse.spark, warehouse.root, LANDING_TABLES)
-    outcome = build(landing, warehouse, **build_options)
+    outcome = build_from_own_tables(warehouse, **build_options)
     warehouse.table(CHECK_RESULTS).replace(outcome.check_results())
     return outcome
 

@@ -29,7 +29,10 @@ class FactUpkeep:
 
     def refresh(self, **options) -> DataFrame:
         """Bring the fact in line with the landed sales; see `refresh_fact` for the options."""
-        return refresh_fact(self.table, self.warehouse.read("vendas"), self.dimensions, **options)
+        sales = self.warehouse.table("vendas").snapshot()
+        return refresh_fact(
+            self.table, sales.read(), self.dimensions, stored_sales=sales, **options
+        )
 
     def stored(self) -> DataFrame:
         """Return the stored fact, building it first if there is none."""

@@ -69,7 +69,8 @@ class OwnFolder:
     """A new, uniquely named folder. These are the only things that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._filesystem, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:

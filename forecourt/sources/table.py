@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Any
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.errors import MissingTableError
+from forecourt.functions import epoch_micros
 from forecourt.runtime import filesystem
 
 log = logging.getLogger(__name__)
@@ -30,7 +32,8 @@ class Snapshot:
     """A fixed set of Parquet paths, read under one schema.
 
     `version` is the published version that the snapshot is, or was derived from. `notes` holds
-    small facts that must change together with the rows.
+    small facts that must change together with the rows. `latest` holds, by the name of each folder,
+    the largest value that was written to each of its zone-less time columns.
     """
 
     spark: SparkSession
@@ -38,6 +41,7 @@ class Snapshot:
     paths: Sequence[str] = ()
     version: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
+    latest: Mapping[str, Mapping[str, int | None]] = field(default_factory=dict)
 
     @cached_property
     def _rows(self) -> DataFrame:
@@ -55,9 +59,27 @@ class Snapshot:
         """Narrow the snapshot to some of its files."""
         return replace(self, paths=sorted(files))
 
-    def plus(self, other: "Snapshot", notes: Mapping[str, Any]) -> "Snapshot":
+    def reaching(self, moment: datetime, *columns: str) -> "Snapshot":
+        """Leave out the folders in which all of the time columns are known to end before a moment.
+
+        Spark skips Parquet row groups by zoned times and dates, but reads all for zone-less times.
+        """
+        micros = (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        too_old = set()
+        for folder, noted in self.latest.items():
+            ends = [noted.get(column, micros) for column in columns]
+            if all(end is None or end < micros for end in ends):
+                too_old.add(folder)
+        return self.only({path for path in self.paths if too_old.isdisjoint(path.split("/"))})
+
+    def plus(self, other: "Snapshot", **notes: Any) -> "Snapshot":
         """Add another snapshot's paths, and some notes."""
-        return replace(self, paths=[*self.paths, *other.paths], notes={**self.notes, **notes})
+        return replace(
+            self,
+            paths=[*self.paths, *other.paths],
+            notes={**self.notes, **notes},
+            latest={**self.latest, **other.latest},
+        )
 
 
 @dataclass(frozen=True)
@@ -98,7 +120,7 @@ class Table:
         listing = json.loads(filesystem.read_text(self.spark, self._version_file(version)))
         paths = [path if ":/" in path else f"{self.path}/{path}" for path in listing["paths"]]
         schema = StructType.fromJson(listing["schema"])
-        return Snapshot(self.spark, schema, paths, version, listing["notes"])
+        return Snapshot(self.spark, schema, paths, version, listing["notes"], listing["latest"])
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a published version. Later writes do not change what the DataFrame returns."""
@@ -111,19 +133,24 @@ class Table:
         version = self.version()
         folder = filesystem.OwnFolder(self.spark, f"{self.path}/data", f"{version + 1:08d}")
         observation = Observation()
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        measures |= {f"latest_{name}": epoch_micros(f"max(`{name}`)") for name in times}
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.expr("count(*) AS rows"), *named)
         observed.write.partitionBy(*partition_by).parquet(folder.path)
-        snapshot = Snapshot(self.spark, rows.schema, [folder.path], version)
         measured = observation.get
+        latest = {folder.name: {name: measured[f"latest_{name}"] for name in times}}
+        snapshot = Snapshot(self.spark, rows.schema, [folder.path], version, latest=latest)
         return Staged(snapshot, folder, measured["rows"], measured)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a snapshot the next version; raise `FileExistsError` if another writer was first."""
+        in_use = {name for path in snapshot.paths for name in path.split("/")}
         listing = {
             "schema": snapshot.schema.jsonValue(),
             "paths": [path.removeprefix(f"{self.path}/") for path in snapshot.paths],
             "notes": dict(snapshot.notes),
+            "latest": {name: ends for name, ends in snapshot.latest.items() if name in in_use},
         }
         target = self._version_file(snapshot.version + 1)
         filesystem.create_text(self.spark, target, json.dumps(listing, indent=1))

@@ -62,3 +62,7 @@ def test_the_customer_ranking_has_no_window_over_all_rows(spark, data_dir):
     ranking = jobs.customer_revenue_concentration(spark, data_dir)
     windows = steps(ranking, ") Window\n", "cliente_id")
     assert windows and all("_slice" in window.partition("Arguments")[2] for window in windows)
+
+
+def test_the_best_sellers_are_cut_down_before_their_shuffle(spark, data_dir):
+    assert steps(jobs.top_sellers_per_dealership(spark, data_dir), "WindowGroupLimit", "Partial")

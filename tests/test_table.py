@@ -1,16 +1,18 @@
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.errors import ColumnError, MissingTableError, SettingError
-from forecourt.operators.merge import upsert
+from forecourt.operators.merge import append_rows, upsert
 from forecourt.plans.maintenance import compact, restore, unused_files
+from forecourt.runtime.frames import local_frame
 from forecourt.sources.files import read_table
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
-from tests.networks import clean_network, write_network
-from tests.support import assert_same_rows
+from tests.networks import at, clean_network, write_network
+from tests.support import assert_same_rows, tuples
 
 
 def test_a_missing_table_says_so(table):
@@ -71,6 +73,21 @@ def test_a_landing_table_must_have_its_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "estados")
 
 
+def test_only_folders_that_end_before_a_moment_are_left_out(spark, table):
+    moment, tick = at("2024-03-10 02:30:00.500000"), timedelta(microseconds=1)
+    times = [(moment - tick, None), (None, None), (moment, None), (at("1969-01-01"), moment + tick)]
+    for number, pair in enumerate(times):
+        schema = "id int, created timestamp_ntz, updated timestamp_ntz"
+        append_rows(table, local_frame(spark, [(number, *pair)], schema))
+
+    def reaching(*columns):
+        return sorted(row[0] for row in tuples(table.snapshot().reaching(moment, *columns).read()))
+
+    assert reaching("created", "updated") == [2, 3]
+    assert reaching("updated") == [3]
+    assert reaching("updated", "not_noted") == [0, 1, 2, 3]
+
+
 def test_compacting_orders_the_files_by_key(spark, table, large_scale):
     table.replace(spark.range(1000).repartition(10), origin="test")
     compact(table)

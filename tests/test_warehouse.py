@@ -12,6 +12,7 @@ from forecourt.errors import MissingTableError
 from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
+from forecourt.operators.merge import append_rows
 from forecourt.plans.build import build
 from forecourt.plans.daily import run_day
 from forecourt.quality.rules import CHECKS
@@ -164,6 +165,21 @@ def test_an_empty_fact_takes_no_untimed_sale_but_a_missing_one_does(land, table)
     assert refresh_fact(table, landing["vendas"], dimensions).count() == 1
 
 
+def test_a_merge_does_not_read_old_landed_sales(land, warehouse, table):
+    old = land({**clean_network(), "vendas": [sale(1, created="2024-01-01")]})
+    dimensions, landed = stages_and_dimensions(old), warehouse.table("vendas")
+    (old_file,) = landed.replace(old["vendas"]).inputFiles()
+
+    def land_and_refresh(row):
+        append_rows(landed, land({**clean_network(), "vendas": [row]})["vendas"])
+        return refresh_fact(table, landed.read(), dimensions, stored_sales=landed.snapshot())
+
+    land_and_refresh(sale(2))
+    # Damaged on purpose for the test: reading this file again would fail.
+    Path(old_file.removeprefix("file://")).write_text("not Parquet")
+    assert_same_rows(land_and_refresh(sale(3)).select("venda_id"), zip([1, 2, 3]))
+
+
 def test_many_sales_are_not_shuffled_when_few_dimension_keys_repeat(spark, land, warehouse):
     landing = land(clean_network())
     for name in ("vendas", "clientes"):
