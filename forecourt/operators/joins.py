@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from forecourt.runtime.sizing import (
     fits_broadcast,
@@ -41,6 +42,15 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     return [value for value, count in leaders if count >= least]
 
 
+def _stable_salt(rows: DataFrame) -> Column:
+    """Tell a key's rows apart by their other ids, and copies of a row by where they came from.
+
+    Unlike a random number, this is the same when a lost task is run again.
+    """
+    ids = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
+    return F.hash(F.spark_partition_id(), *ids)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, keys_like: DataFrame, unique: bool
 ) -> DataFrame:
@@ -52,9 +62,8 @@ def _salted_join(
     key = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in common))
     partitions = shuffle_partitions(rows)
 
-    # Unlike a random number, the input partition is the same when a lost task is run again.
-    def scattered(hot: list[int]) -> Column:
-        return F.when(key.isin(hot), F.spark_partition_id() % partitions).otherwise(0)
+    def scattered(side: DataFrame, hot: list[int]) -> Column:
+        return F.when(key.isin(hot), F.pmod(_stable_salt(side), partitions)).otherwise(0)
 
     def repeated(hot: list[int]) -> Column:
         return F.explode(F.sequence(F.lit(0), F.when(key.isin(hot), partitions - 1).otherwise(0)))
@@ -63,14 +72,16 @@ def _salted_join(
     hot_in_table = [] if unique else hot_keys(table.dropna(subset=on), key)
     salts = []
     if hot_in_rows:
-        rows = rows.withColumn("_row_salt", scattered(hot_in_rows))
+        rows = rows.withColumn("_row_salt", scattered(rows, hot_in_rows))
         table = table.withColumn("_row_salt", repeated(hot_in_rows))
         salts.append("_row_salt")
     if not hot_in_table:
         return rows.join(table, on + salts, how).drop(*salts)
 
     rows = rows.withColumn("_table_salt", repeated(hot_in_table))
-    table = table.withColumns({"_table_salt": scattered(hot_in_table), "_found": F.lit(True)})
+    table = table.withColumns(
+        {"_table_salt": scattered(table, hot_in_table), "_found": F.lit(True)}
+    )
     salts.append("_table_salt")
     # A key that is hot in the table has partners, so a repeat that met none is not an outer row.
     joined = rows.join(table, on + salts, how).where(F.col("_found") | ~key.isin(hot_in_table))

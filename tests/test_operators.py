@@ -46,6 +46,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_scale):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert busiest_share(rows.join(table, "key", "left")) > 0.5
         assert busiest_share(lookup(rows, table, "key", "left")) < 0.2
+        assert busiest_share(lookup(rows.coalesce(1), table, "key", "left")) < 0.2
         assert busiest_share(lookup(table, rows, "key", "left")) < 0.2
         assert busiest_share(join_totals(rows, table.groupBy("key").count(), "key", rows)) < 0.2
 
