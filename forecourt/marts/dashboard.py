@@ -1,6 +1,6 @@
 """Tables that reporting tools read directly."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, LANDING_TABLES
@@ -16,25 +16,28 @@ from forecourt.sources.warehouse import Warehouse
 
 _FILTERS = {"by_month": "mes_venda", "by_state": "estado_id", "by_type": "tipo"}
 
+# A column for each subset of the filters, in the order of the subsets' `grouping_id`.
+_BUYER_FLAGS = [f"first_{number}" for number in range(8)]
 
-def _buyer_flags() -> dict[int, Column]:
-    """Flag, for each `grouping_id`, the one cell in each group in which a customer is counted.
+
+def _with_buyer_flags(visits: DataFrame) -> DataFrame:
+    """Flag, for each subset of the filters, the one cell of each group where a customer counts.
 
     That is the customer's first cell in an order that keeps the group together. Every subset of
     three columns starts one of their three rotations, so three orders serve all eight subsets.
     """
     columns = list(_FILTERS.values())
-    flags = {}
     for turn in range(len(columns)):
         order = columns[turn:] + columns[:turn]
         previous = F.lag(F.struct(*order)).over(Window.partitionBy("cliente_id").orderBy(*order))
-        is_first, left_out = previous.isNull(), 0b111
-        flags[left_out] = is_first
+        is_first, left_out = "previous IS NULL", 0b111
+        flags = {_BUYER_FLAGS[left_out]: F.expr(is_first)}
         for column in order:
-            is_first |= ~previous[column].eqNullSafe(F.col(column))
+            is_first += f" OR previous.{column} IS DISTINCT FROM {column}"
             left_out -= 0b100 >> columns.index(column)
-            flags[left_out] = is_first
-    return dict(sorted(flags.items()))
+            flags[_BUYER_FLAGS[left_out]] = F.expr(is_first)
+        visits = visits.withColumn("previous", previous).withColumns(flags).drop("previous")
+    return visits
 
 
 def filter_cube(models: Models) -> DataFrame:
@@ -52,16 +55,9 @@ def filter_cube(models: Models) -> DataFrame:
     sales = with_month(join_counted(models[FACT], labels))
     # After this a customer has one row per cell at most, which bounds the windows over them.
     visits = sales.groupBy("cliente_id", *cell).agg(*sale_sums(sales))
-    flags = {f"first_{number}": flag for number, flag in _buyer_flags().items()}
-    cells = (
-        visits.withColumns(flags)
-        .groupBy(*cell)
-        .agg(
-            *further_sums(),
-            *(F.expr(f"count_if({flag} AND cliente_id IS NOT NULL) AS {flag}") for flag in flags),
-        )
-    )
-    buyers = ", ".join(f"sum({flag})" for flag in flags)
+    counts = (f"count_if({flag} AND cliente_id IS NOT NULL) AS {flag}" for flag in _BUYER_FLAGS)
+    cells = _with_buyer_flags(visits).groupBy(*cell).agg(*further_sums(), *map(F.expr, counts))
+    buyers = ", ".join(f"sum({flag})" for flag in _BUYER_FLAGS)
     cube = cells.cube(*cell).agg(
         *(F.expr(f"grouping({column}) = 0 AS {flag}") for flag, column in _FILTERS.items()),
         *further_sums(),
