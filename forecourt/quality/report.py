@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.catalog import FACT
 from forecourt.models.fact import Models
 from forecourt.models.star import read_star
-from forecourt.operators.checks import NOT_NULL, RELATIONSHIP, Check, count_failures
+from forecourt.operators.checks import NOT_NULL, RELATIONSHIP, count_failures
 from forecourt.operators.copies import COPIES, expand_copies, weight
 from forecourt.operators.keys import KeySet, repeated_keys
 from forecourt.quality.rules import CHECKS, MODEL_KEYS
@@ -52,18 +52,28 @@ def missing_parents(models: Models) -> DataFrame:
     parents = {link.parent: models[link.parent].select(link.column) for link in links}
     known = run_each(models[FACT].sparkSession, lambda name: KeySet(parents[name]), parents)
 
-    def orphans(link: Check) -> DataFrame:
-        children = models[link.model].where(f"{link.column} IS NOT NULL")
-        return known[link.parent].rows_not_in(children).selectExpr(
-            f"'{link.model}' AS model",
-            f"'{link.column}' AS column_name",
-            f"'{link.parent}' AS parent_model",
-            f"{MODEL_KEYS[link.model]} AS row_key",
-            f"{link.column} AS missing_value",
-            f"{weight(children)} AS {COPIES}",
+    def in_model(model: str) -> DataFrame:
+        own = [link for link in links if link.model == model]
+        flagged = models[model]
+        for link in own:
+            flagged = known[link.parent].flag(flagged, f"known_{link.column}", models[model])
+        stacked = ", ".join(
+            f"'{link.column}', '{link.parent}', bigint({link.column}), known_{link.column}"
+            for link in own
+        )
+        return flagged.selectExpr(
+            f"'{model}' AS model",
+            f"{MODEL_KEYS[model]} AS row_key",
+            f"stack({len(own)}, {stacked}) AS (column_name, parent_model, missing_value, known)",
+            f"{weight(flagged)} AS {COPIES}",
         )
 
-    return expand_copies(union_all(map(orphans, links)))
+    children = dict.fromkeys(link.model for link in links)
+    return expand_copies(
+        union_all(map(in_model, children))
+        .where("missing_value IS NOT NULL AND NOT known")
+        .select("model", "column_name", "parent_model", "row_key", "missing_value", COPIES)
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
