@@ -120,7 +120,8 @@ class Table:
         listing = json.loads(filesystem.read_text(self.spark, self._version_file(version)))
         paths = [path if ":/" in path else f"{self.path}/{path}" for path in listing["paths"]]
         schema = StructType.fromJson(listing["schema"])
-        return Snapshot(self.spark, schema, paths, version, listing["notes"], listing["latest"])
+        latest = listing.get("latest", {})
+        return Snapshot(self.spark, schema, paths, version, listing["notes"], latest)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a published version. Later writes do not change what the DataFrame returns."""
