@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.runtime.scratch import pin_and_measure
+from forecourt.runtime.scratch import pin_and_measure, release, temporary_pins
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -44,6 +44,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     previous = None
     while sums != previous:
-        previous = sums
-        edges, sums = _settle(_small_star(_large_star(edges), keys_like=edges))
+        previous, spent = sums, edges
+        with temporary_pins() as keep:
+            edges, sums = _settle(_small_star(_large_star(edges), keys_like=edges))
+            keep(edges)
+        release(spent)
     return edges.selectExpr("high AS node", "low AS root")

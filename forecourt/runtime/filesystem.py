@@ -52,19 +52,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
     filesystem, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    filesystem, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    filesystem.mkdirs(new_location.getParent())
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise FileExistsError(new_path)
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only things that the library ever removes."""
 
@@ -76,6 +85,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""

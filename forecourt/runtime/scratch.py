@@ -1,38 +1,60 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.errors import SettingError
 from forecourt.runtime.filesystem import OwnFolder, escape_glob
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_temporary: ContextVar[set[OwnFolder] | None] = ContextVar("temporary_pins", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise SettingError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a folder under `spark.checkpoint.dir` that lasts until the application ends."""
+def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, _shared_folder(spark), "forecourt")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def _end_with(block: set[OwnFolder] | None, folder: OwnFolder) -> None:
+    if block is not None:
+        block.add(folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder under `spark.checkpoint.dir` that lasts until the application ends.
 
+    Only a session in a single process may leave that unset; it gets the system's temporary folder.
+    """
+    return _new_folder(spark).path
 
-def pin(rows: DataFrame) -> DataFrame:
+
+def pin(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into scratch Parquet, which cuts their lineage and fixes their size."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    folder = _new_folder(spark)
+    _end_with(_temporary.get(), folder)
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path, compression=compression)
+    pinned = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    _folders[pinned] = folder
+    return pinned
 
 
 def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -40,3 +62,28 @@ def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return pin(rows.observe(observation, *named)), observation.get
+
+
+def release(*pinned: DataFrame) -> None:
+    """Free the files of frames that `pin` returned. Nothing may read them afterwards."""
+    for rows in pinned:
+        _folders.pop(rows).remove()
+
+
+@contextmanager
+def temporary_pins() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what the block pins when it ends, except the frames passed to the function it gets."""
+    outer, own = _temporary.get(), set()
+
+    def keep(pinned: DataFrame) -> DataFrame:
+        own.remove(_folders[pinned])
+        _end_with(outer, _folders[pinned])
+        return pinned
+
+    entered = _temporary.set(own)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(entered)
+        for folder in own:
+            folder.remove()

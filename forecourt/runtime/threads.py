@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,10 @@ def attempt_each(
 ) -> dict[Name, Future[Result]]:
     """Run `work` for every name and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor() as pool:
-        return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        return {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
+            for name in names
+        }
 
 
 def run_each(

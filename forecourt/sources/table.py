@@ -154,7 +154,7 @@ class Table:
             "latest": {name: ends for name, ends in snapshot.latest.items() if name in in_use},
         }
         target = self._version_file(snapshot.version + 1)
-        filesystem.create_text(self.spark, target, json.dumps(listing, indent=1))
+        filesystem.create_file(self.spark, target, json.dumps(listing, indent=1).encode())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the whole table, and return its rows as read back."""
