@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ Backend = Callable[[str], Callable[[list[str]], pa.Array]]
 
 _MEMORY_BYTES = 32 << 20
 _WORDS_AT_ONCE = 20_000
+_CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 # The splitting rule of tokenizers that mark word ends, and the normalizers that come before it.
 _WORD_END_SPLIT = {
@@ -60,19 +62,19 @@ def splits_into_words(config: dict) -> bool:
 
 
 def _cut_table(config: dict) -> np.ndarray:
-    """Tell for each byte and the next, as a 16-bit number, whether a cut between them is harmless.
+    """Tell for each pair of bytes, as a 16-bit number, whether a cut before or in it is harmless.
 
     It is before the last white space ahead of a visible character, and between an ASCII letter and
     a mark that ends a clause. Added tokens stay whole and keep the white space before them.
     """
-    table = np.zeros((256, 256), bool)
+    table = np.zeros((256, 256), np.uint8)
     if splits_into_words(config):
         added = [token["content"].encode() for token in config["added_tokens"]]
-        table[list(b" \t\n"), ord("!") :] = True
-        table[np.ix_([byte for byte in range(128) if chr(byte).isalpha()], list(b".,:;!?"))] = True
-        table[:, _WIDE_SPACE_STARTS + [token[0] for token in added]] = False
+        table[list(b" \t\n"), ord("!") :] = _CUT_BEFORE
+        table[np.ix_(list(ascii_letters.encode()), list(b".,:;!?"))] = _CUT_BETWEEN
+        table[:, _WIDE_SPACE_STARTS + [token[0] for token in added]] = 0
         for token in added:
-            table[list(token[:-1]), list(token[1:])] = False
+            table[list(token[:-1]), list(token[1:])] = table[token[-1]] = 0
     return table.T.ravel()
 
 
@@ -121,7 +123,9 @@ class WordMemory:
         data, bounds = flatten_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         byte_pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))
-        is_cut[1:-1] = self._cuts[byte_pairs]
+        allowed = self._cuts[byte_pairs]
+        is_cut[:-2] = allowed == _CUT_BEFORE
+        is_cut[1:-1] |= allowed == _CUT_BETWEEN
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
