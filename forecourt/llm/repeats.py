@@ -189,9 +189,10 @@ def bytes_outside(spark: SparkSession, spans: Column, whole_characters: bool = F
         rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
         return pa.array([text and cut(text, own) for text, own in rows], pa.binary())
 
-    # Texts without spans stay in the JVM.
+    # Texts without spans stay in the JVM, and a filter on the result must not cut them again.
     touched = F.when(F.size(spans) > 0, text_bytes())
-    return F.coalesce(arrow_function(spark, cut_all, "binary")(touched, spans), text_bytes())
+    cut_once = arrow_function(spark, cut_all, "binary").asNondeterministic()
+    return F.coalesce(cut_once(touched, spans), text_bytes())
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) -> DataFrame:
@@ -201,8 +202,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) -
     """
     name = unused_name(docs, "_repeats")
     spans = _spans_by_digest(docs, length, slice_rows).toDF("digest", name)
-    first = F.get(name, 0)
-    is_all_repeat = (first["end"] - first["start"]).eqNullSafe(F.octet_length(whole_text()))
-    left = attach(docs, digest(whole_text()), spans).where(~is_all_repeat)
     text = bytes_outside(docs.sparkSession, F.col(name), whole_characters=True).cast("string")
-    return with_text(left, F.isnotnull(name), text).drop(name)
+    edited = with_text(attach(docs, digest(whole_text()), spans), F.isnotnull(name), text)
+    return edited.where(F.isnull(name) | (F.col("text") != "")).drop(name)
