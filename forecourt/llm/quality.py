@@ -42,7 +42,8 @@ class Signal:
 SIGNALS = (
     Signal("word_length", "word_chars / n_words", 2.0, two_sided=True),
     Signal("symbol_rate", "n_symbols / n_words", 0.05),
-    Signal("dup_line_share", "n_dup_lines / n_lines", 0.3),
+    # One repeated line, such as a heading that closes the text again, is no fault.
+    Signal("dup_line_share", "greatest(n_dup_lines - 1, 0) / n_lines", 0.3),
     Signal("repeat_share", "n_repeat_words / n_words", 0.3),
 )
 
