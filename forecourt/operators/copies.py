@@ -16,7 +16,9 @@ from forecourt.runtime.sizing import is_small, pin_together, shuffle_partitions
 
 COPIES = "_copies"
 
-# The most copies of one row that are made in one place.
+# Rows with up to so many copies are repeated where they are. Others are first spread over all
+# partitions, in portions of at most so many copies.
+_FEW = 100
 _PORTION = 10_000
 
 
@@ -40,10 +42,9 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     portions = rows.where(f"{COPIES} > 0").selectExpr(
         "*", f"explode(sequence(0L, {COPIES} - 1, {_PORTION}L)) AS _made"
     )
-    if not is_small(rows):
-        # Without their origin, equal rows would all be sent to the same task.
-        origins = portions.withColumn("_origin", F.spark_partition_id())
-        portions = origins.repartition(shuffle_partitions(rows), *origins.columns).drop("_origin")
+    # Without their origin, equal rows would all be sent to the same task.
+    origins = portions.withColumn("_origin", F.spark_partition_id())
+    portions = origins.repartition(shuffle_partitions(rows), *origins.columns).drop("_origin")
     return _expand_in_place(portions, f"least({_PORTION}, {COPIES} - _made)").drop("_made")
 
 
@@ -62,16 +63,16 @@ def join_expanded(
 ) -> DataFrame:
     """Join plain rows to counted tables and make every copy, as joins to the full tables would.
 
-    Only rows with enough copies to overload a task are shuffled for that.
+    Only rows with enough copies to overload a task are shuffled for that. Picking those out reads
+    the rows a second time, so for large inputs the tables are first asked whether there can be any.
     """
     if not tables:
         return rows
-    if is_small(rows, *tables.values()):
-        return expand_copies(join_counted(rows, tables, how))
     tables = pin_together(rows, tables)
     counted = join_counted(rows, tables, how)
-    maxima = union_all(table.agg(F.max(COPIES)) for table in tables.values())
-    if prod(most or 1 for (most,) in maxima.collect()) <= _PORTION:
-        return _expand_in_place(counted)
-    few = F.col(COPIES) <= _PORTION
+    if not is_small(rows):
+        maxima = union_all(table.agg(F.max(COPIES)) for table in tables.values())
+        if prod(most or 1 for (most,) in maxima.collect()) <= _FEW:
+            return _expand_in_place(counted)
+    few = F.col(COPIES) <= _FEW
     return _expand_in_place(counted.where(few)).unionByName(expand_copies(counted.where(~few)))

@@ -1,6 +1,7 @@
 """Equi-joins that never send all rows of one key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil, log2, sqrt
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ _LEAST_SAMPLED_ROWS = 50
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: Column) -> list:
-    """List the values of `key` that are too frequent for one task: at most two per partition.
+def hot_keys(rows: DataFrame, key: Column) -> dict:
+    """Return the share of each value of `key` that is too frequent for one task.
 
-    They are found in a sample, so they may steer where rows go but never what a result holds.
+    There are at most two per partition. They are found in a sample, so they may steer where rows go
+    but never what a result holds.
     """
     partitions = shuffle_partitions(rows)
     most = partitions * _HOT_KEYS_PER_PARTITION
@@ -37,9 +39,9 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     observed = counts.observe(sample, F.expr("coalesce(sum(count), 0) AS rows"))
     leaders = observed.orderBy(F.desc("count")).limit(most).collect()
     if not leaders:
-        return []
+        return {}
     least = max(sample.get["rows"] / most, partitions * fraction, _LEAST_SAMPLED_ROWS)
-    return [value for value, count in leaders if count >= least]
+    return {value: count / sample.get["rows"] for value, count in leaders if count >= least}
 
 
 def _stable_salt(rows: DataFrame) -> Column:
@@ -51,10 +53,24 @@ def _stable_salt(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *ids)
 
 
+def _salt_count(key: Column, hot: Mapping, also_hot: Mapping, partitions: int) -> Column:
+    """Give each hot key a number of salts in proportion to its share, as a power of two.
+
+    A key that is hot on both sides is joined in a grid, whose cells together fill the partitions.
+    """
+    by_count = {}
+    for value, share in hot.items():
+        most = sqrt(partitions) if value in also_hot else partitions
+        wanted = min(share * partitions * _HOT_KEYS_PER_PARTITION, most)
+        by_count.setdefault(2 ** ceil(log2(max(wanted, 2))), []).append(value)
+    counts = (F.when(key.isin(values), count) for count, values in by_count.items())
+    return F.coalesce(*counts, F.lit(1))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, keys_like: DataFrame, unique: bool
 ) -> DataFrame:
-    """Scatter each side's hot keys over all partitions, and repeat their partners to meet them.
+    """Scatter each side's hot keys over partitions, and repeat their partners to meet them.
 
     A table whose keys are known to be `unique` is not searched for hot ones.
     """
@@ -62,29 +78,29 @@ def _salted_join(
     key = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in common))
     partitions = shuffle_partitions(rows)
 
-    def scattered(side: DataFrame, hot: list[int]) -> Column:
-        return F.when(key.isin(hot), F.pmod(_stable_salt(side), partitions)).otherwise(0)
+    def scattered(side: DataFrame, salts: Column) -> Column:
+        return F.pmod(_stable_salt(side), salts)
 
-    def repeated(hot: list[int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(key.isin(hot), partitions - 1).otherwise(0)))
+    def repeated(salts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), salts - 1))
 
     hot_in_rows = hot_keys(keys_like, key)
-    hot_in_table = [] if unique else hot_keys(table.dropna(subset=on), key)
+    hot_in_table = {} if unique else hot_keys(table.dropna(subset=on), key)
     salts = []
     if hot_in_rows:
-        rows = rows.withColumn("_row_salt", scattered(rows, hot_in_rows))
-        table = table.withColumn("_row_salt", repeated(hot_in_rows))
+        count = _salt_count(key, hot_in_rows, hot_in_table, partitions)
+        rows = rows.withColumn("_row_salt", scattered(rows, count))
+        table = table.withColumn("_row_salt", repeated(count))
         salts.append("_row_salt")
     if not hot_in_table:
         return rows.join(table, on + salts, how).drop(*salts)
 
-    rows = rows.withColumn("_table_salt", repeated(hot_in_table))
-    table = table.withColumns(
-        {"_table_salt": scattered(table, hot_in_table), "_found": F.lit(True)}
-    )
+    count = _salt_count(key, hot_in_table, hot_in_rows, partitions)
+    rows = rows.withColumn("_table_salt", repeated(count))
+    table = table.withColumns({"_table_salt": scattered(table, count), "_found": F.lit(True)})
     salts.append("_table_salt")
     # A key that is hot in the table has partners, so a repeat that met none is not an outer row.
-    joined = rows.join(table, on + salts, how).where(F.col("_found") | ~key.isin(hot_in_table))
+    joined = rows.join(table, on + salts, how).where(F.col("_found") | (count == 1))
     return joined.drop("_found", *salts)
 
 

@@ -9,8 +9,9 @@ pairs quadratic in its size, so there the neighbours are counted without being l
 
 A point and a cover share exactly one cell if they are within reach, and none otherwise. So a
 running count in id order within each cell gives the answer. That counts events rather than ids,
-which is the same thing only for ids with a single event. Two ids that both have several different
-events are therefore still compared directly.
+which is the same thing only for ids with a single event. Among the *roaming* ids, which have
+several, each is a bit instead: running unions of bitmaps give the ids within reach of each event,
+and the union over an id's events counts every neighbour once.
 """
 
 from collections.abc import Sequence
@@ -20,21 +21,28 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import cut_into_slices, lowest, running, total
+from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import pin, pin_and_measure
+from forecourt.runtime.sizing import shuffle_partitions
 
 CROWD = 64
 
+# A bitmap has so many words of 64 bits, and stands for a block of as many consecutive roaming ids.
+_WORDS = 32
+_BLOCK = 64 * _WORDS
+
 
 def _period(time: str, reach: int) -> str:
     return f"({time} - pmod({time}, {reach})) div {reach}"
 
 
 def _compare(events: DataFrame, group: list[str], reach: int) -> DataFrame:
+    """Compare the events of small groups directly, except where both ids are roaming."""
     adjoining = "explode(sequence(period - 1, period + 1)) AS period"
-    others = events.selectExpr(*group, "id AS other", "at AS other_at", adjoining)
+    others = events.selectExpr(*group, "id other", "at other_at", "roams other_roams", adjoining)
     return (
         lookup(events, others, [*group, "period"])
-        .where(f"other < id AND abs(at - other_at) <= {reach}")
+        .where(f"other < id AND abs(at - other_at) <= {reach} AND NOT (roams AND other_roams)")
         .groupBy("id")
         .agg(F.expr("min(other) AS lowest"), F.expr("count(DISTINCT other) AS neighbours"))
     )
@@ -107,6 +115,55 @@ def _count(events: DataFrame, group: list[str], reach: int) -> DataFrame:
     )
 
 
+def _sweeps(events: DataFrame, group: list[str], reach: int) -> DataFrame:
+    """Line up, for each two blocks of ids in a period, the lower one's events and the other's asks.
+
+    An event reaches all of its own period, the start of the next and the end of the one before. So
+    periods are swept in both directions, and an ask stands just after the last event it reaches.
+    """
+    sweep = [*group, "period", "direction"]
+    members = events.selectExpr("*", "explode(array(1, -1)) AS direction", "false AS asks")
+    asks = events.selectExpr("*", "explode(array(-1, 0, 1)) AS ahead", "true AS asks").withColumns(
+        {"period": F.expr("period + ahead"), "direction": F.expr("if(ahead < 0, -1, 1)")}
+    )
+    members = members.withColumn("block", F.expr(f"number div {_BLOCK}"))
+    asks = asks.drop("ahead").withColumn("asking_block", F.expr(f"number div {_BLOCK}"))
+    return (
+        lookup(members, asks.select(*sweep, "asking_block").distinct(), sweep)
+        .unionByName(lookup(asks, members.select(*sweep, "block").distinct(), sweep))
+        .where("block <= asking_block")
+        .withColumn("position", F.expr(f"direction * at + if(asks, {reach}, 0)"))
+    )
+
+
+def _unite(events: DataFrame, group: list[str], reach: int) -> DataFrame:
+    """Count the distinct lower neighbours among roaming ids, a block of them at a time."""
+    ids = cut_into_slices(events.select("id").distinct(), [], ["id"])
+    numbers = running(ids, [], ["id"], {"number": total(F.lit(1))}).fillna(0, "number")
+    numbered = pin(lookup(events, numbers.select("id", "number"), "id"))
+    swept = (
+        Window.partitionBy(*group, "period", "direction", "block", "asking_block")
+        .orderBy("position", "asks")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    passed = {"lowest": F.expr("min(if(asks, NULL, id))").over(swept)}
+    lower = []
+    for word in range(_WORDS):
+        place = f"(number - block * {_BLOCK} - {64 * word})"
+        bit = f"if(asks OR shiftright({place}, 6) <> 0, 0, shiftleft(1L, int(number & 63)))"
+        passed[f"word_{word}"] = F.expr(f"bit_or({bit})").over(swept)
+        below = f"if({place} >= 64, -1, ~shiftleft(-1L, int(greatest({place}, 0))))"
+        lower.append(f"bit_count(bit_or(word_{word}) & {below})")
+    return (
+        _sweeps(numbered.repartition(shuffle_partitions(events), "id"), group, reach)
+        .withColumns(passed)
+        .where("asks AND lowest < id")
+        .groupBy("id", "number", "block")
+        .agg(F.expr("min(lowest) AS lowest"), F.expr(f"bigint({' + '.join(lower)}) AS neighbours"))
+        .drop("number", "block")
+    )
+
+
 def lower_neighbours(
     events: DataFrame, group: Sequence[str], reach: int, crowd: int = CROWD
 ) -> DataFrame:
@@ -131,13 +188,21 @@ def lower_neighbours(
         crowds=F.count_if("crowded"),
     )
     if not found["crowds"]:
-        return _compare(candidates, group, reach)
+        return _compare(candidates.withColumn("roams", F.lit(False)), group, reach)
 
-    kinds = candidates.groupBy("id").agg(F.expr("count(*) = 1 AND bool_and(crowded) AS is_point"))
-    candidates = pin(lookup(candidates, kinds, "id"))
+    kinds = candidates.groupBy("id").agg(
+        F.expr("bool_or(crowded) AND count(*) = 1 AS is_point"),
+        F.expr("bool_or(crowded) AND count(*) > 1 AS roams"),
+    )
+    candidates, found = pin_and_measure(lookup(candidates, kinds, "id"), roams=F.count_if("roams"))
+    parts = [
+        _compare(candidates.where("NOT crowded"), group, reach),
+        _count(candidates.where("crowded"), group, reach),
+    ]
+    if found["roams"]:
+        parts.append(_unite(candidates.where("roams"), group, reach))
     return (
-        _compare(candidates.where("NOT is_point"), group, reach)
-        .unionByName(_count(candidates.where("crowded"), group, reach))
+        union_all(parts)
         .groupBy("id")
         .agg(F.expr("min(lowest) AS lowest"), F.expr("sum(neighbours) AS neighbours"))
     )

@@ -27,8 +27,8 @@ def skewed(spark, size, hot, name):
 
 def test_hot_keys_are_found(spark, large_scale):
     assert set(hot_keys(skewed(spark, 3000, 7, "row"), F.col("key"))) == {7, None}
-    assert hot_keys(spark.range(3000), F.col("id")) == []
-    assert hot_keys(spark.range(0), F.col("id")) == []
+    assert hot_keys(spark.range(3000), F.col("id")) == {}
+    assert hot_keys(spark.range(0), F.col("id")) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -175,3 +175,10 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     crowd = spark.range(size).selectExpr("0 AS place", "id", "id % 3 AS at")
     result = lower_neighbours(crowd, ["place"], reach=600)
     assert result.where("lowest = 0 AND neighbours = id").count() == size - 1
+
+
+def test_a_crowd_of_ids_with_two_times_each_is_counted_without_its_pairs(spark):
+    size, times = 20_000, "explode(array(id % 2 * 5000, 90000 + id % 3 * 5000)) AS at"
+    result = lower_neighbours(spark.range(size).selectExpr("0 place", "id", times), ["place"], 600)
+    expected = "neighbours = id div 2 + id div 3 - id div 6 AND lowest = least(id % 2, id % 3)"
+    assert_same_rows(result.groupBy(F.expr(expected)).count(), [(True, size - 2)])
