@@ -10,15 +10,17 @@ from forecourt.catalog import SALE_LINKS, landing_key
 from forecourt.functions import month_number, month_start, to_money, wall_clock
 from forecourt.marts.labels import GEOGRAPHY
 from forecourt.operators.joins import lookup
-from forecourt.operators.sketches import REGISTER_BITS, distinct_sketches, frequent_values
+from forecourt.operators.sketches import (
+    REGISTER_BITS,
+    approximate_quantiles,
+    distinct_sketches,
+    frequent_values,
+)
 from forecourt.sources.files import read_table, read_tables
 from forecourt.sources.warehouse import Warehouse
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
-
 
 def buyers_by_state(sales: DataFrame, states: DataFrame) -> DataFrame:
     """Estimate the distinct customers of each state and year."""
@@ -67,14 +69,9 @@ def price_bands(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
     amounts = sales.dropna(subset=["valor_pago", "data_venda"]).select(
         "id_veiculos", F.year("data_venda").alias("sale_year"), amount
     )
-    bands = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        lookup(amounts, vehicles.select("id_veiculos", "tipo").distinct(), "id_veiculos")
-        .groupBy("tipo", "sale_year")
-        .agg(F.expr("count(*) AS priced_sales"), bands.alias("bands"))
-        .selectExpr("*", *(f"bands[{place}] AS {name}" for place, name in enumerate(_QUANTILES)))
-        .drop("bands")
-    )
+    typed = lookup(amounts, vehicles.select("id_veiculos", "tipo").distinct(), "id_veiculos")
+    bands = approximate_quantiles(typed, ["tipo", "sale_year"], "amount", _QUANTILES)
+    return bands.withColumnRenamed("rows", "priced_sales")
 
 
 def approx_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,7 @@ def approx_rolling_buyers(
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the price bands paid per vehicle type and year, to within 0.1% in rank."""
+    """Estimate the price bands paid per vehicle type and year, to within 0.2% in rank."""
     return price_bands(*read_tables(spark, data_dir, ["vendas", "veiculos"]).values())
 
 

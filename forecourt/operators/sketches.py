@@ -1,9 +1,9 @@
 """Summaries of bounded size that can be merged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
@@ -13,6 +13,8 @@ REGISTER_BITS = 14
 # first, so that no single task has to read them all.
 _LANES = 64
 
+_STEPS = 1000
+
 
 def _lane() -> Column:
     return (F.spark_partition_id() % _LANES).alias("lane")
@@ -30,6 +32,33 @@ def distinct_sketches(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     )
 
 
+def approximate_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Return each of a few large groups' `rows`, and values within 0.2% in rank of its quantiles.
+
+    Each lane is cut into equal steps, and a value from the middle of a step stands for its rows.
+    """
+    middles = ", ".join(f"{(step + 0.5) / _STEPS}D" for step in range(_STEPS))
+    steps = (
+        rows.select(*keys, value, _lane())
+        .groupBy(*keys, "lane")
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"percentile_approx({value}, array({middles}), {2 * _STEPS}) AS middles"),
+        )
+        .selectExpr(*keys, "rows", "explode(middles) AS value")
+    )
+    group = Window.partitionBy(*keys)
+    reached = F.sum("rows").over(group.orderBy("value")) / F.sum("rows").over(group)
+    found = (f"min(if(reached >= {at}D, value, NULL)) AS {name}" for name, at in quantiles.items())
+    return (
+        steps.withColumn("reached", reached)
+        .groupBy(*keys)
+        .agg(F.expr(f"sum(rows) DIV {_STEPS} AS rows"), *map(F.expr, found))
+    )
+
+
 def column_sketches(rows: DataFrame) -> DataFrame:
     """Summarize every column in one scan, as a few rows each that are still to be merged.
 
