@@ -16,9 +16,9 @@ from forecourt.ingestion.load import Source, ingest, load_report, mirrors
 from forecourt.ingestion.marks import Guard
 from forecourt.ingestion.repairs import resync_tables
 from forecourt.marts.sales import DAILY_MARTS
-from forecourt.plans.build import Build, build_from_own_tables
+from forecourt.plans.build import MODELS, Build, build_from_own_tables
 from forecourt.plans.daily import run_day
-from forecourt.plans.maintenance import compact, restore, unused_files
+from forecourt.plans.publishing import publish_models
 from forecourt.plans.views import check_stored_models, publish_views
 from forecourt.runtime.scratch import pin
 from forecourt.runtime.session import session_builder
@@ -32,6 +32,8 @@ _OPTION_TYPES = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    str | None: {},
+    Sequence[str]: {"nargs": "+"},
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
 }
@@ -39,7 +41,7 @@ _OPTION_TYPES = {
 _BUILD_SWITCHES = {
     "full_refresh": "rebuild the fact instead of merging into it",
     "gated": "skip what depends on a failed check, and exit with 1",
-    "incremental_marts": "update the marts from only the fact's changed files",
+    "incremental_marts": "update the marts from only the fact's changed rows",
 }
 
 
@@ -87,7 +89,8 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
 def _build(spark: SparkSession, arguments: Namespace) -> int:
     """Build and check the models from the warehouse's landing tables."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    return _finish_build(build_from_own_tables(warehouse, **_build_options(arguments)), arguments)
+    outcome = build_from_own_tables(warehouse, arguments.select, **_build_options(arguments))
+    return _finish_build(outcome, arguments)
 
 
 def _check(spark: SparkSession, arguments: Namespace) -> int:
@@ -124,21 +127,17 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
         print(f"{name}: {target.write(name, warehouse.read(name))} rows")
 
 
-def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Rewrite a table in key order."""
-    compact(Warehouse(spark, arguments.warehouse).table(arguments.table))
-
-
-def _restore(spark: SparkSession, arguments: Namespace) -> None:
-    """Put a table back as it was at an earlier version."""
-    restore(Warehouse(spark, arguments.warehouse).table(arguments.table), arguments.version)
+def _publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the plain Parquet copies of the dimensions, the fact and the marts in a folder."""
+    publish_models(Warehouse(spark, arguments.warehouse), arguments.location)
 
 
-def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
-    """Print the files of a table that its newest versions do not need."""
-    table = Warehouse(spark, arguments.warehouse).table(arguments.table)
-    for path in unused_files(table, arguments.keep):
-        print(path)
+def _superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """Print the data folders that only old versions of the tables need."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for name in warehouse.table_names():
+        for path in warehouse.table(name).superseded_folders(arguments.keep):
+            print(path)
 
 
 def _flag(name: str) -> str:
@@ -166,10 +165,6 @@ def _offer_landing_tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", nargs="+", choices=LANDING_TABLES, default=LANDING_TABLES)
 
 
-def _offer_table(parser: ArgumentParser) -> None:
-    parser.add_argument("table")
-
-
 def _offer_build_switches(parser: ArgumentParser) -> None:
     for name, text in _BUILD_SWITCHES.items():
         parser.add_argument(_flag(name), action="store_true", help=text)
@@ -213,17 +208,16 @@ def _parser() -> ArgumentParser:
     command("day", _day, _offer_source, _offer_guard, _offer_build_switches)
     load = command("ingest", _ingest, _offer_source, _offer_guard, _offer_landing_tables)
     load.add_argument("--mirror", action="store_true", help="also load FORECOURT_TARGET_URL")
-    command("build", _build, _offer_build_switches)
+    chosen = command("build", _build, _offer_build_switches)
+    chosen.add_argument("--select", nargs="+", default=list(MODELS), help="models to build")
     command("check", _check)
     command("resync", _resync, _offer_source, _offer_landing_tables)
     command("sql", _sql, _offer_output).add_argument("query")
     marts = [mart.name for mart in DAILY_MARTS]
     command("export", _export).add_argument("--tables", nargs="+", default=marts)
-    command("compact", _compact, _offer_table)
-    earlier = command("restore", _restore, _offer_table)
-    earlier.add_argument("--version", type=int, help="default: the one before the newest")
-    unused = command("unused-files", _unused_files, _offer_table)
-    unused.add_argument("--keep", type=int, default=7, help="versions to keep")
+    command("publish", _publish).add_argument("location", help="folder that reporting tools read")
+    old = command("superseded", _superseded)
+    old.add_argument("--keep", type=int, default=30, help="versions of each table to keep")
 
     run = _add_described(commands, "run", _run)
     run.set_defaults(action=_run)

@@ -14,7 +14,7 @@ from forecourt.sources.files import FolderSource, read_tables
 
 def compare_with_source(landed: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """List the keys on which a landing table and its source disagree, and the `kind` of each."""
-    stale = F.expr("min(fingerprint) <> max(fingerprint) AS stale")
+    stale = F.expr("count(*) > 1 AS stale")
     return differing_keys(landed.select(*source.columns), source, key, stale).selectExpr(
         f"{key} AS key_value",
         "left_rows AS landed_rows",

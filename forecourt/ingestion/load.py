@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Protocol
@@ -20,9 +20,9 @@ from forecourt.ingestion.marks import (
     marks_by_table,
 )
 from forecourt.operators.keys import count_distinct_keys
-from forecourt.operators.merge import BeforePublish, Change, conform, gather, upsert
+from forecourt.operators.merge import BeforePublish, conform, gather, upsert
 from forecourt.runtime.frames import local_frame
-from forecourt.runtime.threads import attempt_each
+from forecourt.runtime.threads import attempt_each, run_each
 from forecourt.sources.database import DatabaseTarget
 from forecourt.sources.files import FolderSource, read_table, require_columns
 from forecourt.sources.warehouse import Warehouse
@@ -70,12 +70,12 @@ def load_table(
     `missed_changes` finds those, and the jobs in `repairs` make up for them.
     """
     table, key = warehouse.table(name), landing_key(name)
-    landed = table.read() if table.exists() else None
-    marks = Marks() if landed is None else Marks.of(landed, key, guard)
+    landed = table.snapshot() if table.exists() else None
+    marks = Marks() if landed is None else Marks.of_table(landed, key, guard)
     batch = source.extract(name, marks.selects(key), marks.known_up_to)
     require_columns(batch, (key, CREATED_AT, UPDATED_AT), f"The source of {name}")
     if landed is not None:
-        require_columns(landed, batch.columns, f"The landing table {name}")
+        require_columns(landed.read(), batch.columns, f"The landing table {name}")
         batch = conform(batch, landed.schema)
     if marks.max_updated_at:
         batch = gather(batch, key)
@@ -107,30 +107,53 @@ def ingest(
     return loads
 
 
+def attempt_ingestion(
+    source: Source, warehouse: Warehouse, names: Iterable[str] = LANDING_TABLES
+) -> tuple[DataFrame, list[str]]:
+    """Run `ingest` without raising. Return a report on every table, and those to try again."""
+    try:
+        loads, failures = ingest(source, warehouse, names), {}
+    except IngestionError as error:
+        log.error("The load failed for %s", error)
+        loads, failures = error.loads, error.failures
+
+    def size(name: str) -> int:
+        table = warehouse.table(name)
+        return table.snapshot().count() if table.exists() else 0
+
+    report = [(name, "loaded", load.rows_loaded, size(name), None) for name, load in loads.items()]
+    for name, failure in failures.items():
+        report.append((name, "failed", None, size(name), f"{name}: {failure}"))
+    columns = "table_name string, status string, rows_loaded long, rows_after long"
+    return local_frame(warehouse.spark, report, f"{columns}, error_message string"), list(failures)
+
+
 def mirrors(target: DatabaseTarget, names: Iterable[str]) -> dict[str, BeforePublish]:
     """Make `ingest` replace each batch's keys in a database too, before the landing table changes.
 
     If the database refuses, the marks stay where they are and the next load sends the batch again.
     """
 
-    def send(name: str, change: Change) -> None:
-        target.write(name, change.batch.read(), landing_key(name))
+    def send(name: str, batch: DataFrame) -> None:
+        target.write(name, batch, landing_key(name))
 
     return {name: partial(send, name) for name in names}
 
 
 def load_report(warehouse: Warehouse, loads: Mapping[str, Load]) -> DataFrame:
     """Describe each load by the rows it took and replaced, and by the stored table it left."""
+    stored = run_each(warehouse.spark, lambda name: warehouse.table(name).snapshot(), loads)
     counts = local_frame(
         warehouse.spark,
-        [(name, load.rows_before, load.rows_loaded) for name, load in loads.items()],
-        "table_name string, rows_before bigint, rows_loaded bigint",
+        [(name, *astuple(load), stored[name].count()) for name, load in loads.items()],
+        "table_name string, rows_before bigint, rows_loaded bigint, rows_after bigint",
     )
-    return counts.join(marks_by_table(warehouse.read_all(loads)), "table_name").selectExpr(
+    leading = {name: table.leading(landing_key(name)).read() for name, table in stored.items()}
+    return counts.join(marks_by_table(leading), "table_name").selectExpr(
         "table_name",
         "rows_loaded",
-        "rows_before + rows_loaded - row_count AS rows_replaced",
-        "row_count AS rows_after",
+        "rows_before + rows_loaded - rows_after AS rows_replaced",
+        "rows_after",
         "max_id",
         "max_updated_at",
     )
@@ -207,8 +230,12 @@ def extract_sales_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the next batch of sales for inspection without loading it, each row with its reason."""
-    key = landing_key("vendas")
-    marks = Marks.of(read_table(spark, data_dir, "vendas"), key)
+    warehouse, key = Warehouse(spark, warehouse_dir), landing_key("vendas")
+    target = warehouse.table("vendas")
+    if target.exists():
+        marks = Marks.of_table(target.snapshot(), key)
+    else:
+        marks = Marks.of(read_table(spark, data_dir, "vendas"), key)
     batch = FolderSource(spark, data_dir).extract("vendas", marks.selects(key), marks.known_up_to)
-    table = Warehouse(spark, warehouse_dir).table("extract_vendas")
-    return table.replace(gather(batch, key).withColumn("reason", marks.reason(key))).orderBy(key)
+    explained = gather(batch, key).withColumn("reason", marks.reason(key))
+    return warehouse.table("extract_vendas").replace(explained).orderBy(key)

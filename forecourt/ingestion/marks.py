@@ -1,7 +1,7 @@
 """High-water marks: how far a landing table has come, and so what its next load takes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from forecourt.functions import change_time, changed_since, latest_wall_clock, w
 from forecourt.runtime.frames import local_frame, union_all
 from forecourt.runtime.scratch import pin
 from forecourt.sources.files import read_tables
+from forecourt.sources.table import Snapshot
 
 LAST_LOAD = datetime(2025, 1, 1)
 
@@ -50,6 +51,13 @@ class Marks:
         rows, max_id, latest = found.first()
         return cls(rows, max_id, latest - guard.lookback if latest else None)
 
+    @classmethod
+    def of_table(cls, stored: Snapshot, key: str, guard: Guard = NO_GUARD) -> "Marks":
+        """Read the marks off just those folders of a stored table that can hold them."""
+        leading = stored.leading(key, guard.not_after)
+        marks = cls.of(leading.read(), key, guard)
+        return marks if leading is stored else replace(marks, rows=stored.count())
+
     @property
     def known_up_to(self) -> int:
         """The key above which a row counts as new."""

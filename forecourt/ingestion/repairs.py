@@ -42,7 +42,7 @@ def purge_deleted(table: Table, source: DataFrame, key: str) -> int:
 def backfill_missing(table: Table, source: DataFrame, key: str) -> DataFrame:
     """Append the source rows whose key was never landed, and return them as stored."""
     missing = KeySet(keys_not_in(source, table.read(), key))
-    return append_rows(table, gather(missing.rows_in(source), key))
+    return append_rows(table, gather(missing.rows_in(source), key), key)
 
 
 def resync(table: Table, source: DataFrame, key: str) -> DataFrame:
@@ -82,14 +82,14 @@ def deduplicate(table: Table, discards: Table, key: str) -> DataFrame:
     contested = pin(collapse_copies(contested_keys.rows_in(landed), *landed.columns))
     winners = latest_per_key(contested.drop(COPIES), [key], [change_time()])
 
-    if not discards.exists() or discards.snapshot().notes.get("taken_from") != stored.version:
+    if discards.note("taken_from") != stored.version:
         less_winners = contested.unionByName(winners.withColumn(COPIES, F.lit(-1)))
         losers = expand_copies(collapse_copies(less_winners, *landed.columns))
         keyless = landed.where(F.isnull(key))
         append_rows(discards, losers.unionByName(keyless), taken_from=stored.version)
 
     uncontested = without_keys(landed.where(F.isnotnull(key)), contested_keys)
-    table.replace(uncontested.unionByName(winners))
+    table.replace(uncontested.unionByName(winners), key, **stored.notes)
     return repeated
 
 
@@ -115,8 +115,8 @@ def resync_landing_tables(
 ) -> DataFrame:
     """Bring sales, customers and sellers fully in line with the source, whatever their marks say.
 
-    This is the remedy for backdated edits, and for edits hidden by a mark in the future. Only files
-    that hold a differing key are rewritten. Returns the number of keys repaired by table and kind.
+    This is the remedy for backdated edits, and for edits hidden by a mark in the future. Only the
+    folders with a differing key are rewritten. Returns the keys repaired, by table and kind.
     """
     warehouse = Warehouse(spark, warehouse_dir).seed(data_dir, EXPORTED_TABLES)
     return resync_tables(FolderSource(spark, data_dir), warehouse, EXPORTED_TABLES)

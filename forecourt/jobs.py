@@ -74,6 +74,7 @@ from forecourt.models.stage import (
     stage_vehicles,
 )
 from forecourt.plans.build import build_warehouse, build_warehouse_gated
+from forecourt.plans.combined import build_selected_models, stream_and_batch_run
 from forecourt.plans.daily import daily_ingestion_resume, daily_run
 from forecourt.plans.fact_upkeep import (
     fact_sales_full,
@@ -83,6 +84,7 @@ from forecourt.plans.fact_upkeep import (
     sales_by_month_refresh,
     sales_by_seller_refresh,
 )
+from forecourt.plans.publishing import publish_warehouse
 from forecourt.plans.trusted import build_warehouse_trusted
 from forecourt.quality.identity import customer_identity_clusters
 from forecourt.quality.quarantine import quarantine_sales
@@ -108,6 +110,7 @@ __all__ = [
     "approx_price_quantiles",
     "approx_rolling_buyers",
     "backfill_missing_sales",
+    "build_selected_models",
     "build_warehouse",
     "build_warehouse_gated",
     "build_warehouse_trusted",
@@ -152,6 +155,7 @@ __all__ = [
     "next_vehicle_recommendations",
     "not_null_violations",
     "price_outliers",
+    "publish_warehouse",
     "purge_deleted_sales",
     "quality_report",
     "quarantine_sales",
@@ -179,6 +183,7 @@ __all__ = [
     "stage_sellers",
     "stage_states",
     "stage_vehicles",
+    "stream_and_batch_run",
     "stream_customer_dimension",
     "stream_dealership_activity",
     "stream_load_ledger",

@@ -12,6 +12,7 @@ from forecourt.models.star import read_star, stages_and_dimensions
 from forecourt.operators.copies import join_counted, join_expanded
 from forecourt.runtime.sizing import is_small, pin_together
 from forecourt.sources.files import read_tables
+from forecourt.sources.published import publish_folder
 from forecourt.sources.warehouse import Warehouse
 
 _FILTERS = {"by_month": "mes_venda", "by_state": "estado_id", "by_type": "tipo"}
@@ -115,7 +116,10 @@ def dashboard_cube(
 def dashboard_extract(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export every sale with its labels, one folder per month. Each export replaces the last."""
+    """Export every sale with its labels to `dashboard_extract`, as plain Parquet by month.
+
+    Each export takes the place of the last as a whole, so no month of an earlier one is left.
+    """
     rows = wide_sales(stages_and_dimensions(read_tables(spark, data_dir, LANDING_TABLES)))
-    table = Warehouse(spark, warehouse_dir).table("dashboard_extract")
-    return table.replace(rows, partition_by=["mes"])
+    folder = f"{Warehouse(spark, warehouse_dir).root}/dashboard_extract"
+    return publish_folder(rows, folder, partition_by=["mes"])

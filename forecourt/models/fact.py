@@ -10,12 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from forecourt.catalog import CREATED_AT, SALE_LINKS, UPDATED_AT, star_key
+from forecourt.catalog import SALE_LINKS, UPDATED_AT, star_key
 from forecourt.functions import changed_since, latest_wall_clock, wall_clock
 from forecourt.models.dimensions import star_rows
 from forecourt.operators.copies import join_counted, join_expanded
 from forecourt.operators.keys import repeated_keys
-from forecourt.operators.merge import BeforePublish, cluster_by_key, upsert
+from forecourt.operators.merge import cluster_by_key, upsert
+from forecourt.runtime.scratch import temporary_pins
 from forecourt.runtime.sizing import fits_broadcast, is_small, pin_together
 from forecourt.sources.table import Snapshot, Table
 
@@ -57,7 +58,6 @@ def refresh_fact(
     stored_sales: Snapshot | None = None,
     full_refresh: bool = False,
     reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    before_publish: BeforePublish | None = None,
 ) -> DataFrame:
     """Merge recent sales into the stored fact, or build it in full, and return it as stored.
 
@@ -66,11 +66,13 @@ def refresh_fact(
     changes the fact's columns, and the stored table follows. Given the `stored_sales` that the
     landed ones are read from, a merge reads only their folders that can hold recent sales.
     """
-    if full_refresh or not table.exists():
-        return table.replace(reshape(fact_rows(landed_sales, dimensions)))
-    bound = table.read().agg(latest_wall_clock(UPDATED_AT)).first()[0] or EARLIEST_BOUND
-    if stored_sales:
-        landed_sales = stored_sales.reaching(bound, CREATED_AT, UPDATED_AT).read()
-    recent = landed_sales.where(changed_since(wall_clock(bound))).where("id_vendas IS NOT NULL")
-    upsert(table, reshape(fact_rows(recent, dimensions)), [KEY], before_publish=before_publish)
+    with temporary_pins():
+        if full_refresh or not table.exists():
+            return table.replace(reshape(fact_rows(landed_sales, dimensions)), KEY)
+        newest = table.snapshot().leading().read()
+        bound = newest.agg(latest_wall_clock(UPDATED_AT)).first()[0] or EARLIEST_BOUND
+        if stored_sales:
+            landed_sales = stored_sales.changed_since(bound).read()
+        recent = landed_sales.where(changed_since(wall_clock(bound))).where("id_vendas IS NOT NULL")
+        upsert(table, reshape(fact_rows(recent, dimensions)), [KEY])
     return table.read()

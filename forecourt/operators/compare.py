@@ -1,8 +1,4 @@
-"""Comparing two versions of a table by shuffling a fingerprint of each key's rows.
-
-Equal rows are never reported. A difference is overlooked only if two 64-bit fingerprints of the
-same key coincide; keys are not compared with each other, so more of them do not raise that chance.
-"""
+"""Comparing two versions of a table by the values of each key's rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +8,20 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str, *extras: Column)
     """Return the non-null keys whose rows differ, with null equal to null and repeats counted.
 
     Each key comes with `left_rows`, `right_rows` and the `extras`. Those aggregate over the key's
-    rows on both sides, and may use each row's `fingerprint` and whether it is `in_left`.
+    distinct rows, each of which occurs `in_left` and `in_right` times.
     """
-    both = left.selectExpr("*", "true AS in_left").unionByName(
-        right.selectExpr("*", "false AS in_left")
-    )
-    # The hash passes over a null, which would make (null, 1) equal to (1, null) without the flags.
-    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in left.columns)
-    # Fingerprints are added in pieces of 16 bits, whose sums no number of rows can overflow.
-    imbalances = " OR ".join(
-        f"sum(if(in_left, 1, -1) * (shiftright(fingerprint, {shift}) & 65535)) <> 0"
-        for shift in range(0, 64, 16)
-    )
     per_key = (
-        both.where(F.isnotnull(key))
-        .selectExpr("*", f"xxhash64({values}) AS fingerprint")
+        left.selectExpr("*", "true AS _left")
+        .unionByName(right.selectExpr("*", "false AS _left"))
+        .where(F.isnotnull(key))
+        .groupBy(*left.columns)
+        .agg(F.expr("count_if(_left) AS in_left"), F.expr("count_if(NOT _left) AS in_right"))
         .groupBy(key)
         .agg(
-            F.expr("count_if(in_left) AS left_rows"),
-            F.expr("count_if(NOT in_left) AS right_rows"),
-            F.expr(f"{imbalances} AS differs"),
+            F.expr("sum(in_left) AS left_rows"),
+            F.expr("sum(in_right) AS right_rows"),
+            F.expr("bool_or(in_left <> in_right) AS differs"),
             *extras,
         )
     )
-    return per_key.where("differs OR left_rows <> right_rows").drop("differs")
+    return per_key.where("differs").drop("differs")

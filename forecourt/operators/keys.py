@@ -36,10 +36,12 @@ def bit_of(key: str) -> str:
 class KeySet:
     """The distinct keys of a frame, as one bit each in blocks of 64. Null keys are in no set.
 
-    Of several key columns only the first is packed, and only if it is a whole number.
+    Of several key columns only the first is packed, and only if it is a whole number. `span` is
+    its least and greatest value, if the caller knows them already.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, span: Sequence[int] | None = None):
+        self._span = span
         self.first, *self._others = keys.columns
         self._packed = _is_whole_number(keys, self.first)
         self._block = block_of(self.first) if self._packed else self.first
@@ -74,18 +76,18 @@ class KeySet:
         return self.flag(rows, "_in_set").where("NOT _in_set").drop("_in_set")
 
     def places_near(self, rows: DataFrame, place: str) -> DataFrame:
-        """Return the distinct `place` values of the rows that share a block with a key of the set.
+        """Return the `place` of the rows that share a block with a key of the set, once per block.
 
         The range of whole-number keys is stated as well, so Parquet skips the row groups outside
         it. That takes literals: Spark does not push down a pair of subqueries.
         """
         if self._packed:
-            ends = self._blocks.selectExpr("min(_block)", "max(_block)").first()
-            first, last = (end or 0 for end in ends)
-            rows = rows.where(F.col(self.first).between(first * 64, last * 64 + 63))
+            ends = "min(_block) * 64", "max(_block) * 64 + 63"
+            first, last = self._span or self._blocks.selectExpr(*ends).first()
+            rows = rows.where(F.col(self.first).between(first or 0, last or 0))
         wanted = self._blocks.select("_block").distinct() if self._others else self._blocks
         held = self._placed(rows).select("_block", place).distinct()
-        return held.join(wanted, "_block", "left_semi").select(place).distinct()
+        return held.join(wanted, "_block", "left_semi").select(place)
 
 
 def keys_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

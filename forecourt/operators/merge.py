@@ -1,7 +1,7 @@
-"""Changing a stored table by key, rewriting only the files that may hold those keys."""
+"""Changing a stored table by key, rewriting only the folders that may hold those keys."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,27 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from forecourt.errors import NullKeyError
+from forecourt.operators.copies import COPIES
 from forecourt.operators.keys import KeySet
 from forecourt.operators.latest import latest_per_key
 from forecourt.runtime.filesystem import from_uri
-from forecourt.runtime.scratch import pin_and_measure
-from forecourt.runtime.sizing import is_small
-from forecourt.sources.table import Snapshot, Table
+from forecourt.runtime.scratch import pin, pin_and_measure, temporary_pins
+from forecourt.sources.table import Delta, Snapshot, Table
 
 # A batch is spread over its files in runs of 1,024 consecutive keys.
 _KEY_RUN_BITS = 10
 
-
-@dataclass(frozen=True)
-class Change:
-    """A merge that is fully written but not yet visible."""
-
-    before: Snapshot
-    after: Snapshot
-    batch: Snapshot
-
-
-BeforePublish = Callable[[Change], None]
+# Sees a merge's batch when the merge is fully written but not yet visible.
+BeforePublish = Callable[[DataFrame], None]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -50,7 +41,7 @@ def _reads_as(stored: DataType, wanted: DataType) -> bool:
     return stored.simpleString() == wanted.simpleString()
 
 
-def _sync_schema(table: Table, stored: Snapshot, schema: StructType) -> Snapshot:
+def _sync_schema(table: Table, stored: Snapshot, schema: StructType, key: str) -> Snapshot:
     """Bring stored rows under a new column list.
 
     Adding, dropping or widening a column touches no file. Other type changes rewrite the table, and
@@ -58,23 +49,22 @@ def _sync_schema(table: Table, stored: Snapshot, schema: StructType) -> Snapshot
     """
     types = {column.name: column.dataType for column in stored.schema}
     dropped = {*stored.notes.get("dropped_columns", ()), *(set(types) - set(schema.names))}
-    if dropped.isdisjoint(schema.names) and all(
+    if not dropped.isdisjoint(schema.names) or not all(
         _reads_as(types.get(column.name, column.dataType), column.dataType) for column in schema
     ):
-        paths = stored.paths
-    else:
-        paths, dropped = table.stage(conform(stored.read(), schema)).snapshot.paths, set()
+        converted = table.stage(conform(stored.read(), schema), key)
+        stored, dropped = stored.only([]).plus(converted.snapshot), set()
     notes = {**stored.notes, "dropped_columns": sorted(dropped)}
-    return replace(stored, schema=schema, paths=paths, notes=notes)
+    return replace(stored, schema=schema, notes=notes)
 
 
-def files_holding(stored: Snapshot, keys: KeySet) -> Snapshot:
-    """Narrow a snapshot to the files that may hold one of the keys, going by their first column."""
-    rows = stored.read()
-    if is_small(rows):
-        return stored
-    files = keys.places_near(rows.select(keys.first, "_metadata.file_path"), "file_path")
-    return stored.only({from_uri(uri) for (uri,) in files.collect()})
+def folders_holding(stored: Snapshot, keys: KeySet) -> Snapshot:
+    """Narrow a snapshot to the folders that may hold one of the keys, by their first column."""
+    files = keys.places_near(stored.read().select(keys.first, "_metadata.file_path"), "file_path")
+    folders = files.selectExpr("regexp_replace(file_path, '/[^/]*$', '')").distinct()
+    found = {from_uri(uri) for (uri,) in folders.collect()}
+    # The first version of a trial table may list a single file in place of a folder.
+    return stored.only(path for path in stored.paths if {path, path.rpartition("/")[0]} & found)
 
 
 def rows_with_keys(stored: Snapshot, keys: DataFrame) -> DataFrame:
@@ -82,42 +72,42 @@ def rows_with_keys(stored: Snapshot, keys: DataFrame) -> DataFrame:
     if not stored.paths:
         return stored.read()
     wanted = KeySet(keys)
-    return wanted.rows_in(files_holding(stored, wanted).read())
+    return wanted.rows_in(folders_holding(stored, wanted).read())
 
 
 def cluster_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Put neighbouring keys into the same files, so that later merges touch few of them."""
-    if is_small(rows):
-        return rows
+    """Put neighbouring keys into the same partitions, so that later merges touch few folders."""
     origins = rows.withColumn("_origin", F.spark_partition_id())
-    return origins.repartitionByRange(key, "_origin").drop("_origin").sortWithinPartitions(key)
+    return origins.repartitionByRange(key, "_origin").drop("_origin")
 
 
 def gather(batch: DataFrame, key: str) -> DataFrame:
     """Collect a thin batch from the many splits of its source, so that it fills whole files."""
-    if is_small(batch):
-        return batch
-    runs = batch.withColumn("_run", F.shiftright(F.col(key).cast("bigint"), _KEY_RUN_BITS))
+    runs = batch.selectExpr("*", f"shiftright(bigint(`{key}`), {_KEY_RUN_BITS}) AS _run")
     return runs.hint("rebalance", "_run").drop("_run")
 
 
+def _in_key_order(joined: DataFrame, keys: KeySet) -> DataFrame:
+    """Restore the order of rows that were tested against keys, if that took a shuffle."""
+    return joined if keys.fits_broadcast else cluster_by_key(joined, keys.first)
+
+
 def without_keys(rows: DataFrame, keys: KeySet) -> DataFrame:
-    """Drop the rows that have one of the keys. If that takes a shuffle, restore the key order."""
-    kept = keys.rows_not_in(rows)
-    return kept if keys.fits_broadcast else cluster_by_key(kept, keys.first)
+    """Drop the rows that have one of the keys, and keep the others in key order."""
+    return _in_key_order(keys.rows_not_in(rows), keys)
 
 
-def _remove_keys(table: Table, stored: Snapshot, keys: DataFrame) -> Snapshot:
-    """Write the touched files again without the keys, and list them beside the untouched ones."""
-    if not stored.paths:
-        return stored
-    outgoing = KeySet(keys)
-    touched = files_holding(stored, outgoing)
+def _remove_keys(table: Table, stored: Snapshot, keys: KeySet) -> tuple[Snapshot, Snapshot]:
+    """Write the touched folders again, and return the rows without the keys and those with them."""
+    touched = folders_holding(stored, keys)
     if not touched.paths:
-        return stored
-    untouched = set() if touched is stored else stored.files() - set(touched.paths)
-    kept = table.stage(without_keys(touched.read(), outgoing))
-    return stored.only(untouched).plus(kept.snapshot)
+        return stored, touched
+    flagged = _in_key_order(keys.flag(touched.read(), "_outgoing"), keys)
+    written = table.stage(flagged, keys.first, set_aside="_outgoing")
+    untouched = stored.only(set(stored.paths) - set(touched.paths))
+    if stored.rows is not None:
+        untouched = replace(untouched, rows=stored.rows - written.measures["written"])
+    return untouched.plus(written.snapshot), written.set_aside
 
 
 def upsert(
@@ -134,73 +124,91 @@ def upsert(
     The table takes the batch's columns and types, and is created if it is missing. The batch is
     computed once, so a source that changes meanwhile does no harm. An empty batch leaves no trace.
     `deletes` holds further keys to remove, and `notes` facts to store, in the same step.
-    `before_publish` sees the finished change first, and can stop it by raising.
+    `before_publish` sees the batch first, and can stop the merge by raising.
     """
     before = table.snapshot() if table.exists() else Snapshot(table.spark, rows.schema)
     keyless = F.expr(f"count_if({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
-    batch = table.stage(rows, keyless=keyless)
-    if batch.measures["keyless"]:
-        batch.folder.remove()
-        raise NullKeyError(f"{batch.measures['keyless']} rows for {table.path} have a null key.")
+    span = {end: F.expr(f"try_cast(string({end}(`{keys[0]}`)) AS LONG)") for end in ("min", "max")}
+    staged = table.stage(rows, keys[0], keyless=keyless, **span)
+    batch = staged.snapshot
+    if staged.measures["keyless"] or not batch.rows:
+        staged.folder.remove()
+    if staged.measures["keyless"]:
+        raise NullKeyError(f"{staged.measures['keyless']} rows for {table.path} have a null key.")
     same_columns = before.schema.simpleString() == rows.schema.simpleString()
-    if not batch.rows and before.version and same_columns and deletes is None:
-        batch.folder.remove()
+    if not batch.rows and before.version and same_columns and deletes is None and not notes:
         return 0
 
-    outgoing = batch.snapshot.read().select(*keys)
-    if deletes is not None:
-        outgoing = outgoing.unionByName(deletes)
-    kept = _remove_keys(table, _sync_schema(table, before, rows.schema), outgoing)
-    after = kept.plus(batch.snapshot, **(notes or {}))
+    kept, removed = _sync_schema(table, before, rows.schema, keys[0]), before.only([])
+    if kept.paths and (batch.rows or deletes is not None):
+        with temporary_pins():
+            own = batch.read().select(*keys)
+            if deletes is None:
+                outgoing = KeySet(own, span=[staged.measures[end] for end in span])
+            else:
+                outgoing = KeySet(own.unionByName(deletes))
+            kept, removed = _remove_keys(table, kept, outgoing)
     if before_publish:
-        before_publish(Change(before, after, batch.snapshot))
-    table.publish(after)
+        before_publish(batch.read())
+    delta = Delta(batch.paths, removed.paths) if same_columns else None
+    table.publish(kept.plus(batch, **(notes or {})), delta)
     return batch.rows
 
 
+def not_outdated(
+    rows: DataFrame,
+    stored: Snapshot,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    ties_win: bool,
+) -> DataFrame:
+    """Of rows with distinct keys, keep those that come after all stored rows of their key."""
+    if not stored.paths:
+        return rows
+    rank, rival = F.struct(*order), F.col("_stored")
+    rivals = rows_with_keys(stored, rows.select(*keys))
+    joined = rows.join(rivals.groupBy(*keys).agg(F.max(rank).alias("_stored")), list(keys), "left")
+    winners = joined.where(rival.isNull() | (rank >= rival if ties_win else rank > rival))
+    return cluster_by_key(winners.select(*rows.columns), keys[0])
+
+
 def upsert_latest(
     table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> int:
     """Upsert each key's last change by `order`, unless a stored row of that key is as late.
 
-    The table ends up the same however the changes are split, ordered or repeated. Stored columns
-    that the changes lack are kept. Returns the number of changes that took effect.
+    The table ends up the same however the changes are split, ordered or repeated. Returns the
+    number of changes that took effect.
     """
     table.create_if_missing(changes.schema)
-    stored = table.snapshot()
-    added = [column for column in changes.schema if column.name not in stored.schema.names]
-    schema = StructType([*stored.schema, *added])
-    rivals = rows_with_keys(replace(stored, schema=schema), changes.select(*keys))
-    rank = F.struct(*order)
-    winners = (
-        latest_per_key(changes, keys, order)
-        .join(rivals.groupBy(*keys).agg(F.max(rank).alias("_stored")), list(keys), "left")
-        .where(F.isnull("_stored") | (rank > F.col("_stored")))
-    )
-    return upsert(table, cluster_by_key(conform(winners, schema), keys[0]), keys)
+    with temporary_pins():
+        latest = pin(cluster_by_key(latest_per_key(changes, keys, order), keys[0]))
+        winners = not_outdated(latest, table.snapshot(), keys, order, ties_win=False)
+        return upsert(table, winners, keys)
 
 
 def delete_by_keys(table: Table, keys: DataFrame) -> int:
     """Remove all stored rows of the keys, and return how many rows that was."""
-    keys, measured = pin_and_measure(keys, rows=F.count("*"))
-    if not measured["rows"]:
-        return 0
     before = table.snapshot()
-    after = _remove_keys(table, before, keys)
-    table.publish(after)
-    added, removed = file_changes(before, after)
-    return removed.read().count() - added.read().count()
+    with temporary_pins():
+        keys, measured = pin_and_measure(keys, rows=F.count("*"))
+        if not measured["rows"] or not before.paths:
+            return 0
+        after, removed = _remove_keys(table, before, KeySet(keys))
+    table.publish(after, Delta(removed=removed.paths))
+    return removed.count()
 
 
-def append_rows(table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
+def append_rows(table: Table, rows: DataFrame, key: str | None = None, **notes: Any) -> DataFrame:
     """Add rows to a table, matching columns by name, and return them as read back."""
     stored = table.snapshot() if table.exists() else Snapshot(table.spark, rows.schema)
-    batch = table.stage(conform(rows, stored.schema))
+    staged = table.stage(conform(rows, stored.schema), key)
+    batch = staged.snapshot
     if not batch.rows and stored.version:
-        batch.folder.remove()
-        return stored.only(set()).read()
-    table.publish(stored.plus(batch.snapshot, **notes))
-    return batch.snapshot.read()
+        staged.folder.remove()
+        return stored.only([]).read()
+    table.publish(stored.plus(batch, **notes), Delta(added=batch.paths))
+    return batch.read()
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
@@ -208,13 +216,27 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
     if table.exists():
         keys = rows.select(key)
         rows = KeySet(rows_with_keys(table.snapshot(), keys).select(key)).rows_not_in(rows)
-    return append_rows(table, rows.distinct())
-
+    return append_rows(table, rows.distinct(), key)
 
-def file_changes(before: Snapshot, after: Snapshot) -> tuple[Snapshot, Snapshot]:
-    """Return the files that were added and those that were removed between two snapshots.
 
-    Rows that were only carried over are in both, so sums over the two differ by the real change.
-    """
-    old, new = before.files(), after.files()
-    return after.only(new - old), before.only(old - new)
+def signed_changes(
+    table: Table,
+    since: int | None,
+    now: Snapshot,
+    reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame | None:
+    """Return `Table.changes` as counted rows: 1 for each that was added, -1 for each removed."""
+    changes = table.changes(since, now)
+    if changes is None:
+        return None
+    added, removed = (reshape(side.read()) for side in changes)
+    return added.withColumn(COPIES, F.lit(1)).unionByName(removed.withColumn(COPIES, F.lit(-1)))
+
+
+def rows_since(table: Table, since: int | None, now: Snapshot) -> DataFrame:
+    """Return the rows that a table has gained since a version and still holds, or else all rows."""
+    changes = table.changes(since, now)
+    if changes is None:
+        return now.read()
+    added, removed = changes
+    return added.read().exceptAll(removed.read())

@@ -1,7 +1,7 @@
 """Building the 18 models layer by layer: stage views, dimensions, the fact, then the marts."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import FACT, LANDING_TABLES, MASTER_TABLES, SALE_LINKS
+from forecourt.errors import MissingTableError, SettingError
 from forecourt.marts.mart import Mart
-from forecourt.marts.refresh import refresh_mart
+from forecourt.marts.refresh import refresh_mart, store_mart
 from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.dimensions import with_star_names
 from forecourt.models.fact import Models, refresh_fact
@@ -30,17 +31,31 @@ LAYERS = {"stage": "view", "dimensions": "table", "facts": "incremental", "analy
 
 
 @dataclass(frozen=True)
-class Step:
-    """How one model is made from the models that it reads."""
+class Model:
+    """A model's layer, and the models that it reads."""
 
     layer: str
-    reads: Sequence[str]
-    make: Callable[[Models], DataFrame]
+    reads: Sequence[str] = ()
+
+
+MODELS = {
+    **{f"stg_{table}": Model("stage") for table in LANDING_TABLES},
+    **{f"dim_{table}": Model("dimensions", [f"stg_{table}"]) for table in MASTER_TABLES},
+    FACT: Model("facts", ["stg_vendas", *(f"dim_{table}" for table in SALE_LINKS.values())]),
+    **{
+        mart.name: Model("analysis", [FACT, *(f"dim_{table}" for table in mart.chain)])
+        for mart in DAILY_MARTS
+    },
+}
+STORED_MODELS = tuple(name for name, model in MODELS.items() if model.layer != "stage")
 
 
 @dataclass
 class Build:
-    """The outcome of a build: the models that were made, and the failures of each check run."""
+    """The outcome of a build: the models that were made or read, and the failures of each check.
+
+    `layers` names the models that were to be built, each with its layer.
+    """
 
     spark: SparkSession
     layers: Mapping[str, str]
@@ -67,6 +82,7 @@ class Build:
             (check.model, check.column, check.kind): check
             for check in CHECKS
             if check not in self.failures
+            and check.model in self.layers
             and {check.model, check.parent or check.model} <= self.models.keys()
         }
         if not due:
@@ -91,9 +107,8 @@ class Build:
             counts = self._counts(model)
             failed = sum(map(bool, counts))
             described.append((model, layer, LAYERS[layer], self.status(model), len(counts), failed))
-        rows = union_all(
-            built.select(F.lit(model).alias("model")) for model, built in self.models.items()
-        )
+        built = self.layers.keys() & self.models.keys()
+        rows = union_all(self.models[model].select(F.lit(model).alias("model")) for model in built)
         return (
             local_frame(
                 self.spark,
@@ -107,9 +122,9 @@ class Build:
         )
 
 
-def _steps(
+def _makers(
     landing: Models, warehouse: Warehouse, incremental_marts: bool, **fact_options
-) -> dict[str, Step]:
+) -> dict[str, Callable[[Models], DataFrame]]:
     def stage(table: str, _: Models) -> DataFrame:
         return publish_stage(table, landing[table])
 
@@ -123,46 +138,64 @@ def _steps(
     def mart(which: Mart, models: Models) -> DataFrame:
         if incremental_marts:
             return refresh_mart(warehouse, which, models)
-        return warehouse.table(which.name).replace(which.compute(models))
+        return store_mart(warehouse, which, which.compute(models))
 
-    steps = {f"stg_{table}": Step("stage", [], partial(stage, table)) for table in LANDING_TABLES}
-    for table in MASTER_TABLES:
-        steps[f"dim_{table}"] = Step("dimensions", [f"stg_{table}"], partial(dimension, table))
-    linked = [f"dim_{table}" for table in SALE_LINKS.values()]
-    steps[FACT] = Step("facts", ["stg_vendas", *linked], fact)
-    for which in DAILY_MARTS:
-        joined = [f"dim_{table}" for table in which.chain]
-        steps[which.name] = Step("analysis", [FACT, *joined], partial(mart, which))
-    return steps
+    return {
+        **{f"stg_{table}": partial(stage, table) for table in LANDING_TABLES},
+        **{f"dim_{table}": partial(dimension, table) for table in MASTER_TABLES},
+        FACT: fact,
+        **{which.name: partial(mart, which) for which in DAILY_MARTS},
+    }
+
+
+def _inputs(select: Collection[str]) -> set[str]:
+    """Name the models outside a selection that it reads."""
+    if unknown := sorted(set(select) - MODELS.keys()):
+        raise SettingError(f"There are no such models: {', '.join(unknown)}.")
+    return {name for model in select for name in MODELS[model].reads} - set(select)
+
+
+def _stored_inputs(warehouse: Warehouse, select: Collection[str]) -> dict[str, DataFrame]:
+    """Read the stored models that a selection needs, and those that its checks refer to."""
+    needed = _inputs(select) & set(STORED_MODELS)
+    parents = {check.parent for check in CHECKS if check.model in select} - {None, *select}
+    stored = {name for name in needed | parents if warehouse.table(name).exists()}
+    if missing := sorted(needed - stored):
+        raise MissingTableError(f"Neither stored nor selected: {', '.join(missing)}.")
+    return warehouse.read_all(stored)
 
 
 def build(
     landing: Models,
     warehouse: Warehouse,
+    select: Collection[str] = tuple(MODELS),
     *,
     full_refresh: bool = False,
     gated: bool = False,
     incremental_marts: bool = False,
     stored_sales: Snapshot | None = None,
 ) -> Build:
-    """Build all models from the landing tables and check them. A stored fact is merged into.
+    """Build the selected models, by default all, and check them. A stored fact is merged into.
 
+    Stage views always show the landing tables; other unselected models are read as they are stored.
     A `gated` build checks each layer before the next, and skips every model that reads one that has
     not passed; whatever is stored of a skipped model stays as it is. Otherwise failures stop
     nothing, so the checks share one pass while the marts are built. With `incremental_marts` those
-    come out the same, but read only the fact's files that have changed since they last did.
+    come out the same, but read only the fact rows that have changed since they last did.
     """
-    steps = _steps(
+    makers = _makers(
         landing, warehouse, incremental_marts, full_refresh=full_refresh, stored_sales=stored_sales
     )
-    outcome = Build(warehouse.spark, {model: step.layer for model, step in steps.items()})
+    views = {name: makers[name]({}) for name in _inputs(select) - set(STORED_MODELS)}
+    layers = {name: model.layer for name, model in MODELS.items() if name in select}
+    outcome = Build(warehouse.spark, layers, views | _stored_inputs(warehouse, select))
 
-    def is_ready(step: Step) -> bool:
-        return not gated or all(outcome.status(model) == "passed" for model in step.reads)
+    def is_ready(name: str) -> bool:
+        return not gated or all(outcome.status(model) == "passed" for model in MODELS[name].reads)
 
     def make(layer: str) -> None:
-        ready = [model for model, step in steps.items() if step.layer == layer and is_ready(step)]
-        made = run_each(warehouse.spark, lambda model: steps[model].make(outcome.models), ready)
+        ready = [name for name in layers if layers[name] == layer and is_ready(name)]
+        made = run_each(warehouse.spark, lambda name: makers[name](outcome.models), ready)
         outcome.models.update(made)
 
     *star_layers, marts = LAYERS
@@ -175,10 +208,21 @@ def build(
     return outcome
 
 
-def build_from_own_tables(warehouse: Warehouse, **options: bool) -> Build:
-    """Build from the warehouse's landing tables, of which a merge need read only recent folders."""
-    landing = read_tables(warehouse.spark, warehouse.root, LANDING_TABLES)
-    return build(landing, warehouse, stored_sales=warehouse.table("vendas").snapshot(), **options)
+def build_from_own_tables(
+    warehouse: Warehouse, select: Collection[str] = tuple(MODELS), **options: bool
+) -> Build:
+    """Build from the warehouse's landing tables, opening only those that the selection reads."""
+    names = [name for name in LANDING_TABLES if f"stg_{name}" in {*select, *_inputs(select)}]
+    landing = read_tables(warehouse.spark, warehouse.root, names)
+    sales = warehouse.table("vendas").snapshot() if "vendas" in landing else None
+    return build(landing, warehouse, select, stored_sales=sales, **options)
+
+
+def built_warehouse(warehouse: Warehouse) -> Warehouse:
+    """Return the warehouse, after building it if any of its models is not stored yet."""
+    if not set(STORED_MODELS) <= set(warehouse.table_names()):
+        build_from_own_tables(warehouse)
+    return warehouse
 
 
 def build_warehouse(

@@ -6,7 +6,6 @@ from forecourt.catalog import LANDING_TABLES
 from forecourt.ingestion.load import IngestionError, Source, ingest, load_report
 from forecourt.ingestion.marks import NO_GUARD, Guard, marks_by_table
 from forecourt.marts.sales import BY_DEALERSHIP, by_revenue
-from forecourt.operators.merge import Change
 from forecourt.plans.build import Build, build_from_own_tables
 from forecourt.plans.fact_upkeep import FactUpkeep
 from forecourt.sources.files import FolderSource
@@ -45,7 +44,7 @@ class DrillStop(Exception):
     """Ends a load on purpose, after its data is written and before that becomes visible."""
 
 
-def _stop(_: Change) -> None:
+def _stop(_: DataFrame) -> None:
     raise DrillStop("stopped for the restart drill")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.catalog import FACT
 from forecourt.functions import money_sum, month_start
 from forecourt.ingestion.load import load_table
-from forecourt.marts.refresh import Months, in_months, refresh_mart, refresh_months
+from forecourt.marts.refresh import SALES_VERSION, in_months, refresh_mart, refresh_months
 from forecourt.marts.sales import BY_MONTH, BY_SELLER, by_revenue
 from forecourt.models.fact import KEY, refresh_fact
 from forecourt.models.star import FACT_INPUTS, stages_and_dimensions
@@ -61,8 +61,8 @@ def anonymous_monthly_layout(fact: DataFrame) -> DataFrame:
 def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """List the sales whose rows differ between two facts, with their rows and amounts in each."""
     amounts = [
-        money_sum("if(in_left, valor_venda, NULL)").alias("valor_before"),
-        money_sum("if(in_left, NULL, valor_venda)").alias("valor_after"),
+        money_sum("valor_venda", "nullif(in_left, 0)").alias("valor_before"),
+        money_sum("valor_venda", "nullif(in_right, 0)").alias("valor_after"),
     ]
     return differing_keys(old, new, KEY, *amounts).withColumnsRenamed(
         {"left_rows": "rows_before", "right_rows": "rows_after"}
@@ -107,22 +107,23 @@ def sales_by_month_refresh(
 ) -> DataFrame:
     """Merge the day's sales, recompute only the months they touch, and return the monthly mart.
 
-    The mart is stored before the merge becomes visible. A run that stops in between finds the same
-    merge, and so the same months, when it is started again.
+    The mart notes which version of the fact it reflects, so it also catches up with the merges of
+    other jobs, and of a run that stopped halfway.
     """
     upkeep = FactUpkeep(Warehouse(spark, warehouse_dir), data_dir)
     mart = upkeep.warehouse.table(BY_MONTH.name)
-    if not mart.exists():
-        mart.replace(BY_MONTH.compute({FACT: upkeep.stored()}))
-    months: Months = set()
-    upkeep.load_and_merge(before_publish=lambda merge: months.update(refresh_months(mart, merge)))
+    if mart.note(SALES_VERSION) is None:
+        upkeep.stored()
+        refresh_mart(upkeep.warehouse, BY_MONTH, upkeep.dimensions)
+    upkeep.load_and_merge()
+    months = refresh_months(upkeep.warehouse)
     return mart.read().withColumn("refreshed", in_months("mes_venda", months))
 
 
 def sales_by_seller_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the day's sales, and update the seller mart from only the fact files that changed.
+    """Merge the day's sales, and update the seller mart from only the fact rows that changed.
 
     Nearly every seller is touched each day, so unlike months they cannot be recomputed one by one.
     """

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_unpartitioned(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a file, or a folder that has no `column=value` folders in it."""
+    filesystem, partitions = _locate(spark, f"{escape_glob(path)}/*=*")
+    return exists(spark, path) and not filesystem.globStatus(partitions)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the entries of a folder; a missing folder has none."""
     filesystem, location = _locate(spark, folder)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.catalog import LANDING_COLUMNS, landing_key
+from forecourt.catalog import EXPORTED_TABLES, LANDING_COLUMNS, landing_key
 from forecourt.errors import ColumnError, MissingTableError
 from forecourt.runtime import filesystem
 from forecourt.runtime.threads import run_each
@@ -41,12 +41,18 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return run_each(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
+def export_name(table: str) -> str:
+    """Name the file or folder, less its ending, in which an operational table is delivered."""
+    return f"source_{table}" if table in EXPORTED_TABLES else table
+
+
 @dataclass(frozen=True)
 class FolderSource:
-    """Operational tables that were exported to a folder as `source_<table>.parquet`.
+    """Operational tables that were delivered to a folder.
 
-    A table without such an export is a list kept by hand. It is read from `<table>.parquet`, and
-    its rows count once they have been given a key.
+    Sales, customers and sellers are exported as `source_<table>.parquet`, and nothing stands in for
+    an export that is missing. The other tables are lists kept by hand in `<table>.parquet`, whose
+    rows count once they have been given a key.
     """
 
     spark: SparkSession
@@ -54,9 +60,8 @@ class FolderSource:
 
     def read(self, name: str) -> DataFrame:
         """Read a whole source table."""
-        if filesystem.exists(self.spark, f"{self.data_dir}/source_{name}.parquet"):
-            return read_table(self.spark, self.data_dir, f"source_{name}")
-        return read_table(self.spark, self.data_dir, name).where(F.isnotnull(landing_key(name)))
+        rows = read_table(self.spark, self.data_dir, export_name(name))
+        return rows if name in EXPORTED_TABLES else rows.where(F.isnotnull(landing_key(name)))
 
     def extract(self, name: str, wanted: Column, known_up_to: int) -> DataFrame:
         """Read the wanted rows of a table. Files are split by size, so keys play no part."""

@@ -2,83 +2,125 @@
 
 Spark cannot overwrite files that it is reading, and a write that fails halfway must not damage a
 table. So every write goes to a new folder under `data/`, and only then is a small numbered file
-added under `versions/`, listing the paths that make up the table. Readers follow the newest list.
-A list may name older files again, which lets a merge rewrite only the files that it touches.
+added under `versions/`, listing the folders that make up the table. Readers follow the newest list.
+A write by key is divided into folders of neighbouring keys, and a list may name older folders
+again, which lets a merge rewrite only those that it touches.
 
 A table has one writer at a time. Earlier versions are kept and stay readable.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from forecourt.catalog import CREATED_AT, UPDATED_AT
 from forecourt.errors import MissingTableError
 from forecourt.functions import epoch_micros
 from forecourt.runtime import filesystem
 
 log = logging.getLogger(__name__)
 
+_CHANGED_AT = "changed_at"
+_KEY_RANGE = "key_range"
+_SET_ASIDE = "set_aside"
+
+# The first tasks of a write get a folder each and later ones share, so that a write by a million
+# tasks makes little more than a thousand folders.
+_RANGE_OF_TASK = "string(ceil(128 * log1p(spark_partition_id() / 128)))"
+
+
+def _micros(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
+class Delta(NamedTuple):
+    """The folders with the rows that a merge added, and with those that it removed."""
+
+    added: Sequence[str] = ()
+    removed: Sequence[str] = ()
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A fixed set of Parquet paths, read under one schema.
+    """A fixed set of Parquet folders, read under one schema.
 
-    `version` is the published version that the snapshot is, or was derived from. `notes` holds
-    small facts that must change together with the rows. `latest` holds, by the name of each folder,
-    the largest value that was written to each of its zone-less time columns.
+    `version` is the published version that the snapshot is, or was derived from, and `rows` its
+    size where that is known. `notes` holds small facts that must change together with the rows.
+    `highest` holds the largest key and change time of each write. They are exact for the writes
+    that are still `whole`, and upper bounds for the others.
     """
 
     spark: SparkSession
     schema: StructType
     paths: Sequence[str] = ()
     version: int = 0
+    rows: int | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
-    latest: Mapping[str, Mapping[str, int | None]] = field(default_factory=dict)
+    highest: Mapping[str, Mapping[str, int | None]] = field(default_factory=dict)
+    whole: frozenset[str] = frozenset()
 
     @cached_property
-    def _rows(self) -> DataFrame:
+    def _frame(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(filesystem.escape_glob, self.paths))
 
     def read(self) -> DataFrame:
         """Read the rows, listing the files only once. Columns that an older file lacks are null."""
-        return self._rows
-
-    def files(self) -> set[str]:
-        """List the data files behind the paths."""
-        return {filesystem.from_uri(uri) for uri in self.read().inputFiles()}
-
-    def only(self, files: set[str]) -> "Snapshot":
-        """Narrow the snapshot to some of its files."""
-        return replace(self, paths=sorted(files))
-
-    def reaching(self, moment: datetime, *columns: str) -> "Snapshot":
-        """Leave out the folders in which all of the time columns are known to end before a moment.
+        return self._frame
+
+    def count(self) -> int:
+        """Return the number of rows, counting them only if no write has."""
+        if self.rows is None:
+            return self.read().count() if self.paths else 0
+        return self.rows
+
+    def only(self, paths: Iterable[str]) -> "Snapshot":
+        """Narrow the snapshot to some of its folders."""
+        paths = set(paths)
+        if paths == set(self.paths):
+            return self
+        broken = {name for path in set(self.paths) - paths for name in path.split("/")}
+        return replace(self, paths=sorted(paths), rows=None, whole=self.whole - broken)
+
+    def _reaching(self, measure: str, least: float) -> set[str]:
+        bounds = {write: noted.get(measure, math.inf) for write, noted in self.highest.items()}
+        too_low = {write for write, bound in bounds.items() if bound is None or bound < least}
+        return {path for path in self.paths if too_low.isdisjoint(path.split("/"))}
+
+    def changed_since(self, moment: datetime) -> "Snapshot":
+        """Leave out the folders whose change times are known to end before a moment.
 
         Spark skips Parquet row groups by zoned times and dates, but reads all for zone-less times.
         """
-        micros = (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-        too_old = set()
-        for folder, noted in self.latest.items():
-            ends = [noted.get(column, micros) for column in columns]
-            if all(end is None or end < micros for end in ends):
-                too_old.add(folder)
-        return self.only({path for path in self.paths if too_old.isdisjoint(path.split("/"))})
+        return self.only(self._reaching(_CHANGED_AT, _micros(moment)))
+
+    def leading(self, key: str | None = None, not_after: datetime | None = None) -> "Snapshot":
+        """Keep the folders that can hold the largest key, or the latest change up to a moment."""
+        ceilings = {_CHANGED_AT: _micros(not_after) if not_after else math.inf}
+        paths = set()
+        for measure, ceiling in (ceilings | ({key: math.inf} if key else {})).items():
+            exact = (self.highest[write].get(measure) for write in self.whole)
+            reached = [value for value in exact if value is not None and value <= ceiling]
+            paths |= self._reaching(measure, max(reached, default=-math.inf))
+        return self.only(paths)
 
     def plus(self, other: "Snapshot", **notes: Any) -> "Snapshot":
-        """Add another snapshot's paths, and some notes."""
+        """Add another snapshot's folders, and some notes."""
         return replace(
             self,
             paths=[*self.paths, *other.paths],
+            rows=self.count() + other.count(),
             notes={**self.notes, **notes},
-            latest={**self.latest, **other.latest},
+            highest={**self.highest, **other.highest},
+            whole=self.whole | other.whole,
         )
 
 
@@ -87,11 +129,22 @@ class Staged:
     """Rows that are written under a table but that no reader sees yet."""
 
     snapshot: Snapshot
+    set_aside: Snapshot
     folder: filesystem.OwnFolder
-    rows: int
     measures: Mapping[str, Any]
 
 
+def _highest(rows: DataFrame, key: str | None, among: str) -> dict[str, Column]:
+    """Aggregate to the largest key and change time, for those of the two that suit a note."""
+    found = {}
+    if key and isinstance(rows.schema[key].dataType, IntegralType):
+        found[key] = F.expr(f"max(if({among}, `{key}`, NULL))")
+    if all((name, "timestamp_ntz") in rows.dtypes for name in (CREATED_AT, UPDATED_AT)):
+        changed_at = f"coalesce({UPDATED_AT}, {CREATED_AT})"
+        found[_CHANGED_AT] = epoch_micros(f"max(if({among}, {changed_at}, NULL))")
+    return found
+
+
 class Table:
     """A stored table at a path on any Hadoop file system."""
 
@@ -102,6 +155,15 @@ class Table:
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:08d}.json"
 
+    def _listing(self, version: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._version_file(version)))
+
+    def _absolute(self, paths: Iterable[str]) -> list[str]:
+        return [path if ":/" in path else f"{self.path}/{path}" for path in paths]
+
+    def _relative(self, paths: Iterable[str]) -> list[str]:
+        return [path.removeprefix(f"{self.path}/") for path in paths]
+
     def version(self) -> int:
         """Return the number of the newest version, or 0 if nothing was ever published."""
         names = filesystem.list_names(self.spark, f"{self.path}/versions")
@@ -117,62 +179,115 @@ class Table:
         version = version or self.version()
         if not version:
             raise MissingTableError(f"There is no table at {self.path}.")
-        listing = json.loads(filesystem.read_text(self.spark, self._version_file(version)))
-        paths = [path if ":/" in path else f"{self.path}/{path}" for path in listing["paths"]]
-        schema = StructType.fromJson(listing["schema"])
-        latest = listing.get("latest", {})
-        return Snapshot(self.spark, schema, paths, version, listing["notes"], latest)
+        listing = self._listing(version)
+        return Snapshot(
+            self.spark,
+            StructType.fromJson(listing["schema"]),
+            self._absolute(listing["paths"]),
+            version,
+            listing.get("rows"),
+            listing["notes"],
+            listing.get("highest", {}),
+            frozenset(listing.get("whole", ())),
+        )
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a published version. Later writes do not change what the DataFrame returns."""
         return self.snapshot(version).read()
 
+    def note(self, name: str) -> Any:
+        """Return a note of the newest version; none if there is no such note or no table."""
+        version = self.version()
+        return self._listing(version)["notes"].get(name) if version else None
+
+    def changes(self, since: int | None, now: Snapshot) -> tuple[Snapshot, Snapshot] | None:
+        """Return the rows added and the rows removed by the merges that led from a version to now.
+
+        There is no answer without a version to start from, or if the table was replaced meanwhile.
+        """
+        if since is None:
+            return None
+        deltas = [self._listing(each + 1).get("delta") for each in range(since, now.version)]
+        if None in deltas:
+            return None
+        added, removed = ([path for delta in deltas for path in delta[side]] for side in (0, 1))
+        return now.only(self._absolute(added)), now.only(self._absolute(removed))
+
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+        self,
+        rows: DataFrame,
+        key: str | None = None,
+        set_aside: str | None = None,
+        **measures: Column,
     ) -> Staged:
-        """Write rows out of readers' sight, computing the named aggregates on the way."""
+        """Write rows out of readers' sight, computing the named aggregates on the way.
+
+        With a key, each file is in key order and neighbouring files share a folder. The rows for
+        which the column `set_aside` is true then go to a folder of their own.
+        """
         version = self.version()
         folder = filesystem.OwnFolder(self.spark, f"{self.path}/data", f"{version + 1:08d}")
+        kept = f"NOT {set_aside or 'false'}"
+        highest = _highest(rows, key, kept)
+        measures |= {f"highest_{name}": measure for name, measure in highest.items()}
+        measures |= {"written": F.expr("count(*)"), "kept": F.expr(f"count(if({kept}, 1, NULL))")}
         observation = Observation()
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        measures |= {f"latest_{name}": epoch_micros(f"max(`{name}`)") for name in times}
-        named = [measure.alias(name) for name, measure in measures.items()]
-        observed = rows.observe(observation, F.expr("count(*) AS rows"), *named)
-        observed.write.partitionBy(*partition_by).parquet(folder.path)
+        rows = rows.observe(observation, *(each.alias(name) for name, each in measures.items()))
+        paths, aside = {folder.path}, {f"{folder.path}/{_KEY_RANGE}={_SET_ASIDE}"}
+        if key:
+            ranges = F.expr(f"if({kept}, {_RANGE_OF_TASK}, '{_SET_ASIDE}')")
+            rows = rows.withColumn(_KEY_RANGE, ranges).drop(*filter(None, [set_aside]))
+            ordered = rows.sortWithinPartitions(_KEY_RANGE, key)
+            ordered.write.parquet(folder.path, partitionBy=_KEY_RANGE)
+            names = filesystem.list_names(self.spark, folder.path)
+            paths = {f"{folder.path}/{name}" for name in names if name.startswith(_KEY_RANGE)}
+            rows = rows.drop(_KEY_RANGE)
+        else:
+            rows.write.parquet(folder.path)
         measured = observation.get
-        latest = {folder.name: {name: measured[f"latest_{name}"] for name in times}}
-        snapshot = Snapshot(self.spark, rows.schema, [folder.path], version, latest=latest)
-        return Staged(snapshot, folder, measured["rows"], measured)
+        written = Snapshot(self.spark, rows.schema, version=version)
+        snapshot = replace(
+            written,
+            paths=sorted(paths - aside),
+            rows=measured["kept"],
+            highest={folder.name: {name: measured[f"highest_{name}"] for name in highest}},
+            whole=frozenset([folder.name]),
+        )
+        others = replace(written, paths=[*paths & aside], rows=measured["written"] - snapshot.rows)
+        return Staged(snapshot, others, folder, measured)
 
-    def publish(self, snapshot: Snapshot) -> None:
+    def publish(self, snapshot: Snapshot, delta: Delta | None = None) -> None:
         """Make a snapshot the next version; raise `FileExistsError` if another writer was first."""
         in_use = {name for path in snapshot.paths for name in path.split("/")}
         listing = {
             "schema": snapshot.schema.jsonValue(),
-            "paths": [path.removeprefix(f"{self.path}/") for path in snapshot.paths],
+            "paths": self._relative(snapshot.paths),
+            "rows": snapshot.rows,
             "notes": dict(snapshot.notes),
-            "latest": {name: ends for name, ends in snapshot.latest.items() if name in in_use},
+            "highest": {name: ends for name, ends in snapshot.highest.items() if name in in_use},
+            "whole": sorted(snapshot.whole & in_use),
+            "delta": delta and [self._relative(paths) for paths in delta],
         }
         target = self._version_file(snapshot.version + 1)
         filesystem.create_file(self.spark, target, json.dumps(listing, indent=1).encode())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Replace the whole table, and return its rows as read back."""
-        staged = self.stage(rows, partition_by)
+    def replace(self, rows: DataFrame, key: str | None = None, **notes: Any) -> DataFrame:
+        """Replace the whole table, and return it as read back. Give a key if merges follow."""
+        staged = self.stage(rows, key)
         snapshot = replace(staged.snapshot, notes=notes)
         self.publish(snapshot)
-        log.info("%s: %d rows stored", staged.folder.path, staged.rows)
+        log.info("%s: %d rows stored", staged.folder.path, snapshot.rows)
         return snapshot.read()
 
-    def files_written_up_to(self, version: int) -> set[str]:
-        """List the data files written for this or an earlier version, published or not."""
-        folders = [
-            filesystem.escape_glob(f"{self.path}/data/{name}")
-            for name in filesystem.list_names(self.spark, f"{self.path}/data")
-            if int(name.partition("-")[0]) <= version
-        ]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return {filesystem.from_uri(uri) for uri in reader.load(folders).inputFiles()}
+    def superseded_folders(self, keep: int) -> list[str]:
+        """List the data folders that only versions before the newest `keep` need."""
+        newest = self.version()
+        old, recent = set(), set()
+        for version in range(1, newest + 1):
+            listing = self._listing(version)
+            folders = recent if version > newest - max(keep, 1) else old
+            folders.update(listing["paths"], *listing.get("delta") or ())
+        return self._absolute(sorted(path for path in old - recent if path.startswith("data/")))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty first version, unless the table exists."""

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.catalog import LANDING_TABLES, landing_key
 from forecourt.runtime import filesystem
 from forecourt.runtime.scratch import scratch_folder
 from forecourt.runtime.threads import run_each
@@ -43,7 +44,7 @@ class Warehouse:
     def seed(self, data_dir: str, names: Iterable[str]) -> "Warehouse":
         """Start each missing table from the one of the same name in `data_dir`.
 
-        A lasting warehouse copies the rows. A trial one merely lists the files as its first
+        A lasting warehouse copies the rows. A trial one merely names a plain export as its first
         version, which costs nothing and is safe because tables never alter a file.
         """
 
@@ -52,12 +53,11 @@ class Warehouse:
             if table.exists():
                 return
             rows = read_table(self.spark, data_dir, name)
-            files = sorted(map(filesystem.from_uri, rows.inputFiles()))
-            partitioned = any(f"/{column}=" in file for file in files for column in rows.columns)
-            if self.is_trial and not partitioned:
-                table.publish(Snapshot(self.spark, rows.schema, files))
+            export = filesystem.qualify(self.spark, f"{data_dir}/{name}.parquet")
+            if self.is_trial and filesystem.is_unpartitioned(self.spark, export):
+                table.publish(Snapshot(self.spark, rows.schema, [export]))
             else:
-                table.replace(rows)
+                table.replace(rows, landing_key(name) if name in LANDING_TABLES else None)
 
         run_each(self.spark, start, names)
         return self

@@ -1,24 +1,27 @@
 """Running counts on the sales feed itself, in which every `change_id` counts once.
 
 A stream's `dropDuplicates` would send all copies of a change to one task, and keep a row of state
-for every change. Both jobs here use aggregates instead, which merge copies before the shuffle.
+for every change. Both jobs here merge copies before the shuffle instead, and remember what they
+have seen in stored tables, of which a batch reads only the parts that it touches.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import SALE_LINKS, landing_key
 from forecourt.functions import change_time
-from forecourt.operators.copies import COPIES, weight
+from forecourt.operators.copies import weight
 from forecourt.operators.keys import bit_of, block_of
 from forecourt.operators.merge import (
     append_unseen,
     cluster_by_key,
-    file_changes,
     rows_with_keys,
+    signed_changes,
     upsert,
 )
-from forecourt.runtime.sizing import reusable
+from forecourt.runtime.scratch import pin
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feeds import catch_up, read_feed
@@ -50,10 +53,11 @@ def delivered_changes(feed: DataFrame) -> DataFrame:
 
 
 def daily_ledger(delivered: DataFrame) -> DataFrame:
-    """Count each day's rows and distinct changes in `delivered_changes`."""
+    """Count each day's rows and distinct changes in `delivered_changes`, which may be counted."""
+    times = weight(delivered)
     return delivered.groupBy("file_date").agg(
-        F.expr("sum(rows_received) AS rows_received"),
-        *(F.expr(f"sum(bit_count({name})) AS {name}") for name in _LEDGER_COUNTS),
+        F.expr(f"sum(rows_received * {times}) AS rows_received"),
+        *(F.expr(f"sum(bit_count({name}) * {times}) AS {name}") for name in _LEDGER_COUNTS),
         F.expr("max(newest_change) AS newest_change"),
     )
 
@@ -80,25 +84,37 @@ def sliding_activity(changes: DataFrame) -> DataFrame:
     )
 
 
-def follow_activity(counts: Table, journal: Table) -> None:
-    """Add to the stored windows what a journal of changes has gained since they last saw it."""
-    stored, now = counts.snapshot(), journal.snapshot()
-    seen = stored.notes.get("journal_version")
-    added, removed = file_changes(journal.snapshot(seen) if seen else now.only(set()), now)
-    if not added.paths:
+def _accumulate(
+    table: Table, figures: DataFrame, keys: Sequence[str], merges: Mapping[str, str], **notes: int
+) -> None:
+    """Add figures to the stored ones of their keys. `merges` names aggregates other than sums."""
+    figures = pin(figures)
+    values = [name for name in figures.columns if name not in keys]
+    merged = (
+        figures.unionByName(rows_with_keys(table.snapshot(), figures.select(*keys)))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"{merges.get(name, 'sum')}({name}) AS {name}") for name in values))
+    )
+    upsert(table, cluster_by_key(merged.select(*figures.columns), keys[0]), keys, notes=notes)
+
+
+def _follow(
+    counts: Table,
+    journal: Table,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    **merges: str,
+) -> None:
+    """Add to stored counts what a journal has gained, less what it has lost, since they saw it."""
+    now, seen = journal.snapshot(), counts.note("journal_version")
+    if seen == now.version:
         return
-    # Files leave a journal only when it is compacted, and their rows then come back in others.
-    gained = added.read().withColumn(COPIES, F.lit(1))
-    windows = sliding_activity(gained.unionByName(removed.read().withColumn(COPIES, F.lit(-1))))
-    if stored.paths:
-        windows = reusable(windows)
-        windows = (
-            windows.unionByName(rows_with_keys(stored, windows.select(*_WINDOW)))
-            .groupBy("concessionaria_id", "window_start")
-            .agg(F.expr("sum(entries) AS entries"), F.expr("sum(corrections) AS corrections"))
-        )
-    in_time_order = cluster_by_key(windows, "window_start")
-    upsert(counts, in_time_order, _WINDOW, notes={"journal_version": now.version})
+    changes = signed_changes(journal, seen, now)
+    if changes is None:
+        in_order = cluster_by_key(count(now.read()), keys[0])
+        counts.replace(in_order, keys[0], journal_version=now.version)
+    else:
+        _accumulate(counts, count(changes), keys, merges, journal_version=now.version)
 
 
 def stream_load_ledger(
@@ -110,16 +126,20 @@ def stream_load_ledger(
 ) -> DataFrame:
     """Keep a ledger of each day's sales files: volume, redeliveries, lateness and missing ids."""
     warehouse = Warehouse(spark, warehouse_dir)
-    delivered = delivered_changes(read_feed(spark, data_dir, "feed_vendas", files_per_batch))
-    table = warehouse.table("load_ledger")
-    table.create_if_missing(daily_ledger(delivered).schema)
-    catch_up(
-        delivered,
-        warehouse.checkpoint("load_ledger"),
-        lambda blocks: table.replace(daily_ledger(blocks)),
-        "complete",
-    )
-    return table.read()
+    feed = read_feed(spark, data_dir, "feed_vendas", files_per_batch)
+    blocks, ledger = warehouse.table("delivered_changes"), warehouse.table("load_ledger")
+    blocks.create_if_missing(delivered_changes(feed).schema)
+    ledger.create_if_missing(daily_ledger(blocks.read()).schema)
+    merges = {**dict.fromkeys(_LEDGER_COUNTS, "bit_or"), "newest_change": "max"}
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if blocks.note("batch") != number:
+            delivered = delivered_changes(batch)
+            _accumulate(blocks, delivered, ["block", "file_date"], merges, batch=number)
+        _follow(ledger, blocks, daily_ledger, ["file_date"], newest_change="max")
+
+    catch_up(feed, warehouse.checkpoint("delivered_changes"), apply)
+    return ledger.read()
 
 
 def stream_dealership_activity(
@@ -135,9 +155,9 @@ def stream_dealership_activity(
     journal, counts = warehouse.table("dealership_changes"), warehouse.table("dealership_activity")
     counts.create_if_missing(sliding_activity(changes).schema)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         append_unseen(journal, batch, "change_id")
-        follow_activity(counts, journal)
+        _follow(counts, journal, sliding_activity, _WINDOW)
 
     catch_up(changes, warehouse.checkpoint("dealership_activity"), apply)
     return counts.read()

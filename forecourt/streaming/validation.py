@@ -54,7 +54,7 @@ def stream_validated_fact(
     catch_up(
         feed,
         warehouse.checkpoint("validated_fact"),
-        lambda changes: apply_validated(fact, quarantine, changes, known),
+        lambda changes, _: apply_validated(fact, quarantine, changes, known),
     )
     rejected = quarantine.read().groupBy(F.expr("id_vendas AS venda_id")).count()
     return (
@@ -108,7 +108,7 @@ def stream_sales_before_customer(
     sales.create_if_missing(sale_feed.schema)
     customers.create_if_missing(customer_feed.schema)
 
-    def apply(arrivals: DataFrame) -> None:
+    def apply(arrivals: DataFrame, _: int) -> None:
         new = pin(landed.rows_not_in(arrivals))
         is_sale = F.isnotnull("id_vendas")
         run_together(

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from forecourt.catalog import EXPORTED_TABLES, LANDING_COLUMNS
+from forecourt.sources.files import export_name
 
 Network = dict[str, list[tuple]]
 
@@ -72,6 +73,11 @@ def _masters(**tables: list[tuple]) -> Network:
     return {name: [(*row, at("2024-01-01"), None) for row in rows] for name, rows in tables.items()}
 
 
+def as_exports(network: Network) -> Network:
+    """Name a network's tables as a folder of operational exports does."""
+    return {export_name(name): rows for name, rows in network.items()}
+
+
 def empty_network() -> Network:
     return {name: [] for name in ALL_TABLES}
 

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources.table import Snapshot, Table
+from forecourt.runtime.filesystem import from_uri
+from forecourt.sources.table import Delta, Snapshot, Table
 
 # With these settings no table counts as small, so jobs take the paths meant for the largest data.
 LARGE_SCALE = {
@@ -99,6 +100,19 @@ def busiest_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def files_of(snapshot: Snapshot) -> set[Path]:
+    """List the data files of a table's version."""
+    return {Path(from_uri(uri).removeprefix("file:")) for uri in snapshot.read().inputFiles()}
+
+
+def damage(files: Iterable[Path]) -> None:
+    """Overwrite data files on purpose, so that a test fails if any of them is read again."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
 class Crash(Exception):
     """Stands in for a process that dies."""
 
@@ -108,10 +122,10 @@ def crash_on_publishing(name: str) -> Iterator[None]:
     """Make the block fail just before a new version of the named table would become visible."""
     publish = Table.publish
 
-    def failing(table: Table, snapshot: Snapshot) -> None:
+    def failing(table: Table, snapshot: Snapshot, delta: Delta | None = None) -> None:
         if table.path.endswith(f"/{name}") and snapshot.paths:
             raise Crash(f"crashed before publishing {name}")
-        publish(table, snapshot)
+        publish(table, snapshot, delta)
 
     with patch.object(Table, "publish", failing), pytest.raises(Exception, match="crashed before"):
         yield

@@ -4,35 +4,38 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.sources.database import DatabaseSource
-from tests.networks import clean_network, sale, worked_network, write_network
+from tests.networks import as_exports, clean_network, sale, worked_network, write_network
 from tests.support import assert_same_rows
 
 
 def test_a_day_from_nothing_and_a_report_on_its_warehouse(spark, warehouse, tmp_path, capsys):
-    source, output = write_network(tmp_path / "source", clean_network()), str(tmp_path / "idle")
+    source = write_network(tmp_path / "source", as_exports(clean_network()))
+    output = str(tmp_path / "idle")
     assert main(["day", "--source", source, "--warehouse", warehouse.root, "--gated"]) == 0
     assert capsys.readouterr().out.count("passed") == 18
     assert main(["check", "--warehouse", warehouse.root]) == 0
     warehouse.table("dim_estados").replace(warehouse.read("dim_estados").limit(0))
     assert main(["check", "--warehouse", warehouse.root]) == 1
     assert "dim_cidades" in capsys.readouterr().out
-    assert main(["restore", "dim_estados", "--warehouse", warehouse.root]) == 0
+    assert main(["build", "--select", "dim_estados", "--warehouse", warehouse.root]) == 0
     assert warehouse.read("dim_estados").count() == 1
 
     report = ["run", "members_without_sales", "--data", warehouse.root, "--since", "2024-06-01"]
     assert main([*report, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output).select("member_id", "sales_ever"), [(1, 2)] * 4)
 
-    assert main(["compact", "vendas", "--warehouse", warehouse.root]) == 0
-    assert main(["unused-files", "vendas", "--warehouse", warehouse.root, "--keep", "1"]) == 0
-    assert set(capsys.readouterr().out.split()) == warehouse.table("vendas").snapshot(1).files()
+    assert main(["publish", str(tmp_path / "reports"), "--warehouse", warehouse.root]) == 0
+    assert spark.read.parquet(str(tmp_path / "reports" / "fct_vendas")).count() == 2
+    capsys.readouterr()
+    assert main(["superseded", "--warehouse", warehouse.root, "--keep", "2"]) == 0
+    assert capsys.readouterr().out.split() == warehouse.table("dim_estados").snapshot(1).paths
 
 
 def test_repairing_querying_and_exporting(spark, warehouse, tmp_path, database_url, monkeypatch):
     stored = ["--warehouse", warehouse.root]
     sales = [*stored, "--tables", "vendas"]
-    before = write_network(tmp_path / "before", {"vendas": [sale(1), sale(2)]})
-    after = write_network(tmp_path / "after", {"vendas": [sale(1, "7.005")]})
+    before = write_network(tmp_path / "before", {"source_vendas": [sale(1), sale(2)]})
+    after = write_network(tmp_path / "after", {"source_vendas": [sale(1, "7.005")]})
     assert main(["ingest", "--source", before, "--lookback-days", "1", *sales]) == 0
     assert main(["resync", "--source", after, *sales]) == 0
 
@@ -48,13 +51,13 @@ def test_repairing_querying_and_exporting(spark, warehouse, tmp_path, database_u
     assert_same_rows(copy, [sale(1, "7.005")])
 
     changed = [sale(1, "8", updated="2024-03-01"), sale(3)]
-    later = write_network(tmp_path / "later", {"vendas": changed})
+    later = write_network(tmp_path / "later", {"source_vendas": changed})
     assert main(["ingest", "--source", later, "--mirror", *sales]) == 0
     assert_same_rows(DatabaseSource(spark, database_url, "reports").read("vendas"), changed)
 
 
 def test_a_gated_build_fails_on_bad_data(warehouse, tmp_path):
-    source = write_network(tmp_path / "source", worked_network())
+    source = write_network(tmp_path / "source", as_exports(worked_network()))
     assert main(["ingest", "--source", source, "--warehouse", warehouse.root]) == 0
     assert main(["build", "--warehouse", warehouse.root, "--gated"]) == 1
 

@@ -5,12 +5,13 @@ import pytest
 
 from forecourt.errors import ColumnError, NullKeyError
 from forecourt.ingestion.audits import compare_with_source
-from forecourt.ingestion.load import IngestionError, ingest, load_table
+from forecourt.ingestion.load import IngestionError, attempt_ingestion, ingest, load_table
 from forecourt.ingestion.marks import Guard, Marks
 from forecourt.ingestion.repairs import backfill_missing, deduplicate, purge_deleted, resync
 from forecourt.jobs import extract_sales_incremental, replay_daily_loads
 from forecourt.sources.files import FolderSource, read_tables
 from tests.networks import (
+    as_exports,
     at,
     sale,
     tangled_network,
@@ -18,7 +19,7 @@ from tests.networks import (
     worked_source_sales,
     write_network,
 )
-from tests.support import assert_same_rows, crash_on_publishing, plan_of, tuples
+from tests.support import assert_same_rows, crash_on_publishing, damage, files_of, plan_of, tuples
 
 KEY = "id_vendas"
 
@@ -28,7 +29,7 @@ def start(spark, warehouse, tmp_path):
     """Land some sales in the warehouse, and return a source that holds others."""
 
     def started(landed, source):
-        network = {**worked_network(), "vendas": landed, "source_vendas": source}
+        network = {**as_exports(worked_network()), "vendas": landed, "source_vendas": source}
         data_dir = write_network(tmp_path / "data", network)
         warehouse.seed(data_dir, ["vendas"])
         return FolderSource(spark, data_dir)
@@ -107,6 +108,29 @@ def test_one_failing_table_does_not_stop_the_others(start, warehouse):
     assert amounts(warehouse) == {1: 100}
 
 
+def test_the_landing_file_does_not_stand_in_for_a_missing_export(spark, warehouse, tmp_path):
+    network = {**as_exports(worked_network()), "vendas": [sale(1)]}
+    del network["source_vendas"]
+    source = FolderSource(spark, write_network(tmp_path / "data", network))
+    report, failed = attempt_ingestion(source, warehouse.seed(source.data_dir, ["vendas"]))
+    assert failed == ["vendas"] and warehouse.table("vendas").version() == 1
+    assert_same_rows(report.groupBy("status").count(), [("loaded", 6), ("failed", 1)])
+
+    write_network(tmp_path / "data", {"source_vendas": [sale(2)]})
+    report, failed = attempt_ingestion(source, warehouse, failed)
+    assert not failed and tuples(report) == [("vendas", "loaded", 1, 2, None)]
+
+
+def test_the_next_extract_takes_its_marks_from_the_last_batch_alone(spark, source, warehouse):
+    load_table(source, warehouse, "vendas")
+    landed = warehouse.table("vendas").snapshot()
+    batch, _ = warehouse.table("vendas").changes(1, landed)
+    damage(files_of(landed) - files_of(batch))
+    assert Marks.of_table(landed, KEY) == Marks(8, 9, at("2024-03-05"))
+    extract = extract_sales_incremental(spark, source.data_dir, warehouse.root)
+    assert tuples(extract.select(KEY, "reason")) == [(1, "time")]
+
+
 def test_columns_are_matched_by_name(source, warehouse):
     table = warehouse.table("vendas")
     landed = table.replace(table.read().selectExpr("'kept' AS note", *table.read().columns[::-1]))

@@ -1,17 +1,39 @@
 """Every job that has a SQL definition returns exactly what that SQL does."""
 
+from contextvars import ContextVar
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt import jobs
 from forecourt.definitions import defined_names, sql_definition
 from forecourt.runtime.threads import attempt_each
 from tests.networks import empty_network, tangled_network, write_network
-from tests.support import LARGE_SCALE, assert_matches_sql, plan_of, settings
+from tests.support import LARGE_SCALE, assert_matches_sql, settings
 
 DEFINED_JOBS = sorted(defined_names() & set(jobs.__all__))
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
+# The plans of everything that the job in this context has written. A stream's batches run outside
+# of it, and always start from an existing RDD.
+written_plans = ContextVar("written_plans", default=None)
+write_parquet = DataFrameWriter.parquet
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def write_and_note_plan(writer, *arguments, **options):
+    plan = physical_plan(writer._df)
+    if written_plans.get() is None:
+        assert not [step for step in UNSCALABLE_STEPS[:-1] if step in plan]
+    else:
+        written_plans.get().append(plan)
+    write_parquet(writer, *arguments, **options)
+
 
 @pytest.fixture(scope="module", params=["typical", "tangled", "empty"])
 def case(request, spark, data_root, tmp_path_factory):
@@ -25,12 +47,13 @@ def case(request, spark, data_root, tmp_path_factory):
         data_dir, options = write_network(tmp_path_factory.mktemp("empty"), empty_network()), {}
 
     def run(name):
+        written_plans.set([])
         result = getattr(jobs, name)(spark, data_dir)
-        return plan_of(result), result.toArrow()
+        return "\n".join([*written_plans.get(), physical_plan(result)]), result.toArrow()
 
     own_tests = [item for item in request.session.items if item.module is request.module]
     selected = {test.callspec.params["job"] for test in own_tests}
-    with settings(spark, options):
+    with settings(spark, options), patch.object(DataFrameWriter, "parquet", write_and_note_plan):
         return data_dir, attempt_each(spark, run, selected)
 
 

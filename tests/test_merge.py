@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from forecourt.errors import NullKeyError
 from forecourt.operators.merge import append_rows, delete_by_keys, upsert, upsert_latest
 from forecourt.runtime.frames import local_frame
-from tests.support import assert_same_rows, crash_on_publishing
+from tests.support import assert_same_rows, crash_on_publishing, files_of
 
 STORED = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")]
 
@@ -67,12 +67,25 @@ def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, table, thin
     assert_same_rows(counts, [("a", 1), ("b", 1), ("d", 1), ("new", 30_000)])
 
 
-def test_only_files_that_hold_a_key_are_rewritten(spark, table, things, large_scale):
-    table.replace(spark.range(40_960, numPartitions=10).selectExpr("id", "'old' AS value"))
-    before = table.snapshot().files()
+def test_only_files_that_hold_a_key_are_rewritten(spark, table, things, any_scale):
+    table.replace(spark.range(40_960, numPartitions=10).selectExpr("id", "'old' AS value"), "id")
+    before = files_of(table.snapshot())
     upsert(table, things((5, "new"), (40_000, "new"), (10**12, "new")), ["id"])
-    assert len(before - table.snapshot().files()) == 2
+    assert len(before - files_of(table.snapshot())) == 2
     assert_same_rows(table.read().groupBy("value").count(), [("old", 40_958), ("new", 3)])
+    assert table.snapshot().rows == 40_961
+
+
+def test_changes_list_what_merges_added_and_removed(table, things):
+    table.replace(things(*STORED))
+    upsert(table, things((1, "x")), ["id"])
+    delete_by_keys(table, things((2, "")).select("id"))
+    append_rows(table, things((4, "y")))
+    added, removed = table.changes(1, table.snapshot())
+    assert_same_rows(added.read(), [(1, "x"), (4, "y")])
+    assert_same_rows(removed.read(), STORED[:4])
+    table.replace(things())
+    assert table.changes(1, table.snapshot()) is None
 
 
 def test_deleting_reports_rows_not_keys(table, things, any_scale):
@@ -89,13 +102,13 @@ def test_appending_matches_columns_by_name(table, things):
 
 def test_adding_dropping_and_widening_rewrite_no_other_file(spark, table, large_scale):
     table.replace(local_frame(spark, [(1, Decimal("1.50"), 7)], "id long, paid dec(10,2), old int"))
-    before = table.snapshot().files()
+    before = files_of(table.snapshot())
     reshaped = "id long, paid dec(14,2), new string"
     batch = local_frame(spark, [(5000, Decimal(10**11), "n")], reshaped)
     upsert(table, batch, ["id"])
     assert table.read().dtypes == batch.dtypes
     assert_same_rows(table.read(), [(1, Decimal("1.50"), None), (5000, Decimal(10**11), "n")])
-    assert before <= table.snapshot().files()
+    assert before <= files_of(table.snapshot())
 
 
 def test_a_column_that_comes_back_does_not_bring_old_values(table, things, large_scale):

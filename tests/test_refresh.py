@@ -1,6 +1,4 @@
-"""Marts that follow the fact file by file end up as a rebuild would leave them."""
-
-from pathlib import Path
+"""Marts that follow the fact merge by merge end up as a rebuild would leave them."""
 
 import pytest
 
@@ -13,7 +11,7 @@ from forecourt.plans.build import build
 from forecourt.plans.daily import run_day
 from forecourt.sources.files import FolderSource
 from tests.networks import tangled_network, write_network
-from tests.support import assert_same_rows, crash_on_publishing, tuples
+from tests.support import assert_same_rows, crash_on_publishing, damage, files_of, tuples
 
 
 @pytest.fixture
@@ -29,8 +27,8 @@ def sales(spark):
     return made
 
 
-def test_totals_follow_merges_and_deletes_without_reading_other_files(
-    warehouse, table, sales, large_scale
+def test_totals_follow_merges_and_deletes_without_reading_other_sales(
+    warehouse, table, sales, any_scale
 ):
     totals = warehouse.table("totals")
     table.replace(sales(0, 12_800, "least(id, 3)", "id * 1.01", files=20))
@@ -43,9 +41,8 @@ def test_totals_follow_merges_and_deletes_without_reading_other_files(
     delete_by_keys(table, sales(2, 4, "0", "0").select("venda_id"))
     expected = tuples(with_measures(BY_SELLER.totals(table.read())))
 
-    # Damaged on purpose for the test: reading this file again would fail.
-    untouched = min(table.snapshot(1).files() & table.snapshot().files())
-    Path(untouched.removeprefix("file:")).write_text("not Parquet")
+    added, _ = table.changes(1, table.snapshot())
+    damage((files_of(table.snapshot(1)) | files_of(table.snapshot())) - files_of(added))
     for _ in range(2):
         assert_same_rows(with_measures(follow_totals(totals, table, BY_SELLER)), expected)
     assert totals.version() == 2

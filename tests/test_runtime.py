@@ -1,21 +1,36 @@
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from forecourt.errors import SettingError
-from forecourt.runtime.scratch import pin, scratch_folder
+from forecourt.runtime.scratch import pin, scratch_folder, temporary_pins
 from forecourt.runtime.sizing import fits_broadcast, is_small, sized
-from forecourt.runtime.threads import attempt_each
+from forecourt.runtime.threads import attempt_each, run_together
 from tests.support import settings, tuples
 
 
-def test_pinned_rows_lie_in_the_shared_folder(spark):
-    pinned = pin(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
+    with patch.object(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path)):
+        pinned = pin(spark.range(3))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert all(shared.removeprefix("file:") in file for file in pinned.inputFiles())
     assert sorted(tuples(pinned)) == [(0,), (1,), (2,)]
 
 
+def test_pins_are_freed_with_their_block_unless_they_are_kept(spark):
+    def is_stored(pinned):
+        return all(Path(file.removeprefix("file://")).exists() for file in pinned.inputFiles())
+
+    with temporary_pins():
+        with temporary_pins() as keep:
+            kept = keep(pin(spark.range(1)))
+            (threaded,) = run_together(spark, lambda: pin(spark.range(1)))
+        assert is_stored(kept) and not is_stored(threaded)
+    assert not is_stored(kept)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):

@@ -7,9 +7,14 @@ import pytest
 from forecourt import jobs
 from forecourt.definitions import sql_definition
 from forecourt.errors import MissingTableError
-from forecourt.plans.maintenance import compact
 from tests.networks import FEEDS, at, sale, tangled_network, write_network, write_rows
-from tests.support import assert_matches_sql, assert_same_rows, crash_on_publishing
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_publishing,
+    damage,
+    files_of,
+)
 
 # Each stream, and the table that it writes last in a batch.
 STREAMS = {
@@ -67,12 +72,12 @@ def test_finished_files_are_not_read_again(spark, warehouse, tmp_path):
     assert_same_rows(jobs.stream_upsert_sales(spark, data_dir, warehouse.root), [sale(1), sale(2)])
 
 
-def test_a_compacted_journal_counts_no_change_twice(spark, warehouse, tmp_path, large_scale):
+def test_a_rewritten_journal_counts_no_change_twice(spark, warehouse, tmp_path, large_scale):
     feed, folder = tangled_network(seed=7)["feed_vendas"], tmp_path / "data"
     for part, changes in enumerate((feed[:80], feed[60:])):
         write_rows(folder / "feed_vendas.parquet" / f"{part}.parquet", "feed_vendas", changes)
         counts = jobs.stream_dealership_activity(spark, str(folder), warehouse.root)
-        compact(warehouse.table("dealership_changes"))
+        warehouse.table("dealership_changes").replace(warehouse.read("dealership_changes"))
     assert_matches_sql(counts, sql_definition("stream_dealership_activity"), folder)
 
 
@@ -92,3 +97,19 @@ def test_corrections_can_empty_a_month_of_sales_or_amounts(spark, warehouse, tmp
         jobs.stream_sales_by_month(spark, data_dir, warehouse.root),
         [(None, 1, 70, 70.0), (at("2024-02-01"), 1, None, None)],
     )
+
+
+def test_the_ledger_reads_no_other_day_and_doubles_no_replayed_batch(spark, warehouse, tmp_path):
+    inbox = tmp_path / "data" / "feed_vendas.parquet"
+    write_rows(inbox / "first.parquet", "feed_vendas", [change(1, *sale(1))] * 2)
+    jobs.stream_load_ledger(spark, str(inbox.parent), warehouse.root)
+    first_day = files_of(warehouse.table("delivered_changes").snapshot())
+
+    next_day = at("2024-03-02").date()
+    write_rows(inbox / "second.parquet", "feed_vendas", [(5000, next_day, *sale(2))])
+    with crash_on_publishing("load_ledger"):
+        jobs.stream_load_ledger(spark, str(inbox.parent), warehouse.root)
+    damage(first_day)
+    ledger = jobs.stream_load_ledger(spark, str(inbox.parent), warehouse.root)
+    expected = [(at("2024-03-01").date(), 2, 1), (next_day, 1, 1)]
+    assert_same_rows(ledger.select("file_date", "rows_received", "changes"), expected)

@@ -2,13 +2,12 @@ import shutil
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from forecourt.errors import ColumnError, MissingTableError, SettingError
+from forecourt.errors import ColumnError, MissingTableError
 from forecourt.operators.merge import append_rows, upsert
-from forecourt.plans.maintenance import compact, restore, unused_files
 from forecourt.runtime.frames import local_frame
 from forecourt.sources.files import read_table
+from forecourt.sources.published import publish_folder
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import at, clean_network, write_network
@@ -73,46 +72,49 @@ def test_a_landing_table_must_have_its_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "estados")
 
 
-def test_only_folders_that_end_before_a_moment_are_left_out(spark, table):
+def test_only_folders_that_can_hold_a_change_time_are_read(spark, table):
     moment, tick = at("2024-03-10 02:30:00.500000"), timedelta(microseconds=1)
     times = [(moment - tick, None), (None, None), (moment, None), (at("1969-01-01"), moment + tick)]
+    schema = "id int, data_inclusao timestamp_ntz, data_atualizacao timestamp_ntz"
     for number, pair in enumerate(times):
-        schema = "id int, created timestamp_ntz, updated timestamp_ntz"
         append_rows(table, local_frame(spark, [(number, *pair)], schema))
 
-    def reaching(*columns):
-        return sorted(row[0] for row in tuples(table.snapshot().reaching(moment, *columns).read()))
+    def ids(snapshot):
+        return sorted(row[0] for row in tuples(snapshot.read()))
 
-    assert reaching("created", "updated") == [2, 3]
-    assert reaching("updated") == [3]
-    assert reaching("updated", "not_noted") == [0, 1, 2, 3]
+    assert ids(table.snapshot().changed_since(moment)) == [2, 3]
+    assert ids(table.snapshot().leading()) == [3]
+    assert ids(table.snapshot().leading(not_after=moment)) == [2, 3]
+    upsert(table, local_frame(spark, [(3, None, None)], schema), ["id"])
+    assert ids(table.snapshot().leading()) == [2]
 
 
-def test_compacting_orders_the_files_by_key(spark, table, large_scale):
-    table.replace(spark.range(1000).repartition(10), origin="test")
-    compact(table)
-    files = table.read().groupBy("_metadata.file_path")
-    spans = sorted(files.agg(F.min("id"), F.max("id")).collect())
-    assert all(earlier[2] < later[1] for earlier, later in zip(spans, spans[1:]))
-    assert_same_rows(table.read(), zip(range(1000)))
-    assert table.snapshot().notes == {"origin": "test"}
+def test_a_version_lists_folders_that_many_files_share(spark, table):
+    table.replace(spark.range(0, 64 * 120, 64, numPartitions=120), "id")
+    upsert(table, spark.range(1), ["id"])
+    assert len(table.snapshot().paths) < 100 and table.read().count() == 120
 
 
-def test_restoring_undoes_a_merge_and_can_be_undone(spark, table):
-    table.replace(spark.range(2))
-    with pytest.raises(SettingError, match="no earlier version"):
-        restore(table)
-    upsert(table, spark.range(5), ["id"])
-    restore(table)
-    assert table.read().count() == 2
-    restore(table, 2)
-    assert table.read().count() == 5 and table.version() == 4
-
-
-def test_unused_files_spares_kept_versions_and_writes_in_progress(spark, table):
-    abandoned = table.stage(spark.range(1)).snapshot
+def test_superseded_folders_spare_what_recent_versions_need(spark, table):
     for size in (1, 2, 3):
         table.replace(spark.range(size))
+    append_rows(table, spark.range(1))
     table.stage(spark.range(4))
-    assert set(unused_files(table, keep=2)) == abandoned.files() | table.snapshot(1).files()
-    assert table.read(version=1).count() == 1
+    assert table.superseded_folders(keep=3) == table.snapshot(1).paths
+    assert table.superseded_folders(keep=1) == table.snapshot(1).paths + table.snapshot(2).paths
+
+
+def test_a_failed_edition_leaves_the_published_one(spark, tmp_path):
+    path = str(tmp_path / "things")
+    publish_folder(spark.range(2), path)
+    broken = spark.range(100).selectExpr("if(id < 99, id, raise_error('broken row')) id")
+    with pytest.raises(Exception, match="broken row"):
+        publish_folder(broken, path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
+def test_an_edition_from_elsewhere_is_put_aside_and_not_removed(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "things"))
+    assert publish_folder(spark.range(2), str(tmp_path / "things")).count() == 2
+    (retired,) = (tmp_path / "_editions").iterdir()
+    assert spark.read.parquet(str(retired)).count() == 5

@@ -8,17 +8,18 @@ import pytest
 from forecourt import jobs
 from forecourt.catalog import FACT, LANDING_TABLES
 from forecourt.definitions import sql_definition
-from forecourt.errors import MissingTableError
+from forecourt.errors import MissingTableError, SettingError
 from forecourt.marts.sales import DAILY_MARTS
 from forecourt.models.fact import fact_rows, refresh_fact
 from forecourt.models.star import stages_and_dimensions
 from forecourt.operators.merge import append_rows
-from forecourt.plans.build import build
+from forecourt.plans.build import STORED_MODELS, build, build_from_own_tables
 from forecourt.plans.daily import run_day
 from forecourt.quality.rules import CHECKS
-from forecourt.sources.files import FolderSource, read_tables
+from forecourt.sources.files import FolderSource, export_name, read_tables
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import (
+    as_exports,
     at,
     clean_network,
     sale,
@@ -30,6 +31,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     crash_on_publishing,
+    damage,
+    files_of,
     plan_of,
     settings,
     tuples,
@@ -38,8 +41,8 @@ from tests.support import (
 
 @pytest.fixture
 def worked(tmp_path):
-    network = {**worked_network(), "source_vendas": worked_source_sales()}
-    return write_network(tmp_path / "worked", network)
+    network = worked_network() | as_exports(worked_network())
+    return write_network(tmp_path / "worked", {**network, "source_vendas": worked_source_sales()})
 
 
 @pytest.fixture
@@ -202,7 +205,7 @@ def test_days_work_on_the_column_types_that_databases_often_have(spark, warehous
             if "id_clientes" in wanted:
                 wanted["id_clientes"] = "bigint"
             retyped = rows.withColumns({c: rows[c].cast(kind) for c, kind in wanted.items()})
-            retyped.write.parquet(str(tmp_path / name / f"{table}.parquet"))
+            retyped.write.parquet(str(tmp_path / name / f"{export_name(table)}.parquet"))
         return FolderSource(spark, str(tmp_path / name))
 
     run_day(export("first", worked_network()["vendas"]), warehouse)
@@ -272,9 +275,41 @@ def test_outliers_start_one_cent_beyond_half_and_twice_the_median(spark, tmp_pat
 
 def test_a_new_export_has_no_stale_month(spark, worked, warehouse, tmp_path):
     def folders(data_dir):
-        files = jobs.dashboard_extract(spark, data_dir, warehouse.root).inputFiles()
-        return sorted(Path(file).parent.name for file in files)
+        jobs.dashboard_extract(spark, data_dir, warehouse.root)
+        return sorted(folder.name for folder in Path(warehouse.root).rglob("mes=*"))
 
     assert folders(worked) == ["mes=2024-01", "mes=2024-02", "mes=unknown"]
     one_sale = write_network(tmp_path, {**clean_network(), "vendas": [sale(1)]})
     assert folders(one_sale) == ["mes=2024-01"]
+    assert spark.read.parquet(f"{warehouse.root}/dashboard_extract").count() == 1
+
+
+def test_one_mart_is_rebuilt_from_the_stored_fact_alone(spark, worked, warehouse):
+    build_from_own_tables(warehouse.seed(worked, LANDING_TABLES))
+    damage(files_of(warehouse.table("vendas").snapshot()))
+    sellers = warehouse.table("vendedores")
+    sellers.replace(sellers.read().where("id_vendedores = 1").replace(1, 2, "id_concessionarias"))
+
+    selection = ["analise_vendas_vendedor", "dim_vendedores"]
+    outcome = build_from_own_tables(warehouse, selection)
+    relabelled = (1, "Ana-Maria Silva", "Loja Sul", 3, Decimal("230.01"), 76.67)
+    assert_same_rows(warehouse.read(selection[0]), [relabelled])
+    assert {name for name in STORED_MODELS if warehouse.table(name).version() > 1} == {*selection}
+    assert [check.model for check in outcome.failures] == ["dim_vendedores"] * 4
+
+
+def test_a_selection_that_cannot_be_built_writes_nothing(worked, warehouse):
+    warehouse.seed(worked, ["veiculos"])
+    with pytest.raises(SettingError, match="dim_carros"):
+        build_from_own_tables(warehouse, ["dim_veiculos", "dim_carros"])
+    with pytest.raises(MissingTableError, match=FACT):
+        build_from_own_tables(warehouse, ["dim_veiculos", "analise_vendas_veiculo"])
+    assert warehouse.table_names() == ["veiculos"]
+
+
+def test_a_small_fact_that_repeats_multiply_is_written_by_many_tasks(spark, tmp_path):
+    network = {**clean_network(), "vendas": [sale(key) for key in range(200)]}
+    network["veiculos"] *= 20
+    network["concessionarias"] *= 20
+    fact = jobs.fact_sales_full(spark, write_network(tmp_path, network))
+    assert fact.count() == 200 * 400 and len(fact.inputFiles()) >= 8
