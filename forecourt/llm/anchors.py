@@ -2,7 +2,7 @@
 
 Every window of the sought length belongs to one *anchor*: the place near its start where a few
 bytes hash lowest, a minimizer. The choice depends on the window's bytes alone, so equal windows
-have their anchors at the same offset, and ranking one suffix in forty misses no repeat.
+have their anchors at the same offset, and ranking one suffix in fifty misses no repeat.
 
 The bytes at an anchor are its *seed*. They decide which anchor comes next, and reach past it. An
 anchor's *core* is the chain of seeds that all its windows contain, and its *flanks* are the rest of
@@ -32,13 +32,13 @@ class Sampling:
     length: int
 
     def __post_init__(self):
-        if self.length < 5:
-            raise ValueError("Repeats must be at least 5 bytes long.")
+        if self.length < 4:
+            raise ValueError("Repeats must be at least 4 bytes long.")
 
     @property
     def reach(self) -> int:
         """A window's anchor is one of its first so many bytes."""
-        return self.length // 5
+        return self.length // 4
 
     @property
     def hashed_bytes(self) -> int:

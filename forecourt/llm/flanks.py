@@ -103,7 +103,7 @@ def window_starts(flanks: DataFrame) -> DataFrame:
 
 def unique_windows(flanks: DataFrame, slice_rows: int) -> DataFrame:
     """Return, as `window_starts`, the windows of the rows that are equal to no other."""
-    unique = []
+    flanks, unique = flanks.withColumn("copies", F.lit(1)), []
     for side in range(len(_SIDES)):
         order = "core", _SIDES[side], _SIDES[1 - side]
         ordered = _merge_equal(flanks).repartitionByRange(*order).sortWithinPartitions(*order)

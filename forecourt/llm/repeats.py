@@ -6,7 +6,8 @@ ranks them anew. A suffix leaves as soon as its rank is unique, as in Dementiev
 External Memory Suffix Array Construction" (2008), or once the rank covers its whole core. The
 flanks of equal cores then give the exact ends of each repeat.
 
-Hashes of seeds only rule suffixes out. Passages of different texts are compared by their bytes.
+Equal texts are all repeat, and take part in the rest as one. Hashes of seeds only rule suffixes
+out: passages of different texts are compared by their bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import release, temporary_pins
 
 _SUFFIX_COLUMNS = """
-    text_id long, copies long, anchor int, seed binary, steps array<int>,
-    before binary, after binary, width int
+    text_id long, anchor int, seed binary, steps array<int>, before binary, after binary, width int
 """
+_TEXT_COLUMNS = "digest binary, size int, hashes array<long>"
 _SPANS = "array<struct<start: int, end: int>>"
 _PLACE = ["text_id", "anchor"]
 _ROWS_AT_ONCE = 20_000
@@ -45,14 +47,15 @@ _MOST_PASSES = 32
 
 def _hash_seeds(sampling: Sampling, batches: Batches) -> Iterator[tuple]:
     for digests, texts in (batch.columns for batch in batches):
-        yield digests, [sampling.seed_hashes(text.as_py()) for text in texts]
+        hashes = [sampling.seed_hashes(text.as_py()) for text in texts]
+        yield digests, pc.binary_length(texts), hashes
 
 
 def _describe_suffixes(sampling: Sampling, batches: Batches) -> Iterator[Iterable]:
     suffixes = (
-        (text_id, copies, *suffix)
+        (text_id, *suffix)
         for batch in batches
-        for text_id, copies, numbers, text in batch_rows(batch)
+        for text_id, numbers, text in batch_rows(batch)
         for suffix in sampling.describe(text, numbers)
     )
     while rows := list(islice(suffixes, _ROWS_AT_ONCE)):
@@ -60,26 +63,25 @@ def _describe_suffixes(sampling: Sampling, batches: Batches) -> Iterator[Iterabl
 
 
 def _distinct_texts(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    """Store each distinct text's `digest`, `copies`, seed `hashes` and a short `text_id`."""
-    hashed = map_batches(texts, partial(_hash_seeds, sampling), "digest binary, hashes array<long>")
-    distinct = hashed.groupBy("digest", "hashes").agg(F.count("*").alias("copies"))
+    """Store each distinct text's `digest`, `size`, `copies`, seed `hashes` and a `text_id`."""
+    hashed = map_batches(texts, partial(_hash_seeds, sampling), _TEXT_COLUMNS)
+    distinct = hashed.groupBy(*hashed.columns).agg(F.count("*").alias("copies"))
     return store(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
 
 def _suffixes(texts: DataFrame, distinct: DataFrame, sampling: Sampling) -> DataFrame:
     """Store the suffixes whose seed's hash is not unique, with the bytes needed to rank them."""
     with temporary_pins() as keep:
-        seeds = distinct.selectExpr("text_id", "copies", "posexplode(hashes) AS (number, hash)")
-        counts = seeds.groupBy("hash").agg(F.sum("copies").alias("copies"))
-        shared = store(counts.where("copies > 1").select("hash"))
+        seeds = distinct.selectExpr("text_id", "posexplode(hashes) AS (number, hash)")
+        shared = store(seeds.groupBy("hash").count().where("count > 1").select("hash"))
         wanted = store(
             seeds.join(shared, "hash", "left_semi")
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-            .join(distinct.drop("hashes"), "text_id")
+            .join(distinct.select("text_id", "digest"), "text_id")
         )
         found = texts.dropDuplicates(["digest"]).join(wanted, "digest")
-        chosen = found.select("text_id", "copies", "numbers", "text")
+        chosen = found.select("text_id", "numbers", "text")
         describe = partial(_describe_suffixes, sampling)
         return keep(store(map_batches(chosen, describe, _SUFFIX_COLUMNS)))
 
@@ -89,10 +91,9 @@ def _rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
 
     Equal keys are counted before the sort, so a passage in a third of all texts is sorted once.
     """
-    counts = suffixes.groupBy(*key).agg(F.sum("copies").alias("copies"))
-    ordered = counts.where("copies > 1").select(*key).orderBy(*key)
+    ordered = suffixes.groupBy(*key).count().where("count > 1").select(*key).orderBy(*key)
     ranks = store(ordered.withColumn("rank", F.monotonically_increasing_id()))
-    ranked = store(suffixes.join(ranks, key).select(*_PLACE, "copies", "steps", "rank"))
+    ranked = store(suffixes.join(ranks, key).select(*_PLACE, "steps", "rank"))
     release(ranks)
     return ranked
 
@@ -152,7 +153,9 @@ def _spans_by_digest(docs: DataFrame, length: int, slice_rows: int) -> DataFrame
             .agg(F.sort_array(F.collect_list("place")).alias("switches"))
         )
         spans = map_batches(switches, partial(_cover, length), f"text_id long, repeats {_SPANS}")
-        return keep(store(spans.join(distinct, "text_id").select("digest", "repeats")))
+        repeats = "if(copies > 1, array(struct(0 AS start, size AS end)), repeats) AS repeats"
+        found = distinct.join(spans, "text_id", "left").selectExpr("digest", repeats)
+        return keep(store(found.dropna()))
 
 
 def find_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) -> DataFrame:
