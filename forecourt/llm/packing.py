@@ -98,7 +98,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = local_frame(pieces.sparkSession, _slots(plan_bins(histogram, capacity)), _SLOT_COLUMNS)
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
     placed = (
-        laned.join(sizes, ["length", "lane"])
+        laned.join(sizes.hint("merge"), ["length", "lane"])
         .withColumn("number", F.col("before") + in_lane - 1)
         .join(F.broadcast(slots), "length")
         .where("first <= number AND number < stop")
