@@ -22,7 +22,7 @@ from forecourt.runtime.scratch import scratch_folder, temporary_pins
 _LEDGER_COLUMNS = """
     blob binary,
     rule_versions array<string>,
-    findings array<struct<rule_version: string, start: int, secret_start: int, end: int>>
+    findings array<struct<rule_version: string, start: int, end: int>>
 """
 
 
@@ -98,7 +98,7 @@ def _matches(rule: Rule) -> Column:
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Make ledger rows. Spark does not tell where a match is, so offsets are sums of lengths."""
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
-    finding = "struct(rule_version, end - whole AS start, end - secret AS secret_start, end)"
+    finding = "struct(rule_version, end - secret AS start, end)"
     return (
         blobs.select("blob", "rule_versions", F.concat(*map(_matches, rules)).alias("matches"))
         .dropDuplicates(["blob"])
@@ -153,7 +153,7 @@ def _findings(
     update_ledger(versions, ledger_dir, rules, place)
     number = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
     kind = F.element_at(F.lit([rule.kind for rule in rules]), F.col("rule"))
-    secret = F.struct("start", "rule", kind.alias("kind"), "secret_start", "end")
+    secret = F.struct("start", "rule", kind.alias("kind"), "end")
     return store(
         read_ledger(spark, ledger_dir)
         .selectExpr("blob", "inline(findings)")
@@ -170,11 +170,12 @@ def scan_secrets(
     rules: Sequence[Rule] = RULES,
     place: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Add `secrets` to each row: the matches in its text, ordered by start and then by rule.
+    """Add `secrets` to each row: the spans in its text, ordered by start and then by rule.
 
-    Each has `start`, `rule` (from 1), `kind`, `secret_start` and `end`, in code points from 0 with
-    the end excluded. Null and empty texts have none, repeated rows have the same, and a column
-    named `secrets` is replaced. Without `ledger_dir` a new ledger is used once.
+    Each has `start`, `rule` (from 1), `kind` and `end`, in code points from 0 up to but not the
+    end. It covers the secret itself, not the name that it is assigned to. Null and empty texts have
+    none, repeated rows have the same, and a column named `secrets` is replaced. Without
+    `ledger_dir` a new ledger is used once.
     """
     found = attach(versions, digest(whole_text()), _findings(versions, ledger_dir, rules, place))
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
@@ -196,7 +197,7 @@ def redact_secrets(
         filter(
             zip_with(
                 array_prepend(sort_array(secrets.end), 0),
-                sort_array(secrets.secret_start),
+                secrets.start,
                 (start, stop) -> named_struct('start', start, 'stop', stop)),
             gap -> gap.start = 0 OR gap.stop IS NULL OR gap.start < gap.stop)
     """

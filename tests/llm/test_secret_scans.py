@@ -32,7 +32,7 @@ PLAIN_RULES = [
 
 def plain_report(doc_id, text):
     found = sorted(
-        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
         for number, (kind, pattern, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
