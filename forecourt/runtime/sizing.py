@@ -15,7 +15,8 @@ from forecourt.runtime.scratch import pin
 from forecourt.runtime.threads import run_each
 
 
-def _limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """Return the most bytes that the rows' session allows a broadcast to have."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -32,12 +33,12 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(*frames: DataFrame) -> bool:
     """Tell whether every table behind these frames is so small that skew cannot matter."""
-    return all(input_bytes(rows) <= _limit(rows) for rows in frames)
+    return all(input_bytes(rows) <= broadcast_limit(rows) for rows in frames)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the rows themselves are known to be small enough to send to every executor."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _limit(rows)
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows)
 
 
 def _is_stored(rows: DataFrame) -> bool:
