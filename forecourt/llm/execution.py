@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from forecourt.runtime import filesystem
 from forecourt.runtime.scratch import pin, scratch_folder
+from forecourt.runtime.sizing import broadcast_limit, fits_broadcast
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_BYTES = 4 << 20
+_ROW_BYTES = 256
 _PACKAGE = Path(__file__).parents[1]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -49,16 +51,26 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def join_side(stored: DataFrame) -> DataFrame:
+    """Have stored rows broadcast if their size and their number allow it, and shuffled otherwise.
+
+    Spark alone would go by the size of the files, which can be a hundredth of that in memory.
+    """
+    if fits_broadcast(stored) and stored.count() * _ROW_BYTES <= broadcast_limit(stored):
+        return F.broadcast(stored)
+    return stored.hint("merge")
+
+
 def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
     """Give each row the facts of its key, replacing any columns of the same names.
 
-    The first column of `facts` holds each key once. Pass stored facts: Spark then knows whether
-    they fit a broadcast, and if they do not, adaptive execution can split the rows of a hot key.
+    The facts are stored, and their first column holds each key once. If they have to be shuffled,
+    nothing stands between the shuffles and the join, so adaptive execution splits any hot key.
     """
     key_name, facts_name = unused_name(rows, "_key"), unused_name(rows, "_facts")
     first, *others = facts.columns
     packed = facts.select(F.col(first).alias(key_name), F.struct(*others).alias(facts_name))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, how)
+    joined = rows.withColumn(key_name, key).join(join_side(packed), key_name, how)
     unpacked = joined.withColumns({name: F.col(facts_name)[name] for name in others})
     return unpacked.drop(key_name, facts_name)
 

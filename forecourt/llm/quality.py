@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import document_key, whole_text
-from forecourt.llm.execution import attach, store, unused_name
+from forecourt.llm.execution import attach, join_side, store, unused_name
 from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import temporary_pins
 
@@ -183,4 +183,4 @@ def drop_low_quality(docs: DataFrame, spreads: float = 3.0, least_documents: int
         failed = judge_quality(docs, spreads, least_documents).where("NOT kept")
         rejected = keep(store(failed.select(F.struct("document", *_GROUP).alias(key)).distinct()))
     keyed = docs.withColumn(key, F.struct(document_key().alias("document"), *_GROUP))
-    return keyed.join(rejected, key, "left_anti").drop(key)
+    return keyed.join(join_side(rejected), key, "left_anti").drop(key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from forecourt.llm.documents import document_key, text_bytes
-from forecourt.llm.execution import Batches, attach, map_batches, store, unused_name
+from forecourt.llm.execution import Batches, attach, join_side, map_batches, store, unused_name
 from forecourt.operators.components import component_roots
 from forecourt.operators.joins import lookup
 from forecourt.runtime.frames import local_frame, union_all
@@ -163,4 +163,4 @@ def drop_near_duplicates(
         leaders = _leaders(_fingerprints(docs, shingle_words), radius, bucket_limit)
         kept = keep(store(leaders.select(F.col("leader").alias(key)).distinct()))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    return distinct.join(join_side(kept), key, "left_semi").drop(key)
