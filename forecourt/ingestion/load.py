@@ -20,11 +20,12 @@ from forecourt.ingestion.marks import (
     marks_by_table,
 )
 from forecourt.operators.keys import count_distinct_keys
-from forecourt.operators.merge import BeforePublish, conform, gather, upsert
+from forecourt.operators.merge import BeforePublish, conform, upsert
 from forecourt.runtime.frames import local_frame
 from forecourt.runtime.threads import attempt_each, run_each
 from forecourt.sources.database import DatabaseTarget
 from forecourt.sources.files import FolderSource, read_table, require_columns
+from forecourt.sources.table import gather
 from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,9 +78,7 @@ def load_table(
     if landed is not None:
         require_columns(landed.read(), batch.columns, f"The landing table {name}")
         batch = conform(batch, landed.schema)
-    if marks.max_updated_at:
-        batch = gather(batch, key)
-    load = Load(marks.rows, upsert(table, batch, [key], before_publish=before_publish))
+    load = Load(marks.rows, upsert(table, gather(batch, key), [key], before_publish=before_publish))
     log.info("%s: %d rows loaded", name, load.rows_loaded)
     return load
 

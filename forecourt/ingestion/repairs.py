@@ -14,19 +14,12 @@ from forecourt.operators.copies import COPIES, collapse_copies, expand_copies
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import KeySet, keys_not_in, repeated_keys
 from forecourt.operators.latest import latest_per_key
-from forecourt.operators.merge import (
-    append_rows,
-    conform,
-    delete_by_keys,
-    gather,
-    upsert,
-    without_keys,
-)
+from forecourt.operators.merge import append_rows, conform, delete_by_keys, upsert, without_keys
 from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import pin, pin_and_measure
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import FolderSource
-from forecourt.sources.table import Table
+from forecourt.sources.table import Table, gather
 from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -14,10 +14,7 @@ from forecourt.operators.keys import KeySet
 from forecourt.operators.latest import latest_per_key
 from forecourt.runtime.filesystem import from_uri
 from forecourt.runtime.scratch import pin, pin_and_measure, temporary_pins
-from forecourt.sources.table import Delta, Snapshot, Table
-
-# A batch is spread over its files in runs of 1,024 consecutive keys.
-_KEY_RUN_BITS = 10
+from forecourt.sources.table import Delta, Snapshot, Table, gather
 
 # Sees a merge's batch when the merge is fully written but not yet visible.
 BeforePublish = Callable[[DataFrame], None]
@@ -81,12 +78,6 @@ def cluster_by_key(rows: DataFrame, key: str) -> DataFrame:
     return origins.repartitionByRange(key, "_origin").drop("_origin")
 
 
-def gather(batch: DataFrame, key: str) -> DataFrame:
-    """Collect a thin batch from the many splits of its source, so that it fills whole files."""
-    runs = batch.selectExpr("*", f"shiftright(bigint(`{key}`), {_KEY_RUN_BITS}) AS _run")
-    return runs.hint("rebalance", "_run").drop("_run")
-
-
 def _in_key_order(joined: DataFrame, keys: KeySet) -> DataFrame:
     """Restore the order of rows that were tested against keys, if that took a shuffle."""
     return joined if keys.fits_broadcast else cluster_by_key(joined, keys.first)
@@ -216,7 +207,7 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
     if table.exists():
         keys = rows.select(key)
         rows = KeySet(rows_with_keys(table.snapshot(), keys).select(key)).rows_not_in(rows)
-    return append_rows(table, rows.distinct(), key)
+    return append_rows(table, gather(rows.distinct(), key), key)
 
 
 def signed_changes(

@@ -20,7 +20,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from forecourt.catalog import CREATED_AT, UPDATED_AT
 from forecourt.errors import MissingTableError
@@ -33,9 +33,21 @@ _CHANGED_AT = "changed_at"
 _KEY_RANGE = "key_range"
 _SET_ASIDE = "set_aside"
 
-# The first tasks of a write get a folder each and later ones share, so that a write by a million
-# tasks makes little more than a thousand folders.
-_RANGE_OF_TASK = "string(ceil(128 * log1p(spark_partition_id() / 128)))"
+# So many tasks of a write by key get a folder each. The others share one per range of keys.
+_TASKS_WITH_OWN_FOLDER = 64
+
+
+def _key_range(rows: DataFrame, key: str) -> Column:
+    """Number ranges of keys that widen from a million ids on, so that a few thousand hold all."""
+    if not isinstance(rows.schema[key].dataType, NumericType):
+        return F.lit(0)
+    return F.expr(f"floor(256 * asinh(double(`{key}`) / {1 << 28}))")
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Collect rows from the many splits of their source by range of keys, to fill whole files."""
+    ranges = rows.withColumn(_KEY_RANGE, _key_range(rows, key))
+    return ranges.hint("rebalance", _KEY_RANGE).drop(_KEY_RANGE)
 
 
 def _micros(moment: datetime) -> int:
@@ -145,6 +157,15 @@ def _highest(rows: DataFrame, key: str | None, among: str) -> dict[str, Column]:
     return found
 
 
+def _folder_of_row(rows: DataFrame, key: str, kept: str) -> Column:
+    task = F.spark_partition_id()
+    return (
+        F.when(~F.expr(kept), _SET_ASIDE)
+        .when(task < _TASKS_WITH_OWN_FOLDER, F.concat(F.lit("task-"), task))
+        .otherwise(_key_range(rows, key).cast("string"))
+    )
+
+
 class Table:
     """A stored table at a path on any Hadoop file system."""
 
@@ -222,7 +243,7 @@ class Table:
     ) -> Staged:
         """Write rows out of readers' sight, computing the named aggregates on the way.
 
-        With a key, each file is in key order and neighbouring files share a folder. The rows for
+        With a key, each file is in key order, and files of like keys share a folder. The rows for
         which the column `set_aside` is true then go to a folder of their own.
         """
         version = self.version()
@@ -235,8 +256,8 @@ class Table:
         rows = rows.observe(observation, *(each.alias(name) for name, each in measures.items()))
         paths, aside = {folder.path}, {f"{folder.path}/{_KEY_RANGE}={_SET_ASIDE}"}
         if key:
-            ranges = F.expr(f"if({kept}, {_RANGE_OF_TASK}, '{_SET_ASIDE}')")
-            rows = rows.withColumn(_KEY_RANGE, ranges).drop(*filter(None, [set_aside]))
+            rows = rows.withColumn(_KEY_RANGE, _folder_of_row(rows, key, kept))
+            rows = rows.drop(set_aside) if set_aside else rows
             ordered = rows.sortWithinPartitions(_KEY_RANGE, key)
             ordered.write.parquet(folder.path, partitionBy=_KEY_RANGE)
             names = filesystem.list_names(self.spark, folder.path)

@@ -9,7 +9,7 @@ from forecourt.runtime import filesystem
 from forecourt.runtime.scratch import scratch_folder
 from forecourt.runtime.threads import run_each
 from forecourt.sources.files import read_table
-from forecourt.sources.table import Snapshot, Table
+from forecourt.sources.table import Snapshot, Table, gather
 
 
 class Warehouse:
@@ -56,8 +56,10 @@ class Warehouse:
             export = filesystem.qualify(self.spark, f"{data_dir}/{name}.parquet")
             if self.is_trial and filesystem.is_unpartitioned(self.spark, export):
                 table.publish(Snapshot(self.spark, rows.schema, [export]))
+            elif name in LANDING_TABLES:
+                table.replace(gather(rows, landing_key(name)), landing_key(name))
             else:
-                table.replace(rows, landing_key(name) if name in LANDING_TABLES else None)
+                table.replace(rows)
 
         run_each(self.spark, start, names)
         return self

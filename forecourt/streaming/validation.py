@@ -14,7 +14,7 @@ from forecourt.quality.quarantine import master_keys, with_reasons
 from forecourt.runtime.scratch import pin
 from forecourt.runtime.threads import run_each, run_together
 from forecourt.sources.files import FolderSource, read_table
-from forecourt.sources.table import Table
+from forecourt.sources.table import Table, gather
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feeds import catch_up, change_order, read_feed
 
@@ -32,7 +32,7 @@ def apply_validated(
     run_together(
         fact.spark,
         lambda: upsert_latest(fact, _as_fact(valid), ["venda_id"], change_order()),
-        lambda: upsert(quarantine, invalid.distinct(), ["change_id"]),
+        lambda: upsert(quarantine, gather(invalid.distinct(), "change_id"), ["change_id"]),
     )
 
 

@@ -11,7 +11,7 @@ from forecourt.sources.published import publish_folder
 from forecourt.sources.table import Table
 from forecourt.sources.warehouse import Warehouse
 from tests.networks import at, clean_network, write_network
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, files_of, tuples
 
 
 def test_a_missing_table_says_so(table):
@@ -89,10 +89,13 @@ def test_only_folders_that_can_hold_a_change_time_are_read(spark, table):
     assert ids(table.snapshot().leading()) == [2]
 
 
-def test_a_version_lists_folders_that_many_files_share(spark, table):
-    table.replace(spark.range(0, 64 * 120, 64, numPartitions=120), "id")
-    upsert(table, spark.range(1), ["id"])
-    assert len(table.snapshot().paths) < 100 and table.read().count() == 120
+def test_many_files_share_folders_by_key_in_whatever_order_they_come(spark, table):
+    ids = spark.range(120, numPartitions=120).selectExpr("id % 4 * 5000000 + id * 64 AS id")
+    table.replace(ids, "id")
+    before = table.snapshot()
+    upsert(table, spark.range(6400, 6401), ["id"])
+    assert len(before.paths) == 64 + 4 and table.read().count() == 120
+    assert len(files_of(before) - files_of(table.snapshot())) == (120 - 64) / 4
 
 
 def test_superseded_folders_spare_what_recent_versions_need(spark, table):
