@@ -25,7 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 # Is given the JSON of a tokenizer, and returns a function from texts to their ids.
 Backend = Callable[[str], Callable[[list[str]], pa.Array]]
 
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 48 << 20
 _WORDS_AT_ONCE = 20_000
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
@@ -100,7 +100,7 @@ class WordMemory:
         self._cuts = _cut_table(json.loads(tokenizer_json))
         self._encode = backend(tokenizer_json)
         self._most_bytes = most_bytes
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.array([], pa.binary())
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -112,7 +112,7 @@ class WordMemory:
         starts = range(0, len(texts), _WORDS_AT_ONCE)
         encoded = [self._encode(texts[start : start + _WORDS_AT_ONCE]) for start in starts]
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._ids = pa.concat_arrays([self._ids, *(part.cast(pa.binary()) for part in encoded)])
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._most_bytes:
             self._words, self._ids = words, ids
@@ -128,7 +128,7 @@ class WordMemory:
         is_cut[1:-1] |= allowed == _CUT_BETWEEN
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
+        words = cut_bytes(data, cuts).cast(pa.binary()).dictionary_encode()
         ids, offsets = flatten_bytes(self._ids_of(words.dictionary).take(words.indices))
         return cut_bytes(ids, offsets[np.searchsorted(cuts, bounds)])
 
