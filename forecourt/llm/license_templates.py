@@ -49,12 +49,28 @@ _FRAMES = (
     "This work is licensed under a {}",
     "This project is distributed under the terms of the {}",
     "You can redistribute and modify this software or file under the terms of the {}",
+    "Under the terms of the {} as published by the Free Software Foundation",
 )
 
+# The titles or first words of licences and their headers. Those of the BSD licences are the same.
+_OPENINGS = {
+    PROPRIETARY: "All rights reserved",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
+}
+
 
 def notice_templates(spark: SparkSession) -> DataFrame:
     """Return `license` and `text` for short notices of common licences."""
-    templates = [(PROPRIETARY, "All rights reserved")]
+    templates = list(_OPENINGS.items())
     for license_id, names in _NAMES.items():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         templates += [(license_id, frame.format(name)) for name in names for frame in _FRAMES]

@@ -14,7 +14,7 @@ from forecourt.runtime.scratch import temporary_pins
 
 UNKNOWN = "unknown"
 
-_CUE = r"licen[sc]|rights reserved|public domain|redistribut|permission is"
+_CUE = r"licen[sc]|rights reserved|public domain|creative commons|redistribut|permission (is|to)"
 _SENTENCE_END = r"\n\s*|(?<=[.!?])\s+"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?\z"

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, tuples
 
 COLUMNS = "path string, text string"
 
-# Made-up notices in wordings that no template has.
+# Notices that are made up for the test.
 NOTICES = {
     "# Copyright 2020 Ana. All rights reserved.\n# Licensed under the Apache License,\n"
     "# Version 2.0\nimport os": "Apache-2.0",
@@ -19,6 +19,9 @@ NOTICES = {
     "// SPDX-License-Identifier: BSD-3-Clause\nint x;": "BSD-3-Clause",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Distributed under the GNU General Public License, version 2.": "GPL-2.0",
+    "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007": "GPL-3.0",
+    "All rights reserved.\nRedistribution and use in source and binary forms, with or\n"
+    "without modification, are allowed.": "BSD",
     "LICENSED UNDER CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "(c) 2021 Ana. All rights reserved.": "proprietary",
