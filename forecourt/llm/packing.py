@@ -84,8 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         pieces.select(
             F.struct("*").alias("row"),
             F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"),
-            F.pmod(F.xxhash64(F.monotonically_increasing_id()), lanes).alias("lane"),
-        )
+            F.monotonically_increasing_id().alias("serial"),
+        ).withColumn("lane", F.pmod(F.xxhash64("serial"), lanes))
     )
     earlier = Window.partitionBy("length").orderBy("lane")
     sizes = laned.groupBy("length", "lane").count()
@@ -96,7 +96,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # Each length adds at most a few runs of equal bins, so the capacity bounds the slots.
     slots = local_frame(pieces.sparkSession, _slots(plan_bins(histogram, capacity)), _SLOT_COLUMNS)
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
     placed = (
         laned.join(sizes.hint("merge"), ["length", "lane"])
         .withColumn("number", F.col("before") + in_lane - 1)
