@@ -19,6 +19,7 @@ from forecourt.models.stage import publish_stage
 from forecourt.operators.checks import Check, count_failures
 from forecourt.quality.rules import CHECKS
 from forecourt.runtime.frames import local_frame, union_all
+from forecourt.runtime.scratch import temporary_pins
 from forecourt.runtime.threads import run_each, run_together
 from forecourt.sources.files import read_tables
 from forecourt.sources.table import Snapshot
@@ -199,12 +200,13 @@ def build(
         outcome.models.update(made)
 
     *star_layers, marts = LAYERS
-    for layer in star_layers:
-        make(layer)
-        if gated:
-            outcome.run_due_checks()
-    run_together(warehouse.spark, partial(make, marts), outcome.run_due_checks)
-    outcome.run_due_checks()
+    with temporary_pins():
+        for layer in star_layers:
+            make(layer)
+            if gated:
+                outcome.run_due_checks()
+        run_together(warehouse.spark, partial(make, marts), outcome.run_due_checks)
+        outcome.run_due_checks()
     return outcome
 
 
