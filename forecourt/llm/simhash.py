@@ -162,5 +162,7 @@ def drop_near_duplicates(
     with temporary_pins() as keep:
         leaders = _leaders(_fingerprints(docs, shingle_words), radius, bucket_limit)
         kept = keep(store(leaders.select(F.col("leader").alias(key)).distinct()))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # With exactly the stored type, the key needs no cast and both steps share one shuffle.
+    keyed = docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
+    distinct = keyed.dropDuplicates([key])
     return distinct.join(join_side(kept), key, "left_semi").drop(key)
