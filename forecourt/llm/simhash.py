@@ -18,7 +18,7 @@ from forecourt.llm.documents import document_key, text_bytes
 from forecourt.llm.execution import Batches, attach, join_side, map_batches, store, unused_name
 from forecourt.operators.components import component_roots
 from forecourt.operators.joins import lookup
-from forecourt.runtime.frames import local_frame, union_all
+from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import temporary_pins
 
 _BITS = 64
@@ -90,6 +90,17 @@ def _link_buckets(radius: int, batches: Batches) -> Iterator[tuple]:
         yield prints[linked], prints[roots[linked]]
 
 
+def _in_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Enter each fingerprint into one bucket for each mask that covers its present `mask` anew."""
+
+    def entry(mask: int) -> str:
+        return f"{mask}L, array({', '.join(f'{wider}L' for wider in covering_masks(radius, mask))})"
+
+    widened = f"explode(map({', '.join(map(entry, masks))})[mask]) AS mask"
+    entered = members.selectExpr("fingerprint", widened)
+    return entered.selectExpr("*", "fingerprint & mask AS masked")
+
+
 def hamming_links(prints: DataFrame, radius: int = 3, bucket_limit: int = 1024) -> DataFrame:
     """Link distinct `fingerprint` values so that the links connect all pairs within the radius.
 
@@ -100,12 +111,7 @@ def hamming_links(prints: DataFrame, radius: int = 3, bucket_limit: int = 1024)
         raise ValueError(f"A radius of {radius} needs a bucket limit of {2**radius} or more.")
     members, masks, buckets = prints.selectExpr("fingerprint", "0L AS mask"), [0], []
     while masks:
-        # Each mask has fewer than 2 ** (radius + 1) wider ones, whatever the data.
-        wider = [(mask, each) for mask in masks for each in covering_masks(radius, mask)]
-        tables = F.broadcast(local_frame(prints.sparkSession, wider, "mask long, wider long"))
-        hashed = members.join(tables, "mask").selectExpr(
-            "fingerprint", "wider AS mask", "fingerprint & wider AS masked"
-        )
+        hashed = _in_buckets(members, masks, radius)
         sizes = hashed.groupBy(*_BUCKET).count()
         crowded = store(sizes.where(F.col("count") > bucket_limit).drop("count"))
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
