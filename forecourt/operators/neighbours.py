@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.operators.keys import bit_of
 from forecourt.operators.running import cut_into_slices, lowest, running, total
 from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import pin, pin_and_measure
@@ -149,13 +150,13 @@ def _unite(events: DataFrame, group: list[str], reach: int) -> DataFrame:
     passed = {"lowest": F.expr("min(if(asks, NULL, id))").over(swept)}
     lower = []
     for word in range(_WORDS):
+        passed[f"word_{word}"] = F.expr(f"bit_or(if(word = {word}, bit, 0))").over(swept)
         place = f"(number - block * {_BLOCK} - {64 * word})"
-        bit = f"if(asks OR shiftright({place}, 6) <> 0, 0, shiftleft(1L, int(number & 63)))"
-        passed[f"word_{word}"] = F.expr(f"bit_or({bit})").over(swept)
         below = f"if({place} >= 64, -1, ~shiftleft(-1L, int(greatest({place}, 0))))"
         lower.append(f"bit_count(bit_or(word_{word}) & {below})")
     return (
         _sweeps(numbered.repartition(shuffle_partitions(events), "id"), group, reach)
+        .selectExpr("*", f"number div 64 % {_WORDS} word", f"if(asks, 0, {bit_of('number')}) bit")
         .withColumns(passed)
         .where("asks AND lowest < id")
         .groupBy("id", "number", "block")
