@@ -53,31 +53,33 @@ def _inverted_index(templates: DataFrame, licenses: int) -> DataFrame:
     )
 
 
-def closest_licenses(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def closest_licenses(passages: DataFrame, templates: DataFrame, least_score: float) -> DataFrame:
     """Return the `license` and cosine `score` of the template closest to each `passage`'s `text`.
 
     Terms are weighted by how few licences use them, so words that no template has count most
-    against a match. Ties go to the first licence by name. Passages that share no term get no row.
+    against a match. Ties go to the first licence by name. Passages that score less get no row.
     """
     templates = templates.select("license", "text").dropna()
     licenses = templates.select("license").distinct().count()
     index = store(_inverted_index(templates, licenses))
-    terms = attach(_term_frequencies(passages, "passage"), F.col("term"), index)
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(licenses, F.lit(0)))
-    # A passage's product with itself, under a null licence, gives its length in the same pass.
-    itself = "struct(string(NULL) AS license, 0L AS template, own_weight AS weight)"
-    products = (
-        terms.withColumn("own_weight", weight)
-        .selectExpr("*", f"inline(array_append(coalesce(postings, array()), {itself}))")
+
+    def length(weights: Column) -> Column:
+        return F.sqrt(F.sum(weights * weights).over(Window.partitionBy("passage")))
+
+    # No cosine exceeds the part of a passage's length that lies in terms of the templates.
+    ceiling = length(F.when(F.isnotnull("rarity"), weight)) / length(weight)
+    return (
+        attach(_term_frequencies(passages, "passage"), F.col("term"), index.drop("postings"))
+        .withColumns({"own_weight": weight / length(weight), "ceiling": F.round(ceiling, 6)})
+        .where(F.col("ceiling") >= least_score)
+        .transform(attach, F.col("term"), index.drop("rarity"), "inner")
+        .selectExpr("passage", "own_weight", "inline(postings)")
         .groupBy("passage", "license", "template")
-        .agg(F.expr("round(sum(own_weight * weight), 9) AS product"))
-    )
-    best = products.groupBy("passage").agg(
-        F.expr("min(struct(-product AS loss, license)) FILTER (WHERE license IS NOT NULL) AS best"),
-        F.expr("sqrt(max(product) FILTER (WHERE license IS NULL)) AS length"),
-    )
-    return best.where("best IS NOT NULL").selectExpr(
-        "passage", "best.license", "round(-best.loss / length, 6) AS score"
+        .agg(F.expr("round(sum(own_weight * weight), 6) AS score"))
+        .where(F.col("score") >= least_score)
+        .groupBy("passage")
+        .agg(F.expr("min_by(license, (-score, license)) AS license"), F.expr("max(score) AS score"))
     )
 
 
@@ -118,8 +120,8 @@ def _passages(files: DataFrame) -> DataFrame:
 def _own_licenses(files: DataFrame, templates: DataFrame, least_score: float) -> DataFrame:
     """Return the `finding` of each `file` that states a licence or is a licence file."""
     passages = store(_passages(files))
-    closest = closest_licenses(passages.drop("file").dropDuplicates(["passage"]), templates)
-    matches = store(closest.where(F.col("score") >= least_score))
+    distinct = passages.drop("file").dropDuplicates(["passage"])
+    matches = store(closest_licenses(distinct, templates, least_score))
     scored = attach(passages, F.col("passage"), matches).withColumn("path", F.col("file.path"))
     finding = F.struct(F.coalesce("license", F.lit(UNKNOWN)).alias("license"), "score", "path")
     order = F.struct(F.isnull("score"), F.col("license") == PROPRIETARY, -F.col("score"), "license")

@@ -31,7 +31,8 @@ NOTICES = {
 }
 
 
-def test_cosines_equal_those_of_dense_vectors(spark):
+@pytest.mark.parametrize("least_score", [0.01, 0.65, 0.9])
+def test_cosines_equal_those_of_dense_vectors(spark, least_score):
     templates = [("a", "red red green"), ("a", "red"), ("b", "green blue"), ("c", "blue gold gold")]
     passages = list(enumerate(["red green green", "gold blue pink", "pink", "blue green"]))
 
@@ -53,10 +54,14 @@ def test_cosines_equal_those_of_dense_vectors(spark):
     found = closest_licenses(
         local_frame(spark, passages, "passage int, text string"),
         local_frame(spark, templates, "license string, text string"),
+        least_score,
     )
     bests = ((number, *best(text)) for number, text in passages)
-    expected = [(n, name, pytest.approx(score, abs=1e-6)) for n, score, name in bests if score]
-    assert sorted(tuples(found)) == expected
+    assert sorted(tuples(found)) == [
+        (number, name, pytest.approx(score, abs=1e-6))
+        for number, score, name in bests
+        if score >= least_score
+    ]
 
 
 def test_notices_are_recognised_anywhere_in_a_text(spark):
