@@ -6,7 +6,7 @@ tells every number its sequence and offset.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -71,35 +71,47 @@ def _slots(plan: list[Bins]) -> Iterator[tuple]:
         sequence += bins.count
 
 
+def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Give the stored pieces of each length a `number` from 0, in lanes that are all of a size.
+
+    A frequent length gets many lanes, and there are at most a few per partition and one per length.
+    """
+    lane_size = 1 + sum(histogram.values()) // (_LANES_PER_PARTITION * shuffle_partitions(pieces))
+    lengths = range(max(histogram, default=0) + 1)
+    lanes = ", ".join(str(1 + histogram.get(length, 0) // lane_size) for length in lengths)
+    laned = pieces.withColumn("lane", F.expr(f"pmod(xxhash64(serial), array({lanes})[length])"))
+    before, starts = Counter(), []
+    for length, lane, count in sorted(laned.groupBy("length", "lane").count().collect()):
+        starts.append((length, lane, before[length]))
+        before[length] += count
+    starts = local_frame(pieces.sparkSession, starts, "length long, lane long, before long")
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
+    started = laned.join(F.broadcast(starts), ["length", "lane"])
+    return started.withColumn("number", F.col("before") + in_lane - 1)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to the capacity.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Repeated rows each get a
     place, and columns with one of the two names are replaced. Other lengths raise `ValueError`.
     """
-    # Most pieces have the same length, so they are numbered in lanes. Those are stored with the
-    # pieces and therefore stay the same if a task has to run again.
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(pieces)
-    laned = store(
+    # Serial numbers are stored with the pieces, and so stay the same if a task has to run again.
+    stored = store(
         pieces.select(
             F.struct("*").alias("row"),
             F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"),
             F.monotonically_increasing_id().alias("serial"),
-        ).withColumn("lane", F.pmod(F.xxhash64("serial"), lanes))
+        )
     )
-    earlier = Window.partitionBy("length").orderBy("lane")
-    sizes = laned.groupBy("length", "lane").count()
-    sizes = store(sizes.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
-    histogram = dict(sizes.groupBy("length").sum("count").collect())
+    histogram = dict(stored.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}.")
 
     # Each length adds at most a few runs of equal bins, so the capacity bounds the slots.
     slots = local_frame(pieces.sparkSession, _slots(plan_bins(histogram, capacity)), _SLOT_COLUMNS)
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
     placed = (
-        laned.join(sizes.hint("merge"), ["length", "lane"])
-        .withColumn("number", F.col("before") + in_lane - 1)
+        _numbered(stored, histogram)
         .join(F.broadcast(slots), "length")
         .where("first <= number AND number < stop")
     )
