@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -84,7 +85,7 @@ def _ship_package(spark: SparkSession) -> None:
     with ZipFile(content, "w") as archive:
         for file in _PACKAGE.rglob("*.py"):
             archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
-    path = f"{scratch_folder(spark)}/{_PACKAGE.name}-source.zip"
+    path = f"{scratch_folder(spark)}/{_PACKAGE.name}-{uuid4().hex}.zip"
     filesystem.create_file(spark, path, content.getvalue())
     context.addPyFile(filesystem.qualify(spark, path))
     _shipped.add(context)
