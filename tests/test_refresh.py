@@ -1,11 +1,16 @@
 """Marts that follow the fact merge by merge end up as a rebuild would leave them."""
 
+from unittest.mock import patch
+
 import pytest
 
+from forecourt import jobs
 from forecourt.catalog import LANDING_TABLES
+from forecourt.marts.mart import Mart
 from forecourt.marts.measures import with_measures
 from forecourt.marts.refresh import follow_totals
 from forecourt.marts.sales import BY_SELLER, DAILY_MARTS
+from forecourt.operators.copies import COPIES
 from forecourt.operators.merge import delete_by_keys, upsert
 from forecourt.plans.build import build
 from forecourt.plans.daily import run_day
@@ -55,3 +60,18 @@ def test_a_day_with_incremental_marts_equals_a_rebuild(spark, warehouse, tmp_pat
     models = run_day(FolderSource(spark, data_dir), warehouse, incremental_marts=True).models
     for mart in DAILY_MARTS:
         assert_same_rows(warehouse.read(mart.name), mart.compute(models))
+
+
+@pytest.mark.parametrize(
+    "job", ["sales_by_month_refresh", "sales_by_seller_refresh", "stream_sales_by_month"]
+)
+def test_all_sales_are_added_up_only_before_the_first_merge(spark, data_root, job):
+    signed, totals = [], Mart.totals
+
+    def noting_totals(mart, fact, *extras):
+        signed.append(COPIES in fact.columns)
+        return totals(mart, fact, *extras)
+
+    with patch.object(Mart, "totals", noting_totals):
+        getattr(jobs, job)(spark, str(data_root / "sf0.001"))
+    assert signed == [False, True]
