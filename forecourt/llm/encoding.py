@@ -26,7 +26,7 @@ TOKEN_ID = np.dtype("<u4")
 Backend = Callable[[str], Callable[[list[str]], pa.Array]]
 
 _MEMORY_BYTES = 48 << 20
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 5000
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 # The splitting rule of tokenizers that mark word ends, and the normalizers that come before it.
@@ -149,6 +149,8 @@ class Encoder:
         memory = _worker_memory(self._json.value, self._backend)
         parts = [memory.encode(texts[part]).cast(pa.binary()) for part in byte_slices(texts)]
         ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        # The memory's arrays grow with each call, so Arrow could hardly reuse the ones it keeps.
+        pa.default_memory_pool().release_unused()
         if end_id is None:
             return ids
         return pc.binary_join_element_wise(ids, np.array(end_id, TOKEN_ID).tobytes(), b"")

@@ -23,7 +23,7 @@ from forecourt.runtime.sizing import broadcast_limit, fits_broadcast
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _ROW_BYTES = 256
 _PACKAGE = Path(__file__).parents[1]
 
@@ -103,6 +103,8 @@ def map_batches(
         for columns in map(list, work(batches)):
             if columns:
                 yield pa.record_batch(columns, schema=arrow_schema)
+        # The worker lives on through steps in which the JVM needs the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     # Plans then show which work this is.
     run.__name__ = getattr(work, "func", work).__name__
