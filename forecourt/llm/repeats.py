@@ -10,7 +10,8 @@ Equal texts are all repeat, and take part in the rest as one. Hashes of seeds on
 out: passages of different texts are compared by their bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
@@ -45,6 +46,21 @@ _ROWS_AT_ONCE = 20_000
 _MOST_PASSES = 32
 
 
+@dataclass(frozen=True)
+class Allowance:
+    """The longest repeated run that may stay, such as a quotation. It must be within both limits.
+
+    The limit in bytes is for scripts that put no white space between their words.
+    """
+
+    most_words: int = 0
+    most_bytes: int = 0
+
+    def covers(self, run: bytes) -> bool:
+        """Tell whether a run may stay. A part of a word at either end counts as a word."""
+        return len(run) <= self.most_bytes and len(run.split()) <= self.most_words
+
+
 def _hash_seeds(sampling: Sampling, batches: Batches) -> Iterator[tuple]:
     for digests, texts in (batch.columns for batch in batches):
         hashes = [sampling.seed_hashes(text.as_py()) for text in texts]
@@ -179,14 +195,20 @@ def _outside(text: bytes, spans: list[dict]) -> Iterator[bytes]:
     yield text[start:]
 
 
-def bytes_outside(spark: SparkSession, spans: Column, whole_characters: bool = False) -> Column:
-    """Return the text's bytes outside the spans, if asked without the remains of cut characters."""
+def _cut_exactly(text: bytes, spans: list[dict]) -> bytes:
+    return b"".join(_outside(text, spans))
 
-    def cut(text: bytes, spans: list[dict]) -> bytes:
-        parts = _outside(text, spans)
-        if whole_characters:
-            parts = (part.decode(errors="ignore").encode() for part in parts)
-        return b"".join(parts)
+
+def _cut_characters(allowance: Allowance, text: bytes, spans: list[dict]) -> bytes | None:
+    """Return the whole characters outside the spans that may not stay, or None if all may."""
+    spans = [span for span in spans if not allowance.covers(text[span["start"] : span["end"]])]
+    if not spans:
+        return None
+    return "".join(part.decode(errors="ignore") for part in _outside(text, spans)).encode()
+
+
+def _cut_texts(spark: SparkSession, spans: Column, cut: Callable[..., bytes | None]) -> Column:
+    """Return what `cut` makes of the text and its spans, or null for a text without any."""
 
     def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
@@ -194,17 +216,26 @@ def bytes_outside(spark: SparkSession, spans: Column, whole_characters: bool = F
 
     # Texts without spans stay in the JVM, and a filter on the result must not cut them again.
     touched = F.when(F.size(spans) > 0, text_bytes())
-    cut_once = arrow_function(spark, cut_all, "binary").asNondeterministic()
-    return F.coalesce(cut_once(touched, spans), text_bytes())
+    return arrow_function(spark, cut_all, "binary").asNondeterministic()(touched, spans)
+
+
+def bytes_outside(spark: SparkSession, spans: Column) -> Column:
+    """Return the text's bytes outside the spans, also where a span ends inside a character."""
+    return F.coalesce(_cut_texts(spark, spans, _cut_exactly), text_bytes())
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, slice_rows: int = 2000, allowance: Allowance = Allowance()
+) -> DataFrame:
     """Cut what `find_repeats` finds out of the texts, and drop the rows of which nothing is left.
 
-    A character that a repeat covers in part goes too. Rows without repeats stay as they are.
+    Runs within the `allowance` stay; by default none does. A character that a repeat covers in part
+    goes too. Rows from which nothing is cut, so also null and empty texts, stay as they are.
     """
-    name = unused_name(docs, "_repeats")
-    spans = _spans_by_digest(docs, length, slice_rows).toDF("digest", name)
-    text = bytes_outside(docs.sparkSession, F.col(name), whole_characters=True).cast("string")
-    edited = with_text(attach(docs, digest(whole_text()), spans), F.isnotnull(name), text)
-    return edited.where(F.isnull(name) | (F.col("text") != "")).drop(name)
+    spans_name, rest_name = unused_name(docs, "_repeats"), unused_name(docs, "_rest")
+    spans = _spans_by_digest(docs, length, slice_rows).toDF("digest", spans_name)
+    cut = _cut_texts(docs.sparkSession, F.col(spans_name), partial(_cut_characters, allowance))
+    found = attach(docs, digest(whole_text()), spans).withColumn(rest_name, cut.cast("string"))
+    rest = F.col(rest_name)
+    left = found.where(rest.isNull() | (rest != ""))
+    return with_text(left, rest.isNotNull(), rest).drop(spans_name, rest_name)

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 
 from forecourt.llm.queries import repeated_passages
-from forecourt.llm.repeats import find_repeats, remove_repeats
+from forecourt.llm.repeats import Allowance, find_repeats, remove_repeats
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -73,3 +73,22 @@ def test_removal_keeps_whole_characters_and_untouched_rows(spark):
     after = [(1, "onetwo"), *untouched]
     before, after = (with_clashing_columns(documents(spark, docs)) for docs in (before, after))
     assert_same_rows(remove_repeats(before), after)
+
+
+def test_only_runs_within_both_limits_of_the_allowance_stay(spark):
+    def words(letter, count):
+        return " ".join(f"{letter}{number:03d}" for number in range(count))
+
+    def unspaced(first, count):
+        return "".join(chr(first + number) for number in range(count))
+
+    staying = [words("a", 50), unspaced(0x4E00, 133)]
+    going = [words("b", 51), f"{unspaced(0x5E00, 133)}x"]
+    runs = [*staying, *going]
+    texts = [f"{left}{run}{right}" for run in runs for left, right in ("()", "[]")]
+    docs = documents(spark, list(enumerate([*texts, f"<{staying[0]}> and /{going[0]}/"])))
+    allowance = Allowance(most_words=50, most_bytes=399)
+    left = remove_repeats(docs.selectExpr("doc_id", "text", "-1 AS n_chars"), 200, 50, allowance)
+    edited = ["()", "[]", "()", "[]", f"<{staying[0]}> and //"]
+    expected = [*((text, -1) for text in texts[:4]), *((text, len(text)) for text in edited)]
+    assert_same_rows(left, [(doc_id, *row) for doc_id, row in enumerate(expected)])
