@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.packing import cut_pieces, pack_pieces
 from forecourt.llm.quality import drop_low_quality
 from forecourt.llm.queries import BYTE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS, tokenizer_file
-from forecourt.llm.repeats import remove_repeats
+from forecourt.llm.repeats import Allowance, remove_repeats
 from forecourt.llm.secret_scans import redact_secrets
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.runtime import filesystem
@@ -34,8 +34,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents this empties."""
-    return remove_repeats(docs, length=400)
+    """Cut out repeated runs of over 50 words or of 400 bytes, and drop the documents this empties.
+
+    Fifty words of prose take about 300 bytes, so runs are made up of repeats as short as 200.
+    """
+    return remove_repeats(docs, length=200, allowance=Allowance(most_words=50, most_bytes=399))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
