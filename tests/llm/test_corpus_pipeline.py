@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forecourt.llm.encoding import TOKEN_ID
 from forecourt.llm.queries import BYTE_TOKENIZER, tokenizer_file
-from tests.llm.corpora import odd_documents, prose, write_documents
+from tests.llm.corpora import documents, odd_documents, prose, write_documents
 from tests.support import assert_same_rows, tuples
 
 
@@ -49,5 +49,13 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monke
     assert_same_rows(corpus_pipeline.run(spark, data_dir, str(output)), pieces)
 
 
+def test_a_shared_passage_of_51_short_words_goes_and_one_of_50_stays(spark):
+    passage, quotation = (" ".join(f"{n}w{count}" for n in range(count)) for count in (51, 50))
+    assert len(passage) < 400
+    texts = [f"({passage})", f"[{passage}]", f"({quotation})", f"[{quotation}]"]
+    left = corpus_pipeline.repeated_passages(spark, documents(spark, list(enumerate(texts))), "")
+    assert_same_rows(left.select("doc_id", "text"), enumerate(["()", "[]", *texts[2:]]))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
