@@ -1,6 +1,7 @@
 """How the corpus operators store their steps, join results back and run Python in tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
 from uuid import uuid4
@@ -30,18 +31,39 @@ _PACKAGE = Path(__file__).parents[1]
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Pin rows in the shared scratch folder, and free the shuffle files that led up to them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free the shuffle files that led up to it.
 
     Spark would keep those until a garbage collection, so the steps of a long job would pile up.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Pin rows in the shared scratch folder, and free the shuffle files that led up to them."""
+    with freeing_shuffles(rows.sparkSession):
         return pin(rows, compression="zstd")
+
+
+def write_whole(rows: DataFrame, parent: str, name: str) -> None:
+    """Write rows as a new Parquet folder that appears complete or not at all.
+
+    Unlike appending, this is safe while other jobs write into the same parent.
+    """
+    spark = rows.sparkSession
+    # Readers of Parquet pass over folders whose names start with an underscore.
+    draft = filesystem.OwnFolder(spark, parent, "_draft")
+    try:
+        rows.write.parquet(draft.path)
+        filesystem.move(spark, draft.path, f"{parent}/{name}")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        draft.remove()
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -9,12 +9,13 @@ The ledger holds offsets and never the secrets. Only Spark's built-in functions
 from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import digest, whole_text, with_text
-from forecourt.llm.execution import attach, store, unused_name
+from forecourt.llm.execution import attach, store, unused_name, write_whole
 from forecourt.runtime import filesystem
 from forecourt.runtime.frames import local_frame
 from forecourt.runtime.scratch import scratch_folder, temporary_pins
@@ -73,7 +74,8 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Read the ledger: per `blob` and run, the `rule_versions` that were tried and `findings`."""
     if not filesystem.exists(spark, ledger_dir):
         return local_frame(spark, [], _LEDGER_COLUMNS)
-    return spark.read.schema(_LEDGER_COLUMNS).parquet(filesystem.escape_glob(ledger_dir))
+    reader = spark.read.schema(_LEDGER_COLUMNS)
+    return reader.parquet(filesystem.escape_glob(ledger_dir), recursiveFileLookup=True)
 
 
 def _matches(rule: Rule) -> Column:
@@ -118,7 +120,7 @@ def update_ledger(
     """Scan the pairs of blob and rule version that the ledger lacks, and return their number.
 
     The `place` columns, such as a path and a commit, serve to read each blob from one of its rows.
-    Every ledger row stands alone, so a run that fails or overlaps with another does no harm.
+    Each run adds a whole folder of its own, so one that fails or overlaps another does no harm.
     """
     texts = versions.select(
         digest(whole_text()).alias("blob"),
@@ -140,7 +142,7 @@ def update_ledger(
         (pairs,) = pending.selectExpr("coalesce(sum(size(rule_versions)), 0)").first()
         if pairs:
             scanned = _scan(attach(texts, holder, pending, "inner"), rules)
-            scanned.write.parquet(ledger_dir, mode="append")
+            write_whole(scanned, ledger_dir, f"run-{uuid4().hex}")
     return pairs
 
 

@@ -4,16 +4,22 @@ import random
 import re
 from dataclasses import replace
 from hashlib import sha256
+from threading import Barrier
 
+import pytest
+
+from forecourt.llm import secret_scans
 from forecourt.llm.queries import secret_findings
 from forecourt.llm.secret_scans import (
     RULES,
+    Rule,
     read_ledger,
     redact_secrets,
     scan_secrets,
     update_ledger,
 )
 from forecourt.runtime.frames import local_frame
+from forecourt.runtime.threads import run_each
 from tests.llm.corpora import documents, with_clashing_columns, write_documents
 from tests.support import assert_same_rows, tuples
 
@@ -75,6 +81,34 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert len(stored) == 6 and HEX not in repr(stored)
 
 
+def test_runs_that_write_one_ledger_at_once_lose_no_finding(spark, tmp_path, monkeypatch):
+    ledger, scan, all_ready = str(tmp_path / "ledger"), secret_scans._scan, Barrier(3, timeout=120)
+
+    def scan_in_step(*arguments):
+        rows = scan(*arguments)
+        all_ready.wait()
+        return rows
+
+    def run(number):
+        docs = documents(spark, [(each, f"{number} {each} {HEX}") for each in range(20)])
+        return scan_secrets(docs, ledger).where("size(secrets) = 1").count()
+
+    monkeypatch.setattr(secret_scans, "_scan", scan_in_step)
+    assert list(run_each(spark, run, range(3)).values()) == [20] * 3
+    assert read_ledger(spark, ledger).count() == 60
+
+
+def test_a_failed_or_unfinished_run_adds_nothing_to_the_ledger(spark, tmp_path):
+    docs, ledger = documents(spark, [(1, HEX)]), tmp_path / "ledger"
+    update_ledger(docs, str(ledger))
+    (finished,) = ledger.iterdir()
+    with pytest.raises(Exception, match="REGEX_GROUP_INDEX"):
+        update_ledger(docs, str(ledger), [Rule("faulty", "[0-9]+", secret_group=1)])
+    assert list(ledger.iterdir()) == [finished]
+    finished.rename(ledger / "_draft-of-a-killed-run")
+    assert update_ledger(docs, str(ledger)) == len(RULES)
+
+
 def test_redaction_leaves_everything_but_the_secrets(spark, any_scale):
     key = "-----BEGIN RSA PRIVATE KEY-----\nTESTONLY\n-----END RSA PRIVATE KEY-----"
     edits = {
