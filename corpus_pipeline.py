@@ -11,6 +11,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.execution import write_whole
 from forecourt.llm.packing import cut_pieces, pack_pieces
 from forecourt.llm.quality import drop_low_quality
 from forecourt.llm.queries import BYTE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS, tokenizer_file
@@ -70,13 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        path = f"{output_dir}/{number}_{name}"
-        if not filesystem.exists(spark, path):
-            draft = filesystem.OwnFolder(spark, output_dir, "draft")
+        folder = f"{number}_{name}"
+        if not filesystem.exists(spark, f"{output_dir}/{folder}"):
             with temporary_pins():
-                stage(spark, docs, sf_dir).write.parquet(draft.path)
-            filesystem.move(spark, draft.path, path)
-        docs = spark.read.parquet(filesystem.escape_glob(path))
+                write_whole(stage(spark, docs, sf_dir), output_dir, folder)
+        docs = spark.read.parquet(filesystem.escape_glob(f"{output_dir}/{folder}"))
     return docs
 
 
