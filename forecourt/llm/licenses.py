@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.documents import digest, whole_text
 from forecourt.llm.execution import attach, store, unused_name
-from forecourt.llm.license_templates import PROPRIETARY, notice_templates
+from forecourt.llm.license_templates import PROPRIETARY, SOME_BSD, notice_templates
 from forecourt.runtime.scratch import temporary_pins
 
 UNKNOWN = "unknown"
@@ -20,7 +20,10 @@ _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?\z"
 
 # A header is tried as this many lines or sentences, from each one that holds a cue.
-_HEADER_LENGTHS = (1, 2, 4, 12)
+_HEADER_LENGTHS = (1, 2, 4, 12, 28)
+
+# These findings are parts of other licences too. In this order, they count if nothing else does.
+_LAST_RESORTS = [SOME_BSD, PROPRIETARY]
 
 
 def _terms(text: Column) -> Column:
@@ -117,6 +120,13 @@ def _passages(files: DataFrame) -> DataFrame:
     return passages.withColumn("passage", digest(F.col("text")))
 
 
+def _best(finding: Column) -> Column:
+    """Aggregate to the `finding` that says most, then scores highest, then comes first by name."""
+    vagueness = F.array_position(F.lit(_LAST_RESORTS), finding["license"])
+    order = F.struct(F.isnull(finding["score"]), vagueness, -finding["score"], finding)
+    return F.min_by(finding, order).alias("finding")
+
+
 def _own_licenses(files: DataFrame, templates: DataFrame, least_score: float) -> DataFrame:
     """Return the `finding` of each `file` that states a licence or is a licence file."""
     passages = store(_passages(files))
@@ -124,19 +134,17 @@ def _own_licenses(files: DataFrame, templates: DataFrame, least_score: float) ->
     matches = store(closest_licenses(distinct, templates, least_score))
     scored = attach(passages, F.col("passage"), matches).withColumn("path", F.col("file.path"))
     finding = F.struct(F.coalesce("license", F.lit(UNKNOWN)).alias("license"), "score", "path")
-    order = F.struct(F.isnull("score"), F.col("license") == PROPRIETARY, -F.col("score"), "license")
     found = scored.where(F.isnotnull("score") | _is_license_file())
-    return found.groupBy("file").agg(F.min_by(finding, order).alias("finding"))
+    return found.groupBy("file").agg(_best(finding))
 
 
 def _inherited_licenses(files: DataFrame, own: DataFrame) -> DataFrame:
     """Return each `folder` with the `finding` of the nearest licence file in it or above it."""
-    order = F.struct(F.isnull("finding.score"), -F.col("finding.score"), "finding")
     declared = (
         own.withColumn("path", F.col("file.path"))
         .where(_is_license_file())
         .groupBy(_folder().alias("folder"))
-        .agg(F.min_by("finding", order).alias("finding"))
+        .agg(_best(F.col("finding")))
     )
     depths = (
         files.select(_folder().alias("folder"))
@@ -158,8 +166,9 @@ def scan_licenses(
     no template the licence is `unknown`. Where there is neither, all four columns are null.
 
     Paths are divided by slashes and start with their repository. A file with a null path inherits
-    nothing, and a null text states nothing. Repeated rows get the same result, and columns that
-    have one of the four names are replaced.
+    nothing, a null or empty text states nothing, and a long one is searched to its end. Of equal
+    scores the first licence by name wins. Repeated rows get the same result, an empty table gives
+    no rows, and columns that have one of the four names are replaced.
     """
     templates = notice_templates(files.sparkSession) if templates is None else templates
     own_name, above_name = unused_name(files, "_own"), unused_name(files, "_above")

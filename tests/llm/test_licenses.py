@@ -1,9 +1,10 @@
 import math
 from collections import Counter
+from textwrap import fill
 
 import pytest
 
-from forecourt.llm.license_templates import read_templates
+from forecourt.llm.license_templates import notice_templates, read_templates
 from forecourt.llm.licenses import closest_licenses, scan_licenses
 from forecourt.runtime.frames import local_frame
 from tests.llm.corpora import prose, with_clashing_columns
@@ -70,6 +71,22 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert dict(tuples(scanned.select("path", "license"))) == NOTICES
 
 
+def test_licences_that_are_quoted_without_their_name_are_told_apart(spark):
+    texts = dict(tuples(notice_templates(spark).where("length(text) > 500")))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"} <= set(texts)
+    files = []
+    for name, text in texts.items():
+        # The owner is made up for the test.
+        terms = " ".join(text.split()).replace("the copyright holder", "Ana's Tool Work")
+        for width in (60, 78, 10_000):
+            comment = fill(terms, width, initial_indent=" * ", subsequent_indent=" * ")
+            header = f"/* Copyright 2020 Ana. All rights reserved.\n{comment}\n */"
+            files.append((f"{name}/{width}/LICENSE", header, name, False))
+            files.append((f"{name}/{width}.c", f"{header}\n{prose(3, 400)}", name, False))
+    scanned = scan_licenses(local_frame(spark, [row[:2] for row in files], COLUMNS))
+    assert_same_rows(scanned.select("path", "text", "license", "license_inherited"), files)
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, any_scale):
     mit, gpl = "MIT License", "GNU General Public License\nVersion 3"
     tree = [
@@ -86,6 +103,9 @@ def test_files_inherit_from_the_nearest_licence_file(spark, any_scale):
         ("tie/LICENSE-1", mit, "MIT", "tie/LICENSE-1", False),
         ("tie/LICENSE-2", "ISC License", "ISC", "tie/LICENSE-2", False),
         ("tie/v.c", "", "ISC", "tie/LICENSE-2", True),
+        ("two/COPYING", "All rights reserved", "proprietary", "two/COPYING", False),
+        ("two/LICENSE", "The MIT License", "MIT", "two/LICENSE", False),
+        ("two/u.c", "", "MIT", "two/LICENSE", True),
         ("ab/x.py", "x = 1", None, None, None),
         ("top.py", "", None, None, None),
         (None, mit, "MIT", None, False),
