@@ -23,8 +23,33 @@ def _lower_ascii(text: Column | str) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def _with_address(pages: DataFrame) -> DataFrame:
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. Spark's decoder is for forms: it drops a plus, and rejects a lone %."""
+    escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.regexp_replace(escaped, r"\+", "%2B"))
+
+
+def _canonical_host(host: Column) -> Column:
+    name = F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", "")
+    return F.btrim(_unescaped(name), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    def follow(reached: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(reached, r"/[^/]*+\z", "")
+        child = F.concat(reached, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), reached).otherwise(child)
+
+    segments = F.split(_unescaped(path), "/")
+    ending = F.when(F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise("")
+    return F.concat(F.aggregate(segments, F.lit(""), follow), ending)
+
+
+def _with_address(pages: DataFrame, canonical: bool) -> DataFrame:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, part) for part in (1, 2))
+    if canonical:
+        path = F.when(host == "", path).otherwise(_canonical_path(path))
+        host = _canonical_host(host)
     return pages.withColumns({"host": _lower_ascii(host), "path": path})
 
 
@@ -61,7 +86,11 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and the `verdict` to rows with a `url`.
 
@@ -70,13 +99,19 @@ def judge_urls(
     then the longer host. Without a fitting rule, `rule` is null and the verdict is the default.
 
     A URL that is null or lacks `://` has an empty host and path. A rule without a host is ignored,
-    and one with a null path fits every path. Repeated rows get the same verdict, and columns that
-    have one of the four names are replaced.
+    and one with a null path fits every path. Repeated rows get the same verdict, no pages give no
+    rows, and columns that have one of the four names are replaced.
+
+    URLs are judged as they are spelled, however long. With `canonical`, the host first loses its
+    user, port and outer dots, percent escapes are undone, and the path's empty, `.` and `..`
+    segments are resolved, so that such spellings do not slip past a rule.
     """
+    path = F.coalesce("path", F.lit(""))
+    path = _unescaped(path) if canonical else path
     rules = rules.where("host <> ''").select(
-        _lower_ascii("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
+        _lower_ascii("host").alias("host"), path.alias("path"), "verdict"
     )
-    pages = _with_address(pages)
+    pages = _with_address(pages, canonical)
     address, rule = F.struct("host", "path"), F.col("rule")
     precedence = F.struct(F.length(rule), F.col("verdict") == BLOCK, "labels", rule, "verdict")
     with temporary_pins() as keep:

@@ -42,6 +42,27 @@ def test_worked_urls_and_their_repeats(spark, any_scale):
     assert_same_rows(judged(spark, [row[0] for row in expected], URL_RULES), expected)
 
 
+def test_other_spellings_of_a_blocked_address_are_blocked_once_made_canonical(spark):
+    # The user and the password are made up for the test.
+    spellings = {
+        "https://example.org:443/es/": "/es/",
+        "http://me:testonly@Example.org./es/a+b": "/es/a+b",
+        "http://%45xample.org/%65s/100%": "/es/100%",
+        "http://example.org//fr/../../es/./x/..": "/es/",
+    }
+    rules = [*URL_RULES, ("x.net", "/%C3%A9", "block")]
+    assert judged(spark, spellings, rules).where("verdict = 'block'").isEmpty()
+    expected = [
+        *((url, "example.org", own, "example.org/es/", "block") for url, own in spellings.items()),
+        ("http://example.org/es/../fr", "example.org", "/fr", "org/", "allow"),
+        ("http://example.org", "example.org", "/", "org/", "allow"),
+        ("http://example.org@x.net/é", "x.net", "/é", "x.net/é", "block"),
+        ("http://[::1]:80/es/", "[::1]", "/es/", None, "allow"),
+        *WORKED[-3:],
+    ]
+    assert_same_rows(judged(spark, [row[0] for row in expected], rules, canonical=True), expected)
+
+
 def test_colliding_hash_prefixes_change_no_verdict(spark):
     draw = random.Random(2)
 
