@@ -4,6 +4,9 @@
 
 Each stage is written as Parquet and read again by the next. With an output folder, a second run
 goes on after the last stage that was written in full.
+
+Every stage reads texts to their end and gives no rows for an empty table. The first four pass
+further columns on untouched, whatever their names, and update `n_chars` where they edit a text.
 """
 
 from argparse import ArgumentParser
@@ -25,12 +28,20 @@ from forecourt.sources.files import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike their language and source."""
+    """Drop documents that are too short, too repetitive or unlike their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own, a null id
+    does no harm, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes are linked by at most three bits."""
+    """Keep one document of each group whose SimHashes are linked by at most three bits.
+
+    It has the smallest id, or a null one if there is no other. Null and empty texts are one group,
+    and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
@@ -38,17 +49,24 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out repeated runs of over 50 words or of 400 bytes, and drop the documents this empties.
 
     Fifty words of prose take about 300 bytes, so runs are made up of repeats as short as 200.
+    Null and empty texts stay, ids play no part, and repeated rows are repeats of each other.
     """
     return remove_repeats(docs, length=200, allowance=Allowance(most_words=50, most_bytes=399))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and tokens by a marker."""
+    """Replace passwords, keys and tokens by a marker.
+
+    Every row stays, also a repeated one or one with nulls. Secrets that overlap get one marker.
+    """
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece with its ids a place in a training sequence."""
+    """Encode the documents, and give each piece with its ids a place in a training sequence.
+
+    A null or empty text is just the end id. Repeated rows and null ids get places like any other.
+    """
     pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
     return placed.select(*placed.drop("token_ids").columns, "token_ids")
