@@ -77,7 +77,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids`, the ids of each whole `text`, as little-endian unsigned 32-bit integers.
 
     Nothing is added, cut or padded. The string of a special token becomes that token. Null and
-    empty texts have no ids. Each row is encoded by itself, and a column `token_ids` is replaced.
+    empty texts have no ids. Each row is encoded by itself, so repeated rows have the same ids and
+    an empty table stays empty. A column named `token_ids` is replaced.
     """
     _parse(Path(tokenizer_path).read_text(encoding="utf-8"))
     encoder = Encoder(docs.sparkSession, tokenizer_path, SpeculativeBackend)

@@ -94,7 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to the capacity.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Repeated rows each get a
-    place, and columns with one of the two names are replaced. Other lengths raise `ValueError`.
+    place, an empty table gives no rows, and columns with one of the two names are replaced. Other
+    lengths, and null ones, raise `ValueError`.
     """
     # Serial numbers are stored with the pieces, and so stay the same if a task has to run again.
     stored = store(

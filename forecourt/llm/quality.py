@@ -161,7 +161,8 @@ def judge_quality(
 
     The base rule fails texts of under 50 words, so also null and empty ones, and texts with over
     half their words in repeated windows. A null language or source is a group like any other.
-    Repeated rows count each time and get the same verdict. A value on a fence passes.
+    Repeated rows count each time and get the same verdict. A value on a fence passes. Long texts
+    are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     with temporary_pins() as keep:
         counts = keep(store(text_counts(docs)))

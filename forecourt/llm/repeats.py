@@ -180,8 +180,9 @@ def find_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) ->
     Each run has a `start` and an `end` in the UTF-8 bytes of the text. All occurrences count, also
     overlapping ones in one text, and no match crosses from one text into another. Every row is a
     text of its own, so a repeated row is all repeat. Null texts and texts shorter than `length`
-    have none. Ids play no part, and a column named `repeats` is replaced. `slice_rows` bounds the
-    memory of a task and does not change the result.
+    have none, and long ones are searched whole. Ids play no part, a column named `repeats` is
+    replaced, and an empty table gives no rows. `slice_rows` bounds the memory of a task and does
+    not change the result.
     """
     found = attach(docs, digest(whole_text()), _spans_by_digest(docs, length, slice_rows))
     return found.withColumn("repeats", F.coalesce("repeats", F.array()))

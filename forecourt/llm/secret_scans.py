@@ -176,8 +176,8 @@ def scan_secrets(
 
     Each has `start`, `rule` (from 1), `kind` and `end`, in code points from 0 up to but not the
     end. It covers the secret itself, not the name that it is assigned to. Null and empty texts have
-    none, repeated rows have the same, and a column named `secrets` is replaced. Without
-    `ledger_dir` a new ledger is used once.
+    none, long ones are scanned whole, and repeated rows have the same. A column named `secrets` is
+    replaced, and an empty table gives no rows. Without `ledger_dir` a new ledger is used once.
     """
     found = attach(versions, digest(whole_text()), _findings(versions, ledger_dir, rules, place))
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))

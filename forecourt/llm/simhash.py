@@ -148,6 +148,7 @@ def near_duplicate_groups(
     Fingerprints are linked if at most `radius` bits differ, and the component id is the smallest id
     that links lead to. Texts that are null or without words share the fingerprint 0. Repeated rows
     are repeated in the result. A null id is the component id only where the group has no other.
+    Long texts are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     with temporary_pins() as keep:
         prints = keep(_fingerprints(docs, shingle_words))

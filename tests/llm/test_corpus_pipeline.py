@@ -7,9 +7,32 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forecourt.llm.encoding import TOKEN_ID
 from forecourt.llm.queries import BYTE_TOKENIZER, tokenizer_file
-from tests.llm.corpora import documents, odd_documents, prose, write_documents
+from forecourt.runtime.frames import local_frame
+from tests.llm.corpora import (
+    documents,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+    write_documents,
+)
 from tests.support import assert_same_rows, tuples
 
+ODD_ROWS = {
+    "nulls": (None, None, None, None, None),
+    "empty": (1, "", "en", "web", 0),
+    "unlabelled": (2, prose("unlabelled", 120), None, None, None),
+    "no id": (None, prose("no id", 120), "en", "web", 5),
+    "long": (3, prose("long", 20_000), "en", "web", 0),
+    "once": (4, prose("twice", 120), "en", None, 0),
+    "again": (4, prose("twice", 120), "en", None, 0),
+}
+
+
+def odd_rows(spark, without=()):
+    rows = [row for name, row in ODD_ROWS.items() if name not in without]
+    ddl = "doc_id long, text string, lang string, source string, n_chars long"
+    return with_clashing_columns(local_frame(spark, rows, ddl))
+
 
 def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
     clean = [(100 + number, prose(number, 200)) for number in range(40)]
@@ -57,5 +80,40 @@ def test_a_shared_passage_of_51_short_words_goes_and_one_of_50_stays(spark):
     assert_same_rows(left.select("doc_id", "text"), enumerate(["()", "[]", *texts[2:]]))
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.quality_rules, ["nulls", "empty"]),
+        (corpus_pipeline.near_duplicates, ["nulls", "again"]),
+        (corpus_pipeline.repeated_passages, ["once", "again"]),
+        (corpus_pipeline.secrets, []),
+    ],
+)
+def test_a_stage_by_itself_drops_only_the_odd_rows_that_it_says(spark, stage, dropped):
+    left, expected = stage(spark, odd_rows(spark), ""), odd_rows(spark, without=dropped)
+    assert left.dtypes == expected.dtypes
+    assert_same_rows(left, expected)
+
+
+def test_packing_by_itself_places_every_token_of_the_odd_rows(spark):
+    library, sizes = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), defaultdict(int)
+    for doc_id, text, *_ in ODD_ROWS.values():
+        sizes[doc_id] += len(library.encode(text or "", add_special_tokens=False)) + 1
+    pieces = corpus_pipeline.packing(spark, odd_rows(spark), "")
+    assert_same_rows(pieces.groupBy("doc_id").sum("length"), sizes.items())
+    places = tuples(pieces.select("sequence_id", "offset"))
+    assert len(set(places)) == len(places)
+
+
+def test_a_stage_that_fails_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'failed on purpose') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("failing", failing)])
+    with pytest.raises(Exception, match="failed on purpose"):
+        corpus_pipeline.run(spark, write_documents(tmp_path, [(1, "a")]), str(tmp_path / "output"))
+    assert list((tmp_path / "output").iterdir()) == []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
