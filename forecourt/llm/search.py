@@ -7,18 +7,21 @@ bounds the inner product from above. Ever shorter segments tighten the bound, an
 that could still enter a query's best are scored.
 
 Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is searched by
-itself. Nothing is broadcast, so both sides may be of any size.
+itself. One block of queries is answered at a time and its shuffle is then freed, so the disk in use
+follows the candidates however many queries there are. Nothing is broadcast.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.execution import map_cogroups
-from forecourt.runtime.scratch import pin_and_measure
+from forecourt.llm.execution import freeing_shuffles, map_cogroups
+from forecourt.runtime.filesystem import escape_glob
+from forecourt.runtime.scratch import pin_and_measure, scratch_folder, temporary_pins
 
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLES = 2.0**52
@@ -26,7 +29,10 @@ _ROUNDING_SLACK = 1e-9
 _SEGMENT_LENGTHS = (16, 4, 2)
 _QUERIES_AT_ONCE = 256
 _FEWEST_CANDIDATES, _MOST_CANDIDATES = 64, 1024
+_FEWEST_IN_BLOCK = 4096
+_COPIES_PER_TASK = 16
 _MOST_TASKS = 1 << 16
+_RESULT_COLUMNS = "query_id long, rank int, vec_id long, score long"
 
 # Above this share of live pairs one matrix product is cheaper than gathering the pairs' vectors.
 _DENSE_SHARE = 0.02
@@ -122,12 +128,31 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     return rows, measured["rows"], measured["dimensions"]
 
 
+def _block_of(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+
+
+def _answer(
+    queries: DataFrame, candidates: DataFrame, blocks: int, search: Callable, k: int
+) -> DataFrame:
+    """Meet one block of queries with so many blocks of candidates, and keep the best of all."""
+    spread = queries.repartition(1 + blocks // _COPIES_PER_TASK, "vec_id")
+    copied = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = candidates.withColumn("block", _block_of(blocks))
+    # Blocks are small for the work that they cause, so Spark must not merge their partitions.
+    tasks = min(2 * blocks, _MOST_TASKS)
+    sides = (rows.repartition(tasks, "block").groupBy("block") for rows in (copied, dealt))
+    found = map_cogroups(*sides, search, "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 5,
     scale: float = 256,
-    block_components: int = 1 << 19,
+    block_components: int = 1 << 22,
 ) -> DataFrame:
     """Return `query_id`, `rank`, `vec_id` and `score` for each query's k best other candidates.
 
@@ -135,29 +160,22 @@ def top_k(
     floor(scale * x), and the score is the inner product, with both held within the range of a long.
     Ties go to the smaller id, and shorter vectors are padded with zeros. Rows with a null id or
     vector, or a null or non-finite component, take no part. An id that is repeated counts once,
-    with its greatest vector. `block_components` bounds the memory of a task.
+    with its greatest vector. An empty table on either side gives no rows. `block_components` bounds
+    the memory of a task and does not change the result.
     """
-    queries, query_count, query_dimensions = _usable(queries)
-    candidates, candidate_count, candidate_dimensions = _usable(candidates)
-    segments = -(-max(query_dimensions, candidate_dimensions, 1) // _SEGMENT_LENGTHS[0])
-    dimensions = segments * _SEGMENT_LENGTHS[0]
-    blocks = {
-        "query_block": 1 + query_count * dimensions // block_components,
-        "candidate_block": 1 + candidate_count * dimensions // block_components,
-    }
-    # Blocks are small for the work that they cause, so Spark must not merge their partitions.
-    tasks = min(2 * blocks["query_block"] * blocks["candidate_block"], _MOST_TASKS)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return rows.repartition(tasks, *blocks).groupBy(*blocks)
-
-    found = map_cogroups(
-        dealt(queries, "query_block", "candidate_block"),
-        dealt(candidates, "candidate_block", "query_block"),
-        partial(_search_blocks, k, dimensions, scale),
-        "query_id long, vec_id long, score long",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark = candidates.sparkSession
+    folder = scratch_folder(spark)
+    with temporary_pins(), freeing_shuffles(spark):
+        queries, query_count, query_dimensions = _usable(queries)
+        candidates, candidate_count, candidate_dimensions = _usable(candidates)
+        segments = -(-max(query_dimensions, candidate_dimensions, 1) // _SEGMENT_LENGTHS[0])
+        dimensions = segments * _SEGMENT_LENGTHS[0]
+        search = partial(_search_blocks, k, dimensions, scale)
+
+        query_blocks = 1 + query_count * dimensions // block_components
+        busy_cores = min(spark.sparkContext.defaultParallelism, candidate_count // _FEWEST_IN_BLOCK)
+        blocks = max(1 + candidate_count * dimensions // block_components, busy_cores)
+        for number in range(query_blocks):
+            asked = queries.where(_block_of(query_blocks) == number)
+            _answer(asked, candidates, blocks, search, k).write.parquet(folder, mode="append")
+    return spark.read.schema(_RESULT_COLUMNS).parquet(escape_glob(folder))

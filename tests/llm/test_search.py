@@ -49,6 +49,12 @@ def test_any_blocks_give_the_plain_result_despite_ties(spark, block_components):
     assert_same_rows(found, plain_top(rows[:70], rows))
 
 
+def test_a_block_without_queries_does_no_harm(spark):
+    rows = [(number, [float(number)] * 40) for number in range(3)]
+    found = top_k(vectors(spark, rows[1:2]), vectors(spark, rows), block_components=48)
+    assert_same_rows(found, plain_top(rows[1:2], rows))
+
+
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (-50, [0.5]), (1, []), (2, [3e5 + 0.3, 1e6]), (3, [1e15, -1e15])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
