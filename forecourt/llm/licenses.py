@@ -1,10 +1,13 @@
 """Licence scans: TF-IDF cosines of notices to templates, then inheritance along folders.
 
 Vectors stay sparse, as rows of terms, and meet through a join on the term. Each distinct passage is
-scored once, however many files hold it. Only Spark's built-in functions are used.
+scored once, however many files hold it. A passage goes unscored only if a bound on its cosines shows
+that it cannot match. Only Spark's built-in functions are used.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import digest, whole_text
@@ -14,14 +17,16 @@ from forecourt.runtime.scratch import temporary_pins
 
 UNKNOWN = "unknown"
 
-_CUE = r"licen[sc]|rights reserved|public domain|creative commons|redistribut|permission (is|to)"
 _SENTENCE_END = r"\n\s*|(?<=[.!?])\s+"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?\z"
 
-# A header is tried as this many lines or sentences, from each one that holds a cue.
+# A header is tried as this many lines or sentences, from each one of a text.
 _HEADER_LENGTHS = (1, 2, 4, 12, 28)
 
+# Scores are rounded to six digits, so bounds leave this much room.
+_ROUNDING = 1e-6
+
 # These findings are parts of other licences too. In this order, they count if nothing else does.
 _LAST_RESORTS = [SOME_BSD, PROPRIETARY]
 
@@ -56,15 +61,24 @@ def _inverted_index(templates: DataFrame, licenses: int) -> DataFrame:
     )
 
 
+def _index_templates(templates: DataFrame) -> tuple[DataFrame, int]:
+    """Return the stored inverted index of the templates, and the number of their licences."""
+    templates = templates.select("license", "text").dropna()
+    licenses = templates.select("license").distinct().count()
+    return store(_inverted_index(templates, licenses)), licenses
+
+
 def closest_licenses(passages: DataFrame, templates: DataFrame, least_score: float) -> DataFrame:
     """Return the `license` and cosine `score` of the template closest to each `passage`'s `text`.
 
     Terms are weighted by how few licences use them, so words that no template has count most
     against a match. Ties go to the first licence by name. Passages that score less get no row.
     """
-    templates = templates.select("license", "text").dropna()
-    licenses = templates.select("license").distinct().count()
-    index = store(_inverted_index(templates, licenses))
+    return _closest(_cosines(passages, *_index_templates(templates), least_score))
+
+
+def _cosines(passages: DataFrame, index: DataFrame, licenses: int, least_score: float) -> DataFrame:
+    """Return each match's `score`, and as `stray` if it has just one term of a longer template."""
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(licenses, F.lit(0)))
 
     def length(weights: Column) -> Column:
@@ -79,10 +93,17 @@ def closest_licenses(passages: DataFrame, templates: DataFrame, least_score: flo
         .transform(attach, F.col("term"), index.drop("rarity"), "inner")
         .selectExpr("passage", "own_weight", "inline(postings)")
         .groupBy("passage", "license", "template")
-        .agg(F.expr("round(sum(own_weight * weight), 6) AS score"))
+        .agg(
+            F.expr("round(sum(own_weight * weight), 6) AS score"),
+            F.expr("count(*) = 1 AND round(max(weight), 6) < 1 AS stray"),
+        )
         .where(F.col("score") >= least_score)
-        .groupBy("passage")
-        .agg(F.expr("min_by(license, (-score, license)) AS license"), F.expr("max(score) AS score"))
+    )
+
+
+def _closest(cosines: DataFrame) -> DataFrame:
+    return cosines.groupBy("passage").agg(
+        F.expr("min_by(license, (-score, license)) AS license"), F.expr("max(score) AS score")
     )
 
 
@@ -99,24 +120,73 @@ def _folder() -> Column:
     return F.expr("left(path, length(path) - length(substring_index(path, '/', -1)))")
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Return each `file`'s possible headers, from anywhere in it, and each licence file whole."""
-    cued = files.where(_is_license_file() | F.lower(whole_text()).rlike(_CUE)).select(
-        _file_key().alias("file"),
-        F.when(_is_license_file(), whole_text()).alias("whole"),
-        F.split(whole_text(), _SENTENCE_END).alias("sentences"),
+def _vocabulary(index: DataFrame, bound: float) -> list[Row]:
+    """Return each `term` of the templates, the commonest first, its `rarity` and if it is a `cue`.
+
+    A template's cues are so many of its long and heavy terms that the rest of its unit vector is
+    shorter than `bound`. A passage without any cue therefore scores less, whatever else it holds.
+    """
+    order = F.col("weight") * F.length("term"), "term"
+    lighter = Window.partitionBy("license", "template").orderBy(*order)
+    terms = (
+        index.selectExpr("term", "rarity", "inline(postings)")
+        .withColumn("cue", F.sqrt(F.sum(F.expr("weight * weight")).over(lighter)) >= bound)
+        .groupBy("rarity", "term")
+        .agg(F.bool_or("cue").alias("cue"))
     )
-    starts = F.filter(
-        F.expr("sequence(1, size(sentences))"),
-        lambda start: F.lower(F.element_at("sentences", start)).rlike(_CUE),
+    return sorted(terms.collect())
+
+
+def _passages(files: DataFrame, index: DataFrame, licenses: int, least_score: float) -> DataFrame:
+    """Return each `file`'s headers that may reach `least_score`, and each licence file whole."""
+    bound = max(least_score - _ROUNDING, 0.0)
+    vocabulary = _vocabulary(index, bound)
+    known, cues = [row.term for row in vocabulary], [row.term for row in vocabulary if row.cue]
+    # The squared frequency of a term that occurs n times, (1 + ln n) ** 2, is at most n * 4 / e.
+    most = F.lit([row.rarity**2 * 4 / math.e for row in vocabulary]).cast("array<double>")
+    squares = F.map_from_arrays(F.lit(known).cast("array<string>"), most)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def inside(terms: Column) -> Column:
+        shared = F.filter(terms, lambda term: term.isin(known))
+        return total(F.transform(shared, lambda term: squares[term]))
+
+    def outside(terms: Column) -> Column:
+        # Terms with equal hashes count as one, which only lets more passages through.
+        others = F.filter(terms, lambda term: ~term.isin(known))
+        return F.transform(others, lambda term: F.hash(term))
+
+    def may_match(start: Column, length: int) -> Column:
+        # No cosine exceeds the part of a passage's length that lies in terms of the templates.
+        most_inside = total(F.slice("inside", start, length))
+        others = F.size(F.array_distinct(F.flatten(F.slice("outside", start, length))))
+        least_outside = others * _rarity(licenses, F.lit(0)) ** 2
+        near = most_inside >= bound**2 * (most_inside + least_outside)
+        return F.array_contains(F.slice("cued", start, length), True) & near
+
+    def headers(length: int) -> Column:
+        places = F.expr("sequence(1, size(sentences))")
+        starts = F.filter(places, lambda start: may_match(start, length))
+        return F.transform(starts, lambda at: F.array_join(F.slice("sentences", at, length), " "))
+
+    cued = F.transform("terms", lambda terms: F.exists(terms, lambda term: term.isin(cues)))
+    any_cue = F.array_contains("cued", True)
+    measured = (
+        files.select(
+            _file_key().alias("file"),
+            F.when(_is_license_file(), whole_text()).alias("whole"),
+            F.split(whole_text(), _SENTENCE_END).alias("sentences"),
+        )
+        .withColumn("terms", F.transform("sentences", _terms))
+        .withColumn("cued", cued)
+        .withColumn("inside", F.when(any_cue, F.transform("terms", inside)))
+        .withColumn("outside", F.when(any_cue, F.transform("terms", outside)))
     )
-
-    def headers(start: Column) -> Column:
-        runs = (F.slice("sentences", start, length) for length in _HEADER_LENGTHS)
-        return F.array(*(F.array_join(run, " ") for run in runs))
-
-    texts = F.array_compact(F.array_append(F.flatten(F.transform(starts, headers)), F.col("whole")))
-    passages = cued.select("file", F.explode(F.array_distinct(texts)).alias("text"))
+    runs = F.when(any_cue, F.concat(*map(headers, _HEADER_LENGTHS))).otherwise(F.array())
+    texts = F.array_compact(F.array_append(runs, F.col("whole")))
+    passages = measured.select("file", F.explode(F.array_distinct(texts)).alias("text"))
     return passages.withColumn("passage", digest(F.col("text")))
 
 
@@ -129,10 +199,18 @@ def _best(finding: Column) -> Column:
 
 def _own_licenses(files: DataFrame, templates: DataFrame, least_score: float) -> DataFrame:
     """Return the `finding` of each `file` that states a licence or is a licence file."""
-    passages = store(_passages(files))
+    index, licenses = _index_templates(templates)
+    passages = store(_passages(files, index, licenses, least_score))
     distinct = passages.drop("file").dropDuplicates(["passage"])
-    matches = store(closest_licenses(distinct, templates, least_score))
-    scored = attach(passages, F.col("passage"), matches).withColumn("path", F.col("file.path"))
+    # One word names a licence in a licence file. Elsewhere it is prose, like the German "mit".
+    cosines = (
+        _cosines(distinct, index, licenses, least_score)
+        .withColumn("in_license_file", F.explode(F.lit([True, False])))
+        .where("in_license_file OR NOT stray")
+    )
+    matches = store(_closest(cosines.withColumn("passage", F.struct("passage", "in_license_file"))))
+    key = F.struct("passage", _is_license_file().alias("in_license_file"))
+    scored = attach(passages.withColumn("path", F.col("file.path")), key, matches)
     finding = F.struct(F.coalesce("license", F.lit(UNKNOWN)).alias("license"), "score", "path")
     found = scored.where(F.isnotnull("score") | _is_license_file())
     return found.groupBy("file").agg(_best(finding))
@@ -164,6 +242,7 @@ def scan_licenses(
     A file's own best notice decides, and any grant goes before "all rights reserved". A file
     without one inherits from the nearest folder above that has a licence file; if that file matches
     no template the licence is `unknown`. Where there is neither, all four columns are null.
+    Outside licence files, a notice shares at least two terms with a template that has as many.
 
     Paths are divided by slashes and start with their repository. A file with a null path inherits
     nothing, a null or empty text states nothing, and a long one is searched to its end. Of equal

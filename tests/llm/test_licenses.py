@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from textwrap import fill
 
@@ -71,6 +72,64 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert dict(tuples(scanned.select("path", "license"))) == NOTICES
 
 
+def test_a_bare_notice_goes_before_the_licence_of_its_folder(spark):
+    tree = [
+        ("a/LICENSE", "MIT License", "MIT"),
+        ("a/x.md", f"{prose(1, 80)}\nReleased under the CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("b/y.md", "CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ]
+    scanned = scan_licenses(local_frame(spark, [row[:2] for row in tree], COLUMNS))
+    found = scanned.select("path", "text", "license", "license_score", "license_inherited")
+    assert_same_rows(found, [(*row, 1.0, False) for row in tree])
+
+
+def test_one_word_names_a_licence_only_in_a_licence_file(spark):
+    tree = [
+        ("a/LICENSE", "MIT", "MIT"),
+        ("b/de.txt", "Mit oder ohne Zucker?\nMit.", None),
+        ("b/states.txt", "NC\nOH\nND", None),
+        ("b/x.md", "## License\nMIT", "MIT"),
+        ("b/y.md", "License: Unlicense", "Unlicense"),
+    ]
+    scanned = scan_licenses(local_frame(spark, [row[:2] for row in tree], COLUMNS))
+    assert_same_rows(scanned.select("path", "text", "license"), tree)
+
+
+def test_a_wrapped_notice_is_scored_from_its_first_line(spark):
+    header = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint x;"
+    )
+    scanned = scan_licenses(local_frame(spark, [("x.c", header)], COLUMNS))
+    assert scanned.first()["license"] == "MPL-2.0"
+
+
+@pytest.mark.parametrize("least_score", [0.3, 0.7, 1.0])
+def test_a_scan_finds_what_scoring_every_run_of_lines_finds(spark, least_score):
+    templates = notice_templates(spark).where("license NOT IN ('BSD', 'proprietary')")
+    draw, files, runs = random.Random(1), [], []
+    # The notices are damaged for the test: words go missing, repeat or get strange neighbours.
+    for number, (_, notice) in enumerate(sorted(tuples(templates))):
+        words = []
+        for word in notice.replace(".\n", " ").replace(". ", " ").split():
+            words += draw.choice([[word]] * 9 + [[], [word] * 3, [word, "zebra"]])
+        wrapped = fill(" ".join(words), draw.choice([15, 40, 200]))
+        lines = ["import os", *wrapped.split("\n"), "print the answer"]
+        path = f"{number}/LICENSE"
+        files.append((path, "\n".join(lines)))
+        runs.append((path, " ".join(lines)))
+        for length in (1, 2, 4, 12, 28):
+            for at in range(len(lines)):
+                runs.append((f"{path} {length} {at}", " ".join(lines[at : at + length])))
+    passages, best = local_frame(spark, runs, "passage string, text string"), {}
+    for passage, _, score in tuples(closest_licenses(passages, templates, least_score)):
+        path = passage.split()[0]
+        best[path] = max(score, best.get(path, 0))
+    scanned = scan_licenses(local_frame(spark, files, COLUMNS), templates, least_score)
+    assert best and dict(tuples(scanned.select("path", "license_score").dropna())) == best
+
+
 def test_licences_that_are_quoted_without_their_name_are_told_apart(spark):
     texts = dict(tuples(notice_templates(spark).where("length(text) > 500")))
     assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"} <= set(texts)
