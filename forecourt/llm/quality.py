@@ -125,7 +125,8 @@ def adaptive_fences(
     """Return each `group` with `fences`, a map from signal to its lowest and highest good value.
 
     Fences lie `spreads` interquartile ranges outside the quartiles. A group with fewer than
-    `least_documents` takes those of its whole language, and a language that small has none.
+    `least_documents` takes those of its whole language, and a language that small takes those of
+    the whole corpus, whatever its size.
     """
     floors = [F.lit(part) for signal in SIGNALS for part in (signal.name, signal.least_margin)]
     margin = F.greatest(spreads * F.expr("upper - lower"), F.create_map(floors)[F.col("signal")])
@@ -139,7 +140,8 @@ def adaptive_fences(
 
     languages = store(fences("of_language", "lang"))
     groups = attach(fences("own", *_GROUP), F.struct("group.lang"), languages)
-    return groups.selectExpr("group", "coalesce(own, of_language) AS fences")
+    of_corpus = sketch_quartiles(sketches, ()).agg(F.map_from_entries(entries)).scalar()
+    return groups.select("group", F.coalesce("own", "of_language", of_corpus).alias("fences"))
 
 
 def _failed_rules() -> Column:

@@ -55,9 +55,20 @@ def test_a_text_is_judged_by_its_own_group(spark):
     ]
     rows = with_clashing_columns(local_frame(spark, docs + docs[:1], COLUMNS))
     rejected = judge_quality(rows).where("NOT kept").select("document.doc_id", "failed_rules")
-    reasons = [(300, ["symbol_rate"]), (301, ["symbol_rate"]), (303, ["word_length"]), (None, [])]
-    assert_same_rows(rejected, reasons)
-    assert_same_rows(drop_low_quality(rows), rows.where("doc_id < 300 OR doc_id = 302"))
+    symbols = [(doc_id, ["symbol_rate"]) for doc_id in (300, 301, 302)]
+    assert_same_rows(rejected, [*symbols, (303, ["word_length"]), (None, [])])
+    assert_same_rows(drop_low_quality(rows), rows.where("doc_id < 300"))
+
+
+@pytest.mark.parametrize("common", [12, 60])
+def test_a_rare_or_null_language_is_judged_by_the_whole_corpus(spark, common):
+    docs = [(n, prose(n, 100), "en", "news") for n in range(common)]
+    docs += [(100, prose(100, 100), "es", "news"), (101, prose(101, 100), None, "news")]
+    # The junk is made up for the test.
+    docs += [(200, markup(200), "es", "news"), (201, markup(201), None, None)]
+    rejected = judge_quality(local_frame(spark, docs, COLUMNS)).where("NOT kept")
+    reasons = [(200, ["symbol_rate"]), (201, ["symbol_rate"])]
+    assert_same_rows(rejected.select("document.doc_id", "failed_rules"), reasons)
 
 
 def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
