@@ -48,10 +48,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated runs of over 50 words or of 400 bytes, and drop the documents this empties.
 
-    Fifty words of prose take about 300 bytes, so runs are made up of repeats as short as 200.
+    Runs are made up of repeats as short as 101 bytes, the least that 51 words can take.
     Null and empty texts stay, ids play no part, and repeated rows are repeats of each other.
     """
-    return remove_repeats(docs, length=200, allowance=Allowance(most_words=50, most_bytes=399))
+    return remove_repeats(docs, length=101, allowance=Allowance(most_words=50, most_bytes=399))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -80,6 +81,14 @@ def test_a_shared_passage_of_51_short_words_goes_and_one_of_50_stays(spark):
     assert_same_rows(left.select("doc_id", "text"), enumerate(["()", "[]", *texts[2:]]))
 
 
+def test_the_shortest_passage_of_51_words_goes_and_a_longer_one_of_50_stays(spark):
+    passage, quotation = " ".join(ascii_letters[:51]), " ".join(map(str, range(10, 60)))
+    assert len(passage) == 101 < len(quotation)
+    texts = [f"({passage})", f"[{passage}]", f"({quotation})", f"[{quotation}]"]
+    left = corpus_pipeline.repeated_passages(spark, documents(spark, list(enumerate(texts))), "")
+    assert_same_rows(left.select("doc_id", "text"), enumerate(["()", "[]", *texts[2:]]))
+
+
 @pytest.mark.parametrize(
     ("stage", "dropped"),
     [
