@@ -5,6 +5,7 @@ that two runs are easy to compare.
 """
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from forecourt.llm.packing import cut_pieces, pack_pieces
 from forecourt.llm.quality import COUNTS, judge_quality
 from forecourt.llm.repeats import bytes_outside, find_repeats
 from forecourt.llm.search import top_k
-from forecourt.llm.secret_scans import BASE_RULES, scan_secrets
+from forecourt.llm.secret_scans import BASE_RULES, RULES, scan_secrets
 from forecourt.llm.simhash import near_duplicate_groups
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.urls import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
@@ -94,7 +95,10 @@ def packed_pieces(
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """List the spans of each document's secrets, with counts and a digest of the base kinds."""
+    """List the spans of each document's secrets, with counts and a digest of the base kinds.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -103,7 +107,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_table(spark, data_dir, "documents"), ledger_dir).select(
+    rules = [replace(rule, whole_match=rule.kind == "assign") for rule in RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents"), ledger_dir, rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(F.array_join(F.transform(of_kinds(*base), span), ","), 256).alias("base_sha256"),

@@ -38,7 +38,7 @@ PLAIN_RULES = [
 
 def plain_report(doc_id, text):
     found = sorted(
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -63,6 +63,25 @@ def test_tangled_secrets_equal_a_plain_search(spark, tmp_path):
     assert_same_rows(found, [plain_report(*doc) for doc in docs])
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = [(1, f'\U0001f511 token = "{HEX}"'), (2, "secret=short ApiKey:abcdef db://me:test@host")]
+    ledger = str(tmp_path / "ledger")
+    redacted = [(1, '\U0001f511 token = "[X]"'), (2, "secret=short ApiKey:[X] db://me:[X]@host")]
+
+    def redact():
+        return redact_secrets(documents(spark, docs), ledger, marker="[X]").select("doc_id", "text")
+
+    assert_same_rows(redact(), redacted)
+    assert_same_rows(
+        secret_findings(spark, write_documents(tmp_path, docs), ledger),
+        [
+            (1, 1, 0, 1, sha256(b"assign:2:35,hex:11:35").hexdigest(), "assign:2:35,hex:11:35"),
+            (2, 1, 0, 0, sha256(b"assign:13:26").hexdigest(), "assign:13:26,url_password:35:39"),
+        ],
+    )
+    assert_same_rows(redact(), redacted)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     ledger, place = str(tmp_path / "ledger"), ("path", "commit")
     history = [("a", 1, HEX), ("b", 1, HEX), ("a", 2, "clean"), ("c", 3, HEX), ("a", 3, ACCESS)]
