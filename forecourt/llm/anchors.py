@@ -25,6 +25,19 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _BLOCK = 1 << 16
 
 
+def lowest_places(grams: np.ndarray, reach: int, hashed_bytes: int = 8) -> np.ndarray:
+    """Return the place of the lowest hash in each run of `reach` eight-byte strings."""
+    # The shift drops the bytes that are not hashed. Places count down, so ties go to the right.
+    keys = grams * (_MIXER << np.uint64(64 - 8 * hashed_bytes))
+    keys |= _PLACE_BITS
+    keys -= np.arange(len(grams), dtype=np.uint64)
+    covered = 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+    return ~keys.astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Sampling:
     """The anchors for windows of `length` bytes."""
@@ -51,17 +64,9 @@ class Sampling:
         return self.reach + self.hashed_bytes
 
     def _minimizers(self, block: bytes) -> np.ndarray:
-        reach, count = self.reach, len(block) - self.hashed_bytes + 1
-        words = np.ndarray(count, "<u8", block + bytes(8), strides=(1,))
-        # The shift drops the bytes that are not hashed. Places count down, so ties go to the right.
-        keys = words * (_MIXER << np.uint64(64 - 8 * self.hashed_bytes))
-        keys |= _PLACE_BITS
-        keys -= np.arange(count, dtype=np.uint64)
-        covered = 1
-        while covered < reach:
-            step = min(covered, reach - covered)
-            keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        return ~keys.astype(np.int32)
+        count = len(block) - self.hashed_bytes + 1
+        grams = np.ndarray(count, "<u8", block + bytes(8), strides=(1,))
+        return lowest_places(grams, self.reach, self.hashed_bytes)
 
     def owners(self, text: bytes) -> np.ndarray:
         """Return the anchor of each place of a text that is at least a window long; they ascend."""

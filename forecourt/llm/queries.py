@@ -16,7 +16,7 @@ from forecourt.llm.documents import whole_text
 from forecourt.llm.encoding import TOKEN_ID
 from forecourt.llm.packing import cut_pieces, pack_pieces
 from forecourt.llm.quality import COUNTS, judge_quality
-from forecourt.llm.repeats import bytes_outside, find_repeats
+from forecourt.llm.repeats import bytes_outside, find_passages
 from forecourt.llm.search import top_k
 from forecourt.llm.secret_scans import BASE_RULES, RULES, scan_secrets
 from forecourt.llm.simhash import near_duplicate_groups
@@ -131,13 +131,23 @@ def token_file_contents(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of each document lies in repeats of 400 bytes, with a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir, "documents")).select(
+    """Tell how much of each document lies in repeats of 400 bytes, with a digest of the rest.
+
+    `n_passage_bytes` and the byte spans in `passages` take in shorter repeats of over 50 words too.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        return F.expr(f"aggregate({spans}, 0L, (sum, span) -> sum + span.end - span.start)")
+
+    listed = F.transform("passages", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return find_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
+        bytes_in("repeats").alias("n_removed"),
         F.expr("bigint(size(repeats)) AS n_spans"),
         F.sha2(bytes_outside(spark, F.col("repeats")), 256).alias("kept_sha256"),
+        bytes_in("passages").alias("n_passage_bytes"),
+        F.array_join(listed, ",").alias("passages"),
     )
 
 

@@ -33,6 +33,7 @@ from forecourt.llm.execution import (
     unused_name,
 )
 from forecourt.llm.flanks import unique_windows, window_starts
+from forecourt.llm.word_repeats import SPANS, add_word_repeats
 from forecourt.runtime.frames import union_all
 from forecourt.runtime.scratch import release, temporary_pins
 
@@ -40,7 +41,6 @@ _SUFFIX_COLUMNS = """
     text_id long, anchor int, seed binary, steps array<int>, before binary, after binary, width int
 """
 _TEXT_COLUMNS = "digest binary, size int, hashes array<long>"
-_SPANS = "array<struct<start: int, end: int>>"
 _PLACE = ["text_id", "anchor"]
 _ROWS_AT_ONCE = 20_000
 _MOST_PASSES = 32
@@ -168,7 +168,7 @@ def _spans_by_digest(docs: DataFrame, length: int, slice_rows: int) -> DataFrame
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list("place")).alias("switches"))
         )
-        spans = map_batches(switches, partial(_cover, length), f"text_id long, repeats {_SPANS}")
+        spans = map_batches(switches, partial(_cover, length), f"text_id long, repeats {SPANS}")
         repeats = "if(copies > 1, array(struct(0 AS start, size AS end)), repeats) AS repeats"
         found = distinct.join(spans, "text_id", "left").selectExpr("digest", repeats)
         return keep(store(found.dropna()))
@@ -188,6 +188,21 @@ def find_repeats(docs: DataFrame, length: int = 400, slice_rows: int = 2000) ->
     return found.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
+def find_passages(
+    docs: DataFrame, length: int = 400, words: int = 51, slice_rows: int = 2000
+) -> DataFrame:
+    """Add `repeats` as `find_repeats` does, and `passages`, which take in wordy short repeats too.
+
+    Passages are the maximal runs of bytes that lie in `repeats`, or in `words` whole words in a row
+    that also stand elsewhere with the same white space between them. ASCII white space parts the
+    words. Rows count as for `find_repeats`, and a column named `passages` is replaced.
+    """
+    with temporary_pins() as keep:
+        spans = keep(add_word_repeats(docs, _spans_by_digest(docs, length, slice_rows), words))
+    found = attach(docs, digest(whole_text()), spans)
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in spans.columns[1:]})
+
+
 def _outside(text: bytes, spans: list[dict]) -> Iterator[bytes]:
     start = 0
     for span in spans:

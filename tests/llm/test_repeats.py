@@ -2,12 +2,13 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters
 
 import pytest
 
 from forecourt.llm.queries import repeated_passages
-from forecourt.llm.repeats import Allowance, find_repeats, remove_repeats
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from forecourt.llm.repeats import Allowance, find_passages, find_repeats, remove_repeats
+from tests.llm.corpora import documents, prose, with_clashing_columns, write_documents
 from tests.support import assert_same_rows, tuples
 
 
@@ -24,6 +25,20 @@ def plain_spans(texts, length):
         yield [run.span() for run in re.finditer(b"x+", covered)]
 
 
+def plain_passages(texts, length, words):
+    def windows(text):
+        found = list(re.finditer(rb"\S+", text))
+        return [slice(first.start(), last.end()) for first, last in zip(found, found[words - 1 :])]
+
+    counts = Counter(text[window] for text in texts for window in windows(text))
+    for text, spans in zip(texts, plain_spans(texts, length)):
+        repeated = [window for window in windows(text) if counts[text[window]] > 1]
+        covered = bytearray(len(text))
+        for part in [*repeated, *(slice(*span) for span in spans)]:
+            covered[part] = b"x" * (part.stop - part.start)
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
 def assert_finds_the_plain_spans(spark, texts, length, **options):
     found = find_repeats(documents(spark, list(enumerate(texts))), length, **options)
     rows = sorted(tuples(found.select("doc_id", "repeats")))
@@ -33,15 +48,46 @@ def assert_finds_the_plain_spans(spark, texts, length, **options):
 
 def test_the_report_equals_counting_every_window(spark, corpus):
     texts, expected = [(text or "").encode() for _, text in corpus.docs], []
-    for (doc_id, _), text, spans in zip(corpus.docs, texts, plain_spans(texts, 400)):
+    found = zip(corpus.docs, texts, plain_spans(texts, 400), plain_passages(texts, 400, 51))
+    for (doc_id, _), text, spans, passages in found:
         kept = bytearray(text)
         for start, end in reversed(spans):
             del kept[start:end]
         removed = len(text) - len(kept)
-        expected.append((doc_id, len(text), removed, len(spans), sha256(kept).hexdigest()))
+        cut = doc_id, len(text), removed, len(spans), sha256(kept).hexdigest()
+        listed = ",".join(f"{start}:{end}" for start, end in passages)
+        expected.append((*cut, sum(end - start for start, end in passages), listed))
     assert_same_rows(repeated_passages(spark, corpus.folder), expected)
 
 
+def test_51_shared_words_in_under_400_bytes_are_reported_and_50_are_not(spark, tmp_path):
+    passage, quotation = " ".join(ascii_letters[:51]), " ".join(map(str, range(10, 60)))
+    copy = " ".join(map(str, range(100, 151)))
+    texts = [passage, f"one {passage} two", quotation, f"three {quotation} four", copy, copy]
+    report = repeated_passages(spark, write_documents(tmp_path, list(enumerate(texts))))
+    found = [(101, "0:101"), (101, "4:105"), (0, ""), (0, ""), (203, "0:203"), (203, "0:203")]
+    assert_same_rows(
+        report.select("doc_id", "n_removed", "n_passage_bytes", "passages"),
+        [(doc_id, 0, *row) for doc_id, row in enumerate(found)],
+    )
+
+
+@pytest.mark.parametrize(("length", "words"), [(30, 8), (200, 51)])
+def test_passages_of_overlapping_texts_equal_counting_every_window(spark, length, words):
+    # These texts are made up for the test.
+    draw = random.Random(words)
+    pieces = ["a ", "a ", "b ", "é\n", "cd \t", "\x00\u00a0", "\x0b", "longword\r\n"]
+    blocks = ["".join(draw.choices(pieces, k=draw.randint(1, words))) for _ in range(25)]
+    texts = ["".join(draw.choices(blocks, k=draw.randrange(12))) for _ in range(150)]
+    texts += ["z " * words, "y " * (words + 1), " " * (2 * words)]
+    found = find_passages(documents(spark, list(enumerate(texts))), length, words)
+    rows = sorted(tuples(found.select("doc_id", "passages")))
+    spans = [[(span["start"], span["end"]) for span in own] for _, own in rows]
+    encoded = [text.encode() for text in texts]
+    assert spans == list(plain_passages(encoded, length, words))
+    assert spans != list(plain_spans(encoded, length))
+
+
 def test_passages_around_the_threshold_are_cut_to_the_byte(spark):
     draw, texts = random.Random(7), []
 
