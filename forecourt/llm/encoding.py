@@ -124,6 +124,8 @@ class WordMemory:
         is_cut = np.zeros(len(data) + 1, bool)
         byte_pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))
         allowed = self._cuts[byte_pairs]
+        # The last byte of one text and the first byte of the next are no pair.
+        allowed[bounds[(bounds > 0) & (bounds < len(data))] - 1] = 0
         is_cut[:-2] = allowed == _CUT_BEFORE
         is_cut[1:-1] |= allowed == _CUT_BETWEEN
         is_cut[bounds] = True

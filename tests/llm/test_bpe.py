@@ -59,6 +59,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, backend, texts)
     assert memory.encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("backend", [SpeculativeBackend, library_backend])
+def test_white_space_that_ends_a_text_is_not_cut_because_of_the_next_text(backend):
+    library, memory = library_and_memory(BYTE_TOKENIZER, backend)
+    texts = ["", "\n\n", "0", "one\n\n", "", "two\n\n", ""]
+    expected = [as_bytes(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert memory.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_texts_stay_whole_for_a_tokenizer_of_another_kind():
     config = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     config["pre_tokenizer"]["add_prefix_space"] = True
